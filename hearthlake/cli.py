@@ -1,0 +1,160 @@
+"""The command line. It exits with 1 if a job or a check failed, so that a scheduler can act on it."""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthlake.jobs import daily
+from hearthlake.jobs.configured import run_configured
+from hearthlake.jobs.incremental import run_incremental
+from hearthlake.jobs.runs import FAILED, Outcome, utc_now
+from hearthlake.queries import control, dashboards, gold, history, quality, reconciliation, silver
+from hearthlake.reconciliation.release import check_release
+from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
+from hearthlake.runtime.session import build_session
+from hearthlake.sources.files import read_files
+from hearthlake.sources.housing import HOUSING
+from hearthlake.sources.registry import Registry
+from hearthlake.sources.systems import Systems, load_settings
+from hearthlake.tables.lakehouse import Lakehouse
+
+QUERY_MODULES = (silver, gold, dashboards, history, quality, control, reconciliation)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules."""
+    return {
+        name: function
+        for module in QUERY_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hearthlake").setLevel(logging.INFO)
+    return 0 if options.command(options) else 1
+
+
+def _daily(options: argparse.Namespace) -> bool:
+    lake, registry, systems = _open(options)
+    if options.job:
+        return _report(daily.run_one(lake, registry, systems, options.run_time, options.job))
+    return _report(daily.run_day(lake, registry, systems, options.run_time, resume=not options.redo))
+
+
+def _configured(options: argparse.Namespace) -> bool:
+    lake, _, systems = _open(options)
+    return _report(run_configured(lake, systems, _rows(lake.spark, options.control), options.run_time, options.job))
+
+
+def _incremental(options: argparse.Namespace) -> bool:
+    lake, _, systems = _open(options)
+    return _report(run_incremental(lake, systems, _rows(lake.spark, options.control), options.run_time))
+
+
+def _release(options: argparse.Namespace) -> bool:
+    spark = build_session()
+    lake, source, target = Lakehouse(spark, options.lakehouse), _rows(spark, options.source), _rows(spark, options.target)
+    verdict = check_release(lake, options.subject, source, target, options.key, options.release_id)
+    verdict.checks.show(100, truncate=False)
+    scripts_failed = 0
+    if options.scripts:
+        scripts = read_scripts(spark, options.scripts, source.columns)
+        results = run_scripts(lake, scripts, release_tables(source, target, options.run_time.date()), options.release_id)
+        failing = results.where("status <> 'PASSED'")
+        failing.orderBy("script").show(len(scripts), truncate=False)
+        scripts_failed = failing.count()
+    passed = verdict.passed and not scripts_failed
+    print(f"release {options.release_id}: {'PASSED' if passed else 'FAILED'}")
+    return passed
+
+
+def _query(options: argparse.Namespace) -> bool:
+    result = named_queries()[options.name](build_session(), options.extracts)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=40)
+    return True
+
+
+def _list_queries(_options: argparse.Namespace) -> bool:
+    for name, function in named_queries().items():
+        print(f"{name:36}{inspect.getdoc(function).splitlines()[0]}")
+    return True
+
+
+def _open(options: argparse.Namespace) -> tuple[Lakehouse, Registry, Systems]:
+    lake = Lakehouse(build_session(), options.lakehouse)
+    if options.settings:
+        return lake, *load_settings(lake, options.settings, os.environ)
+    return lake, HOUSING, Systems.from_extracts(lake.spark, options.extracts)
+
+
+def _rows(spark: SparkSession, place: str) -> DataFrame:
+    """A path has a slash in it; anything else is the name of a catalog table."""
+    return read_files(spark, place) if "/" in place else spark.table(place)
+
+
+def _report(outcomes: Sequence[Outcome]) -> bool:
+    for outcome in outcomes:
+        print(f"{outcome.status:10}{outcome.job_id}  {outcome.message or ''}".rstrip())
+        for load in outcome.loads:
+            print(f"{'':12}{load.target}: {load.rows_written} rows")
+    return all(outcome.status != FAILED for outcome in outcomes)
+
+
+def _parser() -> argparse.ArgumentParser:
+    publishing = argparse.ArgumentParser(add_help=False)
+    publishing.add_argument("--lakehouse", required=True, help="the root folder of the tables")
+    publishing.add_argument(
+        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="such as 2025-07-01T09:00; by default now, in UTC"
+    )
+    loading = argparse.ArgumentParser(add_help=False, parents=[publishing])
+    sources = loading.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--settings", help="a JSON or YAML file that describes the source systems")
+    sources.add_argument("--extracts", help="a folder of Parquet extracts that stands for the source systems")
+
+    parser = argparse.ArgumentParser(prog="hearthlake", description="Build and check the lakehouse.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+        subparser.set_defaults(command=action)
+        return subparser
+
+    day = command("daily", _daily, "refresh Silver from all sources, then Gold", loading)
+    day.add_argument("--job", choices=daily.JOB_IDS, help="run only this job")
+    day.add_argument("--redo", action="store_true", help="also run the jobs that are done for this run time")
+
+    configured = command("configured", _configured, "run the control table's loads in dependency order", loading)
+    configured.add_argument("--control", required=True, help="the control table: a catalog name or a Parquet path")
+    configured.add_argument("--job", help="run only this job id and those it depends on")
+
+    incremental = command("incremental", _incremental, "load what is above each source's watermark", loading)
+    incremental.add_argument("--control", required=True, help="the control table: a catalog name or a Parquet path")
+
+    release = command("release", _release, "certify a migration by comparing two dumps", publishing)
+    release.add_argument("--source", required=True, help="the dump before: a catalog name or a Parquet path")
+    release.add_argument("--target", required=True, help="the dump after")
+    release.add_argument("--key", required=True, nargs="+", help="the key columns")
+    release.add_argument("--subject", required=True, help="what was migrated; it names the audit tables")
+    release.add_argument("--release-id", required=True)
+    release.add_argument("--scripts", help="a folder of SQL validation scripts to run as well")
+
+    query = command("query", _query, "run one query on a folder of extracts")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the `queries` command")
+    query.add_argument("--extracts", required=True)
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    query.add_argument("--output", help="write all rows to this new Parquet folder instead")
+
+    command("queries", _list_queries, "list the queries")
+    return parser

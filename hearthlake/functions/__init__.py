@@ -1 +1,5 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions. All of them run inside the JVM.
+
+Those whose names end in `_sql` take and return SQL text. DataFrame code and SQL scripts then share
+one definition, and a wide projection reaches Spark in one call.
+"""

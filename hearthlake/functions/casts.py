@@ -6,8 +6,6 @@ be written the one agreed way; anything else becomes null, where a quality rule
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 _INTEGER = r"[+-]?[0-9]+"
@@ -30,10 +28,10 @@ TEXT_FORMS = {
 }
 
 
-def parse_text(text: Column, data_type: DataType, forms: Mapping[str, str] = TEXT_FORMS) -> Column:
+def parsed_sql(text: str, data_type: DataType, forms: Mapping[str, str] = TEXT_FORMS) -> str:
     """Text as a value of the type: null if it is written differently, out of range or not a real day."""
     if isinstance(data_type, StringType):
         return text
     form = forms.get(data_type.typeName())
-    value = text.try_cast(data_type.simpleString())
-    return F.when(text.rlike(rf"\A(?:{form})\z"), value) if form else value
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    return rf"if({text} RLIKE r'\A(?:{form})\z', {value}, NULL)" if form else value

@@ -19,6 +19,11 @@ def sql_string(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def struct_sql(names: Iterable[str]) -> str:
+    """The columns as one value that compares column by column, nulls lowest. There may be none."""
+    return f"struct({', '.join(map(quoted, names)) or 'true'})"
+
+
 def column(name: str) -> Column:
     return F.col(quoted(name))
 

@@ -1,63 +1,88 @@
-"""Reading JSON text against a declared schema, so that one bad value spoils nothing else.
+"""Reading JSON text against a declared schema, so that one bad value spoils nothing else."""
 
-Members are first taken as text, which fits any JSON value, and then typed one by one.
-"""
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StringType, StructType
 
-from collections.abc import Iterable
+from hearthlake.functions.casts import CLOCK, DAY, TEXT_FORMS, parsed_sql
+from hearthlake.functions.columns import quoted, sql_string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-from hearthlake.functions.casts import CLOCK, DAY, TEXT_FORMS, parse_text
-from hearthlake.functions.columns import quoted
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
 
 # JSON has no time type; the services write whole seconds with a 'T'.
 _JSON_FORMS = {**TEXT_FORMS, "timestamp_ntz": f"{DAY}T{CLOCK}"}
 
 
-def json_object(text: Column, members: str) -> Column:
+def object_sql(text: str, members: str) -> str:
     """The declared members of a JSON object, or null unless the text is exactly one complete object.
 
     Spark's parser stops at the end of the first value and would accept anything after it. Parsing
     the text as the first element of an array, with a marker as the second, exposes such leftovers.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{members}, _end: boolean>>", _STANDARD_JSON)
-    whole = F.transform(
-        F.array(parsed), lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)["_end"], F.get(pair, 0))
-    )
-    return whole[0]
+    pair = _from_json(f"""concat('[', {text}, ',{{"_end":true}}]')""", f"array<struct<{members}, _end: boolean>>")
+    return _let("_pair", pair, "if(size(_pair) = 2 AND get(_pair, 1)._end, get(_pair, 0), NULL)")
 
 
-def json_records(text: Column, member: str, fields: Iterable[str]) -> Column:
-    """The objects in an array member of a JSON object, with the named fields as text.
+def records_sql(text: str, member: str, schema: StructType) -> str:
+    """The objects in an array member of a JSON object. `record_fields_sql` completes each one's typing.
 
-    An element that is not an object makes Spark give up on the whole array. Only then are the
-    elements parsed one at a time, and the stray one becomes a record of nulls.
+    The array is parsed in one go. If any value does not fit, Spark loses more than that value; only
+    then are the elements taken apart as text, so that just the misfit becomes null.
     """
-    record = _text_struct(fields)
-    at_once = F.from_json(text, f"{quoted(member)} array<{record}>", _STANDARD_JSON)[member]
-    elements = F.from_json(text, f"{quoted(member)} array<string>", _STANDARD_JSON)[member]
-    return F.coalesce(at_once, F.transform(elements, lambda element: F.from_json(element, record, _STANDARD_JSON)))
+    record = StructType()
+    for field in schema:
+        record.add(field.name, field.dataType if _is_native(field.dataType) else StringType())
+    name = quoted(member)
+    at_once = _from_json(text, f"{name} array<{_ddl(record)}>, _misfit string")
+    one_by_one = f"transform({_from_json(text, f'{name} array<string>')}.{name}, _item -> {value_sql('_item', record)})"
+    return _let("_whole", at_once, f"if(_whole._misfit IS NULL, _whole.{name}, {one_by_one})")
+
+
+def record_fields_sql(record: str, schema: StructType) -> list[str]:
+    """The columns of an element of `records_sql`, with the types that JSON writes as text parsed too."""
+    members = [(f"{record}.{quoted(field.name)}", field) for field in schema]
+    return [
+        f"{member if _is_native(field.dataType) else value_sql(member, field.dataType)} AS {quoted(field.name)}"
+        for member, field in members
+    ]
+
+
+def value_sql(text: str, data_type: DataType, depth: int = 0) -> str:
+    """A JSON value that was taken as text, as a value of its declared type; null if it is not one."""
+    inner = f"_inner_{depth}"
+    if isinstance(data_type, ArrayType):
+        element = value_sql(inner, data_type.elementType, depth + 1)
+        return f"transform({_from_json(text, 'array<string>')}, {inner} -> {element})"
+    if isinstance(data_type, StructType):
+        as_text = _from_json(text, ", ".join(f"{quoted(name)} string" for name in data_type.names))
+        members = ", ".join(
+            f"{sql_string(field.name)}, {value_sql(f'{inner}.{quoted(field.name)}', field.dataType, depth + 1)}"
+            for field in data_type
+        )
+        return f"if(startswith({text}, '{{'), {_let(inner, as_text, f'named_struct({members})')}, NULL)"
+    return parsed_sql(text, data_type, _JSON_FORMS)
+
 
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, {sql_string(schema)}, {_OPTIONS})"
 
-def json_value(text: Column, data_type: DataType) -> Column:
-    """A member that was taken as text, as a value of its declared type; null if it is not one."""
+
+def _let(name: str, value: str, use: str) -> str:
+    """`use` with a name bound to a value. Without this, Spark parses the text anew for each mention."""
+    return f"transform(array({value}), {name} -> {use})[0]"
+
+
+def _is_native(data_type: DataType) -> bool:
+    """Whether JSON has a form of its own for the type."""
     if isinstance(data_type, StructType):
-        members = F.from_json(text, _text_struct(data_type.names), _STANDARD_JSON)
-        typed = F.transform(
-            F.array(members),
-            lambda found: F.struct(*[json_value(found[f.name], f.dataType).alias(f.name) for f in data_type]),
-        )
-        return F.when(text.startswith("{"), typed[0])
+        return all(_is_native(field.dataType) for field in data_type)
     if isinstance(data_type, ArrayType):
-        elements = F.from_json(text, "array<string>", _STANDARD_JSON)
-        return F.transform(elements, lambda element: json_value(element, data_type.elementType))
-    return parse_text(text, data_type, _JSON_FORMS)
+        return _is_native(data_type.elementType)
+    return isinstance(data_type, (StringType, BooleanType, IntegralType, DoubleType))
 
 
-def _text_struct(fields: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"{quoted(name)}: string" for name in fields) + ">"
+def _ddl(data_type: DataType) -> str:
+    """A type in DDL. Unlike `simpleString`, this quotes member names such as `first-name`."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{quoted(field.name)}: {_ddl(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{_ddl(data_type.elementType)}>"
+    return data_type.simpleString()

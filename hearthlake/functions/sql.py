@@ -1,13 +1,14 @@
 """The library's rules as named SQL functions, for business rules and validation scripts."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DateType
 
-from hearthlake.functions.casts import DAY
+from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.text import normalised_sql
 
 _DEFINITIONS = {
     "normalise_code": f"(code STRING) RETURNS STRING RETURN {normalised_sql('code')}",
-    "iso_date": rf"(text STRING) RETURNS DATE RETURN if(text RLIKE r'\A{DAY}\z', try_cast(text AS DATE), NULL)",
+    "iso_date": f"(text STRING) RETURNS DATE RETURN {parsed_sql('text', DateType())}",
 }
 
 

@@ -1,7 +1,4 @@
-"""The two ways text is tidied: lightly for storage, thoroughly for comparison.
-
-Both are SQL snippets, so that DataFrame code and SQL scripts share one definition.
-"""
+"""The two ways text is tidied: lightly for storage, thoroughly for comparison."""
 
 from string import ascii_lowercase, ascii_uppercase
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present
 from hearthlake.operators.cleanse import cleanse
+from hearthlake.runtime.frames import clustered
 from hearthlake.runtime.tasks import retry
 from hearthlake.sources.registry import WarehouseTable
 from hearthlake.sources.warehouse import Warehouse
@@ -56,4 +57,4 @@ def reload_days(
 
 
 def _by_day(rows: DataFrame, batch_id: str) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", LANDING_DATE)
+    return clustered(rows.withColumn("batch_id", F.lit(batch_id)), LANDING_DATE)

@@ -1,9 +1,10 @@
 """The daily run: three ingest jobs, then Gold."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from hearthlake.jobs.gold import publish_gold
+from hearthlake.jobs.gold import refresh_gold
 from hearthlake.jobs.runs import Job, Outcome, finished_jobs, run_jobs
 from hearthlake.jobs.silver import load_endpoints, load_feeds, load_warehouse_tables
 from hearthlake.sources.registry import Registry
@@ -14,19 +15,32 @@ FILES_JOB = "files_to_silver_job"
 WAREHOUSE_JOB = "warehouse_to_silver_job"
 API_JOB = "api_to_silver_job"
 GOLD_JOB = "silver_to_gold_job"
+JOB_IDS = (FILES_JOB, WAREHOUSE_JOB, API_JOB, GOLD_JOB)
 
 
-def run_day(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, resume: bool = True) -> list[Outcome]:
+def run_day(
+    lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, resume: bool = True
+) -> list[Outcome]:
     """Refresh Silver from all sources, and Gold if all three ingest jobs succeed.
 
     The ingest jobs run side by side, and one that fails does not stop the others. To complete a day
     that failed, call this again with the same run time: jobs that the run log shows as done are
     passed over, unless `resume` is off.
     """
-    ingest = [
+    done = finished_jobs(lake, run_time) if resume else ()
+    return run_jobs(lake, _jobs(lake, registry, systems, run_time), run_time, done)
+
+
+def run_one(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, job_id: str) -> list[Outcome]:
+    """Run one of the day's jobs by itself, for an orchestrator that keeps the order on its own."""
+    jobs = {job.job_id: job for job in _jobs(lake, registry, systems, run_time)}
+    return run_jobs(lake, [replace(jobs[job_id], upstream=())], run_time)
+
+
+def _jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
+    return [
         Job(FILES_JOB, partial(load_feeds, lake, systems.landing, registry.feeds, run_time)),
         Job(WAREHOUSE_JOB, partial(load_warehouse_tables, lake, systems.warehouse, registry.tables, run_time)),
         Job(API_JOB, partial(load_endpoints, lake, systems.api, registry.endpoints, run_time)),
+        Job(GOLD_JOB, partial(refresh_gold, lake, run_time), upstream=(FILES_JOB, WAREHOUSE_JOB, API_JOB)),
     ]
-    gold = Job(GOLD_JOB, partial(publish_gold, lake, run_time), upstream=[job.job_id for job in ingest])
-    return run_jobs(lake, [*ingest, gold], run_time, finished_jobs(lake, run_time) if resume else ())

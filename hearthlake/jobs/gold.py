@@ -25,26 +25,32 @@ from hearthlake.tables.lakehouse import Lakehouse
 CERTIFICATE_SNAPSHOTS = "gold.certificate_snapshots"
 
 
-def publish_gold(lake: Lakehouse, run_time: datetime, datasets: Sequence[Dataset] = DAILY_DATASETS) -> list[Load]:
+def publish_gold(
+    lake: Lakehouse, silver: SilverInputs, run_time: datetime, datasets: Sequence[Dataset] = DAILY_DATASETS
+) -> list[Load]:
     """Replace each dataset's table, schema and all, partitioned by region.
 
-    Rebalancing gives a small region one file and splits a large one over many tasks.
+    The joined rows are the widest and most numerous of the day, so they are not shuffled again for
+    the write. With so few regions each task can write its own file for each.
     """
-    silver = SilverInputs(lake)
 
     def publish(dataset: Dataset) -> Load:
         rows = dataset.build(silver, run_time).withColumn("gold_refreshed_at", wall_clock(run_time))
-        return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows.hint("rebalance", "region"), ["region"]))
+        return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows, ["region"]))
 
     shares_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
     with cached(silver.latest_tenancies) if shares_tenancies else nullcontext():
         return map_concurrently(lake.spark, publish, datasets)
 
 
-def snapshot_certificates(lake: Lakehouse, run_time: datetime) -> int:
+def refresh_gold(lake: Lakehouse, run_time: datetime) -> list[Load]:
+    """Publish the daily datasets from the lakehouse's own Silver tables."""
+    return publish_gold(lake, SilverInputs(lake), run_time)
+
+
+def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datetime) -> int:
     """Keep the certificates' statuses as of the run's day. Taking a day's snapshot again replaces it."""
-    rows = certificate_snapshot(SilverInputs(lake), run_time).hint("rebalance", "region")
-    that_day = {"snapshot_date": [run_time.date()]}
+    rows, that_day = certificate_snapshot(silver, run_time), {"snapshot_date": [run_time.date()]}
     return lake.append(CERTIFICATE_SNAPSHOTS, rows, ["region", "snapshot_date"], replacing=that_day)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.models.features import with_features, with_levels
-from hearthlake.runtime.scratch import cached
+from hearthlake.runtime.scratch import cached, materialize
 
 CATEGORIES = ("category", "priority", "contractor_id")
 
@@ -16,6 +16,8 @@ CATEGORIES = ("category", "priority", "contractor_id")
 SUSPICIOUS_MULTIPLE = 10
 # How many repairs' worth of evidence pulls each effect towards none.
 PRIOR_REPAIRS = 1.0
+# Costs are counted in classes 5% wide, so that their medians need no sorting of the repairs.
+LOG_STEP = 0.05
 # What is expected of every repair while there is nothing to learn from.
 UNTRAINED_PENCE = 20_000.0
 
@@ -28,14 +30,19 @@ def expected_costs(repairs: DataFrame, scored_from: date) -> DataFrame:
     combination: the mistyped costs then do not bend the fit, and the fit's passes read only the
     combinations, however many repairs there are.
     """
-    costed = with_levels(repairs.where("reported_date IS NOT NULL AND cost_pence > 0"), CATEGORIES)
-    combinations = (
+    costed = repairs.where("reported_date IS NOT NULL AND cost_pence > 0")
+    histogram = (
         costed.where(F.col("reported_date") < scored_from)
+        .groupBy(*CATEGORIES, F.expr(f"rint(ln(cost_pence) / {LOG_STEP}) * {LOG_STEP} AS log_cost"))
+        .agg(F.expr("count(*) AS repairs"))
+    )
+    combinations = (
+        with_levels(histogram, CATEGORIES)
         .groupBy(*CATEGORIES)
-        .agg(F.expr("percentile_approx(ln(cost_pence), 0.5, 100) AS label"), F.expr("count(*) AS weight"))
+        .agg(F.expr("percentile(log_cost, 0.5, repairs) AS label"), F.expr("sum(repairs) AS weight"))
     )
-    scored = costed.where(F.col("reported_date") >= scored_from)
-    with cached(with_features(combinations.hint("rebalance"), CATEGORIES)) as training:
+    scored = with_levels(costed.where(F.col("reported_date") >= scored_from), CATEGORIES)
+    with cached(with_features(materialize(combinations, "costs"), CATEGORIES)) as training:
         evidence, lowest, highest = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             expected = F.lit(UNTRAINED_PENCE if lowest is None else math.exp(lowest))

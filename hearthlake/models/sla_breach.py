@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import wall_clock
 from hearthlake.models.features import with_features, with_levels
-from hearthlake.runtime.scratch import cached, scratch_folder
+from hearthlake.runtime.scratch import cached, materialize, scratch_folder
 
 # `allowance` is the time from raising to due date, in classes that each double the one before.
 CATEGORIES = ("contractor_id", "category", "priority", "allowance")
@@ -36,7 +36,7 @@ def breach_risks(requests: DataFrame, scored_from: date, now: datetime) -> DataF
         .agg(F.expr("count(*) AS weight"))
     )
     scored = labelled.where(is_new)
-    with cached(with_features(combinations.hint("rebalance"), CATEGORIES)) as training:
+    with cached(with_features(materialize(combinations, "outcomes"), CATEGORIES)) as training:
         evidence, misses = training.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
         if misses in (0, evidence):
             risk = F.lit((misses + 1) / (evidence + 2))

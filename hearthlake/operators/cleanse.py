@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from hearthlake.functions.casts import parse_text
+from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.columns import column, quoted
 from hearthlake.functions.text import trimmed_sql
 
@@ -25,8 +26,10 @@ def cleanse(rows: DataFrame) -> DataFrame:
 def cast_columns(rows: DataFrame, casts: Mapping[str, DataType]) -> DataFrame:
     """Give columns new types in place. A value that does not fit becomes null."""
     text_columns = {field.name.lower() for field in rows.schema if isinstance(field.dataType, StringType)}
-    typed = {
-        name: parse_text(column(name), data_type) if name.lower() in text_columns else column(name).try_cast(data_type)
-        for name, data_type in casts.items()
-    }
-    return rows.withColumns(typed) if typed else rows
+
+    def typed(name: str, data_type: DataType) -> Column:
+        if name.lower() in text_columns:
+            return F.expr(parsed_sql(quoted(name), data_type))
+        return column(name).try_cast(data_type)
+
+    return rows.withColumns({name: typed(name, data_type) for name, data_type in casts.items()}) if casts else rows

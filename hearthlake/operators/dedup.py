@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.columns import quoted
+from hearthlake.functions.columns import quoted, struct_sql
+from hearthlake.runtime.frames import comparable_columns
 
 
 def keep_latest(
@@ -26,7 +27,9 @@ def keep_latest(
     totals = totals or {}
     fixed = {name.lower() for name in (*keys, *totals)}
     ranked = [name for name in dict.fromkeys(n.lower() for n in (*order_by, *rows.columns)) if name not in fixed]
-    winner = F.expr(f"max(struct({', '.join(map(quoted, ranked)) or 'true'})) AS _winner")
+    comparable = {name.lower() for name in comparable_columns(rows)}
+    row, rank = struct_sql(ranked), struct_sql([name for name in ranked if name in comparable])
+    winner = F.expr(f"max({row})" if row == rank else f"max_by({row}, {rank})").alias("_winner")
     grouped = rows.groupBy(*map(quoted, keys)).agg(winner, *[total.alias(name) for name, total in totals.items()])
     return grouped.selectExpr(
         *[

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present, quoted
-from hearthlake.runtime.frames import broadcast_limit, shuffle_partitions, source_bytes
+from hearthlake.runtime.frames import comparable_columns, fits_broadcast, shuffle_partitions
 
 # A hot key's rows meet in a grid of cells: each side is cut into parts, and every left part meets
 # every right part exactly once.
@@ -24,13 +24,8 @@ _LEFT_PARTS, _RIGHT_PARTS = "_left_parts", "_right_parts"
 _CELL = ["_left_part", "_right_part"]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything the frame reads is within the session's broadcast threshold."""
-    return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def unique_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join two frames that each hold a key at most once, so that neither can be skewed."""
+def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two frames that hold each key once, or a few times at most, so that neither can be skewed."""
     return _join(left, F.broadcast(right) if fits_broadcast(right) else right, keys, how)
 
 
@@ -50,7 +45,9 @@ def lookup_join(
 def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join two frames in either of which a key may have any number of rows. `how` is 'left' or 'inner'."""
     if fits_broadcast(right):
-        return _join(left, F.broadcast(right), keys, how)
+        # Small inputs are read by few tasks, yet may multiply into much. Deal the left side out first.
+        dealt = left.repartition(left.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(left) else left
+        return _join(dealt, F.broadcast(right), keys, how)
     names = [quoted(key) for key in keys]
     sizes = (
         left.selectExpr(*names, "true AS _is_left")
@@ -130,11 +127,11 @@ def _in_cells(rows: DataFrame, keys: Sequence[str], hot: DataFrame, own_parts: s
     The part follows from the row's content and its input partition. That spreads exact copies too,
     and, unlike a random number, gives the same answer when a lost task is run again.
     """
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    content = ", ".join(map(quoted, comparable_columns(rows)))
     sized = _join(rows, F.broadcast(hot), keys, "left", null_safe=True)
     return sized.selectExpr(
         *map(quoted, rows.columns),
-        f"int(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), coalesce({own_parts}, 1))) AS _own_part",
+        f"int(pmod(xxhash64(spark_partition_id(), {content}), coalesce({own_parts}, 1))) AS _own_part",
         f"coalesce({other_parts}, 1) AS _other_parts",
     ).selectExpr("*", "explode(sequence(0, _other_parts - 1)) AS _other_part")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.columns import quoted
+from hearthlake.functions.columns import quoted, struct_sql
 
 
 def stack_sides(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -25,7 +25,7 @@ def side_by_side(source: DataFrame, target: DataFrame, keys: Sequence[str], valu
     A full outer join would multiply repeated keys and pile null keys onto one task. This is one
     aggregate, which shrinks both before the shuffle.
     """
-    row = f"struct({', '.join(map(quoted, values)) or 'true'})"
+    row = struct_sql(values)
     return (
         stack_sides(source, target, [*keys, *values])
         .groupBy(*map(quoted, keys))

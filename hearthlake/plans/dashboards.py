@@ -8,16 +8,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from hearthlake.functions.json import json_object, json_records, json_value
+from hearthlake.functions.json import object_sql, records_sql, value_sql
 from hearthlake.functions.status import BREACHED, EXPIRED, EXPIRING_SOON, VALID, compliance_status
 from hearthlake.operators.dedup import keep_latest
-from hearthlake.operators.joins import lookup_join, unique_join
+from hearthlake.operators.joins import even_join
 from hearthlake.plans.gold import PROPERTY, TENANT, SilverInputs, repair_totals
 
 REPEAT_REPAIR_DAYS = 30
 
+_CHANGE = StructType([StructField(name, StringType()) for name in ("field", "old", "new")])
+
 
 def occupancy_by_month(silver: SilverInputs) -> DataFrame:
     """Occupied and available units per region and month. The rate is null where nothing is available."""
@@ -65,7 +67,7 @@ def compliance_by_region(silver: SilverInputs, today: date) -> DataFrame:
     """How many properties stand where with each type of certificate, judged by their newest one."""
     newest = silver["compliance_records"].groupBy(*PROPERTY, "certificate_type").agg(F.max("expiry_date").alias("expiry"))
     return (
-        lookup_join(newest, silver["property_details"].select(*PROPERTY, "region"), PROPERTY, "inner")
+        even_join(newest, silver["property_details"].select(*PROPERTY, "region"), PROPERTY, "inner")
         .withColumn("status", compliance_status(F.col("expiry"), today))
         .groupBy("region", "certificate_type")
         .agg(
@@ -86,7 +88,7 @@ def support_caseload(silver: SilverInputs) -> DataFrame:
         .agg(F.expr("bool_or(occupied_units > available_units) AS overcrowded"), F.expr("max(as_of_date) AS read_on"))
     )
     homes = (
-        unique_join(silver.latest_tenancies.select(*TENANT, *PROPERTY), readings, PROPERTY)
+        even_join(silver.latest_tenancies.select(*TENANT, *PROPERTY), readings, PROPERTY)
         .groupBy(*TENANT)
         .agg(
             F.expr("count(property_id) AS homes"),
@@ -100,7 +102,7 @@ def support_caseload(silver: SilverInputs) -> DataFrame:
         .agg(F.expr("count(document_id) AS documents"), F.expr("bool_or(doc_type = 'IDENTITY') AS has_identity"))
     )
     tenants = silver["tenants_api"].select(*TENANT).where("tenant_id IS NOT NULL")
-    return unique_join(unique_join(tenants, homes, TENANT), documents, TENANT).selectExpr(
+    return even_join(even_join(tenants, homes, TENANT), documents, TENANT).selectExpr(
         "tenant_id",
         "coalesce(homes, 0) AS homes",
         "coalesce(documents, 0) AS documents",
@@ -152,9 +154,8 @@ def income_and_repair_spend(silver: SilverInputs) -> DataFrame:
             F.expr("coalesce(sum(if(is_income, 0, pence)), 0) AS spend_pence"),
         )
     )
-    # A property is down to a row a month by now, too few to skew the join.
     return (
-        unique_join(monthly, silver["property_details"].select(*PROPERTY, "region"), PROPERTY)
+        even_join(monthly, silver["property_details"].select(*PROPERTY, "region"), PROPERTY)
         .groupBy("region", "month")
         .agg(*[F.sum(name).alias(name) for name in ("transactions", "income_pence", "repairs", "spend_pence")])
         .withColumn("net_pence", F.expr("income_pence - spend_pence"))
@@ -181,23 +182,26 @@ def requested_changes(silver: SilverInputs) -> DataFrame:
 
     A request without changes keeps one row. Nothing is salvaged from details that are cut off.
     """
-    parsed = silver["tenant_change_requests"].select(
-        "change_request_id", "details", json_object(F.col("details"), "channel: string, urgent: string").alias("form")
-    )
-    changes = F.when(F.col("form").isNotNull(), json_records(F.col("details"), "changes", ["field", "old", "new"]))
-    return parsed.select("*", F.posexplode_outer(changes).alias("position", "change")).select(
-        "change_request_id",
-        F.expr("CASE WHEN details IS NULL THEN 'EMPTY' WHEN form IS NULL THEN 'MALFORMED' ELSE 'OK' END AS parse_status"),
-        "form.channel",
-        json_value(F.col("form.urgent"), BooleanType()).alias("urgent"),
-        F.expr("position + 1 AS change_no"),
-        F.expr("change.field AS field_name"),
-        F.expr("change.old AS old_value"),
-        F.expr("change.new AS new_value"),
+    form = object_sql("details", "channel: string, urgent: string")
+    changes = f"if(form IS NULL, NULL, {records_sql('details', 'changes', _CHANGE)})"
+    return (
+        silver["tenant_change_requests"]
+        .selectExpr("change_request_id", "details", f"{form} AS form")
+        .selectExpr("*", f"posexplode_outer({changes}) AS (position, change)")
+        .selectExpr(
+            "change_request_id",
+            "CASE WHEN details IS NULL THEN 'EMPTY' WHEN form IS NULL THEN 'MALFORMED' ELSE 'OK' END AS parse_status",
+            "form.channel",
+            f"{value_sql('form.urgent', BooleanType())} AS urgent",
+            "position + 1 AS change_no",
+            "change.field AS field_name",
+            "change.old AS old_value",
+            "change.new AS new_value",
+        )
     )
 
 
 def _per_property(properties: DataFrame, *figures: DataFrame) -> DataFrame:
     for figure in figures:
-        properties = unique_join(properties, figure, PROPERTY)
+        properties = even_join(properties, figure, PROPERTY)
     return properties

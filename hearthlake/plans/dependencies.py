@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.graph import chains
-from hearthlake.operators.joins import lookup_join, unique_join
+from hearthlake.operators.joins import even_join, lookup_join
 
 
 def job_waves(control: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def job_waves(control: DataFrame) -> DataFrame:
     links = _links(control)
     reach = chains(links)
     in_cycle = reach.where("upstream = downstream").selectExpr("upstream AS job_id")
-    runnable = unique_join(jobs, in_cycle, ["job_id"], "anti").selectExpr("job_id AS upstream")
+    runnable = even_join(jobs, in_cycle, ["job_id"], "anti").selectExpr("job_id AS upstream")
     held_back = (
         lookup_join(reach, runnable, ["upstream"], "anti")
         .groupBy(F.col("downstream").alias("job_id"))
@@ -25,7 +25,7 @@ def job_waves(control: DataFrame) -> DataFrame:
     )
     ready_links = lookup_join(links, held_back.selectExpr("job_id AS downstream"), ["downstream"], "anti")
     depths = chains(ready_links, longest=True).groupBy(F.col("downstream").alias("job_id")).agg(F.max("distance").alias("depth"))
-    return unique_join(unique_join(jobs, held_back, ["job_id"]), depths, ["job_id"]).selectExpr(
+    return even_join(even_join(jobs, held_back, ["job_id"]), depths, ["job_id"]).selectExpr(
         "job_id", "coalesce(state, 'READY') AS state", "if(state IS NULL, coalesce(depth, 0), NULL) AS wave"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.status import compliance_status, sla_status
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.enrich import Dimension, enrich
-from hearthlake.operators.joins import fanout_join, unique_join
+from hearthlake.operators.joins import even_join, fanout_join
 from hearthlake.plans import Tables
 from hearthlake.plans.silver import AUDIT_COLUMNS
 
@@ -52,8 +52,8 @@ def property_360(silver: SilverInputs, run_time: datetime) -> DataFrame:
     return enrich(
         silver["property_details"].withColumnRenamed("status", "property_status"),
         [
-            Dimension(silver.latest_tenancies, PROPERTY, "tenancy_", prefixed=["status"], join=unique_join),
-            Dimension(repair_totals(silver["repair_history"]), PROPERTY, "repair_", join=unique_join),
+            Dimension(silver.latest_tenancies, PROPERTY, "tenancy_", prefixed=["status"], join=even_join),
+            Dimension(repair_totals(silver["repair_history"]), PROPERTY, "repair_", join=even_join),
             Dimension(silver["compliance_records"], PROPERTY, "certificate_", join=fanout_join),
             Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", join=fanout_join),
         ],
@@ -100,7 +100,7 @@ def tenancy_360(silver: SilverInputs, run_time: datetime) -> DataFrame:
     return enrich(
         keep_latest(silver["tenancy_records"], PROPERTY, ["effective_date", "tenancy_id"]),
         [
-            Dimension(silver["property_details"], PROPERTY, "property_", join=unique_join),
+            Dimension(silver["property_details"], PROPERTY, "property_", join=even_join),
             Dimension(silver["maintenance_requests_api"], PROPERTY, "request_", join=fanout_join),
             Dimension(silver["compliance_records"], PROPERTY, "certificate_", join=fanout_join),
         ],

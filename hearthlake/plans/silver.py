@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from hearthlake.functions.casts import parse_text
+from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.columns import quoted, wall_clock
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.joins import lookup_join
 from hearthlake.operators.transform import Rules, apply_rules
+from hearthlake.runtime.frames import fits_broadcast, is_aggregated
+from hearthlake.runtime.scratch import materialize
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.pulls import ITEM_ORDER, Pulls
 from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
@@ -33,7 +35,7 @@ def stamped(rows: DataFrame, source_system: str, run_time: datetime) -> DataFram
 
 def landed_rows(landing: LandingZone, feed: FileFeed) -> DataFrame:
     """Everything a feed has landed, with its stamp called `ingested_at`."""
-    return landing.read(feed.path, feed.date_column).withColumnRenamed(feed.stamp, "ingested_at")
+    return landing.read(feed.path, feed.date_column, feed.schema).withColumnRenamed(feed.stamp, "ingested_at")
 
 
 def feed_rules(feed: FileFeed) -> Rules:
@@ -50,21 +52,19 @@ def with_lifetime_repair_count(repairs: DataFrame) -> DataFrame:
     """Each repair with the number of repairs at its property; null without a property.
 
     A window would send all of a large hostel's repairs, notes and all, to one task. The counts come
-    from the key column alone and are joined back.
+    from the key column alone and are joined back, by broadcast if they turn out small enough.
     """
     counts = repairs.groupBy("property_id").agg(F.count("*").alias("repair_count_lifetime"))
-    return lookup_join(repairs, counts, ["property_id"])
+    return lookup_join(repairs, counts if fits_broadcast(counts) else materialize(counts, "counts"), ["property_id"])
 
 
 def booked_transactions(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status").isin(*BOOKED_STATUSES))
 
 
-BUSINESS_RULES: BusinessRules = {
-    "tenancy_records": latest_started_tenancies,
-    "repair_history": with_lifetime_repair_count,
-    "financial_transactions": booked_transactions,
-}
+# The rules that decide which rows a table has, and all rules.
+ROW_RULES: BusinessRules = {"tenancy_records": latest_started_tenancies, "financial_transactions": booked_transactions}
+BUSINESS_RULES: BusinessRules = {**ROW_RULES, "repair_history": with_lifetime_repair_count}
 
 
 def warehouse_rows(raw: DataFrame, source: WarehouseTable, business_rules: BusinessRules = BUSINESS_RULES) -> DataFrame:
@@ -87,28 +87,35 @@ def latest_items(items: DataFrame, endpoint: Endpoint) -> DataFrame:
 def dated_tenancies(bronze: DataFrame, run_time: datetime) -> DataFrame:
     """Bronze tenancies with real dates in the place of text, one row each: the latest edit."""
     latest = keep_latest(bronze.where("tenancy_id IS NOT NULL"), ["tenancy_id"], ["updated_at"])
-    dates = {name: parse_text(F.trim(name), DateType()) for name in ("start_date", "end_date")}
+    dates = {name: F.expr(parsed_sql(f"trim({name})", DateType())) for name in ("start_date", "end_date")}
     return latest.withColumns({**dates, "ingested_at": wall_clock(run_time), "ingested_date": F.lit(run_time.date())})
 
 
 class SilverOnDemand:
     """Silver tables worked out from the sources when asked for, without publishing them.
 
-    A report then reads only the source columns that it needs.
+    A report then reads only the source columns that it needs. Repairs come without their lifetime
+    count, which every report works out for itself.
+
+    `reread` says that a table may be gone over more than once, as a join does when it looks for hot
+    keys. A large table that took a shuffle to make is then kept in the shared folder.
     """
 
-    def __init__(self, registry: Registry, systems: Systems, run_time: datetime):
+    def __init__(self, registry: Registry, systems: Systems, run_time: datetime, reread: bool = False):
         self._registry = registry
         self._systems = systems
         self._run_time = run_time
+        self._reread = reread
 
     def table(self, name: str) -> DataFrame:
         source = self._registry.source_of(name)
         if isinstance(source, FileFeed):
             rows = apply_rules(landed_rows(self._systems.landing, source), feed_rules(source))
         elif isinstance(source, WarehouseTable):
-            rows = warehouse_rows(self._systems.warehouse.read(source), source)
+            rows = warehouse_rows(self._systems.warehouse.read(source), source, ROW_RULES)
         else:
             pulls = Pulls(self._systems.api.responses([source]))
             rows = latest_items(endpoint_items(pulls, source), source).drop("_copies")
+        if self._reread and is_aggregated(rows) and not fits_broadcast(rows):
+            rows = materialize(rows, "silver")
         return stamped(rows, source.source_system, self._run_time)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthlake.functions.casts import parse_text
-from hearthlake.functions.columns import all_present, column, names_where, quoted
+from hearthlake.functions.casts import parsed_sql
+from hearthlake.functions.columns import all_present, column, names_where, quoted, struct_sql
 from hearthlake.functions.text import trimmed_sql
 from hearthlake.operators.joins import lookup_join
 from hearthlake.operators.transform import Rules
@@ -78,19 +78,17 @@ def gate_csv(lake: Lakehouse, path: str, schema: StructType, target: str, quaran
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, "_torn")])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_torn", "enforceSchema": "false"}
     records = read_files(lake.spark, path, "csv", as_text, **options)
-    # Parsed once: both tables come from this copy, and a torn record shows only if all fields are read.
-    records = materialize(records, "csv-records")
-
-    text = {name: F.expr(trimmed_sql(quoted(name))) for name in schema.names}
-    typed = {field.name: parse_text(text[field.name], field.dataType) for field in schema}
-    broken = {"fields": F.col("_torn").isNotNull()}
-    broken |= {f"type.{name}": text[name].isNotNull() & typed[name].isNull() for name in schema.names}
-    original = F.coalesce("_torn", F.to_csv(F.struct(*map(quoted, schema.names)), LOSSLESS_OPTIONS["csv"]))
-    judged = records.select(
-        *[value.alias(name) for name, value in typed.items()],
-        names_where(broken).alias("reasons"),
-        original.alias("original_text"),
+
+    text = {name: trimmed_sql(f"_record.{quoted(name)}") for name in schema.names}
+    typed = records.selectExpr(f"{struct_sql(schema.names)} AS _record", "_torn").selectExpr(
+        *[f"{parsed_sql(text[field.name], field.dataType)} AS {quoted(field.name)}" for field in schema], "*"
     )
+    broken = {"fields": F.expr("_torn IS NOT NULL")}
+    broken |= {f"type.{name}": F.expr(f"{quoted(name)} IS NULL AND {text[name]} IS NOT NULL") for name in schema.names}
+    original = F.when(F.col("reasons") != "", F.coalesce("_torn", F.to_csv("_record", LOSSLESS_OPTIONS["csv"])))
+    judged = typed.withColumn("reasons", names_where(broken)).withColumn("original_text", original)
+    # Both tables come from one typed copy, so the text is parsed once.
+    judged = materialize(judged.drop("_record", "_torn"), "csv-records")
     loaded = judged.where("reasons = ''").drop("reasons", "original_text")
     return _publish_both(lake, target, loaded, quarantine, judged.where("reasons <> ''"))
 

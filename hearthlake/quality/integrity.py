@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import quoted, sql_string
-from hearthlake.operators.joins import unique_join
+from hearthlake.operators.joins import even_join
 from hearthlake.runtime.frames import union_all
 
 
@@ -23,7 +23,7 @@ class ForeignKey:
 def orphan_values(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a key that the parent lacks."""
     wanted = child.select(quoted(key)).where(f"{quoted(key)} IS NOT NULL").distinct()
-    return unique_join(wanted, parent.select(quoted(key)).distinct(), [key], "anti")
+    return even_join(wanted, parent.select(quoted(key)).distinct(), [key], "anti")
 
 
 def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from hearthlake.functions.casts import parse_text
+from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.columns import column, quoted, sql_string
 from hearthlake.runtime.frames import union_all
 
@@ -64,9 +64,9 @@ def range_bounds(rows: DataFrame, by: Sequence[str], value: str, tail: float = 0
 
 def cast_failures(rows: DataFrame, casts: Mapping[str, DataType]) -> DataFrame:
     """The text values that the casts would silently turn into null, and on how many rows each stands."""
-    lost = [F.when(parse_text(column(name), kind).isNull(), column(name)).alias(name) for name, kind in casts.items()]
+    lost = [f"if({parsed_sql(quoted(n), kind)} IS NULL, {quoted(n)}, NULL) AS {quoted(n)}" for n, kind in casts.items()]
     return (
-        rows.select(*lost)
+        rows.selectExpr(*lost)
         .unpivot([], [quoted(name) for name in casts], "column_name", "bad_value")
         .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")

@@ -22,7 +22,7 @@ def property_360_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def contractor_sla_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches, overdue work and late completions per contractor and region."""
-    silver = Extracts(spark, folder).silver(*gold.MAINTENANCE_OPS.inputs)
+    silver = Extracts(spark, folder).silver(*gold.MAINTENANCE_OPS.inputs, reread=True)
     return dashboards.contractor_service_levels(gold.maintenance_ops(silver, RUN_TIME))
 
 

@@ -33,9 +33,14 @@ class Extracts:
         names = list(names)
         return dict(zip(names, map_concurrently(self.spark, self.raw, names)))
 
-    def silver(self, *names: str) -> SilverInputs:
-        """The named Silver tables, worked out on demand and not published."""
-        inputs = SilverInputs(SilverOnDemand(HOUSING, self.systems, RUN_TIME))
+    def patient_dumps(self) -> tuple[DataFrame, DataFrame]:
+        """The patient register before and after its migration."""
+        dumps = self.raw("patient_dumps")
+        return dumps.where("side = 'source'").drop("side"), dumps.where("side = 'target'").drop("side")
+
+    def silver(self, *names: str, reread: bool = False) -> SilverInputs:
+        """The Silver tables, worked out on demand and not published. The named ones are opened side by side."""
+        inputs = SilverInputs(SilverOnDemand(HOUSING, self.systems, RUN_TIME, reread))
         map_concurrently(self.spark, inputs.__getitem__, names)
         return inputs
 

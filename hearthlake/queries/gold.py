@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.jobs.daily import run_day
-from hearthlake.jobs.gold import CERTIFICATE_SNAPSHOTS, describe_gold, publish_gold, snapshot_certificates
+from hearthlake.jobs.gold import CERTIFICATE_SNAPSHOTS, describe_gold, publish_gold, refresh_gold, snapshot_certificates
 from hearthlake.jobs.runs import require_success
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.enrich import Dimension, enrich
@@ -27,7 +27,7 @@ def daily_lakehouse_run(spark: SparkSession, folder: str) -> DataFrame:
 def silver_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four daily Gold tables, and describe them per region."""
     lake = Extracts(spark, folder).publish_silver(name for dataset in gold.DAILY_DATASETS for name in dataset.inputs)
-    publish_gold(lake, RUN_TIME)
+    refresh_gold(lake, RUN_TIME)
     return describe_gold(lake)
 
 
@@ -77,9 +77,9 @@ def gold_tenancy_360(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_snapshot_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Certificate snapshots for 1 June and 1 July. July's is taken twice, and is there once."""
-    lake = Extracts(spark, folder).publish_silver(["compliance_records", "property_details"])
+    lake, silver = Lakehouse.scratch(spark), Extracts(spark, folder).silver("compliance_records", "property_details")
     for taken_at in (datetime(2025, 6, 1, 9), RUN_TIME, RUN_TIME):
-        snapshot_certificates(lake, taken_at)
+        snapshot_certificates(lake, silver, taken_at)
     return lake.table(CERTIFICATE_SNAPSHOTS)
 
 
@@ -97,6 +97,6 @@ def enrich_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, folder: str, dataset: gold.Dataset) -> DataFrame:
-    lake = Extracts(spark, folder).publish_silver(dataset.inputs)
-    publish_gold(lake, RUN_TIME, [dataset])
+    lake = Lakehouse.scratch(spark)
+    publish_gold(lake, Extracts(spark, folder).silver(*dataset.inputs, reread=True), RUN_TIME, [dataset])
     return lake.table(dataset.target)

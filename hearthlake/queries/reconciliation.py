@@ -12,71 +12,63 @@ from hearthlake.queries.extracts import RUN_ID, RUN_TIME, Extracts
 from hearthlake.reconciliation import rows, totals
 from hearthlake.reconciliation.release import check_release
 from hearthlake.reconciliation.reports import store_report
-from hearthlake.reconciliation.scripts import read_scripts, run_scripts
-from hearthlake.runtime.frames import local_frame
+from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
 from hearthlake.tables.lakehouse import Lakehouse
 
 PATIENT = ("patient_id",)
 PATIENT_DETAILS = ("dob", "gender", "postcode")
-PATIENT_SCRIPTS = Path(reconciliation.__file__).with_name("patient_scripts").as_uri()
-
-
-def patient_dumps(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The patient register before and after its migration."""
-    dumps = Extracts(spark, folder).raw("patient_dumps")
-    source, target = (dumps.where(F.col("side") == side).drop("side") for side in ("source", "target"))
-    return source, target
+PATIENT_SCRIPTS = f"file:{Path(reconciliation.__file__).with_name('patient_scripts')}"
 
 
 def patient_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The patients that the migration lost, added or altered, as stored in the defect report."""
-    defects = rows.hash_defects(*patient_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
+    defects = rows.hash_defects(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
     return store_report(Lakehouse.scratch(spark), "audit.patient_defects", defects, RUN_ID)
 
 
 def patient_reconciliation_strict(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per defective patient, also for null ids, repeated ids and values in the wrong column."""
-    return rows.strict_defects(*patient_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
+    return rows.strict_defects(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
 
 
 def defect_summary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Patients per outcome. The share that MATCHED is the accuracy of the release."""
-    judged = rows.verdicts(*patient_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
+    judged = rows.verdicts(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
     return rows.outcome_summary(judged).withColumnRenamed("keys", "patients")
 
 
 def sampled_accuracy_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of the release, estimated from a tenth of the patients."""
-    return rows.sampled_accuracy(*patient_dumps(spark, folder), PATIENT, PATIENT_DETAILS, fraction=0.1)
+    return rows.sampled_accuracy(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS, fraction=0.1)
 
 
 def column_delta_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each value that the migration changed, before and after, as stored in the delta report."""
-    deltas = rows.column_deltas(*patient_dumps(spark, folder), PATIENT, ["site_code", *PATIENT_DETAILS])
+    deltas = rows.column_deltas(*_dumps(spark, folder), PATIENT, ["site_code", *PATIENT_DETAILS])
     return store_report(Lakehouse.scratch(spark), "audit.patient_deltas", deltas, RUN_ID)
 
 
 def normalised_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each altered patient was merely respelled or really changed."""
-    judged = rows.cosmetic_or_real(*patient_dumps(spark, folder), PATIENT, exact=["dob"], codes=["gender", "postcode"])
+    judged = rows.cosmetic_or_real(*_dumps(spark, folder), PATIENT, exact=["dob"], codes=["gender", "postcode"])
     return judged.drop("source_gender", "target_gender")
 
 
 def partition_checksum_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's checksums, and its unmatched rows where they differ."""
-    return totals.reconcile_partitions(*patient_dumps(spark, folder), ["site_code"], [*PATIENT, *PATIENT_DETAILS])
+    return totals.reconcile_partitions(*_dumps(spark, folder), ["site_code"], [*PATIENT, *PATIENT_DETAILS])
 
 
 def migration_release_check(spark: SparkSession, folder: str) -> DataFrame:
     """The checks on rows, ids, nulls and content by which the migration is certified."""
-    return check_release(Lakehouse.scratch(spark), "patients", *patient_dumps(spark, folder), PATIENT, RUN_ID).checks
+    return check_release(Lakehouse.scratch(spark), "patients", *_dumps(spark, folder), PATIENT, RUN_ID).checks
 
 
 def validation_script_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The result of each SQL validation script for the patient register."""
-    source, target = patient_dumps(spark, folder)
-    tables = {"source": source, "target": target, "release": local_frame(spark, [(RUN_TIME.date(),)], "released_on date")}
-    return run_scripts(Lakehouse.scratch(spark), read_scripts(spark, PATIENT_SCRIPTS, source.columns), tables, RUN_ID)
+    source, target = _dumps(spark, folder)
+    scripts = read_scripts(spark, PATIENT_SCRIPTS, source.columns)
+    return run_scripts(Lakehouse.scratch(spark), scripts, release_tables(source, target, RUN_TIME.date()), RUN_ID)
 
 
 def property_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +83,7 @@ def ledger_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     ledger = extracts.publish_silver(["financial_transactions"]).table("silver.financial_transactions")
     excluded = ~F.trim("status").isin(*BOOKED_STATUSES).eqNullSafe(True)
     return totals.monthly_control_totals(extracts.raw("financial_transactions"), ledger, excluded, "txn_date", "amount_pence")
+
+
+def _dumps(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return Extracts(spark, folder).patient_dumps()

@@ -5,13 +5,14 @@ call the library's SQL functions. A script that uses `${column}` is run once for
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions.sql import register_sql_functions
-from hearthlake.operators.joins import unique_join
+from hearthlake.operators.joins import even_join
 from hearthlake.reconciliation.reports import store_report
 from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import local_frame, sql_over, union_all
@@ -44,6 +45,12 @@ def read_scripts(spark: SparkSession, folder: str, columns: Sequence[str] = ())
     return scripts
 
 
+def release_tables(source: DataFrame, target: DataFrame, released_on: date) -> dict[str, DataFrame]:
+    """What a migration's scripts can read: `source`, `target`, and the one-row table `release`."""
+    release = local_frame(source.sparkSession, [(released_on,)], "released_on date")
+    return {"source": source, "target": target, "release": release}
+
+
 def run_scripts(lake: Lakehouse, scripts: Mapping[str, str], tables: Mapping[str, DataFrame], release_id: str) -> DataFrame:
     """Run every script, and return one row for each: PASSED, FAILED with its number of defects, or ERROR.
 
@@ -72,7 +79,7 @@ def run_scripts(lake: Lakehouse, scripts: Mapping[str, str], tables: Mapping[str
     defects = union_all(found or [local_frame(spark, [], _DEFECTS_SCHEMA)])
     counts = store_report(lake, SCRIPT_DEFECTS, defects, release_id, "release_id").groupBy("script").count()
     listed = local_frame(spark, [(name, errors.get(name)) for name in scripts], "script string, message string")
-    results = unique_join(listed.coalesce(1), counts, ["script"]).selectExpr(
+    results = even_join(listed.coalesce(1), counts, ["script"]).selectExpr(
         "script",
         "CASE WHEN message IS NOT NULL THEN 'ERROR' WHEN count > 0 THEN 'FAILED' ELSE 'PASSED' END AS status",
         "if(message IS NULL, coalesce(count, 0), NULL) AS defects",

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hearthlake.functions.columns import quoted, sql_string
 from hearthlake.reconciliation.reports import store_report
 from hearthlake.reconciliation.totals import null_ratios
+from hearthlake.runtime.frames import clustered
 from hearthlake.runtime.scratch import scratch_folder
 from hearthlake.runtime.tasks import run_concurrently
 from hearthlake.tables.catalog import create_external_table
@@ -34,7 +35,7 @@ class StagingArea:
     def store(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Copy rows into a managed table. Returns its name. In a partition column, empty text becomes null."""
         name = f"{self.database}.{quoted(table)}"
-        rows.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
+        clustered(rows, *partition_by).write.format("parquet").partitionBy(*partition_by).saveAsTable(name)
         return name
 
 

@@ -1,14 +1,18 @@
 """Building small DataFrames, combining many, and asking how large one is."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthlake.functions.columns import quoted
 
+_INCOMPARABLE = re.compile(r"\bmap<|\bvariant(?![\w:])")
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of tuples as a DataFrame. Going through Arrow needs no Python workers."""
@@ -33,6 +37,24 @@ def lower_case_names(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def comparable_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can sort and hash: those without a map or a variant in them."""
+    return [name for name, kind in rows.dtypes if not _INCOMPARABLE.search(kind)]
+
+
+def clustered(rows: DataFrame, *partition_by: str, lanes: int = 4) -> DataFrame:
+    """Gather rows for a write with many partitions, so that each gets few files instead of one per task.
+
+    A partition that holds much of the table is still written by several tasks: it is dealt into
+    `lanes`, and Spark splits any lane that outgrows the advisory partition size.
+    """
+    if partition_by and fits_broadcast(rows):
+        # Spark would give so few bytes to one task, but here the cost is in opening the files.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return dealt.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def sql_over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a SELECT in which the given names mean the given frames.
 
@@ -54,9 +76,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(position).stats().sizeInBytes())) for position in range(leaves.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_aggregated(rows: DataFrame) -> bool:
+    """Whether a frame groups rows anywhere, so that going over it again would repeat a shuffle."""
+    return "Aggregate [" in rows._jdf.queryExecution().analyzed().toString()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether everything a frame reads is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -94,18 +94,21 @@ class LandingZone:
     def has(self, name: str) -> bool:
         return self._locate(name) is not None
 
-    def read(self, name: str, date_column: str | None = "landing_date") -> DataFrame:
-        """All of a dataset. The folder's date becomes `date_column`, unless the files hold that themselves."""
+    def read(self, name: str, date_column: str | None = "landing_date", schema: str | None = None) -> DataFrame:
+        """All of a dataset. The folder's date becomes `date_column`, unless the files hold that themselves.
+
+        Without a declared schema, date folders give every column that any day has had.
+        """
         path = self._locate(name)
         if path is None:
             raise FileNotFoundError(f"no dataset {name} in {self.base}")
         date_folders = f"{path}/{FOLDER_DATE}=*"
         if self._files.last_match(date_folders) is None:
-            return lower_case_names(read_files(self.spark, path))
-        rows = lower_case_names(read_files(self.spark, date_folders, basePath=path))
+            return lower_case_names(read_files(self.spark, path, schema=schema))
+        rows = lower_case_names(read_files(self.spark, date_folders, schema=schema, basePath=path, mergeSchema="true"))
         if date_column is None or date_column in rows.columns:
             return rows.drop(FOLDER_DATE)
-        return rows.withColumn(FOLDER_DATE, F.col(FOLDER_DATE).cast("date")).withColumnRenamed(FOLDER_DATE, date_column)
+        return rows.withColumn(date_column, F.col(FOLDER_DATE).cast("date")).drop(FOLDER_DATE)
 
     def _locate(self, name: str) -> str | None:
         if not _PLAIN_NAME.fullmatch(name):

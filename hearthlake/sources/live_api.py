@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthlake.operators.joins import unique_join
+from hearthlake.operators.joins import even_join
 from hearthlake.runtime.frames import local_frame
 from hearthlake.runtime.scratch import materialize
 from hearthlake.sources import http_pages
@@ -61,7 +61,7 @@ def fetch_listings(listings: DataFrame, client: PageClient, connections: int = 8
 
         ended = stretch.where("ends").select("endpoint", "pull_id").distinct()
         remaining = Observation()
-        unfinished = unique_join(listings, ended, ["endpoint", "pull_id"], "anti")
+        unfinished = even_join(listings, ended, ["endpoint", "pull_id"], "anti")
         listings = materialize(unfinished.observe(remaining, F.count("*").alias("listings")), "api-listings")
         if not remaining.get["listings"]:
             return fetched.drop("ends")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.functions.columns import quoted
-from hearthlake.functions.json import json_object, json_records, json_value
-from hearthlake.operators.joins import lookup_join, unique_join
+from hearthlake.functions.columns import sql_string
+from hearthlake.functions.json import object_sql, record_fields_sql, records_sql
+from hearthlake.operators.joins import even_join, lookup_join
 from hearthlake.runtime.scratch import materialize
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.registry import Endpoint
@@ -78,17 +78,18 @@ class Pulls:
 
     def items(self, endpoint: str, schema: StructType) -> DataFrame:
         """The items of an endpoint's complete pulls, repeats included, with the `ITEM_ORDER` columns."""
-        of_endpoint = F.col("endpoint") == endpoint
+        of_endpoint = f"endpoint = {sql_string(endpoint)}"
         page = ["pull_id", "page_no", "attempt"]
-        answers = self._pages_reached().where(of_endpoint & F.col("complete")).select(*page)
-        bodies = unique_join(self._responses.where(of_endpoint).where("http_status = 200"), answers, page, "semi")
-        records = bodies.select(
-            F.expr("pull_id AS _pull_id"),
-            F.expr("page_no AS _page_no"),
-            F.posexplode(json_records(F.col("body"), "items", schema.names)).alias("_position", "_item"),
+        answers = self._pages_reached().where(f"{of_endpoint} AND complete").selectExpr(*page)
+        return (
+            even_join(self._responses.where(f"{of_endpoint} AND http_status = 200"), answers, page, "semi")
+            .selectExpr(
+                "pull_id AS _pull_id",
+                "page_no AS _page_no",
+                f"posexplode({records_sql('body', 'items', schema)}) AS (_position, _item)",
+            )
+            .selectExpr(*record_fields_sql("_item", schema), *ITEM_ORDER)
         )
-        fields = [json_value(F.col(f"_item.{quoted(f.name)}"), f.dataType).alias(f.name) for f in schema]
-        return records.select(*fields, *ITEM_ORDER)
 
     def _pages_reached(self) -> DataFrame:
         """Each pull's pages up to the one where reading ends: the first that is last or unanswered."""
@@ -106,15 +107,13 @@ def _page_answers(responses: DataFrame) -> DataFrame:
 
     Page 1 and the page after each one seen get a row too, so a gap shows as an unanswered page.
     """
-    usable = F.expr(f"if(http_status = 200 AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}, body, NULL)")
-    envelopes = responses.select(
-        *_PULL, "page_no", "attempt", json_object(usable, "items: array<string>, next: variant").alias("envelope")
-    )
-    is_last = F.coalesce(F.to_json("envelope.next").isin(*_NO_NEXT), F.lit(True))
-    items = F.coalesce(F.array_size("envelope.items"), F.lit(0))
-    answer = F.when(F.col("envelope").isNotNull(), F.struct("attempt", is_last.alias("is_last"), items.alias("items")))
+    usable = f"if(http_status = 200 AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}, body, NULL)"
+    envelope = object_sql(usable, "items: array<string>, next: variant")
+    is_last = f"coalesce(to_json(envelope.next) IN ({', '.join(map(sql_string, _NO_NEXT))}), true)"
+    answer = f"struct(attempt, {is_last} AS is_last, coalesce(array_size(envelope.items), 0) AS items)"
     return (
-        envelopes.select(*_PULL, "page_no", answer.alias("answer"))
+        responses.selectExpr(*_PULL, "page_no", "attempt", f"{envelope} AS envelope")
+        .selectExpr(*_PULL, "page_no", f"if(envelope IS NULL, NULL, {answer}) AS answer")
         .selectExpr(*_PULL, "stack(3, page_no, answer, try_add(page_no, 1), NULL, 1, NULL) AS (page_no, answer)")
         .where("page_no >= 1")
         .groupBy(*_PULL, "page_no")

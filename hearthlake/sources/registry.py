@@ -9,7 +9,8 @@ class FileFeed:
     """Files landed in `date=` folders under `path`.
 
     `stamp` orders the versions of a key and is published as `ingested_at`. The folder's date is
-    published as `date_column`, or not at all.
+    published as `date_column`, or not at all. A DDL `schema` spares a look at every file's footer,
+    and lets a feed be loaded before its first file has landed.
     """
 
     name: str
@@ -18,6 +19,7 @@ class FileFeed:
     keys: tuple[str, ...]
     stamp: str = "ingested_at"
     date_column: str | None = "landing_date"
+    schema: str | None = None
 
     @property
     def source_system(self) -> str:

@@ -16,8 +16,8 @@ from hearthlake.functions.columns import quoted
 from hearthlake.functions.hashing import row_fingerprint
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.history import HistoryColumns, apply_batch, open_versions
-from hearthlake.operators.joins import fits_broadcast, lookup_join
-from hearthlake.runtime.frames import source_bytes
+from hearthlake.operators.joins import lookup_join
+from hearthlake.runtime.frames import clustered, fits_broadcast, source_bytes
 from hearthlake.tables.lakehouse import Lakehouse, Partitions
 
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -96,7 +96,7 @@ def append_missing(
         rows = rows.alias("incoming").join(stored.alias("stored"), F.expr(same_key), "anti")
     if period is None:
         return lake.append(name, rows, skip_empty=True)
-    return lake.append(name, rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD), [_PERIOD], skip_empty=True)
+    return lake.append(name, clustered(rows.withColumn(_PERIOD, period), _PERIOD), [_PERIOD], skip_empty=True)
 
 
 def upsert_history(
