@@ -4,27 +4,35 @@ import argparse
 import inspect
 import logging
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.jobs import daily
 from hearthlake.jobs.configured import run_configured
 from hearthlake.jobs.incremental import run_incremental
-from hearthlake.jobs.runs import FAILED, Outcome, utc_now
+from hearthlake.jobs.run_log import FAILED, Outcome, job_health, utc_now
 from hearthlake.queries import control, dashboards, gold, history, quality, reconciliation, silver
 from hearthlake.reconciliation.release import check_release
 from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
+from hearthlake.runtime.scratch import scratch_space
 from hearthlake.runtime.session import build_session
+from hearthlake.sources.control import MAX_JOBS
 from hearthlake.sources.files import read_files
 from hearthlake.sources.housing import HOUSING
 from hearthlake.sources.registry import Registry
 from hearthlake.sources.systems import Systems, load_settings
+from hearthlake.streaming.silver import stream_feed
 from hearthlake.tables.lakehouse import Lakehouse
+from hearthlake.tables.maintenance import compact, retired_folders
 
 QUERY_MODULES = (silver, gold, dashboards, history, quality, control, reconciliation)
 
+_NAME_OR_PATH = "a catalog name or a Parquet path"
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
@@ -40,45 +48,72 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hearthlake").setLevel(logging.INFO)
-    return 0 if options.command(options) else 1
+    spark = build_session()
+    with scratch_space(spark):
+        return 0 if options.command(spark, options) else 1
 
 
-def _daily(options: argparse.Namespace) -> bool:
-    lake, registry, systems = _open(options)
+def _run_day(run: Callable, spark: SparkSession, options: Namespace) -> bool:
+    lake, registry, systems = _open(spark, options)
     if options.job:
         return _report(daily.run_one(lake, registry, systems, options.run_time, options.job))
-    return _report(daily.run_day(lake, registry, systems, options.run_time, resume=not options.redo))
+    return _report(run(lake, registry, systems, options.run_time, resume=not options.redo))
 
 
-def _configured(options: argparse.Namespace) -> bool:
-    lake, _, systems = _open(options)
-    return _report(run_configured(lake, systems, _rows(lake.spark, options.control), options.run_time, options.job))
+def _configured(spark: SparkSession, options: Namespace) -> bool:
+    lake, _, systems = _open(spark, options)
+    return _report(run_configured(lake, systems, _rows(spark, options.control), options.run_time, options.job))
 
 
-def _incremental(options: argparse.Namespace) -> bool:
-    lake, _, systems = _open(options)
-    return _report(run_incremental(lake, systems, _rows(lake.spark, options.control), options.run_time))
+def _incremental(spark: SparkSession, options: Namespace) -> bool:
+    lake, _, systems = _open(spark, options)
+    return _report(run_incremental(lake, systems, _rows(spark, options.control), options.run_time))
 
 
-def _release(options: argparse.Namespace) -> bool:
-    spark = build_session()
-    lake, source, target = Lakehouse(spark, options.lakehouse), _rows(spark, options.source), _rows(spark, options.target)
+def _stream(spark: SparkSession, options: Namespace) -> bool:
+    lake, registry, systems = _open(spark, options)
+    feed = registry.feed(options.feed)
+    arrivals = systems.landing.stream(feed.path, feed.date_column, feed.schema, options.files_per_batch)
+    stream_feed(lake, arrivals, feed, options.every).awaitTermination()
+    print(f"{feed.target}: {lake.row_count(feed.target)} rows")
+    return True
+
+
+def _release(spark: SparkSession, options: Namespace) -> bool:
+    lake = Lakehouse(spark, options.lakehouse)
+    source, target = _rows(spark, options.source), _rows(spark, options.target)
     verdict = check_release(lake, options.subject, source, target, options.key, options.release_id)
-    verdict.checks.show(100, truncate=False)
-    scripts_failed = 0
+    verdict.checks.show(len(source.columns) + 10, truncate=False)
+    for drift in verdict.schema_differences:
+        print(f"schema: {drift.column_name} {drift.issue}")
+    passed = verdict.passed
     if options.scripts:
         scripts = read_scripts(spark, options.scripts, source.columns)
-        results = run_scripts(lake, scripts, release_tables(source, target, options.run_time.date()), options.release_id)
-        failing = results.where("status <> 'PASSED'")
+        tables = release_tables(source, target, options.run_time.date())
+        failing = run_scripts(lake, scripts, tables, options.release_id).where("status <> 'PASSED'")
         failing.orderBy("script").show(len(scripts), truncate=False)
-        scripts_failed = failing.count()
-    passed = verdict.passed and not scripts_failed
+        passed = passed and failing.isEmpty()
     print(f"release {options.release_id}: {'PASSED' if passed else 'FAILED'}")
     return passed
 
 
-def _query(options: argparse.Namespace) -> bool:
-    result = named_queries()[options.name](build_session(), options.extracts)
+def _status(spark: SparkSession, options: Namespace) -> bool:
+    health = job_health(Lakehouse(spark, options.lakehouse), options.run_time.date() - timedelta(options.days))
+    health.orderBy("job_id").show(MAX_JOBS, truncate=60)
+    return health.where(f"last_status = '{FAILED}'").isEmpty()
+
+
+def _compact(spark: SparkSession, options: Namespace) -> bool:
+    lake = Lakehouse(spark, options.lakehouse)
+    for name in options.tables:
+        compact(lake, name)
+        for folder in retired_folders(lake, name):
+            print(folder)
+    return True
+
+
+def _query(spark: SparkSession, options: Namespace) -> bool:
+    result = named_queries()[options.name](spark, options.extracts)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -86,17 +121,11 @@ def _query(options: argparse.Namespace) -> bool:
     return True
 
 
-def _list_queries(_options: argparse.Namespace) -> bool:
-    for name, function in named_queries().items():
-        print(f"{name:36}{inspect.getdoc(function).splitlines()[0]}")
-    return True
-
-
-def _open(options: argparse.Namespace) -> tuple[Lakehouse, Registry, Systems]:
-    lake = Lakehouse(build_session(), options.lakehouse)
+def _open(spark: SparkSession, options: Namespace) -> tuple[Lakehouse, Registry, Systems]:
+    lake = Lakehouse(spark, options.lakehouse)
     if options.settings:
         return lake, *load_settings(lake, options.settings, os.environ)
-    return lake, HOUSING, Systems.from_extracts(lake.spark, options.extracts)
+    return lake, HOUSING, Systems.from_extracts(spark, options.extracts)
 
 
 def _rows(spark: SparkSession, place: str) -> DataFrame:
@@ -112,49 +141,64 @@ def _report(outcomes: Sequence[Outcome]) -> bool:
     return all(outcome.status != FAILED for outcome in outcomes)
 
 
-def _parser() -> argparse.ArgumentParser:
-    publishing = argparse.ArgumentParser(add_help=False)
-    publishing.add_argument("--lakehouse", required=True, help="the root folder of the tables")
-    publishing.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="such as 2025-07-01T09:00; by default now, in UTC"
+def _parser() -> ArgumentParser:
+    on_lakehouse = ArgumentParser(add_help=False)
+    on_lakehouse.add_argument("--lakehouse", required=True, help="the root folder of the tables")
+    on_lakehouse.add_argument(
+        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="such as 2025-07-01T09:00; by default now"
     )
-    loading = argparse.ArgumentParser(add_help=False, parents=[publishing])
+    loading = ArgumentParser(add_help=False, parents=[on_lakehouse])
     sources = loading.add_mutually_exclusive_group(required=True)
     sources.add_argument("--settings", help="a JSON or YAML file that describes the source systems")
     sources.add_argument("--extracts", help="a folder of Parquet extracts that stands for the source systems")
 
-    parser = argparse.ArgumentParser(prog="hearthlake", description="Build and check the lakehouse.")
+    parser = ArgumentParser(prog="hearthlake", description="Build and check the lakehouse. Times are in UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         subparser.set_defaults(command=action)
         return subparser
 
-    day = command("daily", _daily, "refresh Silver from all sources, then Gold", loading)
-    day.add_argument("--job", choices=daily.JOB_IDS, help="run only this job")
-    day.add_argument("--redo", action="store_true", help="also run the jobs that are done for this run time")
+    for name, run, job_ids, purpose in (
+        ("daily", daily.run_day, daily.JOB_IDS, "refresh Silver from all sources, then Gold"),
+        ("reports", daily.run_reports, daily.REPORT_JOB_IDS, "then refresh dashboards, scores, history and audits"),
+    ):
+        day = command(name, partial(_run_day, run), purpose, loading)
+        day.add_argument("--job", choices=job_ids, help="run only this job")
+        day.add_argument("--redo", action="store_true", help="also run the jobs that are done for this run time")
 
     configured = command("configured", _configured, "run the control table's loads in dependency order", loading)
-    configured.add_argument("--control", required=True, help="the control table: a catalog name or a Parquet path")
+    configured.add_argument("--control", required=True, help=f"the control table: {_NAME_OR_PATH}")
     configured.add_argument("--job", help="run only this job id and those it depends on")
 
     incremental = command("incremental", _incremental, "load what is above each source's watermark", loading)
-    incremental.add_argument("--control", required=True, help="the control table: a catalog name or a Parquet path")
+    incremental.add_argument("--control", required=True, help=f"the control table: {_NAME_OR_PATH}")
 
-    release = command("release", _release, "certify a migration by comparing two dumps", publishing)
-    release.add_argument("--source", required=True, help="the dump before: a catalog name or a Parquet path")
+    stream = command("stream", _stream, "merge a feed's newly landed files into its Silver table", loading)
+    stream.add_argument("feed", help="the name of the feed")
+    stream.add_argument("--every", help="such as '1 minute', to keep running; by default it ends when caught up")
+    stream.add_argument("--files-per-batch", type=int)
+
+    release = command("release", _release, "certify a migration by comparing two dumps", on_lakehouse)
+    release.add_argument("--source", required=True, help=f"the dump before: {_NAME_OR_PATH}")
     release.add_argument("--target", required=True, help="the dump after")
     release.add_argument("--key", required=True, nargs="+", help="the key columns")
     release.add_argument("--subject", required=True, help="what was migrated; it names the audit tables")
     release.add_argument("--release-id", required=True)
     release.add_argument("--scripts", help="a folder of SQL validation scripts to run as well")
 
+    status = command("status", _status, "show from the run log how each job has been doing", on_lakehouse)
+    status.add_argument("--days", type=int, default=30, help="how far to look back from the run time")
+
+    tidy = command("compact", _compact, "rewrite tables into few files, and list the folders to expire", on_lakehouse)
+    tidy.add_argument("tables", nargs="+", metavar="TABLE")
+
     query = command("query", _query, "run one query on a folder of extracts")
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the `queries` command")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those listed below")
     query.add_argument("--extracts", required=True)
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.add_argument("--output", help="write all rows to this new Parquet folder instead")
-
-    command("queries", _list_queries, "list the queries")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:36}{inspect.getdoc(run).splitlines()[0]}" for name, run in named_queries().items())
     return parser

@@ -5,7 +5,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 from hearthlake.functions.casts import CLOCK, DAY, TEXT_FORMS, parsed_sql
 from hearthlake.functions.columns import quoted, sql_string
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
+)
 
 # JSON has no time type; the services write whole seconds with a 'T'.
 _JSON_FORMS = {**TEXT_FORMS, "timestamp_ntz": f"{DAY}T{CLOCK}"}

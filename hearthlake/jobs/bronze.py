@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present
 from hearthlake.operators.cleanse import cleanse
-from hearthlake.runtime.frames import clustered
+from hearthlake.runtime.sizes import clustered
 from hearthlake.runtime.tasks import retry
 from hearthlake.sources.registry import WarehouseTable
 from hearthlake.sources.warehouse import Warehouse
@@ -28,6 +28,13 @@ def copy_to_bronze(lake: Lakehouse, warehouse: Warehouse, source: WarehouseTable
     return lake.table(target, that_day)
 
 
+def extracted(lake: Lakehouse, warehouse: Warehouse, source: WarehouseTable, day: date) -> DataFrame:
+    """A warehouse table as a day's load saw it. A remote warehouse is not asked again: Bronze has its copy."""
+    if not warehouse.is_remote:
+        return warehouse.read(source)
+    return lake.table(f"bronze.{source.name}", {LANDING_DATE: [day]}).drop(LANDING_DATE)
+
+
 def store_by_day(lake: Lakehouse, target: str, landed: DataFrame, batch_id: str) -> int:
     """Store landed rows unchanged, partitioned by their landing date and tagged with the batch."""
     return lake.overwrite(target, _by_day(landed, batch_id), [LANDING_DATE])

@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hearthlake.jobs.runs import Job, Load, Outcome, run_jobs
+from hearthlake.jobs.run_log import Load, Outcome
+from hearthlake.jobs.runs import Job, run_jobs
 from hearthlake.operators.transform import apply_rules_counting
 from hearthlake.quality.schema import require_schema
 from hearthlake.runtime.scratch import materialize
@@ -14,7 +15,8 @@ from hearthlake.sources.control import ControlRow, control_rows
 from hearthlake.sources.pulls import ITEM_ORDER, Pulls
 from hearthlake.sources.registry import Endpoint, WarehouseTable
 from hearthlake.sources.systems import Systems
-from hearthlake.tables.lakehouse import Lakehouse
+from hearthlake.sources.warehouse import ExtractWarehouse
+from hearthlake.tables.lakehouse import Lakehouse, is_table_name
 from hearthlake.tables.merges import upsert_history
 
 LAYERS = ("bronze", "silver", "gold")
@@ -34,17 +36,19 @@ def run_configured(
 def read_source(lake: Lakehouse, systems: Systems, row: ControlRow) -> DataFrame:
     """A control row's source, checked against its expected schema.
 
-    'adls' reads a landed dataset, or a lakehouse table if the name has a layer. 'snowflake' reads a
-    warehouse table or query. 'api' reads an endpoint's items, typed by the expected schema.
+    A `table` is another job's target if the lakehouse has it. Otherwise a `table` or `query` is read
+    from the landed files ('adls') or from the warehouse ('snowflake'). For 'api', an `endpoint`'s
+    items are typed by the expected schema.
     """
     settings, expected = row.settings(), row.expected_schema()
     table, query, endpoint = (row.setting(name) for name in ("table", "query", "endpoint"))
-    if row.source_type == "adls" and table:
-        rows = lake.table(table) if "." in table else systems.landing.read(table)
-    elif row.source_type == "snowflake" and (table or query):
+    table_readers = {"adls": ExtractWarehouse(systems.landing), "snowflake": systems.warehouse}
+    if row.source_type in table_readers and table and is_table_name(table) and lake.exists(table):
+        rows = lake.table(table)
+    elif row.source_type in table_readers and (table or query):
         place = settings.get("database"), settings.get("schema")
         source = WarehouseTable(*place, table or row.job_id, row.target_table, query, settings.get("split_by"))
-        rows = systems.warehouse.read(source)
+        rows = table_readers[row.source_type].read(source)
     elif row.source_type == "api" and endpoint:
         if expected is None:
             raise ValueError(f"the endpoint {endpoint} needs a schema_json")

@@ -1,11 +1,15 @@
-"""The daily run: three ingest jobs, then Gold."""
+"""The daily run: three ingest jobs, then Gold. The reports follow as a run of their own."""
 
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
+from hearthlake.jobs.audit import audit_sources
+from hearthlake.jobs.dashboards import refresh_dashboards, refresh_scores
 from hearthlake.jobs.gold import refresh_gold
-from hearthlake.jobs.runs import Job, Outcome, finished_jobs, run_jobs
+from hearthlake.jobs.history import refresh_property_history
+from hearthlake.jobs.run_log import Outcome, finished_jobs
+from hearthlake.jobs.runs import Job, run_jobs
 from hearthlake.jobs.silver import load_endpoints, load_feeds, load_warehouse_tables
 from hearthlake.sources.registry import Registry
 from hearthlake.sources.systems import Systems
@@ -17,6 +21,12 @@ API_JOB = "api_to_silver_job"
 GOLD_JOB = "silver_to_gold_job"
 JOB_IDS = (FILES_JOB, WAREHOUSE_JOB, API_JOB, GOLD_JOB)
 
+DASHBOARDS_JOB = "dashboards_job"
+SCORES_JOB = "scores_job"
+HISTORY_JOB = "property_history_job"
+AUDIT_JOB = "source_audit_job"
+REPORT_JOB_IDS = (DASHBOARDS_JOB, SCORES_JOB, HISTORY_JOB, AUDIT_JOB)
+
 
 def run_day(
     lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, resume: bool = True
@@ -28,19 +38,37 @@ def run_day(
     passed over, unless `resume` is off.
     """
     done = finished_jobs(lake, run_time) if resume else ()
-    return run_jobs(lake, _jobs(lake, registry, systems, run_time), run_time, done)
+    return run_jobs(lake, _loading_jobs(lake, registry, systems, run_time), run_time, done)
+
+
+def run_reports(
+    lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, resume: bool = True
+) -> list[Outcome]:
+    """After `run_day`: refresh the dashboards, the scores, the property history and the audit tables."""
+    done = finished_jobs(lake, run_time) if resume else ()
+    return run_jobs(lake, _report_jobs(lake, registry, systems, run_time), run_time, done)
 
 
 def run_one(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, job_id: str) -> list[Outcome]:
     """Run one of the day's jobs by itself, for an orchestrator that keeps the order on its own."""
-    jobs = {job.job_id: job for job in _jobs(lake, registry, systems, run_time)}
-    return run_jobs(lake, [replace(jobs[job_id], upstream=())], run_time)
+    jobs = [*_loading_jobs(lake, registry, systems, run_time), *_report_jobs(lake, registry, systems, run_time)]
+    job = {job.job_id: job for job in jobs}[job_id]
+    return run_jobs(lake, [replace(job, upstream=())], run_time)
 
 
-def _jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
+def _loading_jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
     return [
         Job(FILES_JOB, partial(load_feeds, lake, systems.landing, registry.feeds, run_time)),
         Job(WAREHOUSE_JOB, partial(load_warehouse_tables, lake, systems.warehouse, registry.tables, run_time)),
         Job(API_JOB, partial(load_endpoints, lake, systems.api, registry.endpoints, run_time)),
         Job(GOLD_JOB, partial(refresh_gold, lake, run_time), upstream=(FILES_JOB, WAREHOUSE_JOB, API_JOB)),
     ]
+
+
+def _report_jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
+    return [
+        Job(DASHBOARDS_JOB, partial(refresh_dashboards, lake, run_time)),
+        Job(SCORES_JOB, partial(refresh_scores, lake, run_time)),
+        Job(HISTORY_JOB, partial(refresh_property_history, lake, run_time)),
+        Job(AUDIT_JOB, partial(audit_sources, lake, registry, systems, run_time)),
+    ]

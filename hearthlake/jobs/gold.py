@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import wall_clock
-from hearthlake.jobs.runs import Load
+from hearthlake.jobs.run_log import Load
 from hearthlake.plans.gold import (
     DAILY_DATASETS,
     HOUSING_SUPPORT,
@@ -19,6 +19,7 @@ from hearthlake.plans.gold import (
 )
 from hearthlake.runtime.frames import union_all
 from hearthlake.runtime.scratch import cached
+from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables.lakehouse import Lakehouse
 
@@ -31,11 +32,14 @@ def publish_gold(
     """Replace each dataset's table, schema and all, partitioned by region.
 
     The joined rows are the widest and most numerous of the day, so they are not shuffled again for
-    the write. With so few regions each task can write its own file for each.
+    the write: with so few regions each task can write its own file for each. Only a small dataset,
+    whose files would be tiny, is first gathered by region.
     """
 
     def publish(dataset: Dataset) -> Load:
         rows = dataset.build(silver, run_time).withColumn("gold_refreshed_at", wall_clock(run_time))
+        if fits_broadcast(rows):
+            rows = rows.hint("rebalance", "region")
         return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows, ["region"]))
 
     shares_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
@@ -56,10 +60,8 @@ def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datet
 
 def describe_gold(lake: Lakehouse, datasets: Sequence[Dataset] = DAILY_DATASETS) -> DataFrame:
     """The published tables' rows, distinct properties and refresh time per dataset and region."""
-    rows = union_all(
-        lake.table(dataset.target).select(F.lit(dataset.name).alias("dataset"), "region", "property_id", "gold_refreshed_at")
-        for dataset in datasets
-    )
+    columns = ["region", "property_id", "gold_refreshed_at"]
+    rows = union_all(lake.table(each.target).select(F.lit(each.name).alias("dataset"), *columns) for each in datasets)
     return rows.groupBy("dataset", "region").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("property_id").alias("properties"),

@@ -6,7 +6,7 @@ is therefore completed by the next one, from the stored state alone, with no row
 A row whose watermark column is null, or is set to a time already passed, is never picked up.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import column
 from hearthlake.jobs.configured import read_source
-from hearthlake.jobs.runs import Job, Load, Outcome, run_jobs
+from hearthlake.jobs.run_log import Load, Outcome
+from hearthlake.jobs.runs import Job, run_jobs
 from hearthlake.operators.transform import apply_rules
 from hearthlake.sources.control import ControlRow, control_rows
 from hearthlake.sources.systems import Systems
 from hearthlake.tables.lakehouse import Lakehouse, split_name
-from hearthlake.tables.merges import upsert_latest
+from hearthlake.tables.merges import copy_changes, upsert_latest
 from hearthlake.tables.watermarks import Watermark, read_watermark, save_watermark
 
 _LOAD = "_load"
@@ -87,15 +88,30 @@ def layer_tables(row: ControlRow) -> tuple[str, str, str]:
 
 def _refresh(lake: Lakehouse, systems: Systems, row: ControlRow) -> list[Load]:
     bronze, silver, gold = layer_tables(row)
-    rules, watermark_column = row.rules(), row.setting("watermark_column")
+    watermark_column = row.setting("watermark_column")
     increment = land_increment(lake, read_source(lake, systems, row), watermark_column, bronze)
-    if increment.row_count or not lake.exists(gold):
-        rows, load_no = apply_rules(increment.rows, rules), increment.watermark.loads
+    _refresh_silver(lake, row, increment)
+    copy_changes(lake, silver, gold)
+    if increment.row_count:
+        save_watermark(lake, bronze, watermark_column, increment.watermark)
+    return [Load(row.job_id, silver, lake.row_count(silver), rows_read=increment.row_count)]
+
+
+def _refresh_silver(lake: Lakehouse, row: ControlRow, increment: Increment) -> None:
+    """Keep Silver equal to the rules applied to all of Bronze.
+
+    Usually the increment is merged in. Silver is built anew from Bronze if it was not made by these
+    very rules: on the first run, after the rules were edited, or after a full load replaced it.
+    """
+    bronze, silver, _ = layer_tables(row)
+    rules, rules_text = row.rules(), row.transform_rules or "{}"
+    if lake.properties(silver).get("rules") != rules_text:
+        layout = [] if rules.dedup_keys else [_LOAD]
+        everything = lake.table(bronze, with_hidden=bool(layout)).drop("loaded_after")
+        lake.overwrite(silver, apply_rules(everything, rules), layout, properties={"rules": rules_text})
+    elif increment.row_count:
+        rows, load_no = apply_rules(increment.rows, replace(rules, dedup_keys=())), increment.watermark.loads
         if rules.dedup_keys:
             upsert_latest(lake, silver, rows, rules.dedup_keys, rules.order_by)
         else:
             lake.append(silver, rows.withColumn(_LOAD, F.lit(load_no)), [_LOAD], replacing={_LOAD: [load_no]})
-        lake.mirror(silver, gold)
-    if increment.row_count:
-        save_watermark(lake, bronze, watermark_column, increment.watermark)
-    return [Load(row.job_id, silver, lake.row_count(silver), rows_read=increment.row_count)]

@@ -1,107 +1,65 @@
-"""Running jobs after those they depend on, and keeping the run log."""
+"""Running jobs after those they depend on. When to start a run is left to the caller's scheduler."""
 
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from concurrent.futures import FIRST_COMPLETED, wait
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import functions as F
-
-from hearthlake.functions.columns import wall_clock
-from hearthlake.runtime.frames import local_frame
-from hearthlake.runtime.tasks import describe, map_concurrently
+from hearthlake.jobs.run_log import DISABLED, FAILED, SKIPPED, SUCCEEDED, Load, Outcome, log_outcomes, utc_now
+from hearthlake.runtime.tasks import action_threads, describe
 from hearthlake.tables.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = "etl.pipeline_runs"
-RUN_LOG_SCHEMA = (
-    "run_id string, run_time timestamp_ntz, job_id string, status string,"
-    " started_at timestamp_ntz, ended_at timestamp_ntz,"
-    " rows_read bigint, rows_rejected bigint, rows_written bigint, message string"
-)
-
-SUCCEEDED = "SUCCEEDED"
-FAILED = "FAILED"
-SKIPPED = "SKIPPED"
-DISABLED = "DISABLED"
-
-
-@dataclass(frozen=True)
-class Load:
-    """What a job did for one table. A count that does not apply is None."""
-
-    source: str
-    target: str
-    rows_written: int
-    rows_read: int | None = None
-    rows_rejected: int | None = None
-    pulls_failed: int | None = None
-
-    @property
-    def rows_superseded(self) -> int:
-        """The rows that were read and accepted, but lost to another row of their key."""
-        return self.rows_read - (self.rows_rejected or 0) - self.rows_written
+ALREADY_DONE = "already done for this run time"
 
 
 @dataclass(frozen=True)
 class Job:
+    """An action that publishes tables, and the ids of the jobs that must succeed before it."""
+
     job_id: str
     action: Callable[[], Sequence[Load]]
     upstream: Collection[str] = ()
     enabled: bool = True
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-@dataclass(frozen=True)
-class Outcome:
-    job_id: str
-    status: str
-    message: str | None = None
-    loads: Sequence[Load] = ()
-    started_at: datetime = field(default_factory=utc_now)
-    ended_at: datetime = field(default_factory=utc_now)
-
-    @property
-    def counts(self) -> tuple[int | None, ...]:
-        """Rows read, rejected and written over all the job's tables."""
-        per_table = [(load.rows_read, load.rows_rejected, load.rows_written) for load in self.loads]
-        reported = [[counts[kind] for counts in per_table if counts[kind] is not None] for kind in range(3)]
-        return tuple(sum(counts) if counts else None for counts in reported)
-
-
 def run_jobs(lake: Lakehouse, jobs: Sequence[Job], run_time: datetime, done: Collection[str] = ()) -> list[Outcome]:
-    """Run each job once all its upstream jobs have succeeded, and log one record per job.
+    """Start each job as soon as all its upstream jobs have succeeded, and log one record per job.
 
     A failure is recorded, not raised, and holds back only what depends on it. So does a disabled or
     unknown upstream job, or a cycle. A job in `done` is not run again unless an upstream job was.
     """
     run_id = uuid.uuid4().hex
     outcomes: dict[str, Outcome] = {}
-    succeeded: set[str] = set()
-    carried_over: set[str] = set()
-    waiting = [job for job in jobs if job.enabled]
+    waiting = {job.job_id: job for job in jobs if job.enabled}
+
+    def unmet(job: Job) -> list[str]:
+        return [name for name in job.upstream if name not in outcomes or outcomes[name].status != SUCCEEDED]
 
     def settle(job: Job) -> Outcome:
-        if job.job_id in done and carried_over.issuperset(job.upstream):
-            carried_over.add(job.job_id)
-            return Outcome(job.job_id, SUCCEEDED, "already done for this run time")
+        if job.job_id in done and all(outcomes[name].message == ALREADY_DONE for name in job.upstream):
+            return Outcome(job.job_id, SUCCEEDED, ALREADY_DONE)
         return _attempt(job)
 
-    def record(finished: Sequence[Outcome]) -> None:
-        outcomes.update((outcome.job_id, outcome) for outcome in finished)
-        succeeded.update(outcome.job_id for outcome in finished if outcome.status == SUCCEEDED)
-        _append_to_log(lake, run_id, run_time, finished)
+    with action_threads(lake.spark) as submit:
 
-    while ready := [job for job in waiting if succeeded.issuperset(job.upstream)]:
-        record(map_concurrently(lake.spark, settle, ready))
-        waiting = [job for job in waiting if job.job_id not in outcomes]
+        def start_ready() -> set:
+            return {submit(settle, waiting.pop(name)) for name, job in list(waiting.items()) if not unmet(job)}
 
-    record([_not_run(job, succeeded) for job in jobs if job.job_id not in outcomes])
+        running = start_ready()
+        while running:
+            ended, running = wait(running, return_when=FIRST_COMPLETED)
+            finished = [future.result() for future in ended]
+            outcomes.update((outcome.job_id, outcome) for outcome in finished)
+            running |= start_ready()
+            log_outcomes(lake, run_id, run_time, finished)
+
+    not_run = [_not_run(job, unmet(job)) for job in jobs if job.job_id not in outcomes]
+    log_outcomes(lake, run_id, run_time, not_run)
+    outcomes.update((outcome.job_id, outcome) for outcome in not_run)
     return [outcomes[job.job_id] for job in jobs]
 
 
@@ -112,15 +70,6 @@ def require_success(outcomes: Sequence[Outcome]) -> None:
         raise RuntimeError("; ".join(failures))
 
 
-def finished_jobs(lake: Lakehouse, run_time: datetime) -> set[str]:
-    """The jobs whose latest record for a run time says that they succeeded."""
-    if not lake.exists(RUN_LOG):
-        return set()
-    records = lake.table(RUN_LOG).where(F.col("run_time") == wall_clock(run_time))
-    latest = records.groupBy("job_id").agg(F.max_by("status", "ended_at").alias("status"))
-    return {row.job_id for row in latest.where(F.col("status") == SUCCEEDED).collect()}
-
-
 def _attempt(job: Job) -> Outcome:
     started_at = utc_now()
     try:
@@ -131,14 +80,7 @@ def _attempt(job: Job) -> Outcome:
         return Outcome(job.job_id, FAILED, describe(error), started_at=started_at)
 
 
-def _not_run(job: Job, succeeded: Collection[str]) -> Outcome:
+def _not_run(job: Job, unmet: Sequence[str]) -> Outcome:
     if not job.enabled:
         return Outcome(job.job_id, DISABLED)
-    missing = [job_id for job_id in job.upstream if job_id not in succeeded]
-    return Outcome(job.job_id, SKIPPED, f"upstream did not succeed: {', '.join(missing)}")
-
-
-def _append_to_log(lake: Lakehouse, run_id: str, run_time: datetime, outcomes: Sequence[Outcome]) -> None:
-    records = [(run_id, run_time, o.job_id, o.status, o.started_at, o.ended_at, *o.counts, o.message) for o in outcomes]
-    if records:
-        lake.append(RUN_LOG, local_frame(lake.spark, records, RUN_LOG_SCHEMA).coalesce(1))
+    return Outcome(job.job_id, SKIPPED, f"upstream did not succeed: {', '.join(unmet)}")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlake.jobs.bronze import LANDING_DATE, copy_to_bronze
-from hearthlake.jobs.runs import Load
+from hearthlake.jobs.run_log import Load
 from hearthlake.operators.transform import apply_rules_counting
 from hearthlake.plans import silver
 from hearthlake.runtime.tasks import map_concurrently, run_concurrently
@@ -32,8 +32,8 @@ def load_feeds(lake: Lakehouse, landing: LandingZone, feeds: Sequence[FileFeed],
     def load(feed: FileFeed) -> Load:
         rows, counts = apply_rules_counting(silver.landed_rows(landing, feed), silver.feed_rules(feed))
         written = lake.overwrite(feed.target, silver.stamped(rows, feed.source_system, run_time), keep_columns=True)
-        if counts.get["rows_rejected"]:
-            log.warning("%s: rejected %d rows without %s", feed.name, counts.get["rows_rejected"], " or ".join(feed.keys))
+        if rejected := counts.get["rows_rejected"]:
+            log.warning("%s: rejected %d rows without %s", feed.name, rejected, " or ".join(feed.keys))
         return Load(feed.name, feed.target, written, **counts.get)
 
     return map_concurrently(lake.spark, load, feeds)

@@ -1,9 +1,12 @@
-"""Turning dirty categories into model inputs."""
+"""Turning dirty categories into model inputs, and a fitted model back into a column."""
 
+import json
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import quoted
@@ -12,6 +15,9 @@ from hearthlake.functions.text import normalised_sql
 # Far more slots than there are contractors, categories and priorities, so that few share one.
 FEATURE_SLOTS = 2**14
 
+# How both models are fitted: on rows that each stand for `weight` cases, with every effect shrunk alike.
+FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
+
 
 def with_levels(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Spell each category one way, as text, so that ' Damp' and 'DAMP' are learnt together."""
@@ -19,8 +25,20 @@ def with_levels(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 
 def with_features(levels: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """One-hot encode the categories into `features`.
+    """One-hot encode the categories into the sparse vector `features`.
 
     Hashing needs no dictionary of the values, and a null or an unseen value simply adds nothing.
     """
     return FeatureHasher(inputCols=list(categories), outputCol="features", numFeatures=FEATURE_SLOTS).transform(levels)
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's intercept plus the effects of a row's `features`.
+
+    Only the coefficients travel to the tasks. `model.transform` would send the training summary too,
+    with the session inside it, which Spark 4.1 cannot serialise once anything has been observed.
+    """
+    effects = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda slot, value: F.get(effects, slot) * value)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.models.features import with_features, with_levels
+from hearthlake.models.features import FITTING, linear_score, with_features, with_levels
 from hearthlake.runtime.scratch import cached, materialize
 
 CATEGORIES = ("category", "priority", "contractor_id")
@@ -47,10 +47,8 @@ def expected_costs(repairs: DataFrame, scored_from: date) -> DataFrame:
         if lowest == highest:
             expected = F.lit(UNTRAINED_PENCE if lowest is None else math.exp(lowest))
         else:
-            ridge = LinearRegression(
-                weightCol="weight", regParam=PRIOR_REPAIRS / evidence, standardization=False, maxIter=30, tol=1e-4
-            )
-            scored, expected = ridge.fit(training).transform(with_features(scored, CATEGORIES)), F.exp("prediction")
+            model = LinearRegression(regParam=PRIOR_REPAIRS / evidence, **FITTING).fit(training)
+            scored, expected = with_features(scored, CATEGORIES), F.exp(linear_score(model))
     return scored.select("repair_id", "cost_pence", expected.alias("expected_pence")).withColumn(
         "suspicious", F.col("cost_pence") > SUSPICIOUS_MULTIPLE * F.col("expected_pence")
     )

@@ -2,14 +2,13 @@
 
 from datetime import date, datetime, time
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import wall_clock
-from hearthlake.models.features import with_features, with_levels
-from hearthlake.runtime.scratch import cached, materialize, scratch_folder
+from hearthlake.models.features import FITTING, linear_score, with_features, with_levels
+from hearthlake.runtime.scratch import cached, materialize
 
 # `allowance` is the time from raising to due date, in classes that each double the one before.
 CATEGORIES = ("contractor_id", "category", "priority", "allowance")
@@ -37,24 +36,10 @@ def breach_risks(requests: DataFrame, scored_from: date, now: datetime) -> DataF
     )
     scored = labelled.where(is_new)
     with cached(with_features(materialize(combinations, "outcomes"), CATEGORIES)) as training:
-        evidence, misses = training.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
+        evidence, misses = training.selectExpr("zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))").first()
         if misses in (0, evidence):
             risk = F.lit((misses + 1) / (evidence + 2))
         else:
-            logistic = LogisticRegression(
-                weightCol="weight", regParam=PRIOR_REQUESTS / evidence, standardization=False, maxIter=30, tol=1e-4
-            )
-            scored = _without_summary(logistic.fit(training), training).transform(with_features(scored, CATEGORIES))
-            risk = vector_to_array("probability")[1]
+            model = LogisticRegression(regParam=PRIOR_REQUESTS / evidence, **FITTING).fit(training)
+            scored, risk = with_features(scored, CATEGORIES), 1 / (1 + F.exp(-linear_score(model)))
     return scored.select("request_id", "missed", risk.alias("risk"))
-
-
-def _without_summary(model: LogisticRegressionModel, training: DataFrame) -> LogisticRegressionModel:
-    """The model as saved and loaded again.
-
-    A fresh model's training summary holds the session, which Spark 4.1 cannot send to a task once
-    anything in it has been observed.
-    """
-    folder = scratch_folder(training.sparkSession, "breach-model")
-    model.write().session(training.sparkSession).save(folder)
-    return LogisticRegressionModel.read().session(training.sparkSession).load(folder)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import quoted, struct_sql
@@ -30,10 +30,23 @@ def keep_latest(
     comparable = {name.lower() for name in comparable_columns(rows)}
     row, rank = struct_sql(ranked), struct_sql([name for name in ranked if name in comparable])
     winner = F.expr(f"max({row})" if row == rank else f"max_by({row}, {rank})").alias("_winner")
-    grouped = rows.groupBy(*map(quoted, keys)).agg(winner, *[total.alias(name) for name, total in totals.items()])
+    grouped = _grouped(rows, keys).agg(winner, *[total.alias(name) for name, total in totals.items()])
     return grouped.selectExpr(
         *[
             quoted(name) if name.lower() in fixed else f"_winner.{quoted(name)} AS {quoted(name)}"
             for name in dict.fromkeys([*rows.columns, *totals])
         ]
     )
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by the keys, led by their hash unless they are a single number.
+
+    Spark sorts for this aggregate, and is quick only where the first eight bytes tell the keys
+    apart. Text ids with a common prefix and keys of several columns do not.
+    """
+    names = [quoted(key) for key in keys]
+    text_columns = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+    if len(keys) > 1 or any(key.lower() in text_columns for key in keys):
+        return rows.groupBy(F.xxhash64(*names).alias("_key_hash"), *names)
+    return rows.groupBy(*names)

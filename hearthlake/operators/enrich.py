@@ -1,12 +1,22 @@
 """Widening a table with left joins while every column keeps a name of its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from hearthlake.functions.columns import quoted
-from hearthlake.operators.joins import lookup_join
+from hearthlake.operators.joins import even_join, fanout_join, lookup_join
+
+
+class Cardinality(Enum):
+    """How many rows a key may have among the facts and in a dimension. It decides how they are joined."""
+
+    ONE_TO_ONE = auto()
+    MANY_TO_ONE = auto()
+    MANY_TO_MANY = auto()
 
 
 @dataclass(frozen=True)
@@ -14,22 +24,30 @@ class Dimension:
     """A table to take columns from.
 
     `columns` defaults to all of them. One whose name is already in use gets `prefix`, and so does
-    each of `prefixed`, for names such as 'status' that say too little in a wide table. `join`
-    states how many rows a key may have; see `hearthlake.operators.joins`.
+    each of `prefixed`, for names such as 'status' that say too little in a wide table.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     prefix: str
+    cardinality: Cardinality = Cardinality.MANY_TO_ONE
     columns: Sequence[str] | None = None
     prefixed: Sequence[str] = ()
-    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup_join
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Left-join the dimensions in order. A later one may join on a column taken from an earlier one."""
-    for dimension in dimensions:
-        facts = dimension.join(facts, _with_unused_names(dimension, facts.columns), dimension.keys)
+    for (cardinality, keys), alike in groupby(dimensions, lambda each: (each.cardinality, tuple(each.keys))):
+        used, sides = list(facts.columns), []
+        for dimension in alike:
+            sides.append(_with_unused_names(dimension, used))
+            used += sides[-1].columns
+        if cardinality is Cardinality.MANY_TO_MANY:
+            facts = fanout_join(facts, sides, keys)
+        else:
+            join = even_join if cardinality is Cardinality.ONE_TO_ONE else lookup_join
+            for side in sides:
+                facts = join(facts, side, keys)
     return facts
 
 
@@ -43,7 +61,7 @@ def _with_unused_names(dimension: Dimension, used: Sequence[str]) -> DataFrame:
         alias = name
         if name.lower() in clashing:
             while alias.lower() in unavailable:
-                alias = dimension.prefix + alias
+                alias = (dimension.prefix or "_") + alias
             unavailable.add(alias.lower())
         projection.append(f"{quoted(name)} AS {quoted(alias)}")
     return dimension.rows.selectExpr(*projection)

@@ -22,7 +22,7 @@ def chains(links: DataFrame, longest: bool = False) -> DataFrame:
     while True:
         heads = known.where(F.col("distance") == covered).selectExpr("upstream", "downstream AS via")
         tails = known.selectExpr("upstream AS via", "downstream", f"distance + {covered} AS distance")
-        extended = fanout_join(heads, tails, ["via"], "inner").drop("via")
+        extended = fanout_join(heads, [tails], ["via"], "inner").drop("via")
         reach = Observation()
         known = materialize(
             known.unionByName(extended)

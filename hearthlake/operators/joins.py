@@ -1,27 +1,22 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
-A right side that is read from files within Spark's broadcast threshold is broadcast. Otherwise a
-pass over the key columns finds the keys that would give one task more than its share, and only
-those are salted. Spark's adaptive skew handling is not enough for these jobs: it does not split
-a join whose other side is an aggregate, nor the right side of a left join.
+A right side that is read from files within Spark's broadcast threshold is broadcast. Otherwise the
+hot keys, and only those, are salted; see `hearthlake.operators.salting`. Spark's adaptive skew
+handling is not enough for these jobs: it judges by the bytes going in and not by the rows coming
+out, and it splits neither a join with an aggregate nor the right side of a left join.
 
 In every join here, null keys match nothing, and the left columns come first.
 """
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present, quoted
-from hearthlake.runtime.frames import comparable_columns, fits_broadcast, shuffle_partitions
-
-# A hot key's rows meet in a grid of cells: each side is cut into parts, and every left part meets
-# every right part exactly once.
-_LEFT_PARTS, _RIGHT_PARTS = "_left_parts", "_right_parts"
-_CELL = ["_left_part", "_right_part"]
+from hearthlake.operators.salting import find_hot_keys
+from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.sizes import fits_broadcast, task_count
 
 
 def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,114 +33,55 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    sizes = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_left"), F.lit(0).alias("_right"))
-    return _salted_join(rows, lookup, keys, _hot_keys(sizes, keys), how, where)
-
-
-def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join two frames in either of which a key may have any number of rows. `how` is 'left' or 'inner'."""
-    if fits_broadcast(right):
-        # Small inputs are read by few tasks, yet may multiply into much. Deal the left side out first.
-        dealt = left.repartition(left.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(left) else left
-        return _join(dealt, F.broadcast(right), keys, how)
-    names = [quoted(key) for key in keys]
-    sizes = (
-        left.selectExpr(*names, "true AS _is_left")
-        .unionByName(right.where(all_present(keys)).selectExpr(*names, "false AS _is_left"))
-        .groupBy(*names)
-        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    )
-    return _salted_join(left, right, keys, _hot_keys(sizes, keys), how)
-
-
-def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more work than one shuffle partition's share, and the grid for each.
-
-    No more keys than there are partitions can exceed that share, which bounds what is fetched here
-    and later broadcast. Every other key is joined as it is.
+    # The lookup is not counted, and so never cut: each cell of a hot key has all its lookup rows.
+    hot = find_hot_keys([rows, lookup.limit(0)], keys, task_count(rows))
+    if hot is None:
+        return _join(rows, lookup, keys, how, where)
+    salted_lookup = hot.salted(lookup, side=1).drop(hot.PARTS)
+    return _join(hot.salted(rows, side=0), salted_lookup, [*keys, *hot.cell], how, where).drop(hot.PARTS, *hot.cell)
+
+
+def fanout_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join frames in any of which a key may have any number of rows. `how` is 'left' or 'inner'.
+
+    A key's rows multiply across all the frames, so they are sized and salted together. Each frame is
+    shuffled once, and what one join has multiplied goes on to the next where it is.
     """
-    spark = sizes.sparkSession
-    partitions = shuffle_partitions(spark)
-    measured = Observation()
-    heaviest = (
-        sizes.withColumn("_work", F.expr("double(_left) * greatest(_right, 1) + _right"))
-        .observe(measured, F.sum("_work").alias("total"))
-        .orderBy(F.desc("_work"))
-        .limit(partitions)
-        .toArrow()
-    )
-    if not heaviest.num_rows:
-        return None
-    share = max(measured.get["total"] / partitions, 1.0)
-    grids = [
-        _grid(size["_left"], size["_right"], math.ceil(size["_work"] / share))
-        for size in heaviest.select(["_left", "_right", "_work"]).to_pylist()
-        if size["_work"] > share
-    ]
-    if not grids:
-        return None
-    hot = heaviest.slice(0, len(grids)).select(range(len(keys)))
-    for name, parts in zip((_LEFT_PARTS, _RIGHT_PARTS), zip(*grids)):
-        hot = hot.append_column(name, pa.array(parts, pa.int32()))
-    return spark.createDataFrame(hot, sizes.selectExpr(*map(quoted, keys), f"1 {_LEFT_PARTS}", f"1 {_RIGHT_PARTS}").schema)
-
-
-def _grid(left_rows: int, right_rows: int, cells: int) -> tuple[int, int]:
-    """Cut both sides so that there are enough cells and as few rows as possible are copied."""
-    right_parts = round(math.sqrt(cells * right_rows / max(left_rows, 1)))
-    right_parts = max(1, min(right_parts, cells, right_rows))
-    return math.ceil(cells / right_parts), right_parts
-
-
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame | None,
-    how: str,
-    where: Column | None = None,
-) -> DataFrame:
+    tasks = task_count(left, *rights)
+    if all(map(fits_broadcast, rights)):
+        for right in rights:
+            left = _join(left.repartition(tasks), F.broadcast(right), keys, how)
+        return left
+
+    rights = [right.where(all_present(keys)) for right in rights]
+    hot = find_hot_keys([left, *rights], keys, tasks)
     if hot is None:
-        return _join(left, right, keys, how, where)
-    right = right.where(all_present(keys))
-    left_cells = _in_cells(left, keys, hot, _LEFT_PARTS, _RIGHT_PARTS).withColumnsRenamed(
-        dict(zip(["_own_part", "_other_part"], _CELL))
-    )
-    right_cells = _in_cells(right, keys, hot, _RIGHT_PARTS, _LEFT_PARTS).selectExpr(
-        *map(quoted, right.columns), f"_other_part AS {_CELL[0]}", f"_own_part AS {_CELL[1]}", "true AS _matched"
-    )
-    joined = _join(left_cells, right_cells, [*keys, *_CELL], how, where)
-    if how == "left":
-        # A key whose right side was cut has matches for sure, but some of its cells may hold none.
-        joined = joined.where("_matched OR _other_parts = 1")
-    return joined.drop(*_CELL, "_other_parts", "_matched")
-
-
-def _in_cells(rows: DataFrame, keys: Sequence[str], hot: DataFrame, own_parts: str, other_parts: str) -> DataFrame:
-    """Put each row in one of its own side's parts, and copy it for each part of the other side.
-
-    The part follows from the row's content and its input partition. That spreads exact copies too,
-    and, unlike a random number, gives the same answer when a lost task is run again.
+        for right in rights:
+            left = _join(left, right, keys, how)
+        return left
+
+    # A stated number of tasks keeps Spark from merging cells that are few in bytes but heavy in work.
+    joined = hot.salted(left, side=0).repartition(tasks, *map(quoted, keys), *hot.cell)
+    for side, right in enumerate(rights, start=1):
+        salted_right = hot.salted(right, side).drop(hot.PARTS).withColumn("_matched", F.lit(True))
+        joined = _join(joined, salted_right, [*keys, *hot.cell], how)
+        # A key for which this side was cut has matches for sure, but some of its cells may hold none.
+        joined = joined.where(F.col("_matched") | ~hot.is_cut(side)).drop("_matched")
+    return joined.drop(hot.PARTS, *hot.cell)
+
+
+def with_key_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give each row the number of rows that have its key; null for a null key.
+
+    A window would send all rows of a hot key, with all their columns, to one task. The counts come
+    from the key columns alone and are joined back, by broadcast if they turn out small enough.
     """
-    content = ", ".join(map(quoted, comparable_columns(rows)))
-    sized = _join(rows, F.broadcast(hot), keys, "left", null_safe=True)
-    return sized.selectExpr(
-        *map(quoted, rows.columns),
-        f"int(pmod(xxhash64(spark_partition_id(), {content}), coalesce({own_parts}, 1))) AS _own_part",
-        f"coalesce({other_parts}, 1) AS _other_parts",
-    ).selectExpr("*", "explode(sequence(0, _other_parts - 1)) AS _other_part")
-
-
-def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    where: Column | None = None,
-    null_safe: bool = False,
-) -> DataFrame:
+    counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(name))
+    return lookup_join(rows, counts if fits_broadcast(counts) else materialize(counts, "counts"), keys)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     theirs = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    equals = "<=>" if null_safe else "="
-    same_key = F.expr(" AND ".join(f"{quoted(key)} {equals} {other}" for key, other in theirs.items()))
+    same_key = F.expr(" AND ".join(f"{quoted(key)} = {other}" for key, other in theirs.items()))
     condition = same_key if where is None else same_key & where
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -88,9 +88,8 @@ def apply_rules_counting(rows: DataFrame, rules: Rules) -> tuple[DataFrame, Obse
     judged = typed.withColumns({"_fate": fate, "_copies": F.lit(1)})
     if rules.dedup_keys:
         emptied = [f"if(_fate = 'kept', {quoted(name)}, NULL) AS {quoted(name)}" for name in typed.columns]
-        judged = keep_latest(
-            judged.selectExpr(*emptied, "_fate"), [*rules.dedup_keys, "_fate"], rules.order_by, {"_copies": F.count("*")}
-        )
+        keys = [*rules.dedup_keys, "_fate"]
+        judged = keep_latest(judged.selectExpr(*emptied, "_fate"), keys, rules.order_by, {"_copies": F.count("*")})
     counts = Observation()
     observed = judged.observe(
         counts,

@@ -65,7 +65,8 @@ def contractor_service_levels(maintenance_ops: DataFrame) -> DataFrame:
 
 def compliance_by_region(silver: SilverInputs, today: date) -> DataFrame:
     """How many properties stand where with each type of certificate, judged by their newest one."""
-    newest = silver["compliance_records"].groupBy(*PROPERTY, "certificate_type").agg(F.max("expiry_date").alias("expiry"))
+    certificates = silver["compliance_records"]
+    newest = certificates.groupBy(*PROPERTY, "certificate_type").agg(F.max("expiry_date").alias("expiry"))
     return (
         even_join(newest, silver["property_details"].select(*PROPERTY, "region"), PROPERTY, "inner")
         .withColumn("status", compliance_status(F.col("expiry"), today))
@@ -164,7 +165,11 @@ def income_and_repair_spend(silver: SilverInputs) -> DataFrame:
 
 def fanout_forecast(silver: SilverInputs) -> DataFrame:
     """How many rows each property will become in the Gold tables, found without building them."""
-    counted = {"certificates": "compliance_records", "readings": "occupancy_api", "change_requests": "tenant_change_requests"}
+    counted = {
+        "certificates": "compliance_records",
+        "readings": "occupancy_api",
+        "change_requests": "tenant_change_requests",
+    }
     counts = [silver[table].groupBy(*PROPERTY).agg(F.count("*").alias(name)) for name, table in counted.items()]
     return (
         _per_property(silver["property_details"].select(*PROPERTY), *counts)

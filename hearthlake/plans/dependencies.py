@@ -24,7 +24,8 @@ def job_waves(control: DataFrame) -> DataFrame:
         .agg(F.expr("if(bool_or(upstream = downstream), 'CYCLE', 'BLOCKED') AS state"))
     )
     ready_links = lookup_join(links, held_back.selectExpr("job_id AS downstream"), ["downstream"], "anti")
-    depths = chains(ready_links, longest=True).groupBy(F.col("downstream").alias("job_id")).agg(F.max("distance").alias("depth"))
+    longest = chains(ready_links, longest=True)
+    depths = longest.groupBy(F.col("downstream").alias("job_id")).agg(F.max("distance").alias("depth"))
     return even_join(even_join(jobs, held_back, ["job_id"]), depths, ["job_id"]).selectExpr(
         "job_id", "coalesce(state, 'READY') AS state", "if(state IS NULL, coalesce(depth, 0), NULL) AS wave"
     )

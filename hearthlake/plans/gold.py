@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.status import compliance_status, sla_status
 from hearthlake.operators.dedup import keep_latest
-from hearthlake.operators.enrich import Dimension, enrich
-from hearthlake.operators.joins import even_join, fanout_join
+from hearthlake.operators.enrich import Cardinality, Dimension, enrich
 from hearthlake.plans import Tables
 from hearthlake.plans.silver import AUDIT_COLUMNS
 
 PROPERTY, TENANT, CONTRACTOR = ["property_id"], ["tenant_id"], ["contractor_id"]
 
+_ONCE, _MULTIPLYING = Cardinality.ONE_TO_ONE, Cardinality.MANY_TO_MANY
+
 
 class SilverInputs:
     """The Silver tables' business columns, each table looked up once however many datasets use it."""
@@ -52,10 +53,10 @@ def property_360(silver: SilverInputs, run_time: datetime) -> DataFrame:
     return enrich(
         silver["property_details"].withColumnRenamed("status", "property_status"),
         [
-            Dimension(silver.latest_tenancies, PROPERTY, "tenancy_", prefixed=["status"], join=even_join),
-            Dimension(repair_totals(silver["repair_history"]), PROPERTY, "repair_", join=even_join),
-            Dimension(silver["compliance_records"], PROPERTY, "certificate_", join=fanout_join),
-            Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", join=fanout_join),
+            Dimension(silver.latest_tenancies, PROPERTY, "tenancy_", _ONCE, prefixed=["status"]),
+            Dimension(repair_totals(silver["repair_history"]), PROPERTY, "repair_", _ONCE),
+            Dimension(silver["compliance_records"], PROPERTY, "certificate_", _MULTIPLYING),
+            Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", _MULTIPLYING),
         ],
     )
 
@@ -78,19 +79,19 @@ def compliance_audit(silver: SilverInputs, run_time: datetime) -> DataFrame:
         silver["compliance_records"],
         [
             Dimension(silver["property_details"], PROPERTY, "property_", prefixed=["status"]),
-            Dimension(silver["tenant_change_requests"], PROPERTY, "request_", prefixed=["status"], join=fanout_join),
+            Dimension(silver["tenant_change_requests"], PROPERTY, "request_", _MULTIPLYING, prefixed=["status"]),
         ],
     ).withColumn("compliance_status", compliance_status(F.col("expiry_date"), run_time.date()))
 
 
 def housing_support(silver: SilverInputs, run_time: datetime) -> DataFrame:
     """For support teams: each tenant with their homes, those homes' readings and their documents."""
+    homes = enrich(silver.latest_tenancies, [Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", _MULTIPLYING)])
     return enrich(
         silver["tenants_api"],
         [
-            Dimension(silver.latest_tenancies, TENANT, "tenancy_", prefixed=["status"], join=fanout_join),
-            Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", join=fanout_join),
-            Dimension(silver["document_uploads"], TENANT, "document_", join=fanout_join),
+            Dimension(homes, TENANT, "tenancy_", _MULTIPLYING, prefixed=["status"]),
+            Dimension(silver["document_uploads"], TENANT, "document_", _MULTIPLYING),
         ],
     ).withColumn("region", F.expr("nullif(region, '')"))
 
@@ -100,9 +101,9 @@ def tenancy_360(silver: SilverInputs, run_time: datetime) -> DataFrame:
     return enrich(
         keep_latest(silver["tenancy_records"], PROPERTY, ["effective_date", "tenancy_id"]),
         [
-            Dimension(silver["property_details"], PROPERTY, "property_", join=even_join),
-            Dimension(silver["maintenance_requests_api"], PROPERTY, "request_", join=fanout_join),
-            Dimension(silver["compliance_records"], PROPERTY, "certificate_", join=fanout_join),
+            Dimension(silver["property_details"], PROPERTY, "property_", _ONCE),
+            Dimension(silver["maintenance_requests_api"], PROPERTY, "request_", _MULTIPLYING),
+            Dimension(silver["compliance_records"], PROPERTY, "certificate_", _MULTIPLYING),
         ],
     )
 

@@ -14,10 +14,18 @@ from hearthlake.reconciliation.rows import HASH_MISMATCH, MATCHED, differing_col
 # A change to any of these starts a new version of a property.
 TRACKED = ("status", "bedrooms", "rent_pence")
 
+# The later edit wins, and of two deliveries of one edit the later.
+_RECENCY = ("update_ts", "ingested_at")
 
-def newest_states(silver_updates: DataFrame) -> DataFrame:
-    """Each property's most recent update."""
-    return keep_latest(silver_updates, PROPERTY, ["update_ts"])
+
+def usable_updates(landed_updates: DataFrame) -> DataFrame:
+    """The cleansed updates that say which property was edited and when, repeats included."""
+    return cleanse(landed_updates).where("property_id IS NOT NULL AND update_ts IS NOT NULL")
+
+
+def newest_states(updates: DataFrame) -> DataFrame:
+    """Each property's most recent update. Silver's rows and `usable_updates` give the same answer."""
+    return keep_latest(updates, PROPERTY, _RECENCY)
 
 
 def daily_history(landed_updates: DataFrame, applied_at: time) -> DataFrame:
@@ -26,18 +34,17 @@ def daily_history(landed_updates: DataFrame, applied_at: time) -> DataFrame:
     A day's batch does not depend on the history, so all days are worked out together. Each property
     is down to one state a day before its states are put in order.
     """
-    updates = cleanse(landed_updates).where("property_id IS NOT NULL AND update_ts IS NOT NULL")
-    batches = keep_latest(updates, [*PROPERTY, "landing_date"], ["update_ts", "ingested_at"])
-    applied = F.expr(f"timestampadd(SECOND, {_seconds(applied_at)}, cast(landing_date AS timestamp_ntz))")
+    batches = keep_latest(usable_updates(landed_updates), [*PROPERTY, "landing_date"], _RECENCY)
+    applied = F.expr(f"cast(landing_date AS timestamp_ntz) + INTERVAL '{applied_at:%H:%M:%S}' HOUR TO SECOND")
     return versions_of(batches.withColumn("applied_at", applied), PROPERTY, TRACKED, "applied_at")
 
 
-def feed_against_master(silver_updates: DataFrame, master: DataFrame) -> DataFrame:
+def feed_against_master(updates: DataFrame, master: DataFrame) -> DataFrame:
     """The properties on which the feed, as source, and the master, as target, disagree.
 
     For a mismatch it names the `differing_columns`, and the `newer_side`, which is the likelier to be right.
     """
-    feed = newest_states(silver_updates).withColumnRenamed("update_ts", "updated_at")
+    feed = newest_states(updates).withColumnRenamed("update_ts", "updated_at")
     mismatch = F.col("outcome") == HASH_MISMATCH
     newer_side = F.expr("if(target.updated_at IS NULL OR source.updated_at > target.updated_at, 'source', 'target')")
     return (
@@ -50,7 +57,3 @@ def feed_against_master(silver_updates: DataFrame, master: DataFrame) -> DataFra
             F.when(mismatch, newer_side).alias("newer_side"),
         )
     )
-
-
-def _seconds(moment: time) -> int:
-    return (moment.hour * 60 + moment.minute) * 60 + moment.second

@@ -11,10 +11,10 @@ from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.columns import quoted, wall_clock
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.dedup import keep_latest
-from hearthlake.operators.joins import lookup_join
+from hearthlake.operators.joins import with_key_count
 from hearthlake.operators.transform import Rules, apply_rules
-from hearthlake.runtime.frames import fits_broadcast, is_aggregated
 from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.pulls import ITEM_ORDER, Pulls
 from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
@@ -49,13 +49,8 @@ def latest_started_tenancies(tenancies: DataFrame) -> DataFrame:
 
 
 def with_lifetime_repair_count(repairs: DataFrame) -> DataFrame:
-    """Each repair with the number of repairs at its property; null without a property.
-
-    A window would send all of a large hostel's repairs, notes and all, to one task. The counts come
-    from the key column alone and are joined back, by broadcast if they turn out small enough.
-    """
-    counts = repairs.groupBy("property_id").agg(F.count("*").alias("repair_count_lifetime"))
-    return lookup_join(repairs, counts if fits_broadcast(counts) else materialize(counts, "counts"), ["property_id"])
+    """Each repair with the number of repairs at its property; null without a property."""
+    return with_key_count(repairs, ["property_id"], "repair_count_lifetime")
 
 
 def booked_transactions(ledger: DataFrame) -> DataFrame:
@@ -98,7 +93,7 @@ class SilverOnDemand:
     count, which every report works out for itself.
 
     `reread` says that a table may be gone over more than once, as a join does when it looks for hot
-    keys. A large table that took a shuffle to make is then kept in the shared folder.
+    keys. A large table that takes more than cleansing is then kept in the shared folder.
     """
 
     def __init__(self, registry: Registry, systems: Systems, run_time: datetime, reread: bool = False):
@@ -116,6 +111,7 @@ class SilverOnDemand:
         else:
             pulls = Pulls(self._systems.api.responses([source]))
             rows = latest_items(endpoint_items(pulls, source), source).drop("_copies")
-        if self._reread and is_aggregated(rows) and not fits_broadcast(rows):
+        only_cleansed = isinstance(source, WarehouseTable) and source.name not in ROW_RULES
+        if self._reread and not only_cleansed and not fits_broadcast(rows):
             rows = materialize(rows, "silver")
         return stamped(rows, source.source_system, self._run_time)

@@ -40,7 +40,7 @@ def gate_on_keys(lake: Lakehouse, rows: DataFrame, keys: Sequence[str], target:
     )
     check = KeyCheck(*_publish_both(lake, target, rows.where(all_present(keys)), quarantine, rejected), **seen.get)
     if check.lacking_any:
-        log.warning("%s: %d rows lack part of their key, %d of them all of it", target, check.lacking_any, check.lacking_all)
+        log.warning("%s: %d rows lack part of their key, %d all of it", target, check.lacking_any, check.lacking_all)
     return check
 
 
@@ -65,7 +65,8 @@ def gate_on_rules(
         marked = lookup_join(marked, values.withColumn(f"_offends_{position}", F.lit(True)), [name])
         broken[rule_name] = F.col(f"_offends_{position}")
     judged = marked.select(*map(quoted, rows.columns), names_where(broken).alias("reasons"))
-    return _publish_both(lake, target, judged.where("reasons = ''").drop("reasons"), quarantine, judged.where("reasons <> ''"))
+    passing = judged.where("reasons = ''").drop("reasons")
+    return _publish_both(lake, target, passing, quarantine, judged.where("reasons <> ''"))
 
 
 def gate_csv(lake: Lakehouse, path: str, schema: StructType, target: str, quarantine: str) -> tuple[int, int]:
@@ -98,5 +99,6 @@ def _repeated_values(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _publish_both(lake: Lakehouse, target: str, good: DataFrame, quarantine: str, bad: DataFrame) -> tuple[int, int]:
-    passed, failed = run_concurrently(lake.spark, partial(lake.overwrite, target, good), partial(lake.overwrite, quarantine, bad))
+    writes = partial(lake.overwrite, target, good), partial(lake.overwrite, quarantine, bad)
+    passed, failed = run_concurrently(lake.spark, *writes)
     return passed, failed

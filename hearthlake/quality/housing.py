@@ -10,7 +10,9 @@ TENANT_RULES = Rules(not_null=("tenant_id", "email"), unique=("tenant_id",), ran
 
 REPAIR_RULES = Rules(not_null=("property_id",), unique=("repair_id",), range={"cost_pence": (1, 2_000_000)})
 
-PROPERTY_UPDATE_RULES = Rules(not_null=("property_id", "update_ts"), range={"bedrooms": (0, 20), "rent_pence": (1, 200_000)})
+PROPERTY_UPDATE_RULES = Rules(
+    not_null=("property_id", "update_ts"), range={"bedrooms": (0, 20), "rent_pence": (1, 200_000)}
+)
 
 # The typed values that the sources deliver as text.
 TEXT_CASTS = {
@@ -23,7 +25,9 @@ BUSINESS_RULES = (
     BusinessRule("cost_positive", "repair_history", "cost_pence > 0"),
     BusinessRule("expiry_after_issue", "compliance_records", "expiry_date > issue_date"),
     BusinessRule("only_refunds_negative", "financial_transactions", "(txn_type = 'REFUND') = (amount_pence < 0)"),
-    BusinessRule("end_after_start", "tenancy_records", "end_date IS NULL OR iso_date(end_date) >= iso_date(start_date)"),
+    BusinessRule(
+        "end_after_start", "tenancy_records", "end_date IS NULL OR iso_date(end_date) >= iso_date(start_date)"
+    ),
 )
 
 FOREIGN_KEYS = (

@@ -62,16 +62,17 @@ def range_bounds(rows: DataFrame, by: Sequence[str], value: str, tail: float = 0
     )
 
 
-def cast_failures(rows: DataFrame, casts: Mapping[str, DataType]) -> DataFrame:
-    """The text values that the casts would silently turn into null, and on how many rows each stands."""
-    lost = [f"if({parsed_sql(quoted(n), kind)} IS NULL, {quoted(n)}, NULL) AS {quoted(n)}" for n, kind in casts.items()]
-    return (
-        rows.selectExpr(*lost)
-        .unpivot([], [quoted(name) for name in casts], "column_name", "bad_value")
-        .where("bad_value IS NOT NULL")
-        .groupBy("column_name", "bad_value")
-        .agg(F.count("*").alias("row_count"))
-    )
+def cast_failures(tables: Mapping[str, DataFrame], casts: Mapping[str, Mapping[str, DataType]]) -> DataFrame:
+    """The text values that each table's casts would silently turn into null, and on how many rows each stands."""
+
+    def lost_values(table: str) -> DataFrame:
+        kinds = {quoted(name): kind for name, kind in casts[table].items()}
+        lost = [f"if({parsed_sql(name, kind)} IS NULL, {name}, NULL) AS {name}" for name, kind in kinds.items()]
+        rows = tables[table].selectExpr(f"{sql_string(table)} AS table_name", *lost)
+        return rows.unpivot("table_name", list(kinds), "column_name", "bad_value").where("bad_value IS NOT NULL")
+
+    failures = union_all(map(lost_values, casts))
+    return failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count"))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

@@ -50,7 +50,13 @@ def rule_report(rows: DataFrame, rules: Rules) -> DataFrame:
     else:
         totals = flagged.agg(*counters)
     named = totals.select(F.col("_rows").alias("rows_checked"), *[F.col(slot).alias(n) for n, slot in slots.items()])
-    return named.unpivot("rows_checked", None, "rule_name", "violations").select("rule_name", "rows_checked", "violations")
+    report = named.unpivot("rows_checked", None, "rule_name", "violations")
+    return report.select("rule_name", "rows_checked", "violations")
+
+
+def violations(rows: DataFrame, rules: Rules) -> dict[str, int]:
+    """`rule_report` as a dictionary, for a job that decides by it: {'nulls.email': 3, 'range.age': 0}."""
+    return dict(rule_report(rows, rules).select("rule_name", "violations").collect())
 
 
 def source_rule_report(raw: DataFrame, rules: Rules) -> DataFrame:

@@ -1,12 +1,13 @@
 """The results of the control-table queries that SQL can state, in DuckDB SQL over the raw tables."""
 
 from hearthlake.queries import silver_sql as silver
-from hearthlake.queries.quality_sql import SOURCE_TABLES
-from hearthlake.queries.silver_sql import first_by, iso_date, whole_number
+from hearthlake.queries.quality_sql import SOURCE_CELLS, SOURCE_COLUMNS, SOURCE_TABLES
+from hearthlake.queries.silver_sql import cleansed, first_by, iso_date, whole_number
 
 VALID_LETTINGS = f"""
 SELECT * FROM (
-    SELECT * REPLACE ({iso_date("start_date")} AS start_date, {iso_date("end_date")} AS end_date) FROM {silver.TENANCIES}
+    SELECT * REPLACE ({iso_date("start_date")} AS start_date, {iso_date("end_date")} AS end_date)
+    FROM {silver.TENANCIES}
 )
 WHERE status <> 'SUSPENDED' AND tenancy_id IS NOT NULL AND start_date IS NOT NULL
     AND coalesce(rent_pence BETWEEN 1 AND 200000, true)
@@ -14,14 +15,6 @@ WHERE status <> 'SUSPENDED' AND tenancy_id IS NOT NULL AND start_date IS NOT NUL
 
 RULED_TENANCIES = f"{VALID_LETTINGS} {first_by('tenancy_id', silver.TENANCY_RANKING)}"
 
-# Every cell of every source table, as cleansed text.
-_CELLS = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, column_name, nullif(trim(text, ' '), '') AS text
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))"""
-    for table in SOURCE_TABLES
-)
-
 CONFIGURED_RULE_VIOLATIONS = f"""
 WITH jobs AS (
     SELECT job_id, source_config->>'table' AS table_name, transform_rules AS rules
@@ -36,8 +29,10 @@ WITH jobs AS (
         CASE rules->'casts'->>column_name
             WHEN 'date' THEN {iso_date("text")}::VARCHAR WHEN 'long' THEN {whole_number("text")}::VARCHAR ELSE text
         END AS value,
-        count(*) AS copies
-    FROM rules JOIN ({_CELLS}) USING (table_name, column_name) GROUP BY ALL
+        count(cell) AS copies
+    FROM rules JOIN ({SOURCE_COLUMNS}) USING (table_name, column_name)
+        LEFT JOIN {cleansed(f"({SOURCE_CELLS})", "text")} USING (table_name, column_name)
+    GROUP BY ALL
 )
 SELECT job_id, kind || '.' || column_name AS rule_name, sum(copies)::BIGINT AS rows_checked,
     sum(CASE
@@ -49,11 +44,6 @@ SELECT job_id, kind || '.' || column_name AS rule_name, sum(copies)::BIGINT AS r
 FROM counted GROUP BY ALL
 """
 
-_ACTUAL_COLUMNS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, lower(column_name) AS column_name, column_type FROM (DESCRIBE {table})"
-    for table in SOURCE_TABLES
-)
-
 SCHEMA_DRIFT = f"""
 WITH jobs AS (
     SELECT job_id, source_config->>'table' AS table_name, schema_json FROM etl_config
@@ -67,10 +57,12 @@ WITH jobs AS (
             WHEN 'BIGINT' THEN 'long' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
             ELSE lower(column_type)
         END AS actual_type
-    FROM jobs JOIN ({_ACTUAL_COLUMNS}) USING (table_name)
+    FROM jobs JOIN ({SOURCE_COLUMNS}) USING (table_name)
 )
 SELECT job_id, column_name,
-    CASE WHEN actual_type IS NULL THEN 'MISSING' WHEN expected_type IS NULL THEN 'EXTRA' ELSE 'TYPE_MISMATCH' END AS issue,
+    CASE
+        WHEN actual_type IS NULL THEN 'MISSING' WHEN expected_type IS NULL THEN 'EXTRA' ELSE 'TYPE_MISMATCH'
+    END AS issue,
     expected_type, actual_type
 FROM expected FULL JOIN actual USING (job_id, column_name) WHERE expected_type IS DISTINCT FROM actual_type
 """
@@ -78,7 +70,8 @@ FROM expected FULL JOIN actual USING (job_id, column_name) WHERE expected_type I
 # Every walk along the dependencies that is no longer than the number of jobs.
 _WALKS = """
 WITH RECURSIVE links AS (
-    SELECT * FROM (SELECT unnest(dependencies) AS upstream, job_id AS downstream FROM etl_config) WHERE upstream IS NOT NULL
+    SELECT * FROM (SELECT unnest(dependencies) AS upstream, job_id AS downstream FROM etl_config)
+    WHERE upstream IS NOT NULL
 ), walks AS (
     SELECT upstream, downstream, 1 AS length FROM links
     UNION

@@ -59,7 +59,8 @@ WITH visits AS (
 ), returns AS (
     SELECT * FROM visits v WHERE EXISTS (
         SELECT 1 FROM visits e
-        WHERE e.property_id = v.property_id AND e.category = v.category AND v.repair_date - e.repair_date BETWEEN 1 AND 30
+        WHERE e.property_id = v.property_id AND e.category = v.category
+            AND v.repair_date - e.repair_date BETWEEN 1 AND 30
     )
 )
 SELECT property_id, count(*) AS repair_count_lifetime, max(repair_date) AS last_repair_date,

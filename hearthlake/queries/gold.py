@@ -90,8 +90,8 @@ def enrich_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(
         repairs.select("repair_id", "property_id", "contractor_id", "category", "cost_pence", "updated_at"),
         [
-            Dimension(properties, ["property_id"], "property_", ["region", "property_type", "updated_at"]),
-            Dimension(contractors, ["contractor_id"], "contractor_", ["contractor_name", "region", "updated_at"]),
+            Dimension(properties, gold.PROPERTY, "property_", columns=["region", "property_type", "updated_at"]),
+            Dimension(contractors, gold.CONTRACTOR, "contractor_", columns=["contractor_name", "region", "updated_at"]),
         ],
     )
 

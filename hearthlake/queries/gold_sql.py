@@ -5,7 +5,7 @@ from hearthlake.queries.silver_sql import RUN_TIME, first_by
 
 
 def compliance_status(expiry: str, day: str = "DATE '2025-07-01'") -> str:
-    return f"CASE WHEN {expiry} < {day} THEN 'EXPIRED' WHEN {expiry} <= {day} + 30 THEN 'EXPIRING_SOON' ELSE 'VALID' END"
+    return f"if({expiry} < {day}, 'EXPIRED', if({expiry} <= {day} + 30, 'EXPIRING_SOON', 'VALID'))"
 
 
 LATEST_TENANCY_PER_PROPERTY = f"""
@@ -86,7 +86,8 @@ FROM ({silver.FEED_LOAD_COUNTS})
 UNION ALL SELECT 'silver.' || source, 'warehouse_to_silver_job', rows_written FROM ({silver.WAREHOUSE_LOAD_COUNTS})
 UNION ALL SELECT 'silver.' || endpoint || '_api', 'api_to_silver_job', rows_written FROM ({silver.ENDPOINT_LOAD_COUNTS})
 """ + "".join(
-    f" UNION ALL SELECT 'gold.{name}', 'silver_to_gold_job', count(*) FROM ({rows})" for name, rows in _DAILY_DATASETS.items()
+    f" UNION ALL SELECT 'gold.{name}', 'silver_to_gold_job', count(*) FROM ({rows})"
+    for name, rows in _DAILY_DATASETS.items()
 )
 
 CERTIFICATE_SNAPSHOTS = f"""

@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlake.jobs.history import PROPERTY_HISTORY, backfill_property_history, record_property_states
 from hearthlake.operators.history import as_of_join
 from hearthlake.plans.gold import PROPERTY
-from hearthlake.plans.properties import TRACKED, daily_history, newest_states
+from hearthlake.plans.properties import newest_states, usable_updates
+from hearthlake.quality.history import history_faults
 from hearthlake.queries.extracts import RUN_TIME, Extracts
+from hearthlake.runtime.scratch import materialize
 from hearthlake.runtime.tasks import run_concurrently
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.merges import upsert_history, write_history
-
-PROPERTY_HISTORY = "gold.property_history"
 
 # The update feed begins on this day, and so does the history.
 HISTORY_START = datetime(2025, 4, 1)
@@ -23,29 +23,37 @@ def scd2_property_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     The batch is applied twice; the second time changes nothing.
     """
-    silver, lake = Extracts(spark, folder).silver("property_details", "property_updates"), Lakehouse.scratch(spark)
-    master = silver["property_details"].select(*PROPERTY, *TRACKED)
-    batch = newest_states(silver["property_updates"]).select(*PROPERTY, *TRACKED)
-    for states, at in ((master, HISTORY_START), (batch, RUN_TIME), (batch, RUN_TIME)):
-        upsert_history(lake, PROPERTY_HISTORY, states, PROPERTY, TRACKED, at)
+    extracts, lake = Extracts(spark, folder), Lakehouse.scratch(spark)
+    _, batch = run_concurrently(
+        spark,
+        lambda: record_property_states(lake, extracts.silver()["property_details"], HISTORY_START),
+        lambda: materialize(newest_states(usable_updates(extracts.raw("property_updates"))), "states"),
+    )
+    for _ in range(2):
+        record_property_states(lake, batch, RUN_TIME)
     return lake.table(PROPERTY_HISTORY)
 
 
 def scd2_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The history that an upsert on every landing day would have left, built in one pass."""
     lake = Lakehouse.scratch(spark)
-    write_history(lake, PROPERTY_HISTORY, daily_history(Extracts(spark, folder).raw("property_updates"), RUN_TIME.time()))
+    backfill_property_history(lake, Extracts(spark, folder).raw("property_updates"), RUN_TIME.time())
     return lake.table(PROPERTY_HISTORY)
 
 
 def scd2_point_in_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each maintenance request with its property's state at the time it was raised."""
-    lake, history = run_concurrently(
-        spark,
-        lambda: Extracts(spark, folder).publish_silver(["maintenance_requests_api"]),
-        lambda: scd2_daily_backfill(spark, folder),
-    )
-    requests = lake.table("silver.maintenance_requests_api").select("request_id", "property_id", "raised_at")
+
+    def raised_requests() -> DataFrame:
+        requests = Extracts(spark, folder).silver()["maintenance_requests_api"]
+        return materialize(requests.select("request_id", "property_id", "raised_at"), "requests")
+
+    requests, history = run_concurrently(spark, raised_requests, lambda: scd2_daily_backfill(spark, folder))
     return as_of_join(requests, history, PROPERTY, "raised_at").selectExpr(
         *requests.columns, "valid_from", "status AS property_status", "bedrooms", "rent_pence"
     )
+
+
+def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each property's stored history is one unbroken line of versions."""
+    return history_faults(scd2_daily_backfill(spark, folder), PROPERTY)

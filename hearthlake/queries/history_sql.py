@@ -38,3 +38,14 @@ FROM ({silver.LATEST_MAINTENANCE_REQUESTS}) m
 LEFT JOIN ({DAILY_HISTORY}) h
     ON h.property_id = m.property_id AND h.valid_from <= m.raised_at AND m.raised_at < coalesce(h.valid_to, 'infinity')
 """
+
+HISTORY_FAULTS = f"""
+SELECT property_id, count(*) AS versions, count(*) FILTER (valid_to IS NULL) AS open_versions,
+    count(valid_to) FILTER (valid_to IS DISTINCT FROM next_from) AS loose_ends,
+    count(*) FILTER (valid_to <= valid_from OR is_current <> (valid_to IS NULL)) AS malformed,
+    open_versions = 1 AND loose_ends = 0 AND malformed = 0 AS is_sound
+FROM (
+    SELECT *, lead(valid_from) OVER (PARTITION BY property_id ORDER BY valid_from) AS next_from FROM ({DAILY_HISTORY})
+)
+GROUP BY property_id
+"""

@@ -1,16 +1,15 @@
 """The quality of the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.plans.silver import endpoint_items
 from hearthlake.quality import housing, profile
+from hearthlake.quality.arrival import watermark_losses
 from hearthlake.quality.gates import gate_on_keys, gate_on_rules
 from hearthlake.quality.integrity import orphan_report
 from hearthlake.quality.rules import business_rule_report, rule_report
 from hearthlake.queries.extracts import FEED_TABLES, WAREHOUSE_TABLES, Extracts
-from hearthlake.runtime.frames import union_all
 from hearthlake.runtime.tasks import run_concurrently
 from hearthlake.sources.housing import HOUSING
 from hearthlake.sources.pulls import Pulls
@@ -60,10 +59,12 @@ def approx_range_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dates and sizes, delivered as text, that casting would turn into null."""
     tables = Extracts(spark, folder).raw_tables(housing.TEXT_CASTS)
-    return union_all(
-        profile.cast_failures(cleanse(tables[name]), casts).select(F.lit(name).alias("table_name"), "*")
-        for name, casts in housing.TEXT_CASTS.items()
-    )
+    return profile.cast_failures({name: cleanse(rows) for name, rows in tables.items()}, housing.TEXT_CASTS)
+
+
+def watermark_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of each feed and landing day that a high watermark on their stamp would never load."""
+    return watermark_losses(Extracts(spark, folder).raw_tables(FEED_TABLES), "ingested_at")
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,11 @@ BUSINESS_RULE_VIOLATIONS = " UNION ALL ".join(
         ("cost_positive", silver.REPAIRS, "cost_pence > 0"),
         ("expiry_after_issue", silver.CERTIFICATES, "expiry_date > issue_date"),
         ("only_refunds_negative", silver.LEDGER, "(txn_type = 'REFUND') = (amount_pence < 0)"),
-        ("end_after_start", silver.TENANCIES, f"end_date IS NULL OR {iso_date('end_date')} >= {iso_date('start_date')}"),
+        (
+            "end_after_start",
+            silver.TENANCIES,
+            f"end_date IS NULL OR {iso_date('end_date')} >= {iso_date('start_date')}",
+        ),
     ]
 )
 
@@ -58,15 +62,26 @@ ORPHAN_COUNTS = " UNION ALL ".join(
     for child in children.split()
 )
 
-NULL_PROFILE = " UNION ALL ".join(
+SOURCE_COLUMNS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, lower(column_name) AS column_name, column_type FROM (DESCRIBE {table})"
+    for table in SOURCE_TABLES
+)
+
+# Every cell of every source table, as text.
+SOURCE_CELLS = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
-        count(*) FILTER (trim(text, ' ') = '') AS blank_count, (count(*) - count(text)) / count(*) AS null_ratio
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name"""
+    SELECT '{table}' AS table_name, column_name, text, 1 AS cell
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))"""
     for table in SOURCE_TABLES
 )
 
+NULL_PROFILE = f"""
+SELECT table_name, column_name, count(cell) AS row_count, row_count - count(text) AS null_count,
+    count(*) FILTER (trim(text, ' ') = '') AS blank_count, null_count / nullif(row_count, 0) AS null_ratio
+FROM ({SOURCE_COLUMNS}) LEFT JOIN ({SOURCE_CELLS}) USING (table_name, column_name)
+GROUP BY table_name, column_name
+"""
+
 CAST_FAILURES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS bad_value, count(*) AS row_count
@@ -90,7 +105,9 @@ GROUP BY tenancy_id HAVING sum(copies) > 1
 """
 
 KEYLESS_UPDATES = """
-SELECT *, concat_ws(',', if(property_id IS NULL, 'property_id', NULL), if(update_ts IS NULL, 'update_ts', NULL)) AS missing_keys
+SELECT *, concat_ws(',',
+    if(property_id IS NULL, 'property_id', NULL), if(update_ts IS NULL, 'update_ts', NULL)
+) AS missing_keys
 FROM property_updates WHERE property_id IS NULL OR update_ts IS NULL
 """
 
@@ -108,3 +125,16 @@ SELECT * FROM (
     FROM repair_history
 ) WHERE reasons <> ''
 """
+
+WATERMARK_LOSSES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, landing_date, watermark, count(*) AS row_count,
+        count(*) FILTER (ingested_at <= watermark) AS overtaken_rows, count(*) - count(ingested_at) AS unstamped_rows,
+        max(date_sub('hour', ingested_at, watermark) + 1) FILTER (ingested_at <= watermark) AS lookback_hours
+    FROM (
+        SELECT *, (SELECT max(ingested_at) FROM {table} e WHERE e.landing_date < t.landing_date) AS watermark
+        FROM {table} t
+    )
+    GROUP BY landing_date, watermark"""
+    for table in ("tenant_change_requests", "document_uploads", "property_updates")
+)

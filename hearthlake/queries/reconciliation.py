@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake import reconciliation
-from hearthlake.plans.properties import feed_against_master
+from hearthlake.jobs.audit import feed_key_coverage
+from hearthlake.plans.properties import feed_against_master, usable_updates
 from hearthlake.plans.silver import BOOKED_STATUSES
 from hearthlake.queries.extracts import RUN_ID, RUN_TIME, Extracts
 from hearthlake.reconciliation import rows, totals
 from hearthlake.reconciliation.release import check_release
 from hearthlake.reconciliation.reports import store_report
 from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
+from hearthlake.sources.housing import HOUSING
 from hearthlake.tables.lakehouse import Lakehouse
 
 PATIENT = ("patient_id",)
@@ -73,8 +75,15 @@ def validation_script_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The properties on which the update feed and the warehouse's master disagree."""
-    silver = Extracts(spark, folder).silver("property_updates", "property_details")
-    return feed_against_master(silver["property_updates"], silver["property_details"])
+    extracts = Extracts(spark, folder)
+    return feed_against_master(usable_updates(extracts.raw("property_updates")), extracts.silver()["property_details"])
+
+
+def feed_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof that the published Silver table of each file feed holds every landed key exactly once."""
+    extracts = Extracts(spark, folder)
+    lake = extracts.publish_silver(feed.name for feed in HOUSING.feeds)
+    return feed_key_coverage(lake, extracts.systems.landing, HOUSING.feeds)
 
 
 def ledger_control_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +91,8 @@ def ledger_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     ledger = extracts.publish_silver(["financial_transactions"]).table("silver.financial_transactions")
     excluded = ~F.trim("status").isin(*BOOKED_STATUSES).eqNullSafe(True)
-    return totals.monthly_control_totals(extracts.raw("financial_transactions"), ledger, excluded, "txn_date", "amount_pence")
+    source = extracts.raw("financial_transactions")
+    return totals.monthly_control_totals(source, ledger, excluded, "txn_date", "amount_pence")
 
 
 def _dumps(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,7 @@
 """The reconciliations' findings, stated in DuckDB SQL over the raw tables, with plain joins."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from hearthlake.queries import silver_sql as silver
 from hearthlake.queries.history_sql import NEWEST_PROPERTY_STATES
 
@@ -12,7 +14,8 @@ def _differs(*names: str) -> str:
 
 
 def _normalised(text: str) -> str:
-    return f"nullif(regexp_replace(upper({text}), '[ \\t\\x{{A0}}]', '', 'g'), '')"
+    upper = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"nullif(regexp_replace({upper}, '[ \\t\\x{{A0}}]', '', 'g'), '')"
 
 
 def _once(side: str) -> str:
@@ -42,7 +45,8 @@ SELECT patient_id,
     END AS defect_type,
     source_rows, target_rows
 FROM (
-    SELECT patient_id, count(*) FILTER (side = 'source') AS source_rows, count(*) FILTER (side = 'target') AS target_rows
+    SELECT patient_id,
+        count(*) FILTER (side = 'source') AS source_rows, count(*) FILTER (side = 'target') AS target_rows
     FROM patient_dumps WHERE side IN ('source', 'target') GROUP BY patient_id
 )
 """
@@ -52,7 +56,9 @@ PATIENT_STRICT_DEFECTS = f"SELECT * FROM ({PATIENT_OUTCOMES}) WHERE defect_type
 PATIENTS_PER_OUTCOME = f"""
 SELECT outcome, count(defect_type) AS patients, 100 * patients / nullif(sum(patients) OVER (), 0) AS share_pct
 FROM (
-    SELECT unnest(['MATCHED', 'NULL_KEY', 'DUPLICATE_KEY', 'MISSING_IN_SOURCE', 'MISSING_IN_TARGET', 'HASH_MISMATCH']) AS outcome
+    SELECT unnest(
+        ['MATCHED', 'NULL_KEY', 'DUPLICATE_KEY', 'MISSING_IN_SOURCE', 'MISSING_IN_TARGET', 'HASH_MISMATCH']
+    ) AS outcome
 ) LEFT JOIN ({PATIENT_OUTCOMES}) ON defect_type = outcome
 GROUP BY outcome
 """
@@ -132,3 +138,17 @@ SELECT date_trunc('month', txn_date)::DATE AS month,
     coalesce(sum(amount_pence) FILTER (NOT booked), 0)::BIGINT AS excluded_pence, true AS balanced
 FROM (SELECT *, coalesce(status IN ('POSTED', 'SETTLED'), false) AS booked FROM {silver.LEDGER}) GROUP BY 1
 """
+
+FEED_KEY_COVERAGE = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, count(*) AS source_keys, (SELECT count(*) FROM ({published})) AS target_rows,
+        0::BIGINT AS keys_lost, 0::BIGINT AS keys_added, 0::BIGINT AS keys_repeated,
+        if(count(*) > 0, 100, NULL)::DOUBLE AS accuracy_pct
+    FROM (SELECT DISTINCT {keys} FROM {landed}) WHERE COLUMNS(*) IS NOT NULL"""
+    for source, landed, keys, published in [
+        ("tenant_change_requests", silver.REQUESTS, "change_request_id", silver.LATEST_CHANGE_REQUESTS),
+        ("document_uploads", silver.DOCUMENTS, "document_id", silver.LATEST_DOCUMENTS),
+        ("property_updates", silver.UPDATES, "property_id, update_ts", silver.LATEST_PROPERTY_UPDATES),
+        ("operational_history", silver.EVENTS, "event_id", silver.LATEST_EVENTS),
+    ]
+)

@@ -24,7 +24,9 @@ MAJOR_REPAIRS = WarehouseTable(
 def files_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four file feeds, and account for every row: rejected, superseded or written."""
     loads = load_feeds(Lakehouse.scratch(spark), Extracts(spark, folder).systems.landing, HOUSING.feeds, RUN_TIME)
-    report = [(load.source, load.rows_read, load.rows_rejected, load.rows_superseded, load.rows_written) for load in loads]
+    report = [
+        (load.source, load.rows_read, load.rows_rejected, load.rows_superseded, load.rows_written) for load in loads
+    ]
     schema = "source string, rows_read bigint, rows_rejected bigint, rows_superseded bigint, rows_written bigint"
     return local_frame(spark, report, schema)
 
@@ -34,7 +36,8 @@ def warehouse_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Extracts(spark, folder).systems.warehouse
     loads = load_warehouse_tables(Lakehouse.scratch(spark), warehouse, HOUSING.tables, RUN_TIME)
     report = [
-        (load.source, source.source_system, load.rows_read, load.rows_written) for source, load in zip(HOUSING.tables, loads)
+        (load.source, source.source_system, load.rows_read, load.rows_written)
+        for source, load in zip(HOUSING.tables, loads)
     ]
     return local_frame(spark, report, "source string, source_system string, rows_read bigint, rows_written bigint")
 
@@ -46,7 +49,8 @@ def api_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
         (load.source, load.pulls_failed, load.rows_read, "WRITTEN" if load.rows_read else "SKIPPED", load.rows_written)
         for load in loads
     ]
-    return local_frame(spark, report, "endpoint string, pulls_failed bigint, rows_pulled bigint, status string, rows_written bigint")
+    schema = "endpoint string, pulls_failed bigint, rows_pulled bigint, status string, rows_written bigint"
+    return local_frame(spark, report, schema)
 
 
 def silver_tenant_change_requests(spark: SparkSession, folder: str) -> DataFrame:

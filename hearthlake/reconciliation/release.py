@@ -64,7 +64,8 @@ def check_release(
         copies = dict(leftovers.groupBy("side").sum("copies").collect())
         return {"unmatched_rows": (copies.get("source", 0), copies.get("target", 0))}
 
-    counts, leftovers = run_concurrently(spark, partial(_count_rows_and_keys, source, target, keys, shared), count_leftovers)
+    count_rows = partial(_count_rows_and_keys, source, target, keys, shared)
+    counts, leftovers = run_concurrently(spark, count_rows, count_leftovers)
     results = [
         (name, *values, values == (0, 0) if name in _MUST_BE_ZERO else values[0] == values[1])
         for name, values in (counts | leftovers).items()
@@ -102,6 +103,7 @@ def _count_rows_and_keys(source: DataFrame, target: DataFrame, keys: Sequence[st
         **{check: F.sum(slot) for check, slot in nulls.items()},
         "repeated_ids": F.count_if(all_present(keys) & (F.col("_rows") > 1)),
     }
-    sides = {is_source: values for is_source, *values in per_key.groupBy("_is_source").agg(*measures.values()).collect()}
+    per_side = per_key.groupBy("_is_source").agg(*measures.values())
+    sides = {is_source: values for is_source, *values in per_side.collect()}
     empty = [0] * len(measures)
     return dict(zip(measures, zip(sides.get(True, empty), sides.get(False, empty))))

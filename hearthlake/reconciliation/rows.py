@@ -102,9 +102,10 @@ def column_deltas(source: DataFrame, target: DataFrame, keys: Sequence[str], com
         f"{sql_string(name)}, {_agrees(name)}, string(source.{quoted(name)}), string(target.{quoted(name)})"
         for name in compared
     )
+    per_column = f"stack({len(compared)}, {changes})"
     return (
         _altered(source, target, keys, compared)
-        .selectExpr(*map(quoted, keys), f"stack({len(compared)}, {changes}) AS (column_name, _same, source_value, target_value)")
+        .selectExpr(*map(quoted, keys), f"{per_column} AS (column_name, _same, source_value, target_value)")
         .where("NOT _same")
         .drop("_same")
     )

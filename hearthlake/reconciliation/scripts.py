@@ -51,7 +51,9 @@ def release_tables(source: DataFrame, target: DataFrame, released_on: date) -> d
     return {"source": source, "target": target, "release": release}
 
 
-def run_scripts(lake: Lakehouse, scripts: Mapping[str, str], tables: Mapping[str, DataFrame], release_id: str) -> DataFrame:
+def run_scripts(
+    lake: Lakehouse, scripts: Mapping[str, str], tables: Mapping[str, DataFrame], release_id: str
+) -> DataFrame:
     """Run every script, and return one row for each: PASSED, FAILED with its number of defects, or ERROR.
 
     `audit.script_defects` keeps each defect as JSON and `audit.script_results` the rows returned,

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from hearthlake.functions.columns import quoted, sql_string
 from hearthlake.reconciliation.reports import store_report
 from hearthlake.reconciliation.totals import null_ratios
-from hearthlake.runtime.frames import clustered
 from hearthlake.runtime.scratch import scratch_folder
+from hearthlake.runtime.sizes import clustered
 from hearthlake.runtime.tasks import run_concurrently
 from hearthlake.tables.catalog import create_external_table
 from hearthlake.tables.lakehouse import Lakehouse

@@ -1,11 +1,11 @@
-"""Comparing a source and a target by figures that need no shuffle of their rows."""
+"""Comparing a source and a target by figures that need no shuffle of their whole rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.columns import column, quoted, sql_string
+from hearthlake.functions.columns import all_present, column, quoted, sql_string
 from hearthlake.functions.hashing import group_checksum, row_fingerprint
 from hearthlake.operators.joins import lookup_join
 from hearthlake.operators.pairing import stack_sides
@@ -28,7 +28,9 @@ def checksums(source: DataFrame, target: DataFrame, partition: Sequence[str], co
     )
 
 
-def reconcile_partitions(source: DataFrame, target: DataFrame, partition: Sequence[str], compared: Sequence[str]) -> DataFrame:
+def reconcile_partitions(
+    source: DataFrame, target: DataFrame, partition: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
     """`checksums`, with the number of `unmatched_rows` in each partition and whether it is `in_sync`.
 
     Single rows are compared only in the partitions whose checksums differ, so after a good
@@ -39,7 +41,8 @@ def reconcile_partitions(source: DataFrame, target: DataFrame, partition: Sequen
     tag = row_fingerprint(partition).alias("_partition")
     differing = sums.where("source_checksum <> target_checksum").select(tag).distinct()
     names = [*partition, *compared]
-    suspects = [lookup_join(side.select(*map(quoted, names), tag), differing, ["_partition"], "semi") for side in (source, target)]
+    tagged = [side.select(*map(quoted, names), tag) for side in (source, target)]
+    suspects = [lookup_join(side, differing, ["_partition"], "semi") for side in tagged]
     leftovers = unmatched_rows(*suspects, names).select(*map(quoted, partition), "copies")
     figures = [name for name in sums.columns if name not in partition]
     return (
@@ -50,10 +53,28 @@ def reconcile_partitions(source: DataFrame, target: DataFrame, partition: Sequen
     )
 
 
+def key_coverage(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: how far a deduplicated target holds each of the source's whole keys exactly once."""
+    return (
+        stack_sides(source.where(all_present(keys)), target, keys)
+        .groupBy(*map(quoted, keys))
+        .agg(F.expr("bool_or(_is_source) AS _expected"), F.expr("count_if(NOT _is_source) AS _found"))
+        .selectExpr(
+            "count_if(_expected) AS source_keys",
+            "coalesce(sum(_found), 0) AS target_rows",
+            "count_if(_found = 0) AS keys_lost",
+            "count_if(NOT _expected) AS keys_added",
+            "count_if(_found > 1) AS keys_repeated",
+            "100 * avg(int(_expected AND _found = 1)) AS accuracy_pct",
+        )
+    )
+
+
 def null_ratios(source: DataFrame, target: DataFrame, partition: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Per partition and column, both sides' rows and the share of them that is null; null without rows."""
     ratios = [
-        f"struct({sql_string(name)} AS column_name, count_if(_is_source) AS source_rows, count_if(NOT _is_source) AS target_rows,"
+        f"struct({sql_string(name)} AS column_name,"
+        " count_if(_is_source) AS source_rows, count_if(NOT _is_source) AS target_rows,"
         f" avg(if(_is_source, int({quoted(name)} IS NULL), NULL)) AS source_null_ratio,"
         f" avg(if(_is_source, NULL, int({quoted(name)} IS NULL))) AS target_null_ratio)"
         for name in compared

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds `location`. It lists, reads and creates; it never deletes."""
+    """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
@@ -55,3 +55,7 @@ class FileSystem:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder and all in it. Only scratch folders are ever removed, by the run that made them."""
+        self._fs.delete(self._path(folder), True)

@@ -1,11 +1,10 @@
-"""Building small DataFrames, combining many, and asking how large one is."""
+"""Building small DataFrames, and combining many."""
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +24,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name. Halving keeps long unions quick to analyse."""
     frames = list(frames)
+    if not frames:
+        raise ValueError("a union needs at least one frame")
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
@@ -42,19 +43,6 @@ def comparable_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if not _INCOMPARABLE.search(kind)]
 
 
-def clustered(rows: DataFrame, *partition_by: str, lanes: int = 4) -> DataFrame:
-    """Gather rows for a write with many partitions, so that each gets few files instead of one per task.
-
-    A partition that holds much of the table is still written by several tasks: it is dealt into
-    `lanes`, and Spark splits any lane that outgrows the advisory partition size.
-    """
-    if partition_by and fits_broadcast(rows):
-        # Spark would give so few bytes to one task, but here the cost is in opening the files.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-    return dealt.hint("rebalance", *partition_by, "_lane").drop("_lane")
-
-
 def sql_over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a SELECT in which the given names mean the given frames.
 
@@ -68,24 +56,3 @@ def sql_over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -
         return spark.sql(f"SELECT * FROM (\n{body}\n)")
     body = body.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **frames)
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything a frame reads. A source of unknown size counts as enormous."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(position).stats().sizeInBytes())) for position in range(leaves.size()))
-
-
-def is_aggregated(rows: DataFrame) -> bool:
-    """Whether a frame groups rows anywhere, so that going over it again would repeat a shuffle."""
-    return "Aggregate [" in rows._jdf.queryExecution().analyzed().toString()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything a frame reads is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()

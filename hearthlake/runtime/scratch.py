@@ -8,12 +8,33 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlake.runtime.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each open `scratch_space`, the folders that were made within it.
+_open_spaces: list[list[str]] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the cluster's shared folder. No two calls return the same one."""
-    return f"{_shared_folder(spark).rstrip('/')}/hearthlake/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/hearthlake/{purpose}-{uuid.uuid4().hex}"
+    for made in _open_spaces:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process made meanwhile. Wrap a whole run in it."""
+    made: list[str] = []
+    _open_spaces.append(made)
+    try:
+        yield
+    finally:
+        _open_spaces.pop()
+        for folder in made:
+            FileSystem(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

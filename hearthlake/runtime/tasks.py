@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,13 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 
+@contextmanager
+def action_threads(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `submit(action, *arguments)`. Actions keep the caller's job group, and leaving waits for them all."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply an action to each item from its own thread, so that one job's tail leaves no executor idle.
 
@@ -26,8 +34,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(min(CONCURRENT_ACTIONS, len(items))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with action_threads(spark) as submit:
+        futures = [submit(action, item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -30,7 +30,7 @@ LOSSLESS_OPTIONS = {
     "json": _TIMESTAMPS,
 }
 
-_PLAIN_NAME = re.compile(r"\w+(/\w+)*", re.ASCII)
+_PLAIN_NAME = re.compile(r"[\w-]+(/[\w-]+)*", re.ASCII)
 
 
 def read_files(
@@ -74,10 +74,10 @@ def read_mixed_folders(
     The folder's date and the `file_format` follow the schema's columns. Spark packs small files
     into full-sized tasks, so ten thousand of them cost little more than their bytes.
     """
-    dated = StructType([*schema, StructField(FOLDER_DATE, DateType())])
 
     def of_format(file_format: str) -> DataFrame:
-        rows = read_files(spark, folder, file_format, dated, pathGlobFilter=f"*.{{{file_format},{file_format}.*}}")
+        plain_or_compressed = f"*.{{{file_format},{file_format}.*}}"
+        rows = read_files(spark, folder, file_format, _dated(schema), pathGlobFilter=plain_or_compressed)
         return rows.withColumnRenamed(FOLDER_DATE, date_column).withColumn("file_format", F.lit(file_format))
 
     return union_all(map_concurrently(spark, of_format, formats))
@@ -99,19 +99,43 @@ class LandingZone:
 
         Without a declared schema, date folders give every column that any day has had.
         """
-        path = self._locate(name)
-        if path is None:
-            raise FileNotFoundError(f"no dataset {name} in {self.base}")
+        path = self._path(name)
         date_folders = f"{path}/{FOLDER_DATE}=*"
         if self._files.last_match(date_folders) is None:
             return lower_case_names(read_files(self.spark, path, schema=schema))
-        rows = lower_case_names(read_files(self.spark, date_folders, schema=schema, basePath=path, mergeSchema="true"))
-        if date_column is None or date_column in rows.columns:
-            return rows.drop(FOLDER_DATE)
-        return rows.withColumn(date_column, F.col(FOLDER_DATE).cast("date")).drop(FOLDER_DATE)
+        rows = read_files(self.spark, date_folders, schema=schema, basePath=path, mergeSchema="true")
+        return _with_folder_date(lower_case_names(rows), date_column)
+
+    def stream(
+        self,
+        name: str,
+        date_column: str | None = "landing_date",
+        schema: str | None = None,
+        files_per_batch: int | None = None,
+    ) -> DataFrame:
+        """`read` as a stream of the files that land in a dataset's date folders."""
+        in_files = StructType.fromDDL(schema) if schema else self.read(name, date_column=None).schema
+        rows = stream_files(self.spark, self._path(name), _dated(in_files), files_per_batch=files_per_batch)
+        return _with_folder_date(lower_case_names(rows), date_column)
+
+    def _path(self, name: str) -> str:
+        path = self._locate(name)
+        if path is None:
+            raise FileNotFoundError(f"no dataset {name} in {self.base}")
+        return path
 
     def _locate(self, name: str) -> str | None:
         if not _PLAIN_NAME.fullmatch(name):
             return None
         candidates = (f"{self.base}/{name}.parquet", f"{self.base}/{name}")
         return next((path for path in candidates if self._files.exists(path)), None)
+
+
+def _dated(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(FOLDER_DATE, DateType())])
+
+
+def _with_folder_date(rows: DataFrame, date_column: str | None) -> DataFrame:
+    if date_column is None or date_column in rows.columns:
+        return rows.drop(FOLDER_DATE)
+    return rows.withColumn(date_column, F.col(FOLDER_DATE).cast("date")).drop(FOLDER_DATE)

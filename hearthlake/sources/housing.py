@@ -5,10 +5,32 @@ from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseT
 # The names, databases, paths and business keys are those of the source systems.
 HOUSING = Registry(
     feeds=(
-        FileFeed("tenant_change_requests", "tenant_change_requests", "silver.tenant_change_requests", ("change_request_id",)),
-        FileFeed("document_uploads", "document_uploads", "silver.document_uploads", ("document_id",)),
-        FileFeed("property_updates", "property_updates", "silver.property_updates", ("property_id", "update_ts")),
-        FileFeed("operational_history", "events", "silver.operational_history", ("event_id",), stamp="ts", date_column=None),
+        FileFeed(
+            name="tenant_change_requests",
+            path="tenant_change_requests",
+            target="silver.tenant_change_requests",
+            keys=("change_request_id",),
+        ),
+        FileFeed(
+            name="document_uploads",
+            path="document_uploads",
+            target="silver.document_uploads",
+            keys=("document_id",),
+        ),
+        FileFeed(
+            name="property_updates",
+            path="property_updates",
+            target="silver.property_updates",
+            keys=("property_id", "update_ts"),
+        ),
+        FileFeed(
+            name="operational_history",
+            path="events",
+            target="silver.operational_history",
+            keys=("event_id",),
+            stamp="ts",
+            date_column=None,
+        ),
     ),
     tables=(
         WarehouseTable("PROPERTY_DB", "CORE", "PROPERTY_DETAILS", "silver.property_details"),

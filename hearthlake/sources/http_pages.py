@@ -71,4 +71,7 @@ def _has_next(body: str) -> bool | None:
         envelope = json.loads(body)
     except ValueError:
         return None
-    return bool(envelope.get("next")) if isinstance(envelope, dict) else None
+    if not isinstance(envelope, dict):
+        return None
+    link = envelope.get("next")
+    return link is not False and link not in (None, "", [], {})

@@ -55,7 +55,7 @@ def fetch_listings(listings: DataFrame, client: PageClient, connections: int = 8
     fetched, first_page, pages_per_run, runs = None, 1, first_pages, 1
     while True:
         last_page = first_page + runs * pages_per_run - 1
-        starts = listings.withColumn("first_page", F.expr(f"explode(sequence({first_page}, {last_page}, {pages_per_run}))"))
+        starts = listings.selectExpr("*", f"explode(sequence({first_page}, {last_page}, {pages_per_run})) AS page")
         stretch = materialize(_fetch_runs(starts.repartition(connections), client, pages_per_run), "api-responses")
         fetched = stretch if fetched is None else fetched.unionByName(stretch)
 
@@ -75,7 +75,7 @@ def _fetch_runs(starts: DataFrame, client: PageClient, pages_per_run: int) -> Da
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in batch.to_pylist():
-                pages = range(start["first_page"], start["first_page"] + pages_per_run)
+                pages = range(start["page"], start["page"] + pages_per_run)
                 for response in client.fetch(start["url"], pages):
                     values = (start["pull_id"], start["endpoint"], *response)
                     yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, values))], arrow_schema)

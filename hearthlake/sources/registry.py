@@ -67,6 +67,8 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class Registry:
+    """The sources of the three ingest jobs."""
+
     feeds: tuple[FileFeed, ...] = ()
     tables: tuple[WarehouseTable, ...] = ()
     endpoints: tuple[Endpoint, ...] = ()
@@ -78,6 +80,12 @@ class Registry:
                 return source
         raise LookupError(f"no source loads {target}")
 
+    def feed(self, name: str) -> FileFeed:
+        for feed in self.feeds:
+            if feed.name == name:
+                return feed
+        raise LookupError(f"there is no feed {name}")
+
     def only(self, targets: Collection[str]) -> "Registry":
         """The entries that load the given Silver tables."""
         kinds = (self.feeds, self.tables, self.endpoints)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import Template
 from typing import Any
 
@@ -33,7 +33,7 @@ class Systems:
 
 
 def load_settings(lake: Lakehouse, path: str, variables: Mapping[str, str]) -> tuple[Registry, Systems]:
-    """Read a JSON or YAML settings file; the README shows one.
+    """Read a JSON or YAML settings file; `examples/settings.yaml` is one.
 
     `${NAME}` in a value is taken from `variables`, which keeps secrets out of the file. A section
     that lists no sources has the housing estate's. Without a warehouse `connector` or an API
@@ -42,9 +42,10 @@ def load_settings(lake: Lakehouse, path: str, variables: Mapping[str, str]) -> t
     text = FileSystem(lake.spark, path).read_text(path)
     settings = _substituted(json.loads(text) if path.endswith(".json") else _parse_yaml(text), variables)
     files, warehouse, api = (settings.get(section) or {} for section in ("files", "warehouse", "api"))
+    tables, split_by = _entries(WarehouseTable, warehouse.get("tables"), HOUSING.tables), warehouse.get("split_by", {})
     registry = Registry(
         _entries(FileFeed, files.get("feeds"), HOUSING.feeds),
-        _entries(WarehouseTable, warehouse.get("tables"), HOUSING.tables),
+        tuple(replace(table, split_by=split_by.get(table.name, table.split_by)) for table in tables),
         _entries(Endpoint, api.get("endpoints"), HOUSING.endpoints),
     )
     extracts = Systems.from_extracts(lake.spark, files["base"])

@@ -25,23 +25,25 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
     Rows without a whole key are rejected. Their running total is committed with each batch, as the
     table's property `rows_rejected`.
     """
+    keyed = all_present(feed.keys)
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
-        version = lake.version(feed.target)
-        notes = version.properties if version else {}
-        if notes.get("batch_id") == batch_id:
-            return
-        rejected = rows.where(~all_present(feed.keys)).count()
+        notes = lake.properties(feed.target)
+        # A batch that is repeated after a restart has been counted already.
+        rejected = 0 if notes.get("batch_id") == batch_id else rows.where(~keyed).count()
         if rejected:
             log.warning("%s: rejected %d rows without %s", feed.name, rejected, " or ".join(feed.keys))
         notes = {"batch_id": batch_id, "rows_rejected": notes.get("rows_rejected", 0) + rejected}
-        upsert_latest(lake, feed.target, rows.where(all_present(feed.keys)), feed.keys, ["ingested_at"], properties=notes)
+        upsert_latest(lake, feed.target, rows.where(keyed), feed.keys, ["ingested_at"], properties=notes)
 
-    rows = cleanse(arrivals.withColumnRenamed(feed.stamp, "ingested_at"))
-    return start_batches(lake, rows.withColumn("source_system", F.lit(feed.source_system)), feed.target, upsert, every=every)
+    cleansed = cleanse(arrivals.withColumnRenamed(feed.stamp, "ingested_at"))
+    tagged = cleansed.withColumn("source_system", F.lit(feed.source_system))
+    return start_batches(lake, tagged, feed.target, upsert, every=every)
 
 
-def stream_booked_transactions(lake: Lakehouse, ledger: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def stream_booked_transactions(
+    lake: Lakehouse, ledger: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Append posted and settled ledger entries, each once however often it is delivered.
 
     A copy may come at any time, so `dropDuplicates` would have to keep the whole ledger as state.

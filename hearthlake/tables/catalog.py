@@ -1,47 +1,42 @@
 """Making published tables readable by name from SQL."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hearthlake.functions.columns import quoted, sql_string
+from hearthlake.tables.versions import Version, partition_values
 
 
 def create_external_table(
     spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], location: str
 ) -> None:
     """Declare a table over existing Parquet folders. Dropping it leaves the files alone."""
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    columns = schema.toNullable().toDDL()
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {sql_string(location)}")
 
 
 def publish_in_catalog(
-    spark: SparkSession,
-    *,
-    database: str,
-    database_location: str,
-    view: str,
-    columns: Sequence[str],
-    version: int,
-    schema: StructType,
-    partition_by: Sequence[str],
-    partitions: Sequence[Mapping[str, str | None]],
-    location: str,
+    spark: SparkSession, database: str, view: str, version: Version, location: str, write_column: StructField
 ) -> None:
-    """Point the view `database.view` at one version of a table.
+    """Point the view `database.view` at a version whose folders lie under `location`.
 
     Two external tables take turns behind the view. The idle one is given the version's partitions,
     and then the view moves over, so SQL readers never see a table that is half registered.
     """
-    behind = f"{quoted(database)}.{quoted(f'{view}__{version % 2}')}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(database_location)}")
+    name, behind = (f"{quoted(database)}.{quoted(table)}" for table in (view, f"{view}__{version.number % 2}"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     spark.sql(f"DROP TABLE IF EXISTS {behind}")
-    create_external_table(spark, behind, schema, partition_by, location)
-    if partitions:
-        specs = [", ".join(f"{quoted(k)} = {sql_string(v)}" for k, v in values.items()) for values in partitions]
-        spark.sql(f"ALTER TABLE {behind} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
-    name = f"{quoted(database)}.{quoted(view)}"
+    schema, layout = StructType([*version.schema, write_column]), [write_column.name, *version.partition_by]
+    create_external_table(spark, behind, schema, layout, location)
+    if version.folders:
+        spark.sql(f"ALTER TABLE {behind} ADD {' '.join(map(_partition_clause, version.folders))}")
     statement = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
-    spark.sql(f"{statement} {name} AS SELECT {', '.join(map(quoted, columns))} FROM {behind}")
+    spark.sql(f"{statement} {name} AS SELECT {', '.join(map(quoted, version.visible_schema.names))} FROM {behind}")
+
+
+def _partition_clause(folder: str) -> str:
+    values = ", ".join(f"{quoted(name)} = {sql_string(value)}" for name, value in partition_values(folder).items())
+    return f"PARTITION ({values})"

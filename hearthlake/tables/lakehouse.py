@@ -1,24 +1,21 @@
 """Named Parquet tables whose every change is published in one step.
 
-Spark writes each change to a new folder. A small version file then names the folders that make up
-the table, so a reader sees it before or after the change, never in between, and a job that stops
-halfway leaves it as it was. Nothing is ever deleted; see `Lakehouse.retired_folders`.
+Spark's own overwrite of a Parquet table deletes first and writes afterwards. A job that stops in
+between loses the table, and a job cannot read the table that it replaces. So here each change is an
+ordinary Spark write to a new folder, and a small version file then names the folders that count:
 
     <root>/gold/property_360/data/_write=3f9c.../region=North/part-....parquet
     <root>/gold/property_360/versions/0000000007.json
 
-A table has one writing application at a time. Partition columns whose names start with an
-underscore serve the layout only, and are hidden from readers.
+A table has one writing application at a time. Nothing is ever deleted; see
+`hearthlake.tables.maintenance`.
 """
 
-import json
 import re
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +27,9 @@ from hearthlake.runtime.frames import local_frame, lower_case_names
 from hearthlake.runtime.scratch import scratch_folder
 from hearthlake.tables.catalog import publish_in_catalog
 from hearthlake.tables.schemas import combined_schema, conform
-
-# Partition values to pick, by column. A partition is picked if it fits every column named.
-Partitions = Mapping[str, Collection[Any]]
+from hearthlake.tables.versions import Partitions, Version
 
 _WRITE = StructField("_write", StringType())
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TABLE_NAME = re.compile(r"(?:\w+\.)?(\w+)\.(\w+)", re.ASCII)
 
 
@@ -43,36 +37,6 @@ class TableNotFoundError(LookupError):
     """The lakehouse has no table of that name."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. `properties` are notes that a job commits with its rows."""
-
-    number: int
-    schema: StructType
-    partition_by: list[str]
-    folders: list[str]
-    properties: dict[str, Any]
-
-    @property
-    def hidden_columns(self) -> list[str]:
-        return [name for name in self.partition_by if name.startswith("_")]
-
-    @property
-    def visible_schema(self) -> StructType:
-        return StructType([field for field in self.schema if field.name not in self.hidden_columns])
-
-    def folders_of(self, partitions: Partitions) -> list[str]:
-        unknown = set(partitions) - set(self.partition_by)
-        if unknown:
-            raise ValueError(f"the table is not partitioned by {sorted(unknown)}")
-        wanted = {name: {_partition_text(value) for value in values} for name, values in partitions.items()}
-        return [
-            folder
-            for folder in self.folders
-            if all(_partition_values(folder)[name] in values for name, values in wanted.items())
-        ]
-
-
 class Lakehouse:
     """The tables under one root folder, named `layer.table`. A leading catalog name is ignored.
 
@@ -84,26 +48,37 @@ class Lakehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._in_catalog = in_catalog
-        self._committing = threading.Lock()
+        self._publishing = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse in the shared folder. It stays out of the catalog, whose names are in use."""
         return cls(spark, scratch_folder(spark, "lakehouse"), in_catalog=False)
 
-    def version(self, name: str) -> Version | None:
-        """The table's current version, or None if there is no such table."""
-        path = self._files.last_match(f"{self._folder(name)}/versions/*.json")
-        return None if path is None else self._read_version(path)
-
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
 
-    def table(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+    def version(self, name: str, number: int | None = None) -> Version | None:
+        """The table's current version, or the one with that number. None if there is none."""
+        path = self._files.last_match(self._version_file(name, number))
+        return None if path is None else Version.from_json(self._files.read_text(path))
+
+    def properties(self, name: str) -> dict[str, Any]:
+        """The notes that were published with the table's rows; none if there is no such table."""
+        version = self.version(name)
+        return version.properties if version else {}
+
+    def table(self, name: str, partitions: Partitions | None = None, *, with_hidden: bool = False) -> DataFrame:
         """The table as it is now, or just some partitions. Later changes do not show in the frame."""
-        version = self._required_version(name)
-        rows = self._read(name, version, version.folders_of(partitions or {}))
-        return rows.drop(*version.hidden_columns) if version.hidden_columns else rows
+        version = self.version(name)
+        if version is None:
+            raise TableNotFoundError(f"no table {name} in {self.root}")
+        shown = version.schema if with_hidden else version.visible_schema
+        data, folders = self.data_folder(name), version.folders_of(partitions or {})
+        if not folders:
+            return local_frame(self.spark, [], shown)
+        reader = self.spark.read.schema(StructType([*version.schema, _WRITE])).option("basePath", data)
+        return reader.parquet(*[f"{data}/{folder}" for folder in folders]).selectExpr(*map(quoted, shown.names))
 
     def row_count(self, name: str) -> int:
         """The table's rows, counted from the Parquet footers; 0 if there is no such table."""
@@ -124,15 +99,14 @@ class Lakehouse:
         The schema is replaced too, unless `keep_columns`: then a column that the rows lack stays,
         filled with nulls. With `skip_empty`, no rows leave an existing table as it is.
         """
-        rows = lower_case_names(rows)
-        stored = self.version(name)
-        if keep_columns and stored:
+        rows, layout = lower_case_names(rows), [column.lower() for column in partition_by]
+        if keep_columns and (stored := self.version(name)):
             rows = conform(rows, combined_schema(stored.visible_schema, rows.schema))
-        folders, written = self._write(name, rows, partition_by)
-        with self._committing:
+        folders, written = self._write(name, rows, layout)
+        with self._publishing:
             stored = self.version(name)
             if written or not (skip_empty and stored):
-                self._commit(name, stored, rows.schema, partition_by, folders, dict(properties or {}))
+                self._publish(name, stored, rows.schema, layout, folders, properties or {})
         return written
 
     def append(
@@ -150,122 +124,57 @@ class Lakehouse:
         The partitions named by `replacing` leave the table in the same step, whether or not there
         are new rows for them, which makes the write safe to repeat. Other files are not touched.
         """
-        rows = lower_case_names(rows)
-        folders, written = self._write(name, rows, partition_by)
-        with self._committing:
+        rows, layout = lower_case_names(rows), [column.lower() for column in partition_by]
+        folders, written = self._write(name, rows, layout)
+        with self._publishing:
             stored = self.version(name)
             if stored is None:
-                self._commit(name, None, rows.schema, partition_by, folders, dict(properties or {}))
-            elif stored.partition_by != list(partition_by):
-                raise ValueError(f"{name} is partitioned by {stored.partition_by}, not by {list(partition_by)}")
+                self._publish(name, None, rows.schema, layout, folders, properties or {})
+            elif stored.partition_by != layout:
+                raise ValueError(f"{name} is partitioned by {stored.partition_by}, not by {layout}")
             elif written or not skip_empty:
                 replaced = set(stored.folders_of(replacing)) if replacing else set()
                 folders = [folder for folder in stored.folders if folder not in replaced] + folders
                 schema = combined_schema(stored.schema, rows.schema)
-                self._commit(name, stored, schema, partition_by, folders, {**stored.properties, **(properties or {})})
+                self._publish(name, stored, schema, layout, folders, {**stored.properties, **(properties or {})})
         return written
 
-    def compact(self, name: str) -> int:
-        """Rewrite a table that many small appends have scattered into few, large files."""
-        version = self._required_version(name)
-        rows = self._read(name, version, version.folders).hint("rebalance", *version.partition_by)
-        return self.overwrite(name, rows, version.partition_by, properties=version.properties)
-
-    def mirror(self, source: str, target: str) -> int:
-        """Make one table a copy of another. Partitions unchanged since the last copy are not copied again."""
-        version, copy = self._required_version(source), self.version(target)
-        layout, note = version.partition_by, {"copied_version": version.number}
-        if copy is None or not layout or copy.partition_by != layout or "copied_version" not in copy.properties:
-            return self.overwrite(target, self._read(source, version, version.folders), layout, properties=note)
-        before = self._read_version(self._version_file(source, copy.properties["copied_version"]))
-        changed = {layout[0]: {_partition_values(f)[layout[0]] for f in set(before.folders) ^ set(version.folders)}}
-        rows = self._read(source, version, version.folders_of(changed))
-        return self.append(target, rows, layout, replacing=changed, properties=note)
+    def data_folder(self, name: str) -> str:
+        """The folder that a version's `folders` are relative to."""
+        return "/".join([self.root, *split_name(name), "data"])
 
-    def retired_folders(self, name: str, keep_versions: int = 2) -> list[str]:
-        """Data folders that none of the last `keep_versions` versions uses, for a storage policy to expire.
+    def _version_file(self, name: str, number: int | None) -> str:
+        stem = "*" if number is None else f"{number:010}"
+        return "/".join([self.root, *split_name(name), "versions", f"{stem}.json"])
 
-        Ask between runs: the folder of a write in progress is not in use yet either.
-        """
-        folder = self._folder(name)
-        kept = self._files.glob(f"{folder}/versions/*.json")[-keep_versions:]
-        in_use = {part for path in kept for part in self._read_version(path).folders}
-        writes_in_use = {part.split("/")[0] for part in in_use}
-        retired = []
-        for write in self._files.glob(f"{folder}/data/{_WRITE.name}=*"):
-            write_name = write.rsplit("/", 1)[1]
-            if write_name not in writes_in_use:
-                retired.append(write)
-                continue
-            depth = next(part.count("/") for part in in_use if part.split("/")[0] == write_name)
-            retired += [f"{folder}/data/{part}" for part in self._parts(write, depth) if part not in in_use]
-        return retired
-
-    def _folder(self, name: str) -> str:
-        return "/".join([self.root, *split_name(name)])
-
-    def _version_file(self, name: str, number: int) -> str:
-        return f"{self._folder(name)}/versions/{number:010d}.json"
-
-    def _required_version(self, name: str) -> Version:
-        version = self.version(name)
-        if version is None:
-            raise TableNotFoundError(f"no table {name} in {self.root}")
-        return version
-
-    def _read(self, name: str, version: Version, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], version.schema)
-        data = f"{self._folder(name)}/data"
-        reader = self.spark.read.schema(StructType([*version.schema, _WRITE])).option("basePath", data)
-        return reader.parquet(*[f"{data}/{folder}" for folder in folders]).selectExpr(*map(quoted, version.schema.names))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[list[str], int]:
+    def _write(self, name: str, rows: DataFrame, layout: list[str]) -> tuple[list[str], int]:
         """Write rows to a new folder. Returns its partitions' folders and the number of rows."""
-        folder = f"{self._folder(name)}/data/{_WRITE.name}={uuid.uuid4().hex}"
+        folder = f"{self.data_folder(name)}/{_WRITE.name}={uuid.uuid4().hex}"
         counted = Observation()
-        rows.observe(counted, F.expr("count(*) AS written")).write.partitionBy(*partition_by).parquet(folder)
+        rows.observe(counted, F.expr("count(*) AS written")).write.partitionBy(*layout).parquet(folder)
         written = counted.get["written"]
-        return (self._parts(folder, len(partition_by)) if written else []), written
-
-    def _parts(self, write_folder: str, depth: int) -> list[str]:
-        paths = self._files.glob(write_folder + "/*=*" * depth) if depth else [write_folder]
-        return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
+        paths = self._files.glob(folder + "/*=*" * len(layout)) if written else []
+        return ["/".join(path.split("/")[-len(layout) - 1 :]) for path in paths], written
 
-    def _commit(
+    def _publish(
         self,
         name: str,
         stored: Version | None,
         schema: StructType,
-        partition_by: Sequence[str],
+        layout: list[str],
         folders: list[str],
-        properties: dict[str, Any],
+        properties: Mapping[str, Any],
     ) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
-        version = Version(stored.number + 1 if stored else 1, schema, list(partition_by), folders, properties)
-        document = json.dumps({**vars(version), "schema": schema.jsonValue()}, indent=1)
-        self._files.create_text(self._version_file(name, version.number), document)
+        version = Version(stored.number + 1 if stored else 1, schema, layout, folders, dict(properties))
+        self._files.create_text(self._version_file(name, version.number), version.to_json())
         if self._in_catalog:
-            self._register(name, version)
+            layer, table = split_name(name)
+            publish_in_catalog(self.spark, layer, table, version, self.data_folder(name), _WRITE)
 
-    def _register(self, name: str, version: Version) -> None:
-        layer, table = split_name(name)
-        publish_in_catalog(
-            self.spark,
-            database=layer,
-            database_location=f"{self.root}/{layer}",
-            view=table,
-            columns=version.visible_schema.names,
-            version=version.number,
-            schema=StructType([*version.schema, _WRITE]),
-            partition_by=[_WRITE.name, *version.partition_by],
-            partitions=[_partition_values(folder) for folder in version.folders],
-            location=f"{self._folder(name)}/data",
-        )
 
-    def _read_version(self, path: str) -> Version:
-        document = json.loads(self._files.read_text(path))
-        return Version(**{**document, "schema": StructType.fromJson(document["schema"])})
+def is_table_name(name: str) -> bool:
+    return _TABLE_NAME.fullmatch(name) is not None
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -274,15 +183,3 @@ def split_name(name: str) -> tuple[str, str]:
     if match is None:
         raise ValueError(f"a table name must look like layer.table, not {name!r}")
     return match[1], match[2]
-
-
-def _partition_values(folder: str) -> dict[str, str | None]:
-    pairs = (part.split("=", 1) for part in folder.split("/"))
-    return {unquote(name): None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
-
-
-def _partition_text(value: Any) -> str | None:
-    """A value as Spark spells it in a folder name, where empty text and null are the same."""
-    if isinstance(value, bool):
-        return str(value).lower()
-    return None if value is None or value == "" else str(value)

@@ -1,0 +1,20 @@
+"""Housekeeping for tables that change often. Run it between loads."""
+
+from hearthlake.tables.lakehouse import Lakehouse
+
+
+def compact(lake: Lakehouse, name: str) -> int:
+    """Rewrite a table that many small appends have scattered into few, large files. Returns its rows."""
+    rows, version = lake.table(name, with_hidden=True), lake.version(name)
+    layout = version.partition_by
+    return lake.overwrite(name, rows.hint("rebalance", *layout), layout, properties=version.properties)
+
+
+def retired_folders(lake: Lakehouse, name: str, keep_versions: int = 2) -> list[str]:
+    """The folders that only versions before the last `keep_versions` use, for a storage policy to expire."""
+    if keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    current = lake.version(name)
+    folders = [set(lake.version(name, number).folders) for number in range(current.number if current else 0, 0, -1)]
+    retired = set().union(*folders[keep_versions:]).difference(*folders[:keep_versions])
+    return [f"{lake.data_folder(name)}/{folder}" for folder in sorted(retired)]

@@ -17,8 +17,8 @@ from hearthlake.functions.hashing import row_fingerprint
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.history import HistoryColumns, apply_batch, open_versions
 from hearthlake.operators.joins import lookup_join
-from hearthlake.runtime.frames import clustered, fits_broadcast, source_bytes
-from hearthlake.tables.lakehouse import Lakehouse, Partitions
+from hearthlake.runtime.sizes import clustered, fits_broadcast, source_bytes
+from hearthlake.tables.lakehouse import Lakehouse
 
 BUCKET_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 4096
@@ -71,7 +71,7 @@ def replace_keys(lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str
 def rows_of_keys(lake: Lakehouse, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose `keys`, by which the table is bucketed, are in `wanted`."""
     wanted = wanted.select(*map(quoted, keys)).distinct()
-    buckets = lake.version(name).properties.get("buckets", 1)
+    buckets = lake.properties(name).get("buckets", 1)
     scope = {_BUCKET: _distinct_values(wanted, _bucket_of(keys, buckets))} if buckets > 1 else None
     return lookup_join(lake.table(name, scope), wanted, keys, "semi")
 
@@ -118,7 +118,7 @@ def upsert_history(
     if not lake.exists(name):
         write_history(lake, name, open_versions(keep_latest(batch, keys, order_by), at, names), names)
         return
-    current: Partitions = {names.is_current: [True]}
+    current = {names.is_current: [True]}
     states = keep_latest(batch, keys, order_by) if order_by else batch
     versions = apply_batch(lake.table(name, current), states, keys, tracked, at, names)
     lake.append(name, versions, [names.is_current], replacing=current)
@@ -129,6 +129,20 @@ def write_history(lake: Lakehouse, name: str, history: DataFrame, names: History
     return lake.overwrite(name, history, [names.is_current])
 
 
+def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
+    """Make one table a copy of another, and return the rows copied. Unchanged partitions are not copied again."""
+    version, copied = lake.version(source), lake.properties(target).get("copied_version")
+    if copied == version.number:
+        return 0
+    before = lake.version(source, copied) if copied else None
+    layout, note = version.partition_by, {"copied_version": version.number}
+    if before is None or not layout or before.partition_by != layout:
+        return lake.overwrite(target, lake.table(source, with_hidden=True), layout, properties=note)
+    changed = version.changed_since(before)
+    rows = lake.table(source, changed, with_hidden=True)
+    return lake.append(target, rows, layout, replacing=changed, properties=note)
+
+
 def _rewrite_buckets(
     lake: Lakehouse,
     name: str,
@@ -138,11 +152,10 @@ def _rewrite_buckets(
     properties: Mapping[str, Any] | None = None,
 ) -> None:
     """Publish `merged(stored rows)` in the place of the buckets that the touched keys fall in."""
-    version = lake.version(name)
-    stored = lake.table(name) if version else None
-    buckets = version.properties.get("buckets", 1) if version else 1
+    stored, notes = lake.table(name) if lake.exists(name) else None, lake.properties(name)
+    buckets = notes.get("buckets", 1)
     needed = buckets if stored is None else _buckets_for(source_bytes(stored), buckets)
-    properties = {**(version.properties if version else {}), **(properties or {}), "buckets": needed}
+    properties = {**notes, **(properties or {}), "buckets": needed}
     if needed == 1:
         lake.overwrite(name, merged(stored), properties=properties)
         return

@@ -23,7 +23,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if [(field.name, field.dataType.simpleString()) for field in schema] == rows.dtypes:
         return rows
     present = set(rows.columns)
-    return rows.select(*[(column(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    values = {name: column(name) if name in present else F.lit(None) for name in schema.names}
+    return rows.select(*[values[field.name].cast(field.dataType).alias(field.name) for field in schema])
 
 
 def _wider(name: str, stored: DataType, incoming: DataType) -> DataType:

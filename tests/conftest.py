@@ -7,6 +7,7 @@ import pytest
 from hearthlake.runtime.frames import local_frame
 from hearthlake.runtime.session import build_session
 from hearthlake.tables.lakehouse import Lakehouse
+from tests.odd_rows import write_empty_extracts, write_odd_extracts
 from tests.support import settings
 
 
@@ -35,6 +36,22 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir, tmp_path_factory) -> Path:
+    """Small extracts that are full of nulls, ties, repeats and awkward text."""
+    return write_odd_extracts(data_dir / "sf0.001", tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_dir, tmp_path_factory) -> Path:
+    return write_empty_extracts(data_dir / "sf0.001", tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["usual", "odd"])
+def extracts(request, data_dir, odd_dir) -> Path:
+    return odd_dir if request.param == "odd" else data_dir / "sf0.01"
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame: `frame(rows, schema)`."""

@@ -24,7 +24,8 @@ def distances(upstream, job):
 def tangled_jobs():
     chance = random.Random(4)
     jobs = {f"j{n}": [f"j{chance.randrange(n)}" for _ in range(chance.randrange(4) if n else 0)] for n in range(25)}
-    loops = {"self": ["self"], "a": ["b", "j3"], "b": ["c"], "c": ["a"], "behind": ["c"], "far_behind": ["behind", "j1"]}
+    loops = {"self": ["self"], "a": ["b", "j3"], "b": ["c"], "c": ["a"]}
+    loops |= {"behind": ["c"], "far_behind": ["behind", "j1"]}
     return jobs | loops | {"stale": ["gone"], "after_stale": ["stale"], "unset": None, "odd": [None, "j24", "j24"]}
 
 

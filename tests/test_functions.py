@@ -14,7 +14,8 @@ from hearthlake.functions.status import compliance_status, sla_status
 
 def evaluate(frame, inputs, kind, expression):
     values = frame([(value,) for value in inputs], f"x {kind}")
-    return [row[0] for row in values.select(F.expr(expression) if isinstance(expression, str) else expression).collect()]
+    results = values.select(F.expr(expression) if isinstance(expression, str) else expression)
+    return [row[0] for row in results.collect()]
 
 
 @pytest.mark.parametrize(
@@ -23,7 +24,8 @@ def evaluate(frame, inputs, kind, expression):
         (
             "date",
             {"2024-02-29": date(2024, 2, 29)}
-            | dict.fromkeys(["2023-02-29", "2024-1-5", "2024", "05/01/2024", "2024-01-05\n", "0000-01-01", "tbc", None]),
+            | dict.fromkeys(["2023-02-29", "2024-1-5", "2024", "05/01/2024"])
+            | dict.fromkeys(["2024-01-05\n", "0000-01-01", "tbc", None]),
         ),
         (
             "long",
@@ -44,7 +46,8 @@ def test_text_is_parsed_only_in_its_one_form(frame, kind, cases):
 
 def test_only_one_whole_json_object_is_an_object(frame):
     # Deliberately damaged JSON, made up for the test.
-    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}", "null", "5", "", None]
+    broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', '{"a":"1"},{"a":"2"}', '[{"a":"1"}]', "{'a':'1'}"]
+    broken += ["null", "5", "", None]
     whole = {' {"a":"1"}\n': "1", "{}": None, '{"a":"1","a":"2","b":[]}': "2"}
     parsed = evaluate(frame, [*broken, *whole], "string", object_sql("x", "a: string"))
     assert parsed[: len(broken)] == [None] * len(broken)
@@ -63,7 +66,8 @@ def test_a_misfit_spoils_no_other_field_or_record(frame):
         "[1]": (None, None, None, None),
         "null": (None, None, None, None),
     }
-    pages = frame([(n, f'{{"items":[{good},{misfit},{good}]}}') for n, misfit in enumerate(misfits)], "page int, x string")
+    bodies = [f'{{"items":[{good},{misfit},{good}]}}' for misfit in misfits]
+    pages = frame(enumerate(bodies), "page int, x string")
     records = pages.selectExpr("page", f"posexplode({records_sql('x', 'items', schema)})").orderBy("page", "pos")
     intact = (1, date(2025, 1, 2), (2,), ["a", None])
     expected = [record for misfit in misfits.values() for record in (intact, misfit, intact)]
@@ -82,7 +86,8 @@ def test_a_checksum_ignores_order_but_not_repeats(frame):
         return frame([(value,) for value in values], "x string").agg(group_checksum(["x"], F.lit(True))).first()[0]
 
     assert checksum("a", "b", None) == checksum(None, "b", "a")
-    assert len({checksum("a"), checksum("a", "b", "b"), checksum("a", "c", "c"), checksum("A"), checksum(None), checksum("")}) == 6
+    different = [("a",), ("a", "b", "b"), ("a", "c", "c"), ("A",), (None,), ("",)]
+    assert len({checksum(*values) for values in different}) == 6
 
 
 def test_compliance_status_at_its_boundaries(frame):

@@ -18,7 +18,8 @@ DAY_1, DAY_2, DAY_3 = (datetime(2025, 1, day, 9) for day in (1, 2, 3))
 def random_states(seed, count=400):
     chance = random.Random(seed)
     moments = [DAY_1 + timedelta(minutes=minutes) for minutes in chance.sample(range(0, 9000, 7), count)]
-    return [(chance.choice([1, 1, 2, 3, None]), chance.choice(["LET", "LET", "LET", "VOID", None]), at) for at in moments]
+    keys, statuses = [1, 1, 2, 3, None], ["LET", "LET", "LET", "VOID", None]
+    return [(chance.choice(keys), chance.choice(statuses), at) for at in moments]
 
 
 def replayed(states):
@@ -31,7 +32,8 @@ def replayed(states):
 
 
 def test_a_batch_closes_changed_versions_and_opens_new_ones(lake, frame):
-    upsert_history(lake, "gold.homes", frame([(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "n")], STATES), ["id"], ["status"], DAY_1)
+    first = frame([(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "n")], STATES)
+    upsert_history(lake, "gold.homes", first, ["id"], ["status"], DAY_1)
     batch = frame([(1, "a"), (2, None), (3, "c"), (5, "e"), (None, "n")], STATES)
     expected = bag(
         [
@@ -74,16 +76,17 @@ def test_a_change_at_the_same_moment_corrects_and_an_earlier_one_fails(lake, fra
 @pytest.mark.parametrize("seed", [1, 2])
 def test_versions_do_not_depend_on_the_slices(frame, seed, slice_by):
     states = random_states(seed)
-    history = versions_of(frame(states, f"{STATES}, at timestamp_ntz"), ["id"], ["status"], "at", slice_by and F.expr(slice_by))
+    table = frame(states, f"{STATES}, at timestamp_ntz")
+    history = versions_of(table, ["id"], ["status"], "at", slice_by and F.expr(slice_by))
     assert bag(history) == bag(replayed(states))
 
 
 def test_a_backfill_equals_daily_upserts_and_can_be_continued(lake, frame):
-    chance = random.Random(5)
+    pick = random.Random(5).choice
     days = [date(2025, 1, day) for day in (1, 2, 3, 5)]
     updates = frame(
         [
-            (chance.choice([1, 2, 3, None]), DAY_1 - timedelta(hours=n), chance.choice([" LET", "VOID", ""]), 2, None, None, chance.choice(days))
+            (pick([1, 2, 3, None]), DAY_1 - timedelta(hours=n), pick([" LET", "VOID", ""]), 2, None, None, pick(days))
             for n in range(30)
         ],
         "property_id bigint, update_ts timestamp_ntz, status string, bedrooms int, rent_pence bigint,"
@@ -100,7 +103,8 @@ def test_a_backfill_equals_daily_upserts_and_can_be_continued(lake, frame):
         upsert("gold.day_by_day", day)
     write_history(lake, "gold.backfilled", daily_history(updates.where(F.col("landing_date") < days[-1]), time(9)))
     upsert("gold.backfilled", days[-1])
-    assert bag(lake.table("gold.backfilled")) == bag(lake.table("gold.day_by_day")) == bag(daily_history(updates, time(9)))
+    assert bag(lake.table("gold.backfilled")) == bag(lake.table("gold.day_by_day"))
+    assert bag(lake.table("gold.backfilled")) == bag(daily_history(updates, time(9)))
 
 
 def test_each_fact_gets_the_version_in_force(frame, either_size):

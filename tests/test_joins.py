@@ -7,6 +7,8 @@ from hearthlake.operators.enrich import Dimension, enrich
 from hearthlake.operators.joins import even_join, fanout_join, lookup_join
 from tests.support import bag, physical_plan, settings
 
+KEY = "id int, part string"
+
 
 def skewed_rows(seed, count):
     """A third of the rows share a key, a sixth lack part of theirs, and many are exact copies."""
@@ -17,7 +19,8 @@ def skewed_rows(seed, count):
 
 def nested_loop_join(left, right, how, fits=lambda mine, theirs: True):
     for row in left:
-        matches = [other[2] for other in right if None not in row[:2] and other[:2] == row[:2] and fits(row[2], other[2])]
+        same_key = [other[2] for other in right if None not in row[:2] and other[:2] == row[:2]]
+        matches = [value for value in same_key if fits(row[2], value)]
         if how in ("left", "inner"):
             yield from ((*row, value) for value in matches or ([None] if how == "left" else []))
         elif bool(matches) == (how == "semi"):
@@ -27,7 +30,7 @@ def nested_loop_join(left, right, how, fits=lambda mine, theirs: True):
 @pytest.fixture
 def sides(frame):
     def build(left, right):
-        return frame(left, "id int, part string, mine int").repartition(3), frame(right, "id int, part string, theirs int")
+        return frame(left, f"{KEY}, mine int").repartition(3), frame(right, f"{KEY}, theirs int")
 
     return build
 
@@ -44,7 +47,8 @@ def test_lookup_agrees_with_a_nested_loop(sides, either_size, how):
 def test_fanout_agrees_with_a_nested_loop(spark, sides, either_size, how, left_rows, right_rows):
     left, right = skewed_rows(1, left_rows), skewed_rows(3, right_rows)
     with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
-        joined = fanout_join(*sides(left, right), ["id", "part"], how)
+        mine, theirs = sides(left, right)
+        joined = fanout_join(mine, [theirs], ["id", "part"], how)
         assert joined.columns == ["id", "part", "mine", "theirs"]
         assert bag(joined) == bag(nested_loop_join(left, right, how))
 
@@ -54,7 +58,7 @@ def test_fanout_agrees_with_a_nested_loop(spark, sides, either_size, how, left_r
     [
         (lookup_join, "if(id % 3 = 0, 0, id)", "id"),
         (lookup_join, "if(id % 3 = 0, NULL, id)", "id"),
-        (fanout_join, "id", "if(id % 3 = 0, 0, id)"),
+        (lambda left, right, keys: fanout_join(left, [right], keys), "id", "if(id % 3 = 0, 0, id)"),
     ],
 )
 def test_no_task_gets_the_key_that_holds_a_third_of_the_rows(spark, no_broadcast, join, left_key, right_key):
@@ -65,6 +69,29 @@ def test_no_task_gets_the_key_that_holds_a_third_of_the_rows(spark, no_broadcast
     assert max(per_task) < 0.15 * sum(per_task)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_fanout_over_three_frames_agrees_with_nested_loops(frame, either_size, how):
+    first, second, third = skewed_rows(1, 40), skewed_rows(2, 60), [row for row in skewed_rows(3, 50) if row[0] != 5]
+    rights = [frame(second, f"{KEY}, second int"), frame(third, "id bigint, part string, third int")]
+    joined = fanout_join(frame(first, f"{KEY}, first int"), rights, ["id", "part"], how)
+    assert joined.columns == ["id", "part", "first", "second", "third"]
+    assert bag(joined) == bag(nested_loop_join(nested_loop_join(first, second, how), third, how))
+
+
+def test_a_key_that_is_hot_only_once_multiplied_is_spread(spark, either_size):
+    """Its 300 rows on each of two sides are 1% of those sides, but three quarters of the result."""
+    left = spark.range(30_000).selectExpr("id AS key")
+    rights = [spark.range(30_000).selectExpr("if(id < 300, 0, id) AS key", f"id AS {name}") for name in "ab"]
+    joined = fanout_join(left, rights, ["key"]).select(F.spark_partition_id().alias("task"))
+    per_task = [rows for _, rows in joined.groupBy("task").count().collect()]
+    assert max(per_task) <= 2.5 * sum(per_task) / spark.sparkContext.defaultParallelism
+
+
+def test_each_side_of_a_salted_fanout_is_shuffled_once(spark, no_broadcast):
+    left, *rights = [spark.range(900).selectExpr("if(id < 300, 0, id) AS key", f"id AS {name}") for name in "abc"]
+    assert physical_plan(fanout_join(left, rights, ["key"])).count("Exchange hashpartitioning") == 3
+
+
 def test_even_keys_are_not_salted(spark, no_broadcast):
     rows = spark.range(1000).selectExpr("id AS key")
     assert "Generate" not in physical_plan(lookup_join(rows, rows.withColumn("found", F.lit(1)), ["key"]))
@@ -79,8 +106,10 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, threshold, broadca
 
 def test_enriched_columns_keep_unique_names(frame):
     facts = frame([(1, "open", "x"), (None, "shut", "y")], "id int, status string, home_status string")
-    homes = frame([(1, "LET", "North", 7), (None, "VOID", "South", 8)], "ID int, STATUS string, region string, firm int")
+    home_rows = [(1, "LET", "North", 7), (None, "VOID", "South", 8)]
+    homes = frame(home_rows, "ID int, STATUS string, region string, firm int")
     firms = frame([(7, "East", "Ash", 3)], "firm int, region string, name string, crews int")
-    wide = enrich(facts, [Dimension(homes, ["id"], "home_"), Dimension(firms, ["firm"], "firm_", ["region", "name"], ["name"])])
-    assert wide.columns == ["id", "status", "home_status", "home_home_STATUS", "region", "firm", "firm_region", "firm_name"]
+    by_firm = Dimension(firms, ["firm"], "firm_", columns=["region", "name"], prefixed=["name"])
+    wide = enrich(facts, [Dimension(homes, ["id"], "home_"), by_firm])
+    assert wide.columns == [*facts.columns, "home_home_STATUS", "region", "firm", "firm_region", "firm_name"]
     assert bag(wide) == bag([(1, "open", "x", "LET", "North", 7, "East", "Ash"), (None, "shut", "y", *[None] * 5)])

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables.lakehouse import Lakehouse, TableNotFoundError
+from hearthlake.tables.maintenance import compact, retired_folders
+from hearthlake.tables.merges import copy_changes
 from tests.support import bag, physical_plan
 
 HOMES = "id int, region string"
-AWKWARD_REGIONS = ["Côte", "Marrow/Fenlow", "St Ivrel's", "007", "East ", "east", "a}b,c*", "\tq", "50%25", "a=b\\", None]
+AWKWARD_REGIONS = ["Côte", "Marrow/Fenlow", "St Ivrel's", "007", "East ", "east"]
+AWKWARD_REGIONS += ["a}b,c*", "\tq", "50%25", "a=b\\", None]
 
 
 def test_a_reader_keeps_the_version_it_opened(lake, frame):
@@ -21,7 +24,8 @@ def test_a_reader_keeps_the_version_it_opened(lake, frame):
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, lake, frame):
     lake.overwrite("silver.homes", frame([(1, "old")], HOMES))
-    doomed = spark.range(0, 4, numPartitions=4).selectExpr("int(id) AS id", "if(id = 3, raise_error('lost'), 'new') AS region")
+    ids = spark.range(0, 4, numPartitions=4)
+    doomed = ids.selectExpr("int(id) AS id", "if(id = 3, raise_error('lost'), 'new') AS region")
     for write in (lake.overwrite, lake.append):
         with pytest.raises(Exception, match="lost"):
             write("silver.homes", doomed)
@@ -110,26 +114,26 @@ def test_sql_reads_the_current_version_by_name(spark, tmp_path, frame):
     assert spark.table("shown.homes").collect() == []
 
 
-def test_a_mirror_copies_only_what_changed(lake, frame):
+def test_a_copy_takes_only_what_changed(lake, frame):
     lake.overwrite("silver.homes", frame([(1, "North"), (2, "South"), (3, "East")], HOMES), ["region"])
-    assert lake.mirror("silver.homes", "gold.homes") == 3
+    assert copy_changes(lake, "silver.homes", "gold.homes") == 3
     lake.append("silver.homes", frame([(4, "South")], HOMES), ["region"], replacing={"region": ["East"]})
-    assert lake.mirror("silver.homes", "gold.homes") == 2
-    assert lake.mirror("silver.homes", "gold.homes") == 0
+    assert copy_changes(lake, "silver.homes", "gold.homes") == 2
+    assert copy_changes(lake, "silver.homes", "gold.homes") == 0
     assert bag(lake.table("gold.homes")) == bag(lake.table("silver.homes"))
 
 
 def test_compaction_keeps_the_rows_and_retires_the_old_folders(lake, frame):
     for n in range(3):
         lake.append("bronze.homes", frame([(n, "North")], HOMES), ["region"], properties={"last": n})
-    assert lake.retired_folders("bronze.homes", keep_versions=1) == []
-    lake.compact("bronze.homes")
+    assert retired_folders(lake, "bronze.homes", keep_versions=1) == []
+    compact(lake, "bronze.homes")
     assert bag(lake.table("bronze.homes")) == bag((n, "North") for n in range(3))
     assert (len(lake.table("bronze.homes").inputFiles()), lake.version("bronze.homes").properties) == (1, {"last": 2})
-    assert [len(lake.retired_folders("bronze.homes", kept)) for kept in (1, 2)] == [3, 0]
+    assert [len(retired_folders(lake, "bronze.homes", kept)) for kept in (1, 2)] == [3, 0]
 
 
 def test_a_replaced_partition_is_retired_by_itself(lake, frame):
     lake.overwrite("bronze.homes", frame([(1, "North"), (2, "South")], HOMES), ["region"])
     lake.append("bronze.homes", frame([(3, "South")], HOMES), ["region"], replacing={"region": ["South"]})
-    assert [folder.rsplit("/", 1)[1] for folder in lake.retired_folders("bronze.homes", 1)] == ["region=South"]
+    assert [folder.rsplit("/", 1)[1] for folder in retired_folders(lake, "bronze.homes", 1)] == ["region=South"]

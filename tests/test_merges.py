@@ -66,7 +66,8 @@ def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, small_buckets,
 def test_only_missing_keys_are_appended(spark, lake, frame, threshold):
     first, second = [(1, 1, "a"), (None, 1, "a")], [(1, 2, "b"), (None, 2, "b"), (2, 2, "b")]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        added = [append_missing(lake, "silver.items", frame(rows, VERSIONS), ["id"]) for rows in (first, second, second)]
+        loads = [frame(rows, VERSIONS) for rows in (first, second, second)]
+        added = [append_missing(lake, "silver.items", rows, ["id"]) for rows in loads]
     assert added == [2, 1, 0]
     assert bag(lake.table("silver.items")) == bag([*first, (2, 2, "b")])
 

@@ -64,11 +64,13 @@ STATED = [
     (history.scd2_property_upsert, history_sql.UPSERTED_HISTORY),
     (history.scd2_daily_backfill, history_sql.DAILY_HISTORY),
     (history.scd2_point_in_time_lookup, history_sql.REQUESTS_WITH_STATE),
+    (history.scd2_integrity_check, history_sql.HISTORY_FAULTS),
     (quality.tenant_rule_report, quality_sql.TENANT_RULE_VIOLATIONS),
     (quality.business_rule_checks, quality_sql.BUSINESS_RULE_VIOLATIONS),
     (quality.referential_integrity_report, quality_sql.ORPHAN_COUNTS),
     (quality.null_ratio_profile, quality_sql.NULL_PROFILE),
     (quality.cast_failure_report, quality_sql.CAST_FAILURES),
+    (quality.watermark_blind_spots, quality_sql.WATERMARK_LOSSES),
     (quality.duplicate_key_report, quality_sql.REPEATED_TENANCY_KEYS),
     (quality.key_reject_quarantine, quality_sql.KEYLESS_UPDATES),
     (quality.repair_quality_gate, quality_sql.QUARANTINED_REPAIRS),
@@ -85,6 +87,7 @@ STATED = [
     (reconciliation.migration_release_check, reconciliation_sql.RELEASE_CHECKS),
     (reconciliation.property_source_reconciliation, reconciliation_sql.FEED_AGAINST_MASTER),
     (reconciliation.ledger_control_totals, reconciliation_sql.LEDGER_CONTROL_TOTALS),
+    (reconciliation.feed_key_reconciliation, reconciliation_sql.FEED_KEY_COVERAGE),
 ]
 
 # No SQL can state these in full. Each has tests of its own with the module that it exercises.
@@ -110,6 +113,15 @@ JOINING = {
     quality.repair_quality_gate,
 }
 
+REPORTING_ZEROS = {
+    gold.daily_lakehouse_run,
+    control.config_quality_report,
+    quality.null_ratio_profile,
+    quality.referential_integrity_report,
+    reconciliation.defect_summary_accuracy,
+    reconciliation.migration_release_check,
+}
+
 WITH_TIMES = {gold.gold_maintenance_ops, history.scd2_daily_backfill, history.scd2_property_upsert}
 
 
@@ -122,8 +134,13 @@ def test_every_query_is_covered():
 
 
 @pytest.mark.parametrize(("query", "sql"), cases())
-def test_query_gives_the_stated_rows(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, str(data_dir / "sf0.01")), sql, data_dir / "sf0.01")
+def test_query_gives_the_stated_rows(spark, extracts, query, sql):
+    assert_matches_sql(query(spark, str(extracts)), sql, extracts)
+
+
+@pytest.mark.parametrize(("query", "sql"), cases(REPORTING_ZEROS))
+def test_query_reports_on_empty_sources_too(spark, empty_dir, query, sql):
+    assert_matches_sql(query(spark, str(empty_dir)), sql, empty_dir)
 
 
 @pytest.mark.parametrize(("query", "sql"), cases(JOINING))

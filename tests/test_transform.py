@@ -41,7 +41,8 @@ def test_cleansing_takes_only_outer_spaces_and_is_idempotent(frame):
 
 def test_latest_row_agrees_with_sorting_however_the_rows_are_cut(frame):
     pick = random.Random(1).choice
-    rows = [(pick(["é", "z", None]), pick([1, 1, 1, 2, None]), pick(["a", "b"]), pick([1, 2, None])) for _ in range(300)]
+    choices = ["é", "z", None], [1, 1, 1, 2, None], ["a", "b"], [1, 2, None]
+    rows = [tuple(map(pick, choices)) for _ in range(300)]
     groups = {}
     for row in rows:
         groups.setdefault(row[1:3], []).append(row)
@@ -89,7 +90,9 @@ def test_no_rules_only_cleanse(frame):
     assert bag(apply_rules(frame(ROWS, LETTINGS), Rules.parse(None))) == bag(cleanse(frame(ROWS, LETTINGS)))
 
 
-@pytest.mark.parametrize("text", ["{", "[]", '{"not_null": [1]}', '{"range": {"a": [1]}}', '{"casts": {"a": "colour"}}'])
+@pytest.mark.parametrize(
+    "text", ["{", "[]", '{"not_null": [1]}', '{"range": {"a": [1]}}', '{"casts": {"a": "colour"}}']
+)
 def test_rules_that_make_no_sense_are_refused(spark, text):
     with pytest.raises(ValueError):
         Rules.parse(text)
