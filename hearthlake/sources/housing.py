@@ -22,6 +22,7 @@ HOUSING = Registry(
             path="property_updates",
             target="silver.property_updates",
             keys=("property_id", "update_ts"),
+            key_time="update_ts",
         ),
         FileFeed(
             name="operational_history",

@@ -1,8 +1,10 @@
 """Pulling a live paginated service from the executors."""
 
+import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthlake.operators.joins import even_join
-from hearthlake.runtime.frames import local_frame
+from hearthlake.runtime.frames import local_frame, union_all
 from hearthlake.runtime.scratch import materialize
 from hearthlake.sources import http_pages
 from hearthlake.sources.http_pages import PageClient
@@ -24,6 +26,9 @@ cloudpickle.register_pickle_by_value(http_pages)
 
 LISTING_SCHEMA = "pull_id bigint, endpoint string, url string"
 
+# A body can be a few hundred kilobytes, so few are handed to Spark at a time.
+RESPONSES_PER_BATCH = 64
+
 
 @dataclass(frozen=True)
 class LiveApi:
@@ -47,37 +52,45 @@ class LiveApi:
 def fetch_listings(listings: DataFrame, client: PageClient, connections: int = 8, first_pages: int = 16) -> DataFrame:
     """Fetch every page of every listing, with at most `connections` requests under way at a time.
 
-    A listing does not say how long it is. So its first pages are fetched by one task, and for as
-    long as no end is in sight, a stretch four times as long as the last is shared out among all
-    connections. A task stops at the end, so past it each wastes one page at most. Every stretch is
-    written to shared storage, and a lost executor costs only its own pages.
+    A listing does not say how long it is. So pages are fetched in stretches, each four times as long
+    as the last, until every listing has ended. Once fewer listings are left than connections, each
+    one's stretch is shared out among several tasks. A task stops at the end, so past it each wastes
+    one page at most. Every stretch is written to shared storage, and a lost executor costs only its
+    own pages.
     """
-    fetched, first_page, pages_per_run, runs = None, 1, first_pages, 1
+    stretches: list[DataFrame] = []
+    pages = range(1, 1 + first_pages)
+    tasks_per_listing = 1
     while True:
-        last_page = first_page + runs * pages_per_run - 1
-        starts = listings.selectExpr("*", f"explode(sequence({first_page}, {last_page}, {pages_per_run})) AS page")
-        stretch = materialize(_fetch_runs(starts.repartition(connections), client, pages_per_run), "api-responses")
-        fetched = stretch if fetched is None else fetched.unionByName(stretch)
+        responses = _fetch_stretch(listings, client, pages, tasks_per_listing, connections)
+        stretches.append(materialize(responses, "api-responses"))
 
-        ended = stretch.where("ends").select("endpoint", "pull_id").distinct()
-        remaining = Observation()
+        ended = stretches[-1].where("ends").select("endpoint", "pull_id").distinct()
         unfinished = even_join(listings, ended, ["endpoint", "pull_id"], "anti")
+        remaining = Observation()
         listings = materialize(unfinished.observe(remaining, F.count("*").alias("listings")), "api-listings")
         if not remaining.get["listings"]:
-            return fetched.drop("ends")
-        first_page, pages_per_run, runs = last_page + 1, max(4 * runs * pages_per_run // connections, 1), connections
+            return union_all(stretches).drop("ends")
+        pages = range(pages.stop, pages.stop + 4 * len(pages))
+        tasks_per_listing = max(connections // remaining.get["listings"], 1)
 
 
-def _fetch_runs(starts: DataFrame, client: PageClient, pages_per_run: int) -> DataFrame:
+def _fetch_stretch(
+    listings: DataFrame, client: PageClient, pages: range, tasks_per_listing: int, connections: int
+) -> DataFrame:
     schema = StructType.fromDDL(f"{RESPONSE_SCHEMA}, ends boolean")
     arrow_schema = to_arrow_schema(schema)
+    share = math.ceil(len(pages) / tasks_per_listing)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch.to_pylist():
-                pages = range(start["page"], start["page"] + pages_per_run)
-                for response in client.fetch(start["url"], pages):
-                    values = (start["pull_id"], start["endpoint"], *response)
-                    yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, values))], arrow_schema)
-
-    return starts.mapInArrow(fetch, schema)
+        responses = (
+            dict(zip(arrow_schema.names, (start["pull_id"], start["endpoint"], *response)))
+            for batch in batches
+            for start in batch.to_pylist()
+            for response in client.fetch(start["url"], range(start["page"], min(start["page"] + share, pages.stop)))
+        )
+        for some in batched(responses, RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    starts = listings.selectExpr("*", f"explode(sequence({pages[0]}, {pages[-1]}, {share})) AS page")
+    return starts.repartition(connections).sortWithinPartitions("pull_id", "page").mapInArrow(fetch, schema)

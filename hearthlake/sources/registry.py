@@ -10,7 +10,8 @@ class FileFeed:
 
     `stamp` orders the versions of a key and is published as `ingested_at`. The folder's date is
     published as `date_column`, or not at all. A DDL `schema` spares a look at every file's footer,
-    and lets a feed be loaded before its first file has landed.
+    and lets a feed be loaded before its first file has landed. If one of the keys is a time, naming
+    it as `key_time` lets increments be merged into just the weeks that they are about.
     """
 
     name: str
@@ -20,6 +21,11 @@ class FileFeed:
     stamp: str = "ingested_at"
     date_column: str | None = "landing_date"
     schema: str | None = None
+    key_time: str | None = None
+
+    def __post_init__(self):
+        if self.key_time is not None and self.key_time not in self.keys:
+            raise ValueError(f"the key_time of {self.name} must be one of its keys")
 
     @property
     def source_system(self) -> str:

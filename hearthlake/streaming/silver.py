@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.functions.columns import all_present, column
+from hearthlake.jobs.feed_increments import feed_layout
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.history import versions_of
 from hearthlake.plans.silver import booked_transactions
 from hearthlake.sources.registry import FileFeed
 from hearthlake.streaming.batches import start_batches
 from hearthlake.tables.lakehouse import Lakehouse
+from hearthlake.tables.layouts import ByHash, ByPeriod
 from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_latest
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
     Rows without a whole key are rejected. Their running total is committed with each batch, as the
     table's property `rows_rejected`.
     """
-    keyed = all_present(feed.keys)
+    keyed, layout = all_present(feed.keys), feed_layout(feed)
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         notes = lake.properties(feed.target)
@@ -34,7 +36,7 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
         if rejected:
             log.warning("%s: rejected %d rows without %s", feed.name, rejected, " or ".join(feed.keys))
         notes = {"batch_id": batch_id, "rows_rejected": notes.get("rows_rejected", 0) + rejected}
-        upsert_latest(lake, feed.target, rows.where(keyed), feed.keys, ["ingested_at"], properties=notes)
+        upsert_latest(lake, feed.target, rows.where(keyed), feed.keys, ["ingested_at"], layout=layout, properties=notes)
 
     cleansed = cleanse(arrivals.withColumnRenamed(feed.stamp, "ingested_at"))
     tagged = cleansed.withColumn("source_system", F.lit(feed.source_system))
@@ -51,7 +53,7 @@ def stream_booked_transactions(
     """
 
     def append(rows: DataFrame, _batch_id: int) -> None:
-        append_missing(lake, target, rows.distinct(), rows.columns, period=F.trunc("txn_date", "month"))
+        append_missing(lake, target, rows.distinct(), rows.columns, ByPeriod("txn_date"))
 
     return start_batches(lake, booked_transactions(cleanse(ledger)), target, append, every=every)
 
@@ -74,7 +76,7 @@ def stream_history(
     hour = F.struct(column(event_time).cast("date"), F.hour(column(event_time)))
 
     def rewrite(rows: DataFrame, _batch_id: int) -> None:
-        upsert_latest(lake, stored_updates, rows, update_keys, ["ingested_at"], bucket_by=keys)
+        upsert_latest(lake, stored_updates, rows, update_keys, ["ingested_at"], layout=ByHash(keys))
         history = versions_of(rows_of_keys(lake, stored_updates, rows, keys), keys, tracked, event_time, slice_by=hour)
         replace_keys(lake, target, history, keys, touched=rows)
 

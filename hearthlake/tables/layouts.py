@@ -1,0 +1,107 @@
+"""Cutting a keyed table into parts, so that a merge rewrites only the parts that its keys fall in.
+
+Parquet files cannot be changed in place. A key never moves from one part to another, and the parts
+are hidden from readers.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthlake.functions.columns import quoted
+from hearthlake.runtime.sizes import clustered, source_bytes
+from hearthlake.tables.lakehouse import Lakehouse
+
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+# Up to this many parts are written straight from the tasks that have the rows, without a shuffle.
+FEW_PARTS = 8
+
+_PART = "_part"
+
+
+@dataclass(frozen=True)
+class ByPeriod:
+    """For a key with a date or time in it. Increments hold mostly recent rows, and leave old periods alone."""
+
+    column: str
+    period: str = "month"
+
+    def part_sql(self, stored_bytes: int) -> str | None:
+        return f"trunc(cast({quoted(self.column)} AS date), '{self.period}')"
+
+
+@dataclass(frozen=True)
+class ByHash:
+    """For any other key: buckets by a hash of some key columns. Their number follows the size of the table."""
+
+    columns: Sequence[str]
+
+    def part_sql(self, stored_bytes: int) -> str | None:
+        buckets = 1
+        while buckets < MAX_BUCKETS and stored_bytes > buckets * BUCKET_BYTES:
+            buckets *= 4
+        # Hashed as text, so that a key keeps its bucket when its column is widened.
+        values = ", ".join(f"cast({quoted(name)} AS string)" for name in self.columns)
+        return f"int(pmod(xxhash64({values}), {buckets}))" if buckets > 1 else None
+
+
+Layout = ByPeriod | ByHash
+
+
+def rows_near(lake: Lakehouse, name: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the parts that the wanted keys fall in."""
+    part = _stored_part(lake, name)
+    return lake.table(name, {_PART: _distinct_values(wanted, F.expr(part))} if part else None)
+
+
+def rewrite_parts(
+    lake: Lakehouse,
+    name: str,
+    layout: Layout,
+    touched: DataFrame,
+    merged: Callable[[DataFrame | None], DataFrame],
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    """Publish `merged(stored rows)` in the place of the parts that the touched keys fall in.
+
+    A table that is new, is laid out otherwise, or has outgrown its buckets is written whole.
+    """
+    stored = lake.table(name) if lake.exists(name) else None
+    part = layout.part_sql(0 if stored is None else source_bytes(stored))
+    notes = {**lake.properties(name), **(properties or {}), "part": part}
+    if part is None:
+        lake.overwrite(name, merged(stored), properties=notes)
+    elif stored is not None and part != _stored_part(lake, name):
+        lake.overwrite(name, _in_parts(merged(stored), part), [_PART], properties=notes)
+    else:
+        scope = {_PART: _distinct_values(touched, F.expr(part))}
+        rows = merged(None if stored is None else lake.table(name, scope))
+        rows = _in_parts(rows, part, gather=len(scope[_PART]) > FEW_PARTS)
+        lake.append(name, rows, [_PART], replacing=scope, properties=notes)
+
+
+def append_to_parts(lake: Lakehouse, name: str, layout: ByPeriod | None, rows: DataFrame) -> int:
+    """Add rows to their periods, or without a layout to the one whole. Returns how many there were."""
+    if layout is None:
+        return lake.append(name, rows, skip_empty=True)
+    part = layout.part_sql(0)
+    return lake.append(name, _in_parts(rows, part), [_PART], skip_empty=True, properties={"part": part})
+
+
+def _in_parts(rows: DataFrame, part: str, gather: bool = True) -> DataFrame:
+    placed = rows.withColumn(_PART, F.expr(part))
+    return clustered(placed, _PART) if gather else placed
+
+
+def _stored_part(lake: Lakehouse, name: str) -> str | None:
+    return lake.properties(name).get("part")
+
+
+def _distinct_values(rows: DataFrame, part: Column) -> list[Any]:
+    """The parts that rows fall in. There are no more of them than the table has folders."""
+    return [row[0] for row in rows.select(part).distinct().collect()]

@@ -1,30 +1,19 @@
-"""Bringing a stored table up to date with an increment. Each merge is safe to repeat.
+"""Bringing a stored table up to date with an increment. Each merge is safe to repeat."""
 
-Parquet files cannot be changed in place. So that an increment does not cost a copy of the whole
-table, a keyed table is cut into buckets by a hash of its key, and a merge rewrites only the buckets
-that it touches. A small table has one bucket; the number grows with the table.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import quoted
-from hearthlake.functions.hashing import row_fingerprint
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.history import HistoryColumns, apply_batch, open_versions
 from hearthlake.operators.joins import lookup_join
-from hearthlake.runtime.sizes import clustered, fits_broadcast, source_bytes
+from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.tables.lakehouse import Lakehouse
-
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
-
-_BUCKET = "_bucket"
-_PERIOD = "_period"
+from hearthlake.tables.layouts import ByHash, ByPeriod, Layout, append_to_parts, rewrite_parts, rows_near
 
 
 def upsert_latest(
@@ -34,15 +23,15 @@ def upsert_latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     *,
+    layout: Layout | None = None,
     increment_no: int | None = None,
-    bucket_by: Sequence[str] | None = None,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
     """Merge an increment so that each key keeps its latest row, stored or incoming.
 
     An old version that arrives late does not win. With `increment_no` the table also records the
     increment that first held each key (`inserted_in`) and that of its winning row (`updated_in`).
-    `bucket_by` is the part of the key by which rows will be looked up, if not all of it.
+    The `layout` must follow from the keys; by default it is a hash of them all.
     """
     totals = {}
     if increment_no is not None:
@@ -53,7 +42,7 @@ def upsert_latest(
         rows = increment if stored is None else stored.unionByName(increment, allowMissingColumns=True)
         return keep_latest(rows, keys, order_by, totals)
 
-    _rewrite_buckets(lake, name, increment, bucket_by or keys, merged, properties)
+    rewrite_parts(lake, name, layout or ByHash(keys), increment, merged, properties)
 
 
 def replace_keys(lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame) -> None:
@@ -65,38 +54,32 @@ def replace_keys(lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str
             return rows
         return lookup_join(stored, touched, keys, "anti").unionByName(rows, allowMissingColumns=True)
 
-    _rewrite_buckets(lake, name, touched, keys, merged)
+    rewrite_parts(lake, name, ByHash(keys), touched, merged)
 
 
 def rows_of_keys(lake: Lakehouse, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose `keys`, by which the table is bucketed, are in `wanted`."""
+    """The stored rows whose `keys`, by which the table is laid out, are in `wanted`."""
     wanted = wanted.select(*map(quoted, keys)).distinct()
-    buckets = lake.properties(name).get("buckets", 1)
-    scope = {_BUCKET: _distinct_values(wanted, _bucket_of(keys, buckets))} if buckets > 1 else None
-    return lookup_join(lake.table(name, scope), wanted, keys, "semi")
+    return lookup_join(rows_near(lake, name, wanted), wanted, keys, "semi")
 
 
 def append_missing(
-    lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], period: Column | None = None
+    lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], layout: ByPeriod | None = None
 ) -> int:
     """Append the rows whose key the table lacks, and return how many. Stored rows never change.
 
-    The rows must hold each key once; null is a key value. `period` is a coarse expression of the
-    key columns, such as a month. The table is then partitioned by it, and only the increment's
-    periods are searched.
+    The rows must hold each key once; null is a key value. With a `layout`, only the periods that
+    the rows fall in are searched.
     """
     if lake.exists(name):
-        periods = None if period is None else {_PERIOD: _distinct_values(rows, period)}
-        stored = lake.table(name, periods).select(*map(quoted, keys))
+        names = [quoted(key) for key in keys]
+        same_key = F.expr(" AND ".join(f"incoming.{name} <=> stored.{name}" for name in names))
+        stored = rows_near(lake, name, rows).select(*names).alias("stored")
         if fits_broadcast(rows) and not fits_broadcast(stored):
             # An anti-join would shuffle the whole table. First narrow it to the increment's keys.
-            wanted = rows.select(row_fingerprint(keys).alias("_wanted"))
-            stored = stored.join(F.broadcast(wanted), row_fingerprint(keys) == F.col("_wanted"), "semi")
-        same_key = " AND ".join(f"incoming.{quoted(key)} <=> stored.{quoted(key)}" for key in keys)
-        rows = rows.alias("incoming").join(stored.alias("stored"), F.expr(same_key), "anti")
-    if period is None:
-        return lake.append(name, rows, skip_empty=True)
-    return lake.append(name, clustered(rows.withColumn(_PERIOD, period), _PERIOD), [_PERIOD], skip_empty=True)
+            stored = stored.join(F.broadcast(rows.select(*names).alias("incoming")), same_key, "semi")
+        rows = rows.alias("incoming").join(stored, same_key, "anti")
+    return append_to_parts(lake, name, layout, rows)
 
 
 def upsert_history(
@@ -118,7 +101,7 @@ def upsert_history(
     if not lake.exists(name):
         write_history(lake, name, open_versions(keep_latest(batch, keys, order_by), at, names), names)
         return
-    current = {names.is_current: [True]}
+    current = {names.is_current.lower(): [True]}
     states = keep_latest(batch, keys, order_by) if order_by else batch
     versions = apply_batch(lake.table(name, current), states, keys, tracked, at, names)
     lake.append(name, versions, [names.is_current], replacing=current)
@@ -131,59 +114,14 @@ def write_history(lake: Lakehouse, name: str, history: DataFrame, names: History
 
 def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
     """Make one table a copy of another, and return the rows copied. Unchanged partitions are not copied again."""
-    version, copied = lake.version(source), lake.properties(target).get("copied_version")
+    version = lake.version(source)
+    copied = lake.properties(target).get("copied_version")
     if copied == version.number:
         return 0
     before = lake.version(source, copied) if copied else None
-    layout, note = version.partition_by, {"copied_version": version.number}
-    if before is None or not layout or before.partition_by != layout:
-        return lake.overwrite(target, lake.table(source, with_hidden=True), layout, properties=note)
+    partition_by, note = version.partition_by, {"copied_version": version.number}
+    if before is None or not partition_by or before.partition_by != partition_by:
+        return lake.overwrite(target, lake.table(source, with_hidden=True), partition_by, properties=note)
     changed = version.changed_since(before)
     rows = lake.table(source, changed, with_hidden=True)
-    return lake.append(target, rows, layout, replacing=changed, properties=note)
-
-
-def _rewrite_buckets(
-    lake: Lakehouse,
-    name: str,
-    touched: DataFrame,
-    keys: Sequence[str],
-    merged: Callable[[DataFrame | None], DataFrame],
-    properties: Mapping[str, Any] | None = None,
-) -> None:
-    """Publish `merged(stored rows)` in the place of the buckets that the touched keys fall in."""
-    stored, notes = lake.table(name) if lake.exists(name) else None, lake.properties(name)
-    buckets = notes.get("buckets", 1)
-    needed = buckets if stored is None else _buckets_for(source_bytes(stored), buckets)
-    properties = {**notes, **(properties or {}), "buckets": needed}
-    if needed == 1:
-        lake.overwrite(name, merged(stored), properties=properties)
-        return
-
-    bucket = _bucket_of(keys, needed)
-
-    def laid_out(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-
-    if needed > buckets:
-        lake.overwrite(name, laid_out(merged(stored)), [_BUCKET], properties=properties)
-    else:
-        scope = {_BUCKET: _distinct_values(touched, bucket)}
-        lake.append(name, laid_out(merged(lake.table(name, scope))), [_BUCKET], replacing=scope, properties=properties)
-
-
-def _buckets_for(stored_bytes: int, buckets: int) -> int:
-    while buckets < MAX_BUCKETS and stored_bytes > buckets * BUCKET_BYTES:
-        buckets *= 4
-    return buckets
-
-
-def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Keys are hashed as text, so that a key keeps its bucket when its column is widened."""
-    values = ", ".join(f"cast({quoted(key)} AS string)" for key in keys)
-    return F.expr(f"int(pmod(xxhash64({values}), {buckets}))")
-
-
-def _distinct_values(rows: DataFrame, partition: Column) -> list[Any]:
-    """The partitions that rows fall in. There are no more of them than the table has folders."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+    return lake.append(target, rows, partition_by, replacing=changed, properties=note)

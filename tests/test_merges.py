@@ -2,10 +2,10 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from hearthlake.operators.dedup import keep_latest
-from hearthlake.tables import merges
+from hearthlake.tables import layouts
+from hearthlake.tables.layouts import ByHash, ByPeriod
 from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_latest
 from tests.support import bag, settings
 
@@ -15,8 +15,8 @@ VERSIONS = "id int, stamp int, status string"
 @pytest.fixture
 def small_buckets(monkeypatch):
     """Lets a table of a few kilobytes outgrow its bucket."""
-    monkeypatch.setattr(merges, "BUCKET_BYTES", 200)
-    monkeypatch.setattr(merges, "MAX_BUCKETS", 16)
+    monkeypatch.setattr(layouts, "BUCKET_BYTES", 200)
+    monkeypatch.setattr(layouts, "MAX_BUCKETS", 16)
 
 
 def increments(seed):
@@ -32,7 +32,7 @@ def test_increments_give_the_table_of_a_full_load(request, lake, frame, bucketed
     for rows in (*loads, loads[0], []):
         upsert_latest(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["stamp"])
     assert bag(lake.table("silver.items")) == bag(keep_latest(frame(sum(loads, []), VERSIONS), ["id"], ["stamp"]))
-    assert (lake.version("silver.items").properties["buckets"] > 1) == bucketed
+    assert (len(lake.version("silver.items").folders) > 1) == bucketed
 
 
 def test_a_small_increment_rewrites_one_bucket(lake, frame, small_buckets):
@@ -45,6 +45,19 @@ def test_a_small_increment_rewrites_one_bucket(lake, frame, small_buckets):
     assert lake.table("silver.items").where("id = 7").collect() == [(7, 9, "z")]
 
 
+def test_a_merge_by_period_leaves_other_periods_alone(lake, frame):
+    schema, january, february = "day date, stamp int", date(2025, 1, 31), date(2025, 2, 1)
+    lake.overwrite("silver.days", frame([(january, 1), (february, 2), (None, 1)], schema))
+
+    def merge(rows):
+        upsert_latest(lake, "silver.days", frame(rows, schema), ["day"], ["stamp"], layout=ByPeriod("day"))
+        return set(lake.version("silver.days").folders)
+
+    before, after = merge([(january, 2)]), merge([(february, 1), (None, 3)])
+    assert [folder.rsplit("=", 1)[1] for folder in before & after] == ["2025-01-01"]
+    assert bag(lake.table("silver.days")) == bag([(january, 2), (february, 2), (None, 3)])
+
+
 def test_the_table_records_which_increment_did_what(lake, frame):
     loads = [[(1, 5, "a"), (2, 5, "a")], [(1, 4, "late"), (2, 6, "b"), (3, 1, "c")]]
     for number, rows in [*enumerate(loads, start=1), (2, loads[1])]:
@@ -55,7 +68,7 @@ def test_the_table_records_which_increment_did_what(lake, frame):
 def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, small_buckets, either_size):
     rows = frame([(n % 10, n, "old") for n in range(40)], VERSIONS)
     for _ in range(2):
-        upsert_latest(lake, "silver.items", rows, ["id", "stamp"], [], bucket_by=["id"])
+        upsert_latest(lake, "silver.items", rows, ["id", "stamp"], [], layout=ByHash(["id"]))
     touched = frame([(3,), (3,), (4,)], "id int")
     assert bag(rows_of_keys(lake, "silver.items", touched, ["id"])) == bag(rows.where("id IN (3, 4)"))
     replace_keys(lake, "silver.items", frame([(3, 0, "new")], VERSIONS), ["id"], touched)
@@ -75,5 +88,5 @@ def test_only_missing_keys_are_appended(spark, lake, frame, threshold):
 def test_periods_narrow_the_search_and_stay_hidden(lake, frame):
     days = [(date(2025, 1, 5),), (date(2025, 2, 5),), (None,), (date(2025, 2, 6),)]
     for rows in (days[:3], days[1:]):
-        append_missing(lake, "silver.days", frame(rows, "day date"), ["day"], period=F.trunc("day", "month"))
+        append_missing(lake, "silver.days", frame(rows, "day date"), ["day"], ByPeriod("day"))
     assert bag(lake.table("silver.days")) == bag(days)
