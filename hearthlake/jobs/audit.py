@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.jobs.bronze import extracted
-from hearthlake.jobs.run_log import Load
+from hearthlake.jobs.run_log import Load, run_label
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.plans.silver import landed_rows
 from hearthlake.quality import housing
@@ -38,7 +38,7 @@ def audit_sources(lake: Lakehouse, registry: Registry, systems: Systems, run_tim
     }
 
     def store(name: str) -> Load:
-        stored = store_report(lake, f"audit.{name}", reports[name], f"{run_time:%Y%m%d-%H%M}")
+        stored = store_report(lake, f"audit.{name}", reports[name], run_label(run_time))
         return Load(name, f"audit.{name}", stored.count())
 
     return map_concurrently(lake.spark, store, reports)

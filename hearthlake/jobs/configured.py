@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hearthlake.jobs.run_log import Load, Outcome
 from hearthlake.jobs.runs import Job, run_jobs
@@ -36,31 +37,67 @@ def run_configured(
 def read_source(lake: Lakehouse, systems: Systems, row: ControlRow) -> DataFrame:
     """A control row's source, checked against its expected schema.
 
-    A `table` is another job's target if the lakehouse has it. Otherwise a `table` or `query` is read
-    from the landed files ('adls') or from the warehouse ('snowflake'). For 'api', an `endpoint`'s
-    items are typed by the expected schema.
+    A `table` that the lakehouse has is another job's target. All else comes from the system that
+    the `source_type` names.
     """
-    settings, expected = row.settings(), row.expected_schema()
-    table, query, endpoint = (row.setting(name) for name in ("table", "query", "endpoint"))
-    table_readers = {"adls": ExtractWarehouse(systems.landing), "snowflake": systems.warehouse}
-    if row.source_type in table_readers and table and is_table_name(table) and lake.exists(table):
+    if row.source_type not in _READERS:
+        raise ValueError(f"no reader for source type {row.source_type!r}")
+    table, expected = row.setting("table"), row.expected_schema()
+    if table and is_table_name(table) and lake.exists(table):
         rows = lake.table(table)
-    elif row.source_type in table_readers and (table or query):
-        place = settings.get("database"), settings.get("schema")
-        source = WarehouseTable(*place, table or row.job_id, row.target_table, query, settings.get("split_by"))
-        rows = table_readers[row.source_type].read(source)
-    elif row.source_type == "api" and endpoint:
-        if expected is None:
-            raise ValueError(f"the endpoint {endpoint} needs a schema_json")
-        source = Endpoint(endpoint, settings.get("path", f"/{endpoint}"), row.target_table, (), expected.toDDL())
-        rows = Pulls(systems.api.responses([source])).items(endpoint, expected).drop(*ITEM_ORDER)
     else:
-        raise ValueError(f"no reader for source type {row.source_type!r} with settings {sorted(settings)}")
+        rows = _READERS[row.source_type](systems, row)
     if expected is not None:
         require_schema(rows.schema, expected)
     return rows
 
 
+def _read_landed(systems: Systems, row: ControlRow) -> DataFrame:
+    """Parquet brings its own schema, and can be queried. Any other `format` is read by the expected one."""
+    source, file_format = _table_or_query(row), row.settings().get("format", "parquet")
+    if source.query:
+        return ExtractWarehouse(systems.landing).read(source)
+    schema = None if file_format == "parquet" else _declared_schema(row).toDDL()
+    return systems.landing.read(source.table, schema=schema, file_format=file_format)
+
+
+def _read_warehouse(systems: Systems, row: ControlRow) -> DataFrame:
+    return systems.warehouse.read(_table_or_query(row))
+
+
+def _read_endpoint(systems: Systems, row: ControlRow) -> DataFrame:
+    settings, schema = row.settings(), _declared_schema(row)
+    if "endpoint" not in settings:
+        raise ValueError("source_config names no endpoint")
+    name = settings["endpoint"]
+    source = Endpoint(name, settings.get("path", f"/{name}"), row.target_table, (), schema.toDDL())
+    return Pulls(systems.api.responses([source])).items(name, schema).drop(*ITEM_ORDER)
+
+
+_READERS = {"adls": _read_landed, "snowflake": _read_warehouse, "api": _read_endpoint}
+
+
+def _table_or_query(row: ControlRow) -> WarehouseTable:
+    settings = row.settings()
+    if not settings.get("table") and not settings.get("query"):
+        raise ValueError("source_config names neither a table nor a query")
+    return WarehouseTable(
+        database=settings.get("database"),
+        schema=settings.get("schema"),
+        table=settings.get("table") or row.job_id,
+        target=row.target_table,
+        query=settings.get("query"),
+        split_by=settings.get("split_by"),
+    )
+
+
+def _declared_schema(row: ControlRow) -> StructType:
+    schema = row.expected_schema()
+    if schema is None:
+        raise ValueError("a source without a schema of its own needs a schema_json")
+    return schema
+
+
 def _load(lake: Lakehouse, systems: Systems, row: ControlRow, run_time: datetime) -> list[Load]:
     """Bronze takes the source as it is. The other layers take it through the row's rules."""
     if row.target_layer not in LAYERS:

@@ -6,11 +6,12 @@ from functools import partial
 
 from hearthlake.jobs.audit import audit_sources
 from hearthlake.jobs.dashboards import refresh_dashboards, refresh_scores
-from hearthlake.jobs.gold import refresh_gold
+from hearthlake.jobs.gold import refresh_gold, snapshot_certificates
 from hearthlake.jobs.history import refresh_property_history
 from hearthlake.jobs.run_log import Outcome, finished_jobs
 from hearthlake.jobs.runs import Job, run_jobs
 from hearthlake.jobs.silver import load_endpoints, load_feeds, load_warehouse_tables
+from hearthlake.plans.gold import SilverInputs
 from hearthlake.sources.registry import Registry
 from hearthlake.sources.systems import Systems
 from hearthlake.tables.lakehouse import Lakehouse
@@ -22,10 +23,11 @@ GOLD_JOB = "silver_to_gold_job"
 JOB_IDS = (FILES_JOB, WAREHOUSE_JOB, API_JOB, GOLD_JOB)
 
 DASHBOARDS_JOB = "dashboards_job"
+SNAPSHOT_JOB = "certificate_snapshot_job"
 SCORES_JOB = "scores_job"
 HISTORY_JOB = "property_history_job"
 AUDIT_JOB = "source_audit_job"
-REPORT_JOB_IDS = (DASHBOARDS_JOB, SCORES_JOB, HISTORY_JOB, AUDIT_JOB)
+REPORT_JOB_IDS = (DASHBOARDS_JOB, SNAPSHOT_JOB, SCORES_JOB, HISTORY_JOB, AUDIT_JOB)
 
 
 def run_day(
@@ -44,7 +46,7 @@ def run_day(
 def run_reports(
     lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime, resume: bool = True
 ) -> list[Outcome]:
-    """After `run_day`: refresh the dashboards, the scores, the property history and the audit tables."""
+    """After `run_day`: refresh the dashboards, snapshots, scores, property history and audit tables."""
     done = finished_jobs(lake, run_time) if resume else ()
     return run_jobs(lake, _report_jobs(lake, registry, systems, run_time), run_time, done)
 
@@ -68,6 +70,7 @@ def _loading_jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_tim
 def _report_jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
     return [
         Job(DASHBOARDS_JOB, partial(refresh_dashboards, lake, run_time)),
+        Job(SNAPSHOT_JOB, partial(snapshot_certificates, lake, SilverInputs(lake), run_time)),
         Job(SCORES_JOB, partial(refresh_scores, lake, run_time)),
         Job(HISTORY_JOB, partial(refresh_property_history, lake, run_time)),
         Job(AUDIT_JOB, partial(audit_sources, lake, registry, systems, run_time)),

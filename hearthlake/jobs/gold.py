@@ -52,10 +52,11 @@ def refresh_gold(lake: Lakehouse, run_time: datetime) -> list[Load]:
     return publish_gold(lake, SilverInputs(lake), run_time)
 
 
-def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datetime) -> int:
+def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datetime) -> list[Load]:
     """Keep the certificates' statuses as of the run's day. Taking a day's snapshot again replaces it."""
     rows, that_day = certificate_snapshot(silver, run_time), {"snapshot_date": [run_time.date()]}
-    return lake.append(CERTIFICATE_SNAPSHOTS, rows, ["region", "snapshot_date"], replacing=that_day)
+    written = lake.append(CERTIFICATE_SNAPSHOTS, rows, ["region", "snapshot_date"], replacing=that_day)
+    return [Load("compliance_records", CERTIFICATE_SNAPSHOTS, written)]
 
 
 def describe_gold(lake: Lakehouse, datasets: Sequence[Dataset] = DAILY_DATASETS) -> DataFrame:

@@ -28,6 +28,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def run_label(run_time: datetime) -> str:
+    """What a run's reports and batches are filed under. Running again for that time replaces them."""
+    return f"{run_time:%Y%m%d-%H%M}"
+
+
 @dataclass(frozen=True)
 class Load:
     """What a job did for one table. A count that does not apply is None."""

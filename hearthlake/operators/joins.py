@@ -61,9 +61,9 @@ def fanout_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str
         return left
 
     # A stated number of tasks keeps Spark from merging cells that are few in bytes but heavy in work.
-    joined = hot.salted(left, side=0).repartition(tasks, *map(quoted, keys), *hot.cell)
+    joined = hot.salted(left, side=0, in_turn=True).repartition(tasks, *map(quoted, keys), *hot.cell)
     for side, right in enumerate(rights, start=1):
-        salted_right = hot.salted(right, side).drop(hot.PARTS).withColumn("_matched", F.lit(True))
+        salted_right = hot.salted(right, side, in_turn=True).drop(hot.PARTS).withColumn("_matched", F.lit(True))
         joined = _join(joined, salted_right, [*keys, *hot.cell], how)
         # A key for which this side was cut has matches for sure, but some of its cells may hold none.
         joined = joined.where(F.col("_matched") | ~hot.is_cut(side)).drop("_matched")

@@ -31,35 +31,41 @@ class HotKeys:
 
     grids: DataFrame
     keys: Sequence[str]
-    sides: int
+    cut_sides: Sequence[int]
 
     @property
     def cell(self) -> list[str]:
         """The columns that a salted join matches on besides the keys."""
-        return [f"_part_{side}" for side in range(self.sides)]
+        return [f"_part_{side}" for side in self.cut_sides]
 
-    def salted(self, rows: DataFrame, side: int) -> DataFrame:
+    def salted(self, rows: DataFrame, side: int, in_turn: bool = False) -> DataFrame:
         """One side's rows, once for each cell that they belong in, with `PARTS` and the `cell` columns.
 
-        A row's part follows from its content and its input partition. That spreads exact copies too,
-        and, unlike a random number, gives the same answer when a lost task is run again.
+        A row's part follows from its content and its input partition, so that, unlike a random
+        number, it is the same when a lost task is run again. Exact copies in one partition then stay
+        together. With `in_turn` they are parted too, at the price of a sort within each partition.
         """
         slots = _key_slots(self.keys)
         same_key = " AND ".join(f"{quoted(key)} <=> {slot}" for key, slot in slots.items())
-        content_hash = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, comparable_columns(rows)))})"
-        own_part = F.when(self.is_cut(side), F.expr(f"int(pmod({content_hash}, {self._parts(side)}))")).otherwise(0)
+        content = F.when(self.is_cut(side), F.xxhash64(*map(quoted, comparable_columns(rows))))
         rows = rows.join(F.broadcast(self.grids), F.expr(same_key), "left").drop(*slots.values())
-        for axis, name in enumerate(self.cell):
-            every_part = F.expr(f"explode(sequence(0, {self._parts(axis)} - 1))")
-            rows = rows.withColumn(name, own_part if axis == side else every_part)
+        if side in self.cut_sides:
+            if in_turn:
+                rows, ticket = rows.sortWithinPartitions(content), F.monotonically_increasing_id()
+            else:
+                ticket = content
+            salt = F.pmod(F.xxhash64(ticket, F.spark_partition_id()), self._parts(side))
+            rows = rows.withColumn(f"_part_{side}", salt.cast("int"))
+        for other in set(self.cut_sides) - {side}:
+            rows = rows.withColumn(f"_part_{other}", F.explode(F.sequence(F.lit(0), self._parts(other) - 1)))
         return rows
 
     def is_cut(self, side: int) -> Column:
         """For salted rows, whether that side is cut into several parts for their key."""
-        return F.expr(f"{self._parts(side)} > 1")
+        return self._parts(side) > 1
 
-    def _parts(self, side: int) -> str:
-        return f"coalesce({self.PARTS}[{side}], 1)"
+    def _parts(self, side: int) -> Column:
+        return F.expr(f"coalesce({self.PARTS}[{side}], 1)")
 
 
 def find_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], tasks: int) -> HotKeys | None:
@@ -85,7 +91,8 @@ def find_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], tasks: int) -
     parts = [_cuts(rows, cells) for rows, cells in zip(hot["_rows"].to_pylist(), hot["_cells"].to_pylist())]
     grids = hot.select(list(slots.values())).append_column(HotKeys.PARTS, pa.array(parts, pa.list_(pa.int32())))
     schema = StructType([*sizes.schema[: len(keys)], StructField(HotKeys.PARTS, ArrayType(IntegerType()))])
-    return HotKeys(sizes.sparkSession.createDataFrame(grids, schema), keys, len(sides))
+    cut_sides = [side for side, per_key in enumerate(zip(*parts)) if max(per_key) > 1]
+    return HotKeys(sizes.sparkSession.createDataFrame(grids, schema), keys, cut_sides)
 
 
 def _cuts(rows: Sequence[int], cells: float) -> list[int]:

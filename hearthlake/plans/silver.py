@@ -35,7 +35,7 @@ def stamped(rows: DataFrame, source_system: str, run_time: datetime) -> DataFram
 
 def landed_rows(landing: LandingZone, feed: FileFeed) -> DataFrame:
     """Everything a feed has landed, with its stamp called `ingested_at`."""
-    return landing.read(feed.path, feed.date_column, feed.schema).withColumnRenamed(feed.stamp, "ingested_at")
+    return landing.read_feed(feed).withColumnRenamed(feed.stamp, "ingested_at")
 
 
 def feed_rules(feed: FileFeed) -> Rules:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlake.jobs.run_log import run_label
 from hearthlake.jobs.silver import load_all
 from hearthlake.plans.gold import SilverInputs
 from hearthlake.plans.silver import SilverOnDemand
@@ -15,13 +16,15 @@ from hearthlake.tables.lakehouse import Lakehouse
 
 # The extracts end with June 2025, so the queries answer as of the next morning's run.
 RUN_TIME = datetime(2025, 7, 1, 9)
-RUN_ID = f"{RUN_TIME:%Y%m%d-%H%M}"
+RUN_ID = run_label(RUN_TIME)
 
 FEED_TABLES = ("tenant_change_requests", "document_uploads", "property_updates")
 WAREHOUSE_TABLES = tuple(source.name for source in HOUSING.tables)
 
 
 class Extracts:
+    """The raw tables in a folder, and the Silver tables that follow from them."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.systems = Systems.from_extracts(spark, folder)

@@ -30,7 +30,7 @@ def patient_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_reconciliation_strict(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per defective patient, also for null ids, repeated ids and values in the wrong column."""
-    return rows.strict_defects(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS)
+    return rows.strict_defects(rows.verdicts(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS), PATIENT)
 
 
 def defect_summary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,8 @@ def sampled_accuracy_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_delta_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each value that the migration changed, before and after, as stored in the delta report."""
-    deltas = rows.column_deltas(*_dumps(spark, folder), PATIENT, ["site_code", *PATIENT_DETAILS])
+    compared = ["site_code", *PATIENT_DETAILS]
+    deltas = rows.column_deltas(rows.verdicts(*_dumps(spark, folder), PATIENT, compared), PATIENT, compared)
     return store_report(Lakehouse.scratch(spark), "audit.patient_deltas", deltas, RUN_ID)
 
 

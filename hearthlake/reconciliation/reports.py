@@ -1,8 +1,12 @@
 """Keeping what a reconciliation found."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hearthlake.reconciliation.rows import MATCHED, OUTCOMES, column_deltas, strict_defects, verdicts
+from hearthlake.runtime.scratch import materialize
 from hearthlake.tables.lakehouse import Lakehouse
 
 
@@ -14,3 +18,25 @@ def store_report(lake: Lakehouse, name: str, findings: DataFrame, run_id: str, i
     this_run = {id_column: [run_id]}
     lake.append(name, findings.withColumn(id_column, F.lit(run_id)), [id_column], replacing=this_run)
     return lake.table(name, this_run).drop(id_column)
+
+
+def report_defects(
+    lake: Lakehouse,
+    subject: str,
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    run_id: str,
+) -> dict[str, int]:
+    """Compare two tables in one pass, and return how many keys had each outcome.
+
+    `audit.<subject>_defects` keeps the defective keys and `audit.<subject>_deltas` the changed values.
+    """
+    outcomes = Observation()
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
+    judged = verdicts(source, target, keys, compared).observe(outcomes, *counts)
+    defective = materialize(judged.where(F.col("outcome") != MATCHED), "defects")
+    store_report(lake, f"audit.{subject}_defects", strict_defects(defective, keys), run_id)
+    store_report(lake, f"audit.{subject}_deltas", column_deltas(defective, keys, compared), run_id)
+    return outcomes.get

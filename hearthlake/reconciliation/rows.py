@@ -74,17 +74,14 @@ def verdicts(
     return side_by_side(source, target, keys, [*compared, *carried]).withColumn("outcome", outcome)
 
 
-def strict_defects(source: DataFrame, target: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """One row per key with a defect, and how many rows each side has for it."""
-    return (
-        verdicts(source, target, keys, compared)
-        .where(F.col("outcome") != MATCHED)
-        .selectExpr(*map(quoted, keys), "outcome AS defect_type", "source_rows", "target_rows")
-    )
+def strict_defects(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From `verdicts`, one row per key with a defect, and how many rows each side has for it."""
+    defective = judged.where(F.col("outcome") != MATCHED)
+    return defective.selectExpr(*map(quoted, keys), "outcome AS defect_type", "source_rows", "target_rows")
 
 
 def outcome_summary(judged: DataFrame) -> DataFrame:
-    """How many `keys` have each outcome, even none. The share of MATCHED is the release's accuracy."""
+    """From `verdicts`, how many `keys` have each outcome, even none. The share of MATCHED is the accuracy."""
     totals = judged.selectExpr("count(*) AS total", *[f"count_if(outcome = '{name}') AS {name}" for name in OUTCOMES])
     return totals.unpivot("total", list(OUTCOMES), "outcome", "keys").selectExpr(
         "outcome", "keys", "try_divide(100 * keys, total) AS share_pct"
@@ -96,15 +93,15 @@ def differing_columns(compared: Sequence[str]) -> Column:
     return names_where({name: ~F.expr(_agrees(name)) for name in compared})
 
 
-def column_deltas(source: DataFrame, target: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """One row per changed column of each key that has one row on each side, with both values as text."""
+def column_deltas(judged: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """From `verdicts`, one row per changed column of each altered key, with both values as text."""
     changes = ", ".join(
         f"{sql_string(name)}, {_agrees(name)}, string(source.{quoted(name)}), string(target.{quoted(name)})"
         for name in compared
     )
     per_column = f"stack({len(compared)}, {changes})"
     return (
-        _altered(source, target, keys, compared)
+        judged.where(F.col("outcome") == HASH_MISMATCH)
         .selectExpr(*map(quoted, keys), f"{per_column} AS (column_name, _same, source_value, target_value)")
         .where("NOT _same")
         .drop("_same")
@@ -123,7 +120,8 @@ def cosmetic_or_real(
     sides = {f"{side}_{name}": f"{side}.{quoted(name)}" for name in codes for side in ("source", "target")}
     same = [*map(_agrees, exact), *[f"{quoted(f'source_{name}')} <=> {quoted(f'target_{name}')}" for name in codes]]
     return (
-        _altered(source, target, keys, [*exact, *codes])
+        verdicts(source, target, keys, [*exact, *codes])
+        .where(F.col("outcome") == HASH_MISMATCH)
         .selectExpr("*", *[f"normalise_code({value}) AS {quoted(name)}" for name, value in sides.items()])
         .selectExpr(*map(quoted, keys), f"if({' AND '.join(same)}, 'COSMETIC', 'REAL') AS verdict", *map(quoted, sides))
     )
@@ -163,9 +161,5 @@ def unmatched_rows(source: DataFrame, target: DataFrame, names: Sequence[str]) -
     )
 
 
-def _altered(source: DataFrame, target: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    return verdicts(source, target, keys, compared).where(F.col("outcome") == HASH_MISMATCH)
-
-
 def _agrees(name: str) -> str:
     return f"source.{quoted(name)} <=> target.{quoted(name)}"

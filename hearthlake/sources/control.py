@@ -23,7 +23,8 @@ class ControlRow:
     """A load as it was configured. Its JSON is parsed on use, so a broken row fails only its own job.
 
     `source_config` names a `table`, a `query` or an `endpoint`. It may add the warehouse's
-    `database`, `schema` and `split_by`, an endpoint's `path`, and a `watermark_column`.
+    `database`, `schema` and `split_by`, the files' `format`, an endpoint's `path`, and a
+    `watermark_column`. `schedule_cron` is for the scheduler that starts the runs.
     """
 
     job_id: str

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import lower_case_names, union_all
 from hearthlake.runtime.tasks import map_concurrently
+from hearthlake.sources.registry import FileFeed
 
 # Landing folders are called `date=2025-07-01`.
 FOLDER_DATE = "date"
@@ -43,8 +44,7 @@ def read_files(
     """
     if schema is None and file_format in LOSSLESS_OPTIONS:
         raise ValueError(f"{file_format} files need a declared schema")
-    strict = {"mode": "FAILFAST"} if file_format in LOSSLESS_OPTIONS else {}
-    reader = spark.read.format(file_format).options(**{**LOSSLESS_OPTIONS.get(file_format, {}), **strict, **options})
+    reader = spark.read.format(file_format).options(**{**_reading_options(file_format), **options})
     return (reader if schema is None else reader.schema(schema)).load(path)
 
 
@@ -56,7 +56,7 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that arrive in a folder, oldest first. However late a file is, it is read."""
-    options = {**LOSSLESS_OPTIONS.get(file_format, {}), "maxFileAge": "36500d"}
+    options = {**_reading_options(file_format), "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.format(file_format).options(**options).schema(schema).load(path)
@@ -84,7 +84,7 @@ def read_mixed_folders(
 
 
 class LandingZone:
-    """A base folder of Parquet datasets: each `<name>/date=.../` folders, or a plain `<name>.parquet`."""
+    """A base folder of datasets: each is `<name>/date=.../` folders, a plain folder, or `<name>.parquet`."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -94,7 +94,13 @@ class LandingZone:
     def has(self, name: str) -> bool:
         return self._locate(name) is not None
 
-    def read(self, name: str, date_column: str | None = "landing_date", schema: str | None = None) -> DataFrame:
+    def read(
+        self,
+        name: str,
+        date_column: str | None = "landing_date",
+        schema: str | None = None,
+        file_format: str = "parquet",
+    ) -> DataFrame:
         """All of a dataset. The folder's date becomes `date_column`, unless the files hold that themselves.
 
         Without a declared schema, date folders give every column that any day has had.
@@ -102,21 +108,21 @@ class LandingZone:
         path = self._path(name)
         date_folders = f"{path}/{FOLDER_DATE}=*"
         if self._files.last_match(date_folders) is None:
-            return lower_case_names(read_files(self.spark, path, schema=schema))
-        rows = read_files(self.spark, date_folders, schema=schema, basePath=path, mergeSchema="true")
+            return lower_case_names(read_files(self.spark, path, file_format, schema))
+        rows = read_files(self.spark, date_folders, file_format, schema, basePath=path, mergeSchema="true")
         return _with_folder_date(lower_case_names(rows), date_column)
 
-    def stream(
-        self,
-        name: str,
-        date_column: str | None = "landing_date",
-        schema: str | None = None,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
-        """`read` as a stream of the files that land in a dataset's date folders."""
-        in_files = StructType.fromDDL(schema) if schema else self.read(name, date_column=None).schema
-        rows = stream_files(self.spark, self._path(name), _dated(in_files), files_per_batch=files_per_batch)
-        return _with_folder_date(lower_case_names(rows), date_column)
+    def read_feed(self, feed: FileFeed) -> DataFrame:
+        return self.read(feed.path, feed.date_column, feed.schema, feed.file_format)
+
+    def stream_feed(self, feed: FileFeed, files_per_batch: int | None = None) -> DataFrame:
+        """`read_feed` as a stream of the files that land in the feed's date folders."""
+        if feed.schema:
+            in_files = StructType.fromDDL(feed.schema)
+        else:
+            in_files = self.read(feed.path, date_column=None, file_format=feed.file_format).schema
+        rows = stream_files(self.spark, self._path(feed.path), _dated(in_files), feed.file_format, files_per_batch)
+        return _with_folder_date(lower_case_names(rows), feed.date_column)
 
     def _path(self, name: str) -> str:
         path = self._locate(name)
@@ -131,6 +137,10 @@ class LandingZone:
         return next((path for path in candidates if self._files.exists(path)), None)
 
 
+def _reading_options(file_format: str) -> dict[str, str]:
+    return {**LOSSLESS_OPTIONS[file_format], "mode": "FAILFAST"} if file_format in LOSSLESS_OPTIONS else {}
+
+
 def _dated(schema: StructType) -> StructType:
     return StructType([*schema, StructField(FOLDER_DATE, DateType())])
 

@@ -9,9 +9,9 @@ class FileFeed:
     """Files landed in `date=` folders under `path`.
 
     `stamp` orders the versions of a key and is published as `ingested_at`. The folder's date is
-    published as `date_column`, or not at all. A DDL `schema` spares a look at every file's footer,
-    and lets a feed be loaded before its first file has landed. If one of the keys is a time, naming
-    it as `key_time` lets increments be merged into just the weeks that they are about.
+    published as `date_column`, or not at all. CSV and JSON need a DDL `schema`; for Parquet it spares
+    a look at every file's footer. If one of the keys is a time, naming it as `key_time` lets
+    increments be merged into just the weeks that they are about.
     """
 
     name: str
@@ -21,6 +21,7 @@ class FileFeed:
     stamp: str = "ingested_at"
     date_column: str | None = "landing_date"
     schema: str | None = None
+    file_format: str = "parquet"
     key_time: str | None = None
 
     def __post_init__(self):

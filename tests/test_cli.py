@@ -57,6 +57,27 @@ def test_a_stream_takes_up_each_new_date_folder(lake, frame, hearthlake, tmp_pat
     assert stored == {"a": date(2025, 1, 2), "b1": date(2025, 1, 1), "b2": date(2025, 1, 2)}
 
 
+def test_landed_days_can_be_reloaded_and_curated(lake, frame, hearthlake, tmp_path):
+    feed, schema = tmp_path / "document_uploads", "document_id string"
+    for day in (1, 2, 3):
+        frame([(f" d{day}",), (None,)], schema).write.parquet(str(feed / f"date=2025-01-0{day}"))
+    assert hearthlake("reload", "document_uploads", "--extracts", tmp_path, "--days", "2025-01-02", "2025-01-02") == 0
+    assert lake.table("bronze.document_uploads").collect() == [("d2", date(2025, 1, 2), "20250701-0900")]
+    assert hearthlake("curate", "--folder", feed, "--schema", schema, "--table", "silver.papers") == 0
+    assert lake.row_count("silver.papers") == 6
+
+
+def test_a_reconciliation_stores_its_findings_and_passes_by_accuracy(lake, frame, hearthlake):
+    frame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "id int, note string").createOrReplaceTempView("notes_before")
+    frame([(1, "a"), (2, None), (4, "d")], "id int, note string").createOrReplaceTempView("notes_after")
+    sides = "--source", "notes_before", "--target", "notes_after", "--subject", "notes"
+    for bound, exit_code in ((50, 0), (51, 1)):
+        assert hearthlake("reconcile", *sides, "--key", "id", "--compare", "note", "--min-accuracy", bound) == exit_code
+    defects = lake.table("audit.notes_defects").select("id", "defect_type")
+    assert bag(defects) == bag([(2, "HASH_MISMATCH"), (3, "MISSING_IN_TARGET")])
+    assert lake.table("audit.notes_deltas").collect() == [(2, "note", "b", None, "20250701-0900")]
+
+
 @pytest.mark.parametrize(("postcode", "exit_code"), [("AB1 2CD", 0), ("nowhere", 1)])
 def test_a_faithful_copy_is_released_only_if_the_scripts_pass(frame, hearthlake, tmp_path, postcode, exit_code):
     schema = "patient_id bigint, site_code string, dob date, gender string, postcode string"

@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache
 
 import duckdb
@@ -123,6 +123,15 @@ def test_a_broken_row_fails_only_its_own_job(lake, frame, systems_with):
         assert reason in outcome.message
 
 
+def test_text_files_are_read_by_the_expected_schema(spark, lake, frame, tmp_path):
+    (tmp_path / "notes" / "date=2025-01-01").mkdir(parents=True)
+    (tmp_path / "notes" / "date=2025-01-01" / "a.csv").write_text("id,note\n1, a \n")
+    source, schema = {"table": "notes", "format": "csv"}, schema_json(id="long", note="string")
+    control = frame([job("silver.notes", source, kind="adls", schema=schema)], CONTROL_SCHEMA)
+    run_configured(lake, Systems.from_extracts(spark, str(tmp_path)), control, MONDAY)
+    assert lake.table("silver.notes").collect() == [(1, "a", date(2025, 1, 1))]
+
+
 def test_one_job_runs_with_its_upstream_and_keeps_history(lake, frame, systems_with):
     history = job("gold.homes", {"table": "bronze.homes"}, {**LATEST, "change_cols": ["status"]}, ["bronze.homes"])
     copies = [job(target, {"table": "homes"}) for target in ("bronze.homes", "bronze.unrelated")]

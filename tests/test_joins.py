@@ -78,10 +78,11 @@ def test_a_fanout_over_three_frames_agrees_with_nested_loops(frame, either_size,
     assert bag(joined) == bag(nested_loop_join(nested_loop_join(first, second, how), third, how))
 
 
-def test_a_key_that_is_hot_only_once_multiplied_is_spread(spark, either_size):
+@pytest.mark.parametrize("value", ["id", "'copy'"])
+def test_a_key_that_is_hot_only_once_multiplied_is_spread(spark, either_size, value):
     """Its 300 rows on each of two sides are 1% of those sides, but three quarters of the result."""
     left = spark.range(30_000).selectExpr("id AS key")
-    rights = [spark.range(30_000).selectExpr("if(id < 300, 0, id) AS key", f"id AS {name}") for name in "ab"]
+    rights = [spark.range(30_000).selectExpr("if(id < 300, 0, id) AS key", f"{value} AS {name}") for name in "ab"]
     joined = fanout_join(left, rights, ["key"]).select(F.spark_partition_id().alias("task"))
     per_task = [rows for _, rows in joined.groupBy("task").count().collect()]
     assert max(per_task) <= 2.5 * sum(per_task) / spark.sparkContext.defaultParallelism

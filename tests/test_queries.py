@@ -2,7 +2,6 @@
 
 import pytest
 
-from hearthlake.cli import named_queries
 from hearthlake.queries import (
     control,
     control_sql,
@@ -19,6 +18,7 @@ from hearthlake.queries import (
     silver,
     silver_sql,
 )
+from hearthlake.queries.listing import named_queries
 from tests.support import assert_matches_sql, settings
 
 STATED = [

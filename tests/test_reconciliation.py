@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hearthlake.queries import reconciliation, reconciliation_sql
 from hearthlake.reconciliation.release import check_release
 from hearthlake.reconciliation.reports import store_report
-from hearthlake.reconciliation.rows import hash_defects, sampled_accuracy, strict_defects
+from hearthlake.reconciliation.rows import hash_defects, sampled_accuracy, strict_defects, verdicts
 from hearthlake.reconciliation.scripts import SCRIPT_DEFECTS, read_scripts, release_tables, run_scripts
 from hearthlake.reconciliation.staging import compare_staged_dumps
 from hearthlake.reconciliation.totals import key_coverage, monthly_control_totals, reconcile_partitions
@@ -35,7 +35,8 @@ def test_the_hash_comparison_lists_pairs_and_misses_a_slipped_value(dumps):
 
 
 def test_the_strict_comparison_gives_one_verdict_per_key(dumps):
-    assert {row[0]: row[1:] for row in strict_defects(*dumps, ["id"], ["a", "b"]).collect()} == {
+    defects = strict_defects(verdicts(*dumps, ["id"], ["a", "b"]), ["id"])
+    assert {row[0]: row[1:] for row in defects.collect()} == {
         2: ("HASH_MISMATCH", 1, 1),
         3: ("MISSING_IN_TARGET", 1, 0),
         4: ("MISSING_IN_SOURCE", 0, 1),
