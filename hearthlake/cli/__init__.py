@@ -9,6 +9,7 @@ from hearthlake.runtime.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return the exit code."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hearthlake").setLevel(logging.INFO)

@@ -100,7 +100,8 @@ def reconcile(spark: SparkSession, options: Namespace) -> bool:
 def release(spark: SparkSession, options: Namespace) -> bool:
     """Certify a migration by comparing two dumps."""
     lake = Lakehouse(spark, options.lakehouse)
-    source, target = _rows(spark, options.source), _rows(spark, options.target)
+    source = _rows(spark, options.source)
+    target = _rows(spark, options.target)
     verdict = check_release(lake, options.subject, source, target, options.key, options.release_id)
     verdict.checks.show(verdict.checks.count(), truncate=False)
     for drift in verdict.schema_differences:
@@ -124,12 +125,12 @@ def status(spark: SparkSession, options: Namespace) -> bool:
 
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
-    """Rewrite tables into few files, and list the folders that can be expired."""
+    """Rewrite tables into few files, and list the paths that can be expired."""
     lake = Lakehouse(spark, options.lakehouse)
     for name in options.tables:
         maintenance.compact(lake, name)
-        for folder in maintenance.retired_folders(lake, name):
-            print(folder)
+        for path in maintenance.retired_paths(lake, name):
+            print(path)
     return True
 
 

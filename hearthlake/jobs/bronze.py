@@ -22,7 +22,8 @@ def copy_to_bronze(lake: Lakehouse, warehouse: Warehouse, source: WarehouseTable
 
     A second run for the day replaces its folder and no other.
     """
-    target, that_day = f"bronze.{source.name}", {LANDING_DATE: [day]}
+    target = f"bronze.{source.name}"
+    that_day = {LANDING_DATE: [day]}
     rows = warehouse.read(source).withColumn(LANDING_DATE, F.lit(day))
     retry(lambda: lake.append(target, rows, [LANDING_DATE], replacing=that_day))
     return lake.table(target, that_day)

@@ -42,7 +42,8 @@ def read_source(lake: Lakehouse, systems: Systems, row: ControlRow) -> DataFrame
     """
     if row.source_type not in _READERS:
         raise ValueError(f"no reader for source type {row.source_type!r}")
-    table, expected = row.setting("table"), row.expected_schema()
+    table = row.setting("table")
+    expected = row.expected_schema()
     if table and is_table_name(table) and lake.exists(table):
         rows = lake.table(table)
     else:
@@ -54,7 +55,8 @@ def read_source(lake: Lakehouse, systems: Systems, row: ControlRow) -> DataFrame
 
 def _read_landed(systems: Systems, row: ControlRow) -> DataFrame:
     """Parquet brings its own schema, and can be queried. Any other `format` is read by the expected one."""
-    source, file_format = _table_or_query(row), row.settings().get("format", "parquet")
+    source = _table_or_query(row)
+    file_format = row.settings().get("format", "parquet")
     if source.query:
         return ExtractWarehouse(systems.landing).read(source)
     schema = None if file_format == "parquet" else _declared_schema(row).toDDL()
@@ -66,7 +68,8 @@ def _read_warehouse(systems: Systems, row: ControlRow) -> DataFrame:
 
 
 def _read_endpoint(systems: Systems, row: ControlRow) -> DataFrame:
-    settings, schema = row.settings(), _declared_schema(row)
+    settings = row.settings()
+    schema = _declared_schema(row)
     if "endpoint" not in settings:
         raise ValueError("source_config names no endpoint")
     name = settings["endpoint"]

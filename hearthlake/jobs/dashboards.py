@@ -35,7 +35,8 @@ def refresh_dashboards(lake: Lakehouse, run_time: datetime) -> list[Load]:
 
 def refresh_scores(lake: Lakehouse, run_time: datetime) -> list[Load]:
     """Replace the recent requests' risks of delay, and the recent repairs' expected costs."""
-    silver, since = SilverInputs(lake), run_time.date() - timedelta(SCORED_DAYS)
+    silver = SilverInputs(lake)
+    since = run_time.date() - timedelta(SCORED_DAYS)
     scores = {
         "breach_risks": lambda: breach_risks(silver["maintenance_requests_api"], since, run_time),
         "expected_costs": lambda: expected_costs(silver["repair_history"], since),

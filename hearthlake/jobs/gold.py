@@ -19,7 +19,7 @@ from hearthlake.plans.gold import (
 )
 from hearthlake.runtime.frames import union_all
 from hearthlake.runtime.scratch import cached
-from hearthlake.runtime.sizes import fits_broadcast
+from hearthlake.runtime.sizes import clustered, fits_broadcast, task_count
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables.lakehouse import Lakehouse
 
@@ -39,7 +39,7 @@ def publish_gold(
     def publish(dataset: Dataset) -> Load:
         rows = dataset.build(silver, run_time).withColumn("gold_refreshed_at", wall_clock(run_time))
         if fits_broadcast(rows):
-            rows = rows.hint("rebalance", "region")
+            rows = _gathered_by_region(rows)
         return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows, ["region"]))
 
     shares_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
@@ -54,7 +54,8 @@ def refresh_gold(lake: Lakehouse, run_time: datetime) -> list[Load]:
 
 def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datetime) -> list[Load]:
     """Keep the certificates' statuses as of the run's day. Taking a day's snapshot again replaces it."""
-    rows, that_day = certificate_snapshot(silver, run_time), {"snapshot_date": [run_time.date()]}
+    rows = clustered(certificate_snapshot(silver, run_time), "region")
+    that_day = {"snapshot_date": [run_time.date()]}
     written = lake.append(CERTIFICATE_SNAPSHOTS, rows, ["region", "snapshot_date"], replacing=that_day)
     return [Load("compliance_records", CERTIFICATE_SNAPSHOTS, written)]
 
@@ -68,3 +69,9 @@ def describe_gold(lake: Lakehouse, datasets: Sequence[Dataset] = DAILY_DATASETS)
         F.count_distinct("property_id").alias("properties"),
         F.max("gold_refreshed_at").alias("gold_refreshed_at"),
     )
+
+
+def _gathered_by_region(rows: DataFrame) -> DataFrame:
+    """Ranges hold equal numbers of rows, so a region that has multiplied is still written by many tasks."""
+    tagged = rows.withColumn("_task", F.spark_partition_id())
+    return tagged.repartitionByRange(task_count(rows), "region", "_task").drop("_task")

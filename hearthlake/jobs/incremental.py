@@ -104,13 +104,15 @@ def _refresh_silver(lake: Lakehouse, row: ControlRow, increment: Increment) -> N
     very rules: on the first run, after the rules were edited, or after a full load replaced it.
     """
     bronze, silver, _ = layer_tables(row)
-    rules, rules_text = row.rules(), row.transform_rules or "{}"
+    rules = row.rules()
+    rules_text = row.transform_rules or "{}"
     if lake.properties(silver).get("rules") != rules_text:
         layout = [] if rules.dedup_keys else [_LOAD]
         everything = lake.table(bronze, with_hidden=bool(layout)).drop("loaded_after")
         lake.overwrite(silver, apply_rules(everything, rules), layout, properties={"rules": rules_text})
     elif increment.row_count:
-        rows, load_no = apply_rules(increment.rows, replace(rules, dedup_keys=())), increment.watermark.loads
+        rows = apply_rules(increment.rows, replace(rules, dedup_keys=()))
+        load_no = increment.watermark.loads
         if rules.dedup_keys:
             upsert_latest(lake, silver, rows, rules.dedup_keys, rules.order_by)
         else:

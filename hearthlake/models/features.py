@@ -16,7 +16,7 @@ from hearthlake.functions.text import normalised_sql
 FEATURE_SLOTS = 2**14
 
 # How both models are fitted: on rows that each stand for `weight` cases, with every effect shrunk alike.
-FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 30, "tol": 1e-4}
+FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 15, "tol": 1e-4}
 
 
 def with_levels(rows: DataFrame, categories: Sequence[str]) -> DataFrame:

@@ -48,7 +48,8 @@ def expected_costs(repairs: DataFrame, scored_from: date) -> DataFrame:
             expected = F.lit(UNTRAINED_PENCE if lowest is None else math.exp(lowest))
         else:
             model = LinearRegression(regParam=PRIOR_REPAIRS / evidence, **FITTING).fit(training)
-            scored, expected = with_features(scored, CATEGORIES), F.exp(linear_score(model))
+            scored = with_features(scored, CATEGORIES)
+            expected = F.exp(linear_score(model))
     return scored.select("repair_id", "cost_pence", expected.alias("expected_pence")).withColumn(
         "suspicious", F.col("cost_pence") > SUSPICIOUS_MULTIPLE * F.col("expected_pence")
     )

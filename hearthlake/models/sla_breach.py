@@ -41,5 +41,6 @@ def breach_risks(requests: DataFrame, scored_from: date, now: datetime) -> DataF
             risk = F.lit((misses + 1) / (evidence + 2))
         else:
             model = LogisticRegression(regParam=PRIOR_REQUESTS / evidence, **FITTING).fit(training)
-            scored, risk = with_features(scored, CATEGORIES), 1 / (1 + F.exp(-linear_score(model)))
+            scored = with_features(scored, CATEGORIES)
+            risk = 1 / (1 + F.exp(-linear_score(model)))
     return scored.select("request_id", "missed", risk.alias("risk"))

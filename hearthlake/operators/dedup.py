@@ -28,7 +28,8 @@ def keep_latest(
     fixed = {name.lower() for name in (*keys, *totals)}
     ranked = [name for name in dict.fromkeys(n.lower() for n in (*order_by, *rows.columns)) if name not in fixed]
     comparable = {name.lower() for name in comparable_columns(rows)}
-    row, rank = struct_sql(ranked), struct_sql([name for name in ranked if name in comparable])
+    row = struct_sql(ranked)
+    rank = struct_sql([name for name in ranked if name in comparable])
     winner = F.expr(f"max({row})" if row == rank else f"max_by({row}, {rank})").alias("_winner")
     grouped = _grouped(rows, keys).agg(winner, *[total.alias(name) for name, total in totals.items()])
     return grouped.selectExpr(

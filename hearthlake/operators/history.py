@@ -55,7 +55,9 @@ def apply_batch(
         keys,
         values,
     )
-    new, old, moment = F.col("source"), F.col("target"), wall_clock(at)
+    new = F.col("source")
+    old = F.col("target")
+    moment = wall_clock(at)
     same = F.expr(" AND ".join(f"source.{quoted(name)} <=> target.{quoted(name)}" for name in tracked))
     changed = new.isNotNull() & old.isNotNull() & ~same
     closed = old.withField(quoted(names.valid_to), moment).withField(quoted(names.is_current), F.lit(False))
@@ -120,7 +122,8 @@ def _stitch_slices(spans: DataFrame, key_names: Sequence[str]) -> DataFrame:
     """
     inner = F.col("_before").isNotNull() & F.col("_to").isNotNull()
     lane = Window.partitionBy(*key_names, "_lane")
-    forwards, backwards = lane.orderBy("_from"), lane.orderBy(F.desc("_from"))
+    forwards = lane.orderBy("_from")
+    backwards = lane.orderBy(F.desc("_from"))
     runs_on = F.col("_before").isNull() & F.lag("_state").over(forwards).eqNullSafe(F.col("_state"))
     next_start = F.lead(F.when(F.col("_starts"), F.col("_from"))).over(forwards)
     return (

@@ -51,7 +51,8 @@ class HotKeys:
         rows = rows.join(F.broadcast(self.grids), F.expr(same_key), "left").drop(*slots.values())
         if side in self.cut_sides:
             if in_turn:
-                rows, ticket = rows.sortWithinPartitions(content), F.monotonically_increasing_id()
+                rows = rows.sortWithinPartitions(content)
+                ticket = F.monotonically_increasing_id()
             else:
                 ticket = content
             salt = F.pmod(F.xxhash64(ticket, F.spark_partition_id()), self._parts(side))
@@ -77,7 +78,8 @@ def find_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], tasks: int) -
     slots = _key_slots(keys)
     renamed = [f"{quoted(key)} AS {slot}" for key, slot in slots.items()]
     counts = [f"count_if(_side = {side})" for side in range(len(sides))]
-    rows_in, rows_out = " + ".join(counts), " * ".join(f"greatest({count}, 1D)" for count in counts)
+    rows_in = " + ".join(counts)
+    rows_out = " * ".join(f"greatest({count}, 1D)" for count in counts)
     sizes = (
         union_all(rows.selectExpr(*renamed, f"{side} AS _side") for side, rows in enumerate(sides))
         .groupBy(*slots.values())

@@ -18,9 +18,12 @@ from hearthlake.operators.enrich import Cardinality, Dimension, enrich
 from hearthlake.plans import Tables
 from hearthlake.plans.silver import AUDIT_COLUMNS
 
-PROPERTY, TENANT, CONTRACTOR = ["property_id"], ["tenant_id"], ["contractor_id"]
+PROPERTY = ["property_id"]
+TENANT = ["tenant_id"]
+CONTRACTOR = ["contractor_id"]
 
-_ONCE, _MULTIPLYING = Cardinality.ONE_TO_ONE, Cardinality.MANY_TO_MANY
+_ONCE = Cardinality.ONE_TO_ONE
+_MULTIPLYING = Cardinality.MANY_TO_MANY
 
 
 class SilverInputs:

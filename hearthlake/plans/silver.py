@@ -54,6 +54,7 @@ def with_lifetime_repair_count(repairs: DataFrame) -> DataFrame:
 
 
 def booked_transactions(ledger: DataFrame) -> DataFrame:
+    """The entries that are posted or settled. Pending, reversed and cancelled ones moved no money."""
     return ledger.where(F.col("status").isin(*BOOKED_STATUSES))
 
 

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class KeyCheck:
+    """How many rows had their whole key, lacked any of its columns, and lacked all of them."""
+
     accepted: int
     lacking_any: int
     lacking_all: int
@@ -50,7 +52,7 @@ def gate_on_rules(
     """Quarantine the rows that break any rule, with all their `reasons`. Returns the two tables' sizes.
 
     The rules are the null, range and uniqueness rules, and that each column in `parents` is found in
-    its parent table. Every row of a repeated value fails, since nothing says which is right.
+    its parent table. Every row of a repeated non-null value fails, since nothing says which is right.
 
     The offending values are found first, from their columns alone. They are usually few enough to
     broadcast, and then the whole rows are never shuffled.

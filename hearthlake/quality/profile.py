@@ -81,7 +81,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
     COPIES are all alike. VERSIONS have one latest row. In a CONFLICT different rows tie for latest,
     so deduplication picks its winner by content and not by time.
     """
-    key_names, stamp = [quoted(key) for key in keys], quoted(order_by)
+    key_names = [quoted(key) for key in keys]
+    stamp = quoted(order_by)
     return (
         rows.groupBy(*map(quoted, rows.columns))
         .agg(F.expr("count(*) AS _copies"))

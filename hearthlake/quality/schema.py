@@ -10,6 +10,8 @@ TYPE_MISMATCH = "TYPE_MISMATCH"
 
 
 class Drift(NamedTuple):
+    """A column that is MISSING, EXTRA or a TYPE_MISMATCH. A side that lacks it has no type."""
+
     column_name: str
     issue: str
     expected_type: str | None

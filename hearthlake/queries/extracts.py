@@ -30,9 +30,11 @@ class Extracts:
         self.systems = Systems.from_extracts(spark, folder)
 
     def raw(self, name: str) -> DataFrame:
+        """A source table exactly as it was extracted."""
         return self.systems.landing.read(name)
 
     def raw_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several source tables by name, opened side by side."""
         names = list(names)
         return dict(zip(names, map_concurrently(self.spark, self.raw, names)))
 

@@ -74,7 +74,8 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The landed property updates that were set aside for lacking part of their key."""
-    lake, feed = Lakehouse.scratch(spark), HOUSING.source_of("silver.property_updates")
+    lake = Lakehouse.scratch(spark)
+    feed = HOUSING.source_of("silver.property_updates")
     updates = Extracts(spark, folder).raw(feed.path)
     gate_on_keys(lake, updates, feed.keys, "bronze.property_updates", "quarantine.property_updates")
     return lake.table("quarantine.property_updates")

@@ -30,6 +30,8 @@ Measures = dict[str, tuple[int, int]]
 
 @dataclass(frozen=True)
 class ReleaseVerdict:
+    """What a release check found. `checks` has one row per check, with both sides' values."""
+
     checks: DataFrame
     failed_checks: list[str]
     schema_differences: list[Drift]

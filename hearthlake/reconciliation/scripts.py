@@ -37,7 +37,8 @@ def read_scripts(spark: SparkSession, folder: str, columns: Sequence[str] = ())
     for path in files.files_under(root):
         if not path.endswith(".sql"):
             continue
-        name, text = path[len(root) + 1 : -len(".sql")], files.read_text(path)
+        name = path[len(root) + 1 : -len(".sql")]
+        text = files.read_text(path)
         if "${column}" in text:
             scripts |= {f"{name}[{column}]": text.replace("${column}", column) for column in columns}
         else:

@@ -21,6 +21,8 @@ from hearthlake.tables.lakehouse import Lakehouse
 
 @dataclass(frozen=True)
 class StagingArea:
+    """A database in which dumps are staged; see `staging_area`."""
+
     spark: SparkSession
     database: str
 

@@ -8,6 +8,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run has many more distinct stages than the hundred whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader for each session, the copy of the session that a stream gets reuses that code too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

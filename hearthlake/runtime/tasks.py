@@ -61,8 +61,9 @@ def retry(action: Callable[[], Result], attempts: int = 3, first_wait: float = 1
 
 
 def describe(error: Exception) -> str:
-    """An error in one line, without the JVM stack trace or the query plan."""
+    """An error and its root cause in one line, without the JVM stack trace or the query plan."""
     lines = [line.strip() for line in str(error).splitlines() if line.strip()]
     wrapped_by_py4j = len(lines) > 1 and lines[0].startswith("An error occurred while calling")
     summary = lines[1].lstrip(": ") if wrapped_by_py4j else "".join(lines[:1])
-    return f"{type(error).__name__}: {summary}"
+    causes = [line for line in lines if line.startswith("Caused by: ")]
+    return " ".join([f"{type(error).__name__}: {summary}", *causes[-1:]])

@@ -43,9 +43,11 @@ class ControlRow:
 
     @property
     def upstream(self) -> tuple[str, ...]:
+        """The ids of the jobs that this one depends on, each once."""
         return tuple(dict.fromkeys(job_id for job_id in self.dependencies or () if job_id is not None))
 
     def settings(self) -> dict:
+        """`source_config`, parsed. Raises ValueError if the text is unreadable."""
         settings = json.loads(self.source_config)
         if not isinstance(settings, dict):
             raise ValueError("source_config must be a JSON object")
@@ -60,9 +62,11 @@ class ControlRow:
         return value if isinstance(value, str) else None
 
     def rules(self) -> Rules:
+        """`transform_rules`, parsed. Raises ValueError if the text is unreadable."""
         return Rules.parse(self.transform_rules)
 
     def expected_schema(self) -> StructType | None:
+        """`schema_json`, parsed, if there is one. Raises ValueError if the text is unreadable."""
         if self.schema_json is None:
             return None
         try:

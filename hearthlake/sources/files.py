@@ -113,6 +113,7 @@ class LandingZone:
         return _with_folder_date(lower_case_names(rows), date_column)
 
     def read_feed(self, feed: FileFeed) -> DataFrame:
+        """Everything that a feed has landed."""
         return self.read(feed.path, feed.date_column, feed.schema, feed.file_format)
 
     def stream_feed(self, feed: FileFeed, files_per_batch: int | None = None) -> DataFrame:

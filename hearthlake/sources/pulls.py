@@ -36,6 +36,8 @@ _PULL = ["endpoint", "pull_id"]
 
 
 class Api(Protocol):
+    """A paginated service, live or recorded."""
+
     def responses(self, endpoints: Sequence[Endpoint]) -> DataFrame:
         """What the endpoints answered: one row of `RESPONSE_SCHEMA` per pull, page and attempt."""
 

@@ -1,9 +1,9 @@
 """The three source systems of a run, and the settings file that describes them."""
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from string import Template
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,9 +18,13 @@ from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseT
 from hearthlake.sources.warehouse import ConnectorWarehouse, ExtractWarehouse, Warehouse
 from hearthlake.tables.lakehouse import Lakehouse
 
+_VARIABLE = re.compile(r"\$\{(\w+)\}")
+
 
 @dataclass(frozen=True)
 class Systems:
+    """Where the files land, the warehouse, and the web API."""
+
     landing: LandingZone
     warehouse: Warehouse
     api: Api
@@ -42,18 +46,30 @@ def load_settings(lake: Lakehouse, path: str, variables: Mapping[str, str]) -> t
     text = FileSystem(lake.spark, path).read_text(path)
     settings = _substituted(json.loads(text) if path.endswith(".json") else _parse_yaml(text), variables)
     files, warehouse, api = (settings.get(section) or {} for section in ("files", "warehouse", "api"))
-    tables, split_by = _entries(WarehouseTable, warehouse.get("tables"), HOUSING.tables), warehouse.get("split_by", {})
-    registry = Registry(
-        _entries(FileFeed, files.get("feeds"), HOUSING.feeds),
-        tuple(replace(table, split_by=split_by.get(table.name, table.split_by)) for table in tables),
-        _entries(Endpoint, api.get("endpoints"), HOUSING.endpoints),
-    )
-    extracts = Systems.from_extracts(lake.spark, files["base"])
-    live_warehouse = "connector" in warehouse and ConnectorWarehouse(
-        lake.spark, warehouse["connector"], warehouse.get("options", {}), warehouse.get("connections", 16)
+
+    systems = Systems.from_extracts(lake.spark, files["base"])
+    if "connector" in warehouse:
+        connection = warehouse["connector"], warehouse.get("options", {})
+        connections = int(warehouse.get("connections", ConnectorWarehouse.connections))
+        systems = replace(systems, warehouse=ConnectorWarehouse(lake.spark, *connection, connections))
+    if "base_url" in api:
+        connections = int(api.get("connections", LiveApi.connections))
+        systems = replace(systems, api=LiveApi(lake, api["base_url"], PageClient(api["token"]), connections))
+    return _registry(files, warehouse, api), systems
+
+
+def _registry(files: dict, warehouse: dict, api: dict) -> Registry:
+    tables = _entries(WarehouseTable, warehouse.get("tables"), HOUSING.tables)
+    split_by = warehouse.get("split_by", {})
+    return Registry(
+        feeds=_entries(FileFeed, files.get("feeds"), HOUSING.feeds),
+        tables=tuple(replace(table, split_by=split_by.get(table.name, table.split_by)) for table in tables),
+        endpoints=_entries(Endpoint, api.get("endpoints"), HOUSING.endpoints),
     )
-    live_api = "base_url" in api and LiveApi(lake, api["base_url"], PageClient(api["token"]), api.get("connections", 8))
-    return registry, Systems(extracts.landing, live_warehouse or extracts.warehouse, live_api or extracts.api)
+
+
+def _entries(kind: type, entries: tuple[dict, ...] | None, default: tuple) -> tuple:
+    return default if entries is None else tuple(kind(**entry) for entry in entries)
 
 
 def _parse_yaml(text: str) -> Any:
@@ -72,10 +88,6 @@ def _substituted(value: Any, variables: Mapping[str, str]) -> Any:
     if not isinstance(value, str):
         return value
     try:
-        return Template(value).substitute(variables)
+        return _VARIABLE.sub(lambda found: variables[found[1]], value)
     except KeyError as error:
         raise ValueError(f"the settings use the variable {error}, which is not set") from error
-
-
-def _entries(kind: type, entries: tuple[dict, ...] | None, default: tuple) -> tuple:
-    return default if entries is None else tuple(kind(**entry) for entry in entries)

@@ -13,6 +13,8 @@ from hearthlake.sources.registry import WarehouseTable
 
 
 class Warehouse(Protocol):
+    """A place that warehouse tables and queries are read from."""
+
     # Whether every action on a frame asks a remote system again. Jobs land such a table before using it.
     is_remote: bool
 

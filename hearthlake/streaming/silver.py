@@ -27,7 +27,8 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
     Rows without a whole key are rejected. Their running total is committed with each batch, as the
     table's property `rows_rejected`.
     """
-    keyed, layout = all_present(feed.keys), feed_layout(feed)
+    keyed = all_present(feed.keys)
+    layout = feed_layout(feed)
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         notes = lake.properties(feed.target)
@@ -72,7 +73,8 @@ def stream_history(
     `<target>_updates` keeps the latest delivery of each update. A late one can split or merge
     versions anywhere, so the histories of the keys in a batch are worked out afresh from there.
     """
-    update_keys, stored_updates = [*keys, event_time], f"{target}_updates"
+    update_keys = [*keys, event_time]
+    stored_updates = f"{target}_updates"
     hour = F.struct(column(event_time).cast("date"), F.hour(column(event_time)))
 
     def rewrite(rows: DataFrame, _batch_id: int) -> None:

@@ -29,7 +29,8 @@ def publish_in_catalog(
     name, behind = (f"{quoted(database)}.{quoted(table)}" for table in (view, f"{view}__{version.number % 2}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     spark.sql(f"DROP TABLE IF EXISTS {behind}")
-    schema, layout = StructType([*version.schema, write_column]), [write_column.name, *version.partition_by]
+    schema = StructType([*version.schema, write_column])
+    layout = [write_column.name, *version.partition_by]
     create_external_table(spark, behind, schema, layout, location)
     if version.folders:
         spark.sql(f"ALTER TABLE {behind} ADD {' '.join(map(_partition_clause, version.folders))}")

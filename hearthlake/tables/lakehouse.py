@@ -60,7 +60,7 @@ class Lakehouse:
 
     def version(self, name: str, number: int | None = None) -> Version | None:
         """The table's current version, or the one with that number. None if there is none."""
-        path = self._files.last_match(self._version_file(name, number))
+        path = self._files.last_match(self.version_file(name, number))
         return None if path is None else Version.from_json(self._files.read_text(path))
 
     def properties(self, name: str) -> dict[str, Any]:
@@ -74,7 +74,8 @@ class Lakehouse:
         if version is None:
             raise TableNotFoundError(f"no table {name} in {self.root}")
         shown = version.schema if with_hidden else version.visible_schema
-        data, folders = self.data_folder(name), version.folders_of(partitions or {})
+        data = self.data_folder(name)
+        folders = version.folders_of(partitions or {})
         if not folders:
             return local_frame(self.spark, [], shown)
         reader = self.spark.read.schema(StructType([*version.schema, _WRITE])).option("basePath", data)
@@ -99,7 +100,8 @@ class Lakehouse:
         The schema is replaced too, unless `keep_columns`: then a column that the rows lack stays,
         filled with nulls. With `skip_empty`, no rows leave an existing table as it is.
         """
-        rows, layout = lower_case_names(rows), [column.lower() for column in partition_by]
+        rows = lower_case_names(rows)
+        layout = [column.lower() for column in partition_by]
         if keep_columns and (stored := self.version(name)):
             rows = conform(rows, combined_schema(stored.visible_schema, rows.schema))
         folders, written = self._write(name, rows, layout)
@@ -124,7 +126,8 @@ class Lakehouse:
         The partitions named by `replacing` leave the table in the same step, whether or not there
         are new rows for them, which makes the write safe to repeat. Other files are not touched.
         """
-        rows, layout = lower_case_names(rows), [column.lower() for column in partition_by]
+        rows = lower_case_names(rows)
+        layout = [column.lower() for column in partition_by]
         folders, written = self._write(name, rows, layout)
         with self._publishing:
             stored = self.version(name)
@@ -143,7 +146,8 @@ class Lakehouse:
         """The folder that a version's `folders` are relative to."""
         return "/".join([self.root, *split_name(name), "data"])
 
-    def _version_file(self, name: str, number: int | None) -> str:
+    def version_file(self, name: str, number: int | None = None) -> str:
+        """The path of a version's file, or without a number the pattern that matches them all."""
         stem = "*" if number is None else f"{number:010}"
         return "/".join([self.root, *split_name(name), "versions", f"{stem}.json"])
 
@@ -167,7 +171,7 @@ class Lakehouse:
     ) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
         version = Version(stored.number + 1 if stored else 1, schema, layout, folders, dict(properties))
-        self._files.create_text(self._version_file(name, version.number), version.to_json())
+        self._files.create_text(self.version_file(name, version.number), version.to_json())
         if self._in_catalog:
             layer, table = split_name(name)
             publish_in_catalog(self.spark, layer, table, version, self.data_folder(name), _WRITE)

@@ -32,6 +32,7 @@ class ByPeriod:
     period: str = "month"
 
     def part_sql(self, stored_bytes: int) -> str | None:
+        """The expression that gives a row's part: the first day of its period."""
         return f"trunc(cast({quoted(self.column)} AS date), '{self.period}')"
 
 
@@ -42,6 +43,7 @@ class ByHash:
     columns: Sequence[str]
 
     def part_sql(self, stored_bytes: int) -> str | None:
+        """The expression that gives a row's part, or None while the table is small enough to stay whole."""
         buckets = 1
         while buckets < MAX_BUCKETS and stored_bytes > buckets * BUCKET_BYTES:
             buckets *= 4

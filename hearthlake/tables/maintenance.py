@@ -1,20 +1,35 @@
 """Housekeeping for tables that change often. Run it between loads."""
 
+from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.tables.lakehouse import Lakehouse
+from hearthlake.tables.versions import Version
 
 
 def compact(lake: Lakehouse, name: str) -> int:
     """Rewrite a table that many small appends have scattered into few, large files. Returns its rows."""
-    rows, version = lake.table(name, with_hidden=True), lake.version(name)
-    layout = version.partition_by
-    return lake.overwrite(name, rows.hint("rebalance", *layout), layout, properties=version.properties)
+    rows = lake.table(name, with_hidden=True)
+    version = lake.version(name)
+    gathered = rows.hint("rebalance", *version.partition_by)
+    return lake.overwrite(name, gathered, version.partition_by, properties=version.properties)
 
 
-def retired_folders(lake: Lakehouse, name: str, keep_versions: int = 2) -> list[str]:
-    """The folders that only versions before the last `keep_versions` use, for a storage policy to expire."""
+def retired_paths(lake: Lakehouse, name: str, keep_versions: int = 2) -> list[str]:
+    """All that the last `keep_versions` versions do not need, for a storage policy to expire.
+
+    Those are replaced folders, what failed writes left behind, and the older version files. Ask
+    between runs: the folder of a write in progress is not in use yet either.
+    """
     if keep_versions < 1:
         raise ValueError("the current version must be kept")
-    current = lake.version(name)
-    folders = [set(lake.version(name, number).folders) for number in range(current.number if current else 0, 0, -1)]
-    retired = set().union(*folders[keep_versions:]).difference(*folders[:keep_versions])
-    return [f"{lake.data_folder(name)}/{folder}" for folder in sorted(retired)]
+    files = FileSystem(lake.spark, lake.root)
+    version_files = files.glob(lake.version_file(name))
+    kept = [Version.from_json(files.read_text(path)) for path in version_files[-keep_versions:]]
+    in_use = {folder for version in kept for folder in version.folders}
+    depth_of_write = {folder.split("/")[0]: folder.count("/") for folder in in_use}
+
+    data = lake.data_folder(name)
+    retired = []
+    for write in files.glob(f"{data}/*"):
+        folders = files.glob(write + "/*=*" * depth_of_write.get(write.rsplit("/", 1)[1], 0))
+        retired += [path for path in folders if path.removeprefix(f"{data}/") not in in_use]
+    return retired + version_files[:-keep_versions]

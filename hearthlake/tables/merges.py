@@ -119,7 +119,8 @@ def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
     if copied == version.number:
         return 0
     before = lake.version(source, copied) if copied else None
-    partition_by, note = version.partition_by, {"copied_version": version.number}
+    partition_by = version.partition_by
+    note = {"copied_version": version.number}
     if before is None or not partition_by or before.partition_by != partition_by:
         return lake.overwrite(target, lake.table(source, with_hidden=True), partition_by, properties=note)
     changed = version.changed_since(before)

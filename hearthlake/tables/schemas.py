@@ -28,7 +28,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _wider(name: str, stored: DataType, incoming: DataType) -> DataType:
-    old, new = stored.simpleString(), incoming.simpleString()
+    old = stored.simpleString()
+    new = incoming.simpleString()
     if old == new:
         return stored
     for ladder in _WIDENING:

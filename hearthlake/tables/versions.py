@@ -45,6 +45,7 @@ class Version:
         return StructType([field for field in self.schema if field.name not in self.hidden_columns])
 
     def folders_of(self, partitions: Partitions) -> list[str]:
+        """The folders that hold the given partitions."""
         unknown = set(partitions) - set(self.partition_by)
         if unknown:
             raise ValueError(f"the table is not partitioned by {sorted(unknown)}")

@@ -17,6 +17,7 @@ class Watermark:
 
 
 def read_watermark(lake: Lakehouse, source: str) -> Watermark:
+    """A source's stored watermark. Before its first load it has no value."""
     if not lake.exists(WATERMARKS):
         return Watermark()
     stored = lake.table(WATERMARKS, {"source": [source]}).first()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables.lakehouse import Lakehouse, TableNotFoundError
-from hearthlake.tables.maintenance import compact, retired_folders
+from hearthlake.tables.maintenance import compact, retired_paths
 from hearthlake.tables.merges import copy_changes
 from tests.support import bag, physical_plan
 
@@ -14,6 +14,10 @@ AWKWARD_REGIONS = ["Côte", "Marrow/Fenlow", "St Ivrel's", "007", "East ", "east
 AWKWARD_REGIONS += ["a}b,c*", "\tq", "50%25", "a=b\\", None]
 
 
+def retired_folders(lake, name, keep_versions):
+    return [path for path in retired_paths(lake, name, keep_versions) if not path.endswith(".json")]
+
+
 def test_a_reader_keeps_the_version_it_opened(lake, frame):
     lake.overwrite("silver.homes", frame([(1, "old")], HOMES))
     opened = lake.table("silver.homes")
@@ -29,6 +33,8 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, lake, frame):
     for write in (lake.overwrite, lake.append):
         with pytest.raises(Exception, match="lost"):
             write("silver.homes", doomed)
+    in_use = lake.table("silver.homes").inputFiles()
+    assert not any(path.split("/")[-1] in file for path in retired_paths(lake, "silver.homes") for file in in_use)
     assert lake.table("silver.homes").collect() == [(1, "old")]
 
 
@@ -131,9 +137,10 @@ def test_compaction_keeps_the_rows_and_retires_the_old_folders(lake, frame):
     assert bag(lake.table("bronze.homes")) == bag((n, "North") for n in range(3))
     assert (len(lake.table("bronze.homes").inputFiles()), lake.version("bronze.homes").properties) == (1, {"last": 2})
     assert [len(retired_folders(lake, "bronze.homes", kept)) for kept in (1, 2)] == [3, 0]
+    assert retired_paths(lake, "bronze.homes") == [lake.version_file("bronze.homes", number) for number in (1, 2)]
 
 
 def test_a_replaced_partition_is_retired_by_itself(lake, frame):
-    lake.overwrite("bronze.homes", frame([(1, "North"), (2, "South")], HOMES), ["region"])
+    lake.overwrite("bronze.homes", frame(enumerate([*AWKWARD_REGIONS, "South"]), HOMES), ["region"])
     lake.append("bronze.homes", frame([(3, "South")], HOMES), ["region"], replacing={"region": ["South"]})
     assert [folder.rsplit("/", 1)[1] for folder in retired_folders(lake, "bronze.homes", 1)] == ["region=South"]

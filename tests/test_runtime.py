@@ -6,7 +6,7 @@ import pytest
 from hearthlake.runtime import tasks
 from hearthlake.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_space
 from hearthlake.runtime.sizes import clustered, source_bytes
-from hearthlake.runtime.tasks import map_concurrently, retry
+from hearthlake.runtime.tasks import describe, map_concurrently, retry
 
 
 def files_of(rows):
@@ -46,6 +46,11 @@ def test_every_action_ends_before_the_first_error_is_raised(spark):
     assert len(done) == 19
 
 
+def test_an_error_is_described_by_its_first_line_and_its_root_cause():
+    trace = "An error occurred while calling o1.\n: write failed\n\tat A\nCaused by: task\n\tat B\nCaused by: disk full"
+    assert describe(OSError(trace)) == "OSError: write failed Caused by: disk full"
+
+
 @pytest.mark.parametrize(("error", "expected_waits"), [(OSError, [1, 2]), (ValueError, [])])
 def test_only_passing_faults_are_retried_and_not_for_ever(monkeypatch, error, expected_waits):
     waits = []
