@@ -15,7 +15,8 @@ from hearthlake.functions.columns import quoted
 from hearthlake.runtime.sizes import clustered, source_bytes
 from hearthlake.tables.lakehouse import Lakehouse
 
-BUCKET_BYTES = 256 * 1024 * 1024
+# A table up to this size is cheaper to rewrite whole than to cut up, and a bucket is kept below it.
+PART_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 4096
 
 # Up to this many parts are written straight from the tasks that have the rows, without a shuffle.
@@ -31,7 +32,7 @@ class ByPeriod:
     column: str
     period: str = "month"
 
-    def part_sql(self, stored_bytes: int) -> str | None:
+    def part_sql(self, stored_bytes: int = 0) -> str:
         """The expression that gives a row's part: the first day of its period."""
         return f"trunc(cast({quoted(self.column)} AS date), '{self.period}')"
 
@@ -42,14 +43,14 @@ class ByHash:
 
     columns: Sequence[str]
 
-    def part_sql(self, stored_bytes: int) -> str | None:
-        """The expression that gives a row's part, or None while the table is small enough to stay whole."""
+    def part_sql(self, stored_bytes: int = 0) -> str:
+        """The expression that gives a row's part: the number of its bucket."""
         buckets = 1
-        while buckets < MAX_BUCKETS and stored_bytes > buckets * BUCKET_BYTES:
+        while buckets < MAX_BUCKETS and stored_bytes > buckets * PART_BYTES:
             buckets *= 4
         # Hashed as text, so that a key keeps its bucket when its column is widened.
         values = ", ".join(f"cast({quoted(name)} AS string)" for name in self.columns)
-        return f"int(pmod(xxhash64({values}), {buckets}))" if buckets > 1 else None
+        return f"int(pmod(xxhash64({values}), {buckets}))"
 
 
 Layout = ByPeriod | ByHash
@@ -71,19 +72,19 @@ def rewrite_parts(
 ) -> None:
     """Publish `merged(stored rows)` in the place of the parts that the touched keys fall in.
 
-    A table that is new, is laid out otherwise, or has outgrown its buckets is written whole.
+    A table that is still small, is laid out otherwise, or has outgrown its buckets is written whole.
     """
     stored = lake.table(name) if lake.exists(name) else None
-    part = layout.part_sql(0 if stored is None else source_bytes(stored))
+    stored_bytes = 0 if stored is None else source_bytes(stored)
+    part = layout.part_sql(stored_bytes) if stored_bytes > PART_BYTES else None
     notes = {**lake.properties(name), **(properties or {}), "part": part}
     if part is None:
         lake.overwrite(name, merged(stored), properties=notes)
-    elif stored is not None and part != _stored_part(lake, name):
+    elif part != _stored_part(lake, name):
         lake.overwrite(name, _in_parts(merged(stored), part), [_PART], properties=notes)
     else:
         scope = {_PART: _distinct_values(touched, F.expr(part))}
-        rows = merged(None if stored is None else lake.table(name, scope))
-        rows = _in_parts(rows, part, gather=len(scope[_PART]) > FEW_PARTS)
+        rows = _in_parts(merged(lake.table(name, scope)), part, gather=len(scope[_PART]) > FEW_PARTS)
         lake.append(name, rows, [_PART], replacing=scope, properties=notes)
 
 
@@ -91,7 +92,7 @@ def append_to_parts(lake: Lakehouse, name: str, layout: ByPeriod | None, rows: D
     """Add rows to their periods, or without a layout to the one whole. Returns how many there were."""
     if layout is None:
         return lake.append(name, rows, skip_empty=True)
-    part = layout.part_sql(0)
+    part = layout.part_sql()
     return lake.append(name, _in_parts(rows, part), [_PART], skip_empty=True, properties={"part": part})
 
 

@@ -10,6 +10,9 @@ from hearthlake.tables.lakehouse import Lakehouse
 from tests.odd_rows import write_empty_extracts, write_odd_extracts
 from tests.support import settings
 
+# No test runs long enough to repay the JVM's optimising compiler.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.log.level": "ERROR",

@@ -81,6 +81,7 @@ def test_a_reconciliation_stores_its_findings_and_passes_by_accuracy(lake, frame
 @pytest.mark.parametrize(("postcode", "exit_code"), [("AB1 2CD", 0), ("nowhere", 1)])
 def test_a_faithful_copy_is_released_only_if_the_scripts_pass(frame, hearthlake, tmp_path, postcode, exit_code):
     schema = "patient_id bigint, site_code string, dob date, gender string, postcode string"
+    # This patient is made up for the test.
     frame([(1, "S1", date(1980, 1, 1), "F", postcode)], schema).write.parquet(str(tmp_path / "dump"))
     dumps = "--source", tmp_path / "dump", "--target", tmp_path / "dump", "--key", "patient_id"
     release = "--subject", "patients", "--release-id", "r1", "--scripts", PATIENT_SCRIPTS

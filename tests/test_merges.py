@@ -13,9 +13,9 @@ VERSIONS = "id int, stamp int, status string"
 
 
 @pytest.fixture
-def small_buckets(monkeypatch):
-    """Lets a table of a few kilobytes outgrow its bucket."""
-    monkeypatch.setattr(layouts, "BUCKET_BYTES", 200)
+def small_parts(monkeypatch):
+    """Lets a table of a few kilobytes count as large enough to be cut up."""
+    monkeypatch.setattr(layouts, "PART_BYTES", 200)
     monkeypatch.setattr(layouts, "MAX_BUCKETS", 16)
 
 
@@ -27,7 +27,7 @@ def increments(seed):
 @pytest.mark.parametrize("bucketed", [False, True])
 def test_increments_give_the_table_of_a_full_load(request, lake, frame, bucketed):
     if bucketed:
-        request.getfixturevalue("small_buckets")
+        request.getfixturevalue("small_parts")
     loads = increments(1)
     for rows in (*loads, loads[0], []):
         upsert_latest(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["stamp"])
@@ -35,7 +35,7 @@ def test_increments_give_the_table_of_a_full_load(request, lake, frame, bucketed
     assert (len(lake.version("silver.items").folders) > 1) == bucketed
 
 
-def test_a_small_increment_rewrites_one_bucket(lake, frame, small_buckets):
+def test_a_small_increment_rewrites_one_bucket(lake, frame, small_parts):
     for rows in increments(2):
         upsert_latest(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["stamp"])
     before = set(lake.version("silver.items").folders)
@@ -45,7 +45,7 @@ def test_a_small_increment_rewrites_one_bucket(lake, frame, small_buckets):
     assert lake.table("silver.items").where("id = 7").collect() == [(7, 9, "z")]
 
 
-def test_a_merge_by_period_leaves_other_periods_alone(lake, frame):
+def test_a_merge_by_period_leaves_other_periods_alone(lake, frame, small_parts):
     schema, january, february = "day date, stamp int", date(2025, 1, 31), date(2025, 2, 1)
     lake.overwrite("silver.days", frame([(january, 1), (february, 2), (None, 1)], schema))
 
@@ -65,7 +65,7 @@ def test_the_table_records_which_increment_did_what(lake, frame):
     assert bag(lake.table("silver.items")) == bag([(1, 5, "a", 1, 1), (2, 6, "b", 1, 2), (3, 1, "c", 2, 2)])
 
 
-def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, small_buckets, either_size):
+def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, small_parts, either_size):
     rows = frame([(n % 10, n, "old") for n in range(40)], VERSIONS)
     for _ in range(2):
         upsert_latest(lake, "silver.items", rows, ["id", "stamp"], [], layout=ByHash(["id"]))

@@ -145,6 +145,7 @@ def test_scripts_that_cannot_run_stop_no_others(spark, lake, dumps, tmp_path):
 
 
 def test_the_patient_scripts_find_what_was_planted(spark, lake, frame):
+    # These patients are made up for the test.
     patients = [(n, "S1", date(1980, 1, n), "F", "AB1 2CD") for n in (1, 2, 3)]
     migrated = [patients[0], (2, "S1", date(2030, 1, 1), "f ", "ab12cd"), (3, "S1", date(1980, 1, 3), "F", "AB1")]
     source, target = frame(patients, PATIENTS), frame(migrated, PATIENTS)
