@@ -15,7 +15,7 @@ from hearthlake.jobs.daily import run_day, run_one, run_reports
 from hearthlake.jobs.incremental import run_incremental
 from hearthlake.jobs.run_log import FAILED, Outcome, job_health, run_label
 from hearthlake.queries.listing import named_queries
-from hearthlake.reconciliation.release import check_release
+from hearthlake.reconciliation.release import check_release, staged_names
 from hearthlake.reconciliation.reports import report_defects
 from hearthlake.reconciliation.rows import MATCHED
 from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
@@ -109,7 +109,7 @@ def release(spark: SparkSession, options: Namespace) -> bool:
     passed = verdict.passed
     if options.scripts:
         scripts = read_scripts(spark, options.scripts, source.columns)
-        tables = release_tables(source, target, options.run_time.date())
+        tables = release_tables(*map(lake.table, staged_names(options.subject)), options.run_time.date())
         failing = run_scripts(lake, scripts, tables, options.release_id).where("status <> 'PASSED'")
         failing.orderBy("script").show(len(scripts), truncate=False)
         passed = passed and failing.isEmpty()

@@ -17,6 +17,11 @@ def content_hash(names: Sequence[str]) -> Column:
     return F.expr(f"md5(concat_ws('|', {values}))")
 
 
+def key_hash_sql(names: Sequence[str]) -> str:
+    """A 64-bit hash of a key as text, so that it is the same for an int as for the bigint it was widened to."""
+    return f"xxhash64({', '.join(f'cast({quoted(name)} AS string)' for name in names)})"
+
+
 def row_fingerprint(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash that also tells null from empty text and one column from another. Never null."""
     values = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in names)

@@ -80,6 +80,20 @@ def with_key_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     return lookup_join(rows, counts if fits_broadcast(counts) else materialize(counts, "counts"), keys)
 
 
+def set_aside(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may have one of the wanted keys, and those that surely have none.
+
+    Here null is a key value. Few keys are broadcast to split many rows where they lie, so that only
+    the first part has to be shuffled afterwards. In any other case the first part is all the rows.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows, rows.limit(0)
+    slots = {quoted(key): f"_wanted_{position}" for position, key in enumerate(keys)}
+    few = F.broadcast(wanted.selectExpr(*[f"{key} AS {slot}" for key, slot in slots.items()]).distinct())
+    same_key = F.expr(" AND ".join(f"{key} <=> {slot}" for key, slot in slots.items()))
+    return rows.join(few, same_key, "semi"), rows.join(few, same_key, "anti")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     theirs = {key: f"_key_{position}" for position, key in enumerate(keys)}
     same_key = F.expr(" AND ".join(f"{quoted(key)} = {other}" for key, other in theirs.items()))

@@ -52,17 +52,15 @@ def check_release(
     release id.
     """
     spark = lake.spark
-    source, target = run_concurrently(
-        spark,
-        partial(_stage, lake, f"staging.{subject}_source", source),
-        partial(_stage, lake, f"staging.{subject}_target", target),
-    )
+    staged = staged_names(subject)
+    run_concurrently(spark, *[partial(lake.overwrite, name, dump) for name, dump in zip(staged, (source, target))])
+    source, target = map(lake.table, staged)
     differences = schema_drift(target.schema, source.schema)
     shared = [name for name in source.columns if name not in {drift.column_name for drift in differences}]
     store = partial(store_report, lake, run_id=release_id, id_column="release_id")
 
     def count_leftovers() -> Measures:
-        leftovers = store(f"audit.{subject}_unmatched", unmatched_rows(source, target, shared))
+        leftovers = store(f"audit.{subject}_unmatched", unmatched_rows(stack_sides(source, target, shared)))
         copies = dict(leftovers.groupBy("side").sum("copies").collect())
         return {"unmatched_rows": (copies.get("source", 0), copies.get("target", 0))}
 
@@ -83,9 +81,9 @@ def check_release(
     return ReleaseVerdict(checks, failed, differences)
 
 
-def _stage(lake: Lakehouse, name: str, dump: DataFrame) -> DataFrame:
-    lake.overwrite(name, dump)
-    return lake.table(name)
+def staged_names(subject: str) -> tuple[str, str]:
+    """The tables in which `check_release` stages the source and the target."""
+    return f"staging.{subject}_source", f"staging.{subject}_target"
 
 
 def _count_rows_and_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Measures:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present, names_where, quoted, sql_string
-from hearthlake.functions.hashing import content_hash, row_fingerprint
+from hearthlake.functions.hashing import content_hash, key_hash_sql
 from hearthlake.functions.sql import register_sql_functions
 from hearthlake.operators.pairing import repeat_rows, side_by_side, stack_sides
 
@@ -135,7 +135,7 @@ def sampled_accuracy(
     A key is drawn by its hash, so it is drawn on both sides or on neither, and again next time.
     Only the sample is shuffled.
     """
-    drawn = all_present(keys) & (F.pmod(row_fingerprint(keys), F.lit(_SAMPLE_SLOTS)) < fraction * _SAMPLE_SLOTS)
+    drawn = all_present(keys) & (F.expr(f"pmod({key_hash_sql(keys)}, {_SAMPLE_SLOTS})") < fraction * _SAMPLE_SLOTS)
     sample = verdicts(source.where(drawn), target.where(drawn), keys, compared).select("outcome")
     return (
         stack_sides(source, target, [])
@@ -149,12 +149,11 @@ def sampled_accuracy(
     )
 
 
-def unmatched_rows(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows left over after pairing equal rows one to one: each once, with its `side` and `copies`."""
-    columns = [quoted(name) for name in names]
+def unmatched_rows(stacked: DataFrame) -> DataFrame:
+    """From `stack_sides`, what is left after pairing equal rows one to one: each once, with `side` and `copies`."""
+    columns = [quoted(name) for name in stacked.columns if name != "_is_source"]
     return (
-        stack_sides(source, target, names)
-        .groupBy(*columns)
+        stacked.groupBy(*columns)
         .agg(F.expr("sum(if(_is_source, 1, -1)) AS _surplus"))
         .where("_surplus <> 0")
         .selectExpr(*columns, "if(_surplus > 0, 'source', 'target') AS side", "abs(_surplus) AS copies")

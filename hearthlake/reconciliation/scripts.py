@@ -11,6 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.functions.columns import quoted
 from hearthlake.functions.sql import register_sql_functions
 from hearthlake.operators.joins import even_join
 from hearthlake.reconciliation.reports import store_report
@@ -40,7 +41,7 @@ def read_scripts(spark: SparkSession, folder: str, columns: Sequence[str] = ())
         name = path[len(root) + 1 : -len(".sql")]
         text = files.read_text(path)
         if "${column}" in text:
-            scripts |= {f"{name}[{column}]": text.replace("${column}", column) for column in columns}
+            scripts |= {f"{name}[{column}]": text.replace("${column}", quoted(column)) for column in columns}
         else:
             scripts[name] = text
     return scripts

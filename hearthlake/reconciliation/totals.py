@@ -40,10 +40,9 @@ def reconcile_partitions(
     # Matched by fingerprint, which is never null, so that the partition of nulls is looked at too.
     tag = row_fingerprint(partition).alias("_partition")
     differing = sums.where("source_checksum <> target_checksum").select(tag).distinct()
-    names = [*partition, *compared]
-    tagged = [side.select(*map(quoted, names), tag) for side in (source, target)]
-    suspects = [lookup_join(side, differing, ["_partition"], "semi") for side in tagged]
-    leftovers = unmatched_rows(*suspects, names).select(*map(quoted, partition), "copies")
+    stacked = stack_sides(source, target, [*partition, *compared]).select("*", tag)
+    suspects = lookup_join(stacked, differing, ["_partition"], "semi").drop("_partition")
+    leftovers = unmatched_rows(suspects).select(*map(quoted, partition), "copies")
     figures = [name for name in sums.columns if name not in partition]
     return (
         sums.unionByName(leftovers, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.functions.columns import all_present, column
-from hearthlake.operators.joins import even_join
+from hearthlake.operators.joins import even_join, set_aside
 from hearthlake.operators.transform import Rules
 from hearthlake.plans.gold import PROPERTY, repair_totals
 from hearthlake.runtime.scratch import cached
@@ -29,7 +29,8 @@ def stream_repair_totals(
 
     def upsert(totals: DataFrame, _batch_id: int) -> None:
         with cached(totals):
-            located = even_join(totals, regions, PROPERTY).select(*PROPERTY, "region", *totals.columns[1:])
+            wanted_regions, _ = set_aside(regions, totals, PROPERTY)
+            located = even_join(totals, wanted_regions, PROPERTY).select(*PROPERTY, "region", *totals.columns[1:])
             upsert_latest(lake, target, located, PROPERTY, ["repair_count_lifetime"])
 
     return start_batches(lake, repair_totals(repairs.where(all_present(PROPERTY))), target, upsert, "update", every)

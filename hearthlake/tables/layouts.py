@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import quoted
+from hearthlake.functions.hashing import key_hash_sql
 from hearthlake.runtime.sizes import clustered, source_bytes
 from hearthlake.tables.lakehouse import Lakehouse
 
@@ -48,9 +49,7 @@ class ByHash:
         buckets = 1
         while buckets < MAX_BUCKETS and stored_bytes > buckets * PART_BYTES:
             buckets *= 4
-        # Hashed as text, so that a key keeps its bucket when its column is widened.
-        values = ", ".join(f"cast({quoted(name)} AS string)" for name in self.columns)
-        return f"int(pmod(xxhash64({values}), {buckets}))"
+        return f"int(pmod({key_hash_sql(self.columns)}, {buckets}))"
 
 
 Layout = ByPeriod | ByHash

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.columns import quoted
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.history import HistoryColumns, apply_batch, open_versions
-from hearthlake.operators.joins import lookup_join
-from hearthlake.runtime.sizes import fits_broadcast
+from hearthlake.operators.joins import lookup_join, set_aside
 from hearthlake.tables.lakehouse import Lakehouse
 from hearthlake.tables.layouts import ByHash, ByPeriod, Layout, append_to_parts, rewrite_parts, rows_near
 
@@ -39,8 +38,11 @@ def upsert_latest(
         totals = {"inserted_in": F.min("inserted_in")}
 
     def merged(stored: DataFrame | None) -> DataFrame:
-        rows = increment if stored is None else stored.unionByName(increment, allowMissingColumns=True)
-        return keep_latest(rows, keys, order_by, totals)
+        if stored is None:
+            return keep_latest(increment, keys, order_by, totals)
+        contested, untouched = set_aside(stored, increment, keys)
+        winners = keep_latest(contested.unionByName(increment, allowMissingColumns=True), keys, order_by, totals)
+        return untouched.unionByName(winners, allowMissingColumns=True)
 
     rewrite_parts(lake, name, layout or ByHash(keys), increment, merged, properties)
 
@@ -74,11 +76,8 @@ def append_missing(
     if lake.exists(name):
         names = [quoted(key) for key in keys]
         same_key = F.expr(" AND ".join(f"incoming.{name} <=> stored.{name}" for name in names))
-        stored = rows_near(lake, name, rows).select(*names).alias("stored")
-        if fits_broadcast(rows) and not fits_broadcast(stored):
-            # An anti-join would shuffle the whole table. First narrow it to the increment's keys.
-            stored = stored.join(F.broadcast(rows.select(*names).alias("incoming")), same_key, "semi")
-        rows = rows.alias("incoming").join(stored, same_key, "anti")
+        stored, _ = set_aside(rows_near(lake, name, rows).select(*names), rows, keys)
+        rows = rows.alias("incoming").join(stored.alias("stored"), same_key, "anti")
     return append_to_parts(lake, name, layout, rows)
 
 
@@ -103,8 +102,9 @@ def upsert_history(
         return
     current = {names.is_current.lower(): [True]}
     states = keep_latest(batch, keys, order_by) if order_by else batch
-    versions = apply_batch(lake.table(name, current), states, keys, tracked, at, names)
-    lake.append(name, versions, [names.is_current], replacing=current)
+    affected, untouched = set_aside(lake.table(name, current), batch, keys)
+    versions = apply_batch(affected, states, keys, tracked, at, names)
+    lake.append(name, untouched.unionByName(versions, allowMissingColumns=True), [names.is_current], replacing=current)
 
 
 def write_history(lake: Lakehouse, name: str, history: DataFrame, names: HistoryColumns = HistoryColumns()) -> int:

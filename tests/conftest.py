@@ -73,6 +73,13 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def small_increments(spark):
+    """A few rows in memory fit within this threshold, and no Parquet file does."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400"}):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     if request.param == "large":

@@ -31,7 +31,10 @@ def replayed(states):
         yield from ((*start, end, end is None) for start, end in zip(starts, ends))
 
 
-def test_a_batch_closes_changed_versions_and_opens_new_ones(lake, frame):
+@pytest.mark.parametrize("history_is_large", [False, True])
+def test_a_batch_closes_changed_versions_and_opens_new_ones(request, lake, frame, history_is_large):
+    if history_is_large:
+        request.getfixturevalue("small_increments")
     first = frame([(1, "a"), (2, "b"), (3, None), (4, "d"), (None, "n")], STATES)
     upsert_history(lake, "gold.homes", first, ["id"], ["status"], DAY_1)
     batch = frame([(1, "a"), (2, None), (3, "c"), (5, "e"), (None, "n")], STATES)

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from hearthlake.operators.dedup import keep_latest
+from hearthlake.operators.joins import set_aside
 from hearthlake.tables import layouts
 from hearthlake.tables.layouts import ByHash, ByPeriod
 from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_latest
@@ -45,6 +46,16 @@ def test_a_small_increment_rewrites_one_bucket(lake, frame, small_parts):
     assert lake.table("silver.items").where("id = 7").collect() == [(7, 9, "z")]
 
 
+def test_a_few_rows_are_merged_into_many_by_setting_the_rest_aside(lake, frame, small_increments):
+    stored, increment = increments(3)[0], [(None, 9, "new", True), (99, 1, "new", True)]
+    upsert_latest(lake, "silver.items", frame([*stored, (None, 1, "old")], VERSIONS), ["id"], ["stamp"])
+    before, arriving = lake.table("silver.items"), frame(increment, f"{VERSIONS}, checked boolean")
+    assert set_aside(before, arriving, ["id"])[0].select("id").collect() == [(None,)]
+    upsert_latest(lake, "silver.items", arriving, ["id"], ["stamp"])
+    kept = [(*row, None) for row in before.where("id IS NOT NULL").collect()]
+    assert bag(lake.table("silver.items")) == bag(kept + increment)
+
+
 def test_a_merge_by_period_leaves_other_periods_alone(lake, frame, small_parts):
     schema, january, february = "day date, stamp int", date(2025, 1, 31), date(2025, 2, 1)
     lake.overwrite("silver.days", frame([(january, 1), (february, 2), (None, 1)], schema))

@@ -77,6 +77,14 @@ def test_a_sample_of_all_or_none(dumps, fraction, expected):
     assert sampled_accuracy(*dumps, ["id"], ["a", "b"], fraction).collect() == [expected]
 
 
+def test_a_key_that_the_migration_widened_is_still_the_same_key(spark):
+    target = spark.range(500).selectExpr("id", "id % 2 AS site", "id = 7 AS a")
+    source = target.selectExpr("int(id) AS id", "int(site) AS site", "false AS a")
+    assert sampled_accuracy(source, target, ["id"], ["site"]).first().accuracy == 1
+    sites = reconcile_partitions(source, target, ["site"], ["id", "a"])
+    assert dict(sites.select("site", "unmatched_rows").collect()) == {0: 0, 1: 2}
+
+
 def test_key_coverage_counts_lost_added_and_repeated_keys(dumps):
     assert key_coverage(*dumps, ["id"]).collect() == [(4, 6, 1, 2, 1, pytest.approx(100 / 3))]
 
@@ -144,6 +152,12 @@ def test_scripts_that_cannot_run_stop_no_others(spark, lake, dumps, tmp_path):
     assert lake.table(SCRIPT_DEFECTS).collect() == [("nulls/any[a]", '{"id":2}', "r1")]
 
 
+def test_hundreds_of_scripts_end_in_one_report(spark, lake):
+    scripts = {f"below_{bound}": f"SELECT id FROM numbers WHERE id < {bound}" for bound in range(200)}
+    results = run_scripts(lake, scripts, {"numbers": spark.range(0, 200, numPartitions=1)}, "r1")
+    assert dict(results.select("script", "defects").collect()) == {f"below_{bound}": bound for bound in range(200)}
+
+
 def test_the_patient_scripts_find_what_was_planted(spark, lake, frame):
     # These patients are made up for the test.
     patients = [(n, "S1", date(1980, 1, n), "F", "AB1 2CD") for n in (1, 2, 3)]
