@@ -42,8 +42,9 @@ def publish_gold(
             rows = _gathered_by_region(rows)
         return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows, ["region"]))
 
-    shares_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
-    with cached(silver.latest_tenancies) if shares_tenancies else nullcontext():
+    share_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
+    worth_caching = share_tenancies and not fits_broadcast(silver.latest_tenancies)
+    with cached(silver.latest_tenancies) if worth_caching else nullcontext():
         return map_concurrently(lake.spark, publish, datasets)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present, quoted
 from hearthlake.operators.salting import find_hot_keys
-from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.scratch import materialize_if_large
 from hearthlake.runtime.sizes import fits_broadcast, task_count
 
 
@@ -77,7 +77,7 @@ def with_key_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     from the key columns alone and are joined back, by broadcast if they turn out small enough.
     """
     counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(name))
-    return lookup_join(rows, counts if fits_broadcast(counts) else materialize(counts, "counts"), keys)
+    return lookup_join(rows, materialize_if_large(counts, "counts"), keys)
 
 
 def set_aside(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -13,8 +13,7 @@ from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.joins import with_key_count
 from hearthlake.operators.transform import Rules, apply_rules
-from hearthlake.runtime.scratch import materialize
-from hearthlake.runtime.sizes import fits_broadcast
+from hearthlake.runtime.scratch import materialize_if_large
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.pulls import ITEM_ORDER, Pulls
 from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
@@ -113,6 +112,6 @@ class SilverOnDemand:
             pulls = Pulls(self._systems.api.responses([source]))
             rows = latest_items(endpoint_items(pulls, source), source).drop("_copies")
         only_cleansed = isinstance(source, WarehouseTable) and source.name not in ROW_RULES
-        if self._reread and not only_cleansed and not fits_broadcast(rows):
-            rows = materialize(rows, "silver")
+        if self._reread and not only_cleansed:
+            rows = materialize_if_large(rows, "silver")
         return stamped(rows, source.source_system, self._run_time)

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.runtime.filesystem import FileSystem
+from hearthlake.runtime.sizes import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +49,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize`, unless the rows come from sources small enough to broadcast, and so cheap to compute again."""
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions share them. Lost blocks are recomputed."""

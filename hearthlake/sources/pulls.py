@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from hearthlake.functions.columns import sql_string
 from hearthlake.functions.json import object_sql, record_fields_sql, records_sql
 from hearthlake.operators.joins import even_join, lookup_join
-from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.scratch import materialize, materialize_if_large
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.registry import Endpoint
 
@@ -62,27 +62,24 @@ class Pulls:
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        self._pages = materialize(_page_answers(responses), "api-pages")
+        answers = materialize_if_large(_page_answers(responses), "api-answers")
+        self._pages = materialize(_pages_reached(answers), "api-pages")
 
     def audit(self) -> DataFrame:
         """One row per pull: its status, the pages read, their retries, the page that failed, its items."""
-        return (
-            self._pages_reached()
-            .groupBy(*_PULL)
-            .agg(
-                F.expr(f"if(bool_and(complete), '{COMPLETE}', '{FAILED}') AS status"),
-                F.expr("count(attempt) AS pages_read"),
-                F.expr("coalesce(sum(attempt - 1), 0) AS retries"),
-                F.expr("max(if(complete, NULL, end_page)) AS failed_page"),
-                F.expr("coalesce(sum(if(complete, items, 0)), 0) AS items"),
-            )
+        return self._pages.groupBy(*_PULL).agg(
+            F.expr(f"if(bool_and(complete), '{COMPLETE}', '{FAILED}') AS status"),
+            F.expr("count(attempt) AS pages_read"),
+            F.expr("coalesce(sum(attempt - 1), 0) AS retries"),
+            F.expr("max(if(complete, NULL, end_page)) AS failed_page"),
+            F.expr("coalesce(sum(if(complete, items, 0)), 0) AS items"),
         )
 
     def items(self, endpoint: str, schema: StructType) -> DataFrame:
         """The items of an endpoint's complete pulls, repeats included, with the `ITEM_ORDER` columns."""
         of_endpoint = f"endpoint = {sql_string(endpoint)}"
         page = ["pull_id", "page_no", "attempt"]
-        answers = self._pages_reached().where(f"{of_endpoint} AND complete").selectExpr(*page)
+        answers = self._pages.where(f"{of_endpoint} AND complete").selectExpr(*page)
         return (
             even_join(self._responses.where(f"{of_endpoint} AND http_status = 200"), answers, page, "semi")
             .selectExpr(
@@ -93,15 +90,16 @@ class Pulls:
             .selectExpr(*record_fields_sql("_item", schema), *ITEM_ORDER)
         )
 
-    def _pages_reached(self) -> DataFrame:
-        """Each pull's pages up to the one where reading ends: the first that is last or unanswered."""
-        ends = (
-            self._pages.where("attempt IS NULL OR is_last")
-            .groupBy(*_PULL)
-            .agg(F.expr("min(page_no) AS end_page"), F.expr("min(if(is_last, page_no, NULL)) AS last_page"))
-            .selectExpr(*_PULL, "end_page", "end_page <=> last_page AS complete")
-        )
-        return lookup_join(self._pages, ends, _PULL, "inner", where=F.expr("page_no <= end_page"))
+
+def _pages_reached(pages: DataFrame) -> DataFrame:
+    """Each pull's pages up to the one where reading ends: the first that is last or unanswered."""
+    ends = (
+        pages.where("attempt IS NULL OR is_last")
+        .groupBy(*_PULL)
+        .agg(F.expr("min(page_no) AS end_page"), F.expr("min(if(is_last, page_no, NULL)) AS last_page"))
+        .selectExpr(*_PULL, "end_page", "end_page <=> last_page AS complete")
+    )
+    return lookup_join(pages, ends, _PULL, "inner", where=F.expr("page_no <= end_page"))
 
 
 def _page_answers(responses: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """Handing a stream's batches to a sink."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.runtime.frames import local_frame
 from hearthlake.tables.lakehouse import Lakehouse, split_name
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def start_batches(
     lake: Lakehouse,
@@ -16,11 +21,13 @@ def start_batches(
     sink: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start calling `sink(rows, batch_id)`, resuming from the checkpoint that is kept for `target`.
 
     With `every`, such as '1 minute', the stream runs until it is stopped. Without, it takes what has
-    arrived so far and ends, which suits a scheduled run.
+    arrived so far and ends, which suits a scheduled run. A stream with state keeps it, for good, in
+    `state_partitions` stores; by default in as many as the session has shuffle partitions.
     """
     # A batch belongs to the stream's copy of the session, where adaptive execution may be off. The
     # union with no rows moves it to the caller's session, and the optimizer then removes the union.
@@ -30,4 +37,18 @@ def start_batches(
         .option("checkpointLocation", "/".join([lake.root, "checkpoints", *split_name(target)]))
         .foreachBatch(lambda rows, batch_id: sink(nothing.unionByName(rows), batch_id))
     )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and has no option of its own for this one."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -9,6 +9,7 @@ from hearthlake.operators.joins import even_join, set_aside
 from hearthlake.operators.transform import Rules
 from hearthlake.plans.gold import PROPERTY, repair_totals
 from hearthlake.runtime.scratch import cached
+from hearthlake.runtime.sizes import task_count
 from hearthlake.streaming.batches import start_batches
 from hearthlake.tables.lakehouse import Lakehouse
 from hearthlake.tables.merges import upsert_latest
@@ -16,14 +17,23 @@ from hearthlake.tables.merges import upsert_latest
 # An update is late if it lands more than this many days after it was made.
 LATE_AFTER_DAYS = 1
 
+# Every task counts its own rows first, so the monitor's state and its input are a row a day.
+MONITOR_STATE_PARTITIONS = 2
+
 
 def stream_repair_totals(
-    lake: Lakehouse, repairs: DataFrame, properties: DataFrame, target: str, every: str | None = None
+    lake: Lakehouse,
+    repairs: DataFrame,
+    properties: DataFrame,
+    target: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each property's lifetime repair count and last repair date, with its region in `properties`.
 
     Only the totals that a batch changed are looked up and merged. A count never falls, so the
-    greater of two is the newer.
+    greater of two is the newer. The state has a row per property, so by default the size of
+    `properties` decides into how many partitions it is cut.
     """
     regions = properties.select(*PROPERTY, "region")
 
@@ -33,7 +43,9 @@ def stream_repair_totals(
             located = even_join(totals, wanted_regions, PROPERTY).select(*PROPERTY, "region", *totals.columns[1:])
             upsert_latest(lake, target, located, PROPERTY, ["repair_count_lifetime"])
 
-    return start_batches(lake, repair_totals(repairs.where(all_present(PROPERTY))), target, upsert, "update", every)
+    running_totals = repair_totals(repairs.where(all_present(PROPERTY)))
+    partitions = state_partitions or task_count(properties)
+    return start_batches(lake, running_totals, target, upsert, "update", every, partitions)
 
 
 def monitor_feed(
@@ -53,4 +65,4 @@ def monitor_feed(
     def publish(days: DataFrame, _batch_id: int) -> None:
         lake.overwrite(target, days.hint("rebalance"))
 
-    return start_batches(lake, counts, target, publish, "complete", every)
+    return start_batches(lake, counts, target, publish, "complete", every, MONITOR_STATE_PARTITIONS)

@@ -10,7 +10,7 @@ from hearthlake.operators.transform import Rules
 from hearthlake.sources.files import stream_files
 from hearthlake.sources.registry import FileFeed
 from hearthlake.streaming.silver import stream_booked_transactions, stream_feed, stream_history
-from hearthlake.streaming.totals import monitor_feed, stream_repair_totals
+from hearthlake.streaming.totals import MONITOR_STATE_PARTITIONS, monitor_feed, stream_repair_totals
 from tests.support import bag, nulls_first
 
 TARGET = "silver.streamed"
@@ -94,10 +94,12 @@ def test_repair_totals_count_every_row_once(lake, frame, deliver):
     )
 
 
-def test_the_monitor_counts_each_days_faults(lake, deliver):
+def test_the_monitor_counts_each_days_faults(spark, lake, deliver, tmp_path):
     rows = drawn(DAYS, [NOON, None], [0, 20, 21, None])
     rules = Rules(not_null=("at",), range={"bedrooms": (0, 20)})
     schema = "landing_date date, at timestamp_ntz, bedrooms int"
     stored = deliver(rows, schema, lambda stream: monitor_feed(lake, stream, rules, "at", TARGET))
     flags = [(day, 1, at is None, bedrooms == 21, at is not None and day == DAYS[2]) for day, at, bedrooms in rows]
     assert stored == bag((day, *map(sum, zip(*(row[1:] for row in flags if row[0] == day)))) for day in DAYS)
+    assert len(list(tmp_path.glob("lake/checkpoints/silver/streamed/state/0/[0-9]*"))) == MONITOR_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
