@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from hearthlake.jobs.run_log import DISABLED, FAILED, SKIPPED, SUCCEEDED, Load, Outcome, log_outcomes, utc_now
+from hearthlake.runtime.scratch import scratch_space
 from hearthlake.runtime.tasks import action_threads, describe
 from hearthlake.tables.lakehouse import Lakehouse
 
@@ -42,7 +43,7 @@ def run_jobs(lake: Lakehouse, jobs: Sequence[Job], run_time: datetime, done: Col
     def settle(job: Job) -> Outcome:
         if job.job_id in done and all(outcomes[name].message == ALREADY_DONE for name in job.upstream):
             return Outcome(job.job_id, SUCCEEDED, ALREADY_DONE)
-        return _attempt(job)
+        return _attempt(lake, job)
 
     with action_threads(lake.spark) as submit:
 
@@ -70,14 +71,16 @@ def require_success(outcomes: Sequence[Outcome]) -> None:
         raise RuntimeError("; ".join(failures))
 
 
-def _attempt(job: Job) -> Outcome:
+def _attempt(lake: Lakehouse, job: Job) -> Outcome:
     started_at = utc_now()
     try:
-        return Outcome(job.job_id, SUCCEEDED, loads=job.action(), started_at=started_at)
+        with scratch_space(lake.spark):
+            loads = job.action()
     except Exception as error:
         log.error("%s failed: %s", job.job_id, describe(error))
         log.debug("the failure of %s in full", job.job_id, exc_info=True)
         return Outcome(job.job_id, FAILED, describe(error), started_at=started_at)
+    return Outcome(job.job_id, SUCCEEDED, loads=loads, started_at=started_at)
 
 
 def _not_run(job: Job, unmet: Sequence[str]) -> Outcome:

@@ -1,7 +1,8 @@
 """Transforming any table from a JSON rule document, so that a new load needs no new code."""
 
 import json
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass, field, fields
 from typing import Any
 
 from pyspark.errors import PySparkException
@@ -13,6 +14,8 @@ from hearthlake.functions.columns import all_of, all_present, column, outside, q
 from hearthlake.operators.cleanse import cast_columns, cleanse
 from hearthlake.operators.dedup import keep_latest
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -42,6 +45,8 @@ class Rules:
         document = {} if text is None else json.loads(text)
         if not isinstance(document, dict):
             raise ValueError("the rules must be a JSON object")
+        if unknown := document.keys() - {member.name for member in fields(cls)}:
+            log.warning("these rules are unknown and do nothing: %s", ", ".join(sorted(unknown)))
         return cls(
             casts={name: _data_type(kind) for name, kind in _mapping(document, "casts").items()},
             filters=_strings(document, "filters"),

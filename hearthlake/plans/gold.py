@@ -89,6 +89,7 @@ def compliance_audit(silver: SilverInputs, run_time: datetime) -> DataFrame:
 
 def housing_support(silver: SilverInputs, run_time: datetime) -> DataFrame:
     """For support teams: each tenant with their homes, those homes' readings and their documents."""
+    # A property has one latest tenancy, so there are no more of these than tenancies and readings together.
     homes = enrich(silver.latest_tenancies, [Dimension(silver["occupancy_api"], PROPERTY, "occupancy_", _MULTIPLYING)])
     return enrich(
         silver["tenants_api"],

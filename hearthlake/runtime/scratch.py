@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,30 @@ from hearthlake.runtime.sizes import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# For each open `scratch_space`, the folders that were made within it.
-_open_spaces: list[list[str]] = []
+# The folders that were made within the current `scratch_space`, if there is one.
+_made: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the cluster's shared folder. No two calls return the same one."""
     folder = f"{_shared_folder(spark).rstrip('/')}/hearthlake/{purpose}-{uuid.uuid4().hex}"
-    for made in _open_spaces:
+    if (made := _made.get()) is not None:
         made.append(folder)
     return folder
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made meanwhile. Wrap a whole run in it."""
+    """On leaving, remove the scratch folders that were made inside, also by `map_concurrently`.
+
+    Wrap work whose results are published by then. Other threads' folders are not touched.
+    """
     made: list[str] = []
-    _open_spaces.append(made)
+    outer = _made.set(made)
     try:
         yield
     finally:
-        _open_spaces.pop()
+        _made.reset(outer)
         for folder in made:
             FileSystem(spark, folder).remove(folder)
 

@@ -14,7 +14,10 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything a frame reads is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether everything a frame reads is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    That bounds the frame itself unless it multiplies its rows, so `materialize` such a frame first.
+    """
     return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 

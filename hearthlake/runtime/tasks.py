@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,9 +22,16 @@ CONCURRENT_ACTIONS = 8
 
 @contextmanager
 def action_threads(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Gives `submit(action, *arguments)`. Actions keep the caller's job group, and leaving waits for them all."""
+    """Gives `submit(action, *arguments)`, and on leaving waits for all actions.
+
+    They keep the caller's Spark job group and its scratch space.
+    """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+        def submit(action: Callable, *arguments) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield submit
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -171,6 +171,22 @@ def test_the_patient_scripts_find_what_was_planted(spark, lake, frame):
     assert dict(failing.collect()) == dict.fromkeys(rules + checksums, 1)
 
 
+def test_the_patient_scripts_find_a_move_a_slip_and_a_new_type(spark, lake, frame):
+    # This patient is made up for the test.
+    source = frame([(1, "S1", None, None, "AB1 2CD")], PATIENTS)
+    target = frame([(1, "S2", None, "AB1 2CD", None)], PATIENTS.replace("bigint", "int"))
+    scripts = read_scripts(spark, reconciliation.PATIENT_SCRIPTS, source.columns)
+    expected = {
+        "referential/site_kept": 1,
+        "business_rules/value_in_its_column": 1,
+        "schema/same_type[patient_id]": 1,
+        "schema/same_type[dob]": 0,
+    }
+    tables = release_tables(source, target, date(2025, 7, 1))
+    results = run_scripts(lake, {name: scripts[name] for name in expected}, tables, "r1")
+    assert dict(results.select("script", "defects").collect()) == expected
+
+
 def test_the_script_suite_agrees_with_the_reconciliation(spark, extracts):
     results = {row.script: row for row in reconciliation.validation_script_suite(spark, str(extracts)).collect()}
     counts = "count(*) FILTER (source_rows * target_rows = 0), count(*) FILTER (target_rows > 1)"

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,10 +28,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_run_removes_its_own_scratch_and_no_other(spark):
-    earlier = files_of(materialize(spark.range(5), "earlier"))
-    with scratch_space(spark):
-        own = files_of(materialize(spark.range(5), "own"))
-    assert all(path.exists() for path in earlier)
+    def some_files(purpose):
+        return files_of(materialize(spark.range(5), purpose))
+
+    others = some_files("earlier")
+    with scratch_space(spark), ThreadPoolExecutor(1) as unrelated:
+        own = sum(map_concurrently(spark, some_files, ["first", "second"]), [])
+        others += unrelated.submit(Context().run, some_files, "meanwhile").result()
+    assert all(path.exists() for path in others)
     assert own and not any(path.exists() for path in own)
 
 

@@ -98,6 +98,11 @@ def test_rules_that_make_no_sense_are_refused(spark, text):
         Rules.parse(text)
 
 
+def test_a_misspelt_rule_is_pointed_out(caplog):
+    assert Rules.parse('{"notnull": ["id"]}') == Rules()
+    assert "notnull" in caplog.text
+
+
 def test_rows_are_repeated_across_chunks(frame):
     rows = frame([("a", 0), ("b", 1), (None, 7), ("d", 6)], "name string, times bigint")
     assert bag(repeat_rows(rows, "times", chunk=3)) == {("b",): 1, (None,): 7, ("d",): 6}
