@@ -79,32 +79,30 @@ def versions_of(
     keys: Sequence[str],
     tracked: Sequence[str],
     at: str,
-    slice_by: Column | None = None,
+    slices: Sequence[Column] = (),
     names: HistoryColumns = HistoryColumns(),
 ) -> DataFrame:
     """The history that a series of states implies, given one state per key and non-null time `at`.
 
     A state starts a version if it is its key's first or differs from the one before it.
 
-    Without `slice_by` each key's states are sorted in one task, which suits at most one state a
-    day. Otherwise give an expression that grows with the time, such as its hour: slices are then
-    worked on apart, and only their first and last versions come together to be stitched.
+    Without `slices` each key's states are sorted in one task, which suits at most one state a day.
+    Otherwise give ever finer stretches of the time, such as its day and its minute of that day. The
+    finest are worked on apart, and only their first and last versions come together to be stitched,
+    one level at a time.
     """
     key_names = [quoted(key) for key in keys]
-    spans = states.select(
-        *key_names,
-        F.struct(*map(quoted, tracked)).alias("_state"),
-        column(at).alias("_from"),
-        (F.lit(0) if slice_by is None else slice_by).alias("_slice"),
-    )
-    in_slice = Window.partitionBy(*key_names, "_slice").orderBy("_from")
+    levels = [f"_slice_{level}" for level in range(len(slices))]
+    in_slice = Window.partitionBy(*key_names, *levels).orderBy("_from")
     spans = (
-        spans.withColumn("_before", F.lag("_state").over(in_slice))
+        states.withColumns(dict(zip(levels, slices)))
+        .select(*key_names, *levels, F.struct(*map(quoted, tracked)).alias("_state"), column(at).alias("_from"))
+        .withColumn("_before", F.lag("_state").over(in_slice))
         .where("NOT (_before <=> _state)")
-        .withColumn("_to", F.lead("_from").over(in_slice))
+        .withColumns({"_is_first": F.col("_before").isNull(), "_to": F.lead("_from").over(in_slice)})
     )
-    if slice_by is not None:
-        spans = _stitch_slices(spans, key_names)
+    for depth in reversed(range(len(levels))):
+        spans = _stitch_slices(spans, within=[*key_names, *levels[:depth]])
     return spans.select(
         *key_names,
         "_state.*",
@@ -114,24 +112,25 @@ def versions_of(
     )
 
 
-def _stitch_slices(spans: DataFrame, key_names: Sequence[str]) -> DataFrame:
-    """Join a version that runs on from the end of one slice into the start of the next.
+def _stitch_slices(spans: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Make one slice of those that agree in `within`, joining a version that runs on from one into the next.
 
-    A slice's first and last spans go to their key's common lane. Those in between are final, and
-    stay in a lane of their slice's own.
+    A slice's first and last spans go to a common lane. Those in between are final, and each stays
+    in a lane of its own.
     """
-    inner = F.col("_before").isNotNull() & F.col("_to").isNotNull()
-    lane = Window.partitionBy(*key_names, "_lane")
+    is_inner = ~F.col("_is_first") & F.col("_to").isNotNull()
+    lane = Window.partitionBy(*within, "_lane")
     forwards = lane.orderBy("_from")
-    backwards = lane.orderBy(F.desc("_from"))
-    runs_on = F.col("_before").isNull() & F.lag("_state").over(forwards).eqNullSafe(F.col("_state"))
+    from_the_end = lane.orderBy(F.desc("_from")).rowsBetween(Window.unboundedPreceding, 0)
     next_start = F.lead(F.when(F.col("_starts"), F.col("_from"))).over(forwards)
     return (
-        spans.withColumn("_lane", F.when(inner, F.col("_slice")))
-        .withColumn("_starts", ~runs_on)
+        spans.withColumn("_lane", F.when(is_inner, F.col("_from")))
+        .withColumn("_before", F.lag("_state").over(forwards))
+        .withColumn("_starts", F.expr("NOT (_is_first AND _before <=> _state)"))
         .withColumn("_closes", F.coalesce("_to", next_start))
-        .withColumn("_to", F.min("_closes").over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_to", F.min("_closes").over(from_the_end))
         .where("_starts")
+        .withColumn("_is_first", F.expr("_is_first AND _before IS NULL"))
     )
 
 
@@ -146,6 +145,7 @@ def as_of_join(
 
     Joining on the key alone would compare each fact with its key's whole history. Here a fact meets
     only the versions in force on its own day: those that begin then, and the one that opened it.
+    In a history that is loaded daily, that is two at most.
     """
     key_names = [quoted(key) for key in keys]
     values = [quoted(name) for name in history.columns if name.lower() not in {key.lower() for key in keys}]

@@ -12,6 +12,7 @@ from hearthlake.jobs.feed_increments import feed_layout
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.history import versions_of
 from hearthlake.plans.silver import booked_transactions
+from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.sources.registry import FileFeed
 from hearthlake.streaming.batches import start_batches
 from hearthlake.tables.lakehouse import Lakehouse
@@ -75,11 +76,15 @@ def stream_history(
     """
     update_keys = [*keys, event_time]
     stored_updates = f"{target}_updates"
-    hour = F.struct(column(event_time).cast("date"), F.hour(column(event_time)))
+    day = column(event_time).cast("date")
+    midnight = day.cast(updates.select(column(event_time)).schema[0].dataType)
+    minute = F.timestamp_diff("MINUTE", midnight, column(event_time))
 
     def rewrite(rows: DataFrame, _batch_id: int) -> None:
         upsert_latest(lake, stored_updates, rows, update_keys, ["ingested_at"], layout=ByHash(keys))
-        history = versions_of(rows_of_keys(lake, stored_updates, rows, keys), keys, tracked, event_time, slice_by=hour)
-        replace_keys(lake, target, history, keys, touched=rows)
+        states = rows_of_keys(lake, stored_updates, rows, keys)
+        # A bulk edit can put much of a large table into one day of one key.
+        slices = [day] if fits_broadcast(states) else [day, minute]
+        replace_keys(lake, target, versions_of(states, keys, tracked, event_time, slices), keys, touched=rows)
 
     return start_batches(lake, cleanse(updates).where(all_present(update_keys)), target, rewrite, every=every)

@@ -75,12 +75,14 @@ def test_a_change_at_the_same_moment_corrects_and_an_earlier_one_fails(lake, fra
     assert lake.table("gold.homes").collect() == [(1, "b", DAY_2, None, True)]
 
 
-@pytest.mark.parametrize("slice_by", [None, "date_trunc('hour', at)", "to_date(at)", "at"])
+@pytest.mark.parametrize(
+    "slices", [[], ["date_trunc('hour', at)"], ["to_date(at)"], ["at"], ["to_date(at)", "hour(at) div 6", "hour(at)"]]
+)
 @pytest.mark.parametrize("seed", [1, 2])
-def test_versions_do_not_depend_on_the_slices(frame, seed, slice_by):
+def test_versions_do_not_depend_on_the_slices(frame, seed, slices):
     states = random_states(seed)
     table = frame(states, f"{STATES}, at timestamp_ntz")
-    history = versions_of(table, ["id"], ["status"], "at", slice_by and F.expr(slice_by))
+    history = versions_of(table, ["id"], ["status"], "at", [F.expr(each) for each in slices])
     assert bag(history) == bag(replayed(states))
 
 

@@ -69,8 +69,8 @@ def test_a_booked_entry_is_stored_once_however_often_it_comes(lake, deliver):
     assert stored == bag({(key, status.strip(), day) for key, status, day in rows if status and status.isupper()})
 
 
-def test_late_and_corrected_updates_take_their_place_in_the_history(lake, deliver):
-    moments = [NOON + timedelta(minutes=25 * n) for n in range(12)]
+def test_late_and_corrected_updates_take_their_place_in_the_history(lake, deliver, either_size):
+    moments = [NOON + timedelta(days=day, seconds=13 * n) for day in (0, 1) for n in range(8)]
     rows = drawn([1, 1, 2, 3, None], [*moments, None], ["LET", "LET", "VOID", None], [1, 2, None])
     expected = []
     for _, updates in groupby(sorted(latest([row for row in rows if None not in row[:2]], 2)), lambda row: row[0]):
