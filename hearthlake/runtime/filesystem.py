@@ -45,12 +45,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode("utf-8"))
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
         final = self._path(path)
         draft = self._path(final.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):

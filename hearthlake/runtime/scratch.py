@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,9 +18,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the cluster's shared folder. No two calls return the same one."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/hearthlake/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/hearthlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name like `lasting_folder`, for files that go when the current `scratch_space` ends."""
+    folder = lasting_folder(spark, purpose)
     if (made := _made.get()) is not None:
         made.append(folder)
     return folder
@@ -42,14 +47,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, folder).remove(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows to the shared folder, with any Parquet `options`, and read them back.
 
     This cuts the lineage, survives the loss of any executor, and gives later joins the true size
     of the rows instead of an estimate.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
