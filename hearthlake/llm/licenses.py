@@ -21,7 +21,6 @@ SPELLINGS = {
     "authoris": "authoriz",
     "catalogue": "catalog",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfilment": "fulfillment",
     "https": "http",
@@ -30,6 +29,7 @@ SPELLINGS = {
     "licenc": "licens",
     "offence": "offense",
     "organis": "organiz",
+    "owner": "holder",
     "programme": "program",
     "recognis": "recogniz",
     "utilis": "utiliz",

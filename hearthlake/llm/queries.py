@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from hearthlake.llm import quality
 from hearthlake.llm.decontamination import contamination
 from hearthlake.llm.documents import read_table
+from hearthlake.llm.html_extraction import extract_main_text
+from hearthlake.llm.language_model import score_documents
 from hearthlake.llm.licenses import scan_licenses
+from hearthlake.llm.minhash import MinHash
+from hearthlake.llm.near_duplicates import near_duplicate_classes
 from hearthlake.llm.packing import pack
 from hearthlake.llm.sharding import assign_shards
+from hearthlake.llm.suffix_dedup import remove_repeats
 from hearthlake.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -27,6 +32,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's furniture."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack(read_table(spark, folder, "documents"), window=CONTEXT_TOKENS)
@@ -50,6 +60,24 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 50 bytes that an earlier one has are removed, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=50)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the trigrams of all other documents predict each document."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document under links between sets of four-word shingles that are at least 80% alike."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents"), MinHash(shingle_words=4, percent=80))
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in windows of benchmark items, and of which items."""
     report = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

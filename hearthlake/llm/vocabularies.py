@@ -84,9 +84,12 @@ class ByteLevelVocabulary(JsonVocabulary):
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = flat_bytes(texts)
         raw = bytearray(data)
-        specials = [match.span() for match in self._special.finditer(raw)] if self._special else []
+        # Nothing reaches across a wall: the edge of a text, or of a special token's string within one.
         wall = np.zeros(len(data) + 3, bool)
-        wall[offsets] = wall[np.array(specials, np.int64).ravel()] = True
+        wall[offsets] = True
+        matches = self._special.finditer(raw) if self._special else ()
+        specials = [match.span() for match in matches if not wall[match.start() + 1 : match.end()].any()]
+        wall[np.array(specials, np.int64).ravel()] = True
 
         kinds = np.frombuffer(raw.translate(self._ascii_kinds), np.uint8)
         leads, sizes, points = wide_characters(data)
