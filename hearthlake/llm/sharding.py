@@ -87,11 +87,14 @@ def assign_shards(
     total = whole.weight or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    points = materialize(_points(rows, axes, whole, max(total / shards * WHOLE_GROUP_SHARE, whole.largest or 0)), "points")
-    points, nodes = points.withColumn("node", F.lit(0)), [_Node(0, shards, 0)]
+    heaviest_group = max(total / shards * WHOLE_GROUP_SHARE, whole.largest or 0)
+    points = materialize(_points(rows, axes, whole, heaviest_group), "points")
+    tree, nodes = [], [_Node(0, shards, 0)]
     while any(node.shards > 1 for node in nodes):
-        points, nodes = _split_level(points, nodes, axes, total / shards)
-    return _with_slots(points.withColumn("shard", _of_node([node.first for node in nodes]).cast("int")), shards)
+        splits, nodes = _split_level(_routed(points, tree, axes), nodes, axes, total / shards)
+        tree.append(splits)
+    shard = _of_node([node.first for node in nodes]).cast("int")
+    return _with_slots(_routed(points, tree, axes).withColumn("shard", shard), shards)
 
 
 def write_shards(docs: DataFrame, path: str, **settings) -> None:
@@ -113,7 +116,9 @@ def _extents(axes: Sequence[str]) -> list[Column]:
 
 def _points(rows: DataFrame, axes: Sequence[str], extents, heaviest_group: float) -> DataFrame:
     """Scale every axis to the same whole numbers, and move a light group of equal texts onto one point."""
-    groups = per_key(rows, "content", F.sum("size").alias("weight"), *[F.min(axis).alias(f"group_{axis}") for axis in axes])
+    groups = per_key(
+        rows, "content", F.sum("size").alias("weight"), *[F.min(axis).alias(f"group_{axis}") for axis in axes]
+    )
     light = F.col("weight") <= heaviest_group
 
     def scaled(axis: str) -> Column:
@@ -123,13 +128,32 @@ def _points(rows: DataFrame, axes: Sequence[str], extents, heaviest_group: float
 
     tie = F.shiftrightunsigned(F.when(light, F.col("content")).otherwise(F.col("ticket")), 64 - TIE_BITS)
     turn = F.when(light, F.col("turn")).otherwise(F.col("ticket"))
-    return rows.join(groups, "content").select("given", "size", tie.alias("tie"), turn.alias("turn"), *map(scaled, axes))
+    return rows.join(groups, "content").select(
+        "given", "size", tie.alias("tie"), turn.alias("turn"), *map(scaled, axes)
+    )
+
+
+def _routed(points: DataFrame, tree: list[dict], axes: Sequence[str]) -> DataFrame:
+    """Each point with the `node` that it reaches. The tree is one constant, so the plan does not grow with it."""
+
+    def descend(node: Column, splits: Column) -> Column:
+        return 2 * node + (_key(axes, F.get(splits.axes, node)) >= F.get(splits.cuts, node)).cast("int")
+
+    levels = F.from_json(F.lit(json.dumps(tree)), "array<struct<axes: array<int>, cuts: array<long>>>")
+    return points.withColumn("node", F.aggregate(levels, F.lit(0), descend))
+
+
+def _key(axes: Sequence[str], axis: Column) -> Column:
+    return F.shiftleft(F.get(F.array(*axes), axis), TIE_BITS) + F.col("tie")
 
 
 def _split_level(
     points: DataFrame, nodes: list[_Node], axes: Sequence[str], shard_bytes: float
-) -> tuple[DataFrame, list[_Node]]:
-    """Node n becomes the nodes 2n and 2n + 1. Each cut aims at its place in the whole, so errors do not add up."""
+) -> tuple[dict, list[_Node]]:
+    """Each node's axis and cut, and the next level, where node n has become 2n and 2n + 1.
+
+    A cut aims at its place in the whole, so errors do not add up from level to level.
+    """
     widest, searches = [0] * len(nodes), [_Search() for _ in nodes]
     for found in points.groupBy("node").agg(F.sum("size").alias("weight"), *_extents(axes)).collect():
         node = nodes[found.node]
@@ -140,8 +164,7 @@ def _split_level(
             widest[found.node] = axes.index(axis)
             searches[found.node] = _Search(low << TIE_BITS, (high + 1 << TIE_BITS) - 1, found.weight, wanted)
 
-    coordinate = F.get(F.array(*axes), _of_node(widest).cast("int"))
-    points = points.withColumn("key", F.shiftleft(coordinate, TIE_BITS) + F.col("tie"))
+    points = points.withColumn("key", _key(axes, _of_node(widest).cast("int")))
     while any(search.low < search.high for search in searches):
         _narrow(points, searches)
 
@@ -150,18 +173,21 @@ def _split_level(
         goes_left, left = 2 * search.wanted > search.weight, _left_shards(node)
         cuts.append(search.low + goes_left)
         children.append(_Node(node.first, left, node.before))
-        children.append(_Node(node.first + left, node.shards - left, node.before + search.passed + goes_left * search.weight))
-    return points.withColumn("node", 2 * F.col("node") + (F.col("key") >= _of_node(cuts)).cast("int")), children
+        left_bytes = search.passed + goes_left * search.weight
+        children.append(_Node(node.first + left, node.shards - left, node.before + left_bytes))
+    return {"axes": widest, "cuts": cuts}, children
 
 
 def _narrow(points: DataFrame, searches: list[_Search]) -> None:
     """Shrink each search to the histogram bin that holds its cut."""
     low, high = _of_node([search.low for search in searches]), _of_node([search.high for search in searches])
     width = _of_node([(search.high - search.low) // HISTOGRAM_BINS + 1 for search in searches])
+    # Points outside the range go to one weightless bin. A filter would have Spark route each point several times.
+    searched = F.col("key").between(low, high)
+    weight = F.sum(F.when(searched, F.col("size"))).alias("weight")
     bins = (
-        points.where(F.col("key").between(low, high))
-        .groupBy("node", F.call_function("div", F.col("key") - low, width).alias("bin"))
-        .agg(F.sum("size").alias("weight"), F.min("key").alias("low"), F.max("key").alias("high"))
+        points.groupBy("node", F.when(searched, F.call_function("div", F.col("key") - low, width)).alias("bin"))
+        .agg(weight, F.min("key").alias("low"), F.max("key").alias("high"))
         .withColumn("passed", F.sum("weight").over(Window.partitionBy("node").orderBy("bin")) - F.col("weight"))
         .withColumn("wanted", _of_node([search.wanted for search in searches]) - F.col("passed"))
     )
