@@ -26,7 +26,9 @@ def _contract(edges: DataFrame) -> DataFrame:
     """Hang each node's lower neighbours on the least of them, and then move every edge's low end one step down."""
     moved = F.col("low") != F.col("least")
     small = edges.join(per_key(edges, "high", F.min("low").alias("least")), "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low"), moved.alias("moved")
+        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.col("least").alias("low"),
+        moved.alias("moved"),
     )
     onward = per_key(small, "high", F.min("low").alias("onward")).withColumnRenamed("high", "low")
     return (

@@ -13,7 +13,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
     return index.documents().select("doc", "doc_key.doc_id").join(matches, "doc").drop("doc")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5
+) -> DataFrame:
     """For each document: its `n_words`, the `n_hit` among them that lie in a match, and the matching `item_ids`.
 
     It is `contaminated` if some words, and at least `percent` of them, are hit. A null or empty text has no

@@ -72,11 +72,17 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     @F.arrow_udf("string")
     def article(pages_html: pa.Array, host_wrappers: pa.Array) -> pa.Array:
         rows = zip(pages_html, host_wrappers)
-        return pa.array((main_text(read_page(html.as_py()), _parsed(wrapper.as_py())) for html, wrapper in rows), pa.string())
+        return pa.array(
+            (main_text(read_page(html.as_py()), _parsed(wrapper.as_py())) for html, wrapper in rows), pa.string()
+        )
 
     rows = pages.select(F.struct("*").alias("given"), _host(), whole_text("html").alias("html"))
-    texts = lookup_join(rows, wrappers.select("host", "wrapper"), ["host"]).select("given", article("html", "wrapper").alias("text"))
-    return unnested(texts.select("given", F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("added")))
+    texts = lookup_join(
+        rows, wrappers.select("host", "wrapper"), ["host"]
+    ).select("given", article("html", "wrapper").alias("text"))
+    return unnested(
+        texts.select("given", F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("added"))
+    )
 
 
 def _host() -> Column:
@@ -86,7 +92,9 @@ def _host() -> Column:
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
     """The first two columns of the rows that have a host."""
-    return ((host.as_py(), value.as_py()) for batch in batches for host, value in zip(batch[0], batch[1]) if host.is_valid)
+    return (
+        (host.as_py(), value.as_py()) for batch in batches for host, value in zip(batch[0], batch[1]) if host.is_valid
+    )
 
 
 def _partial_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:

@@ -51,7 +51,9 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, train
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff in (0, 1]")
     trains = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    blocks = Blocks.of(docs, F.struct(doc_id(), trains.alias("trains")), lambda texts, given: _words(texts, given, order))
+    blocks = Blocks.of(
+        docs, F.struct(doc_id(), trains.alias("trains")), lambda texts, given: _words(texts, given, order)
+    )
     training_words = blocks.weight
 
     def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +65,9 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, train
         scores = _scores(block, keys, counts_of(keys), order, backoff, training_words)
         return pa.table({"given": block.given, "added": pa.concat_arrays(list(scores))})
 
-    scored = blocks.join_counts(ngrams, score, blocks.schema_with(SCORES), SPARE_KEY_BITS).select("given.doc_id", "added.*")
+    scored = blocks.join_counts(
+        ngrams, score, blocks.schema_with(SCORES), SPARE_KEY_BITS
+    ).select("given.doc_id", "added.*")
     return scored.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
@@ -82,7 +86,9 @@ def _words(texts: pa.Array, given: pa.StructArray, order: int) -> Summary:
         lengths.append(np.diff(words.offsets))
     numbers, distinct = pd.factorize(np.concatenate(hashes))
     lengths = np.concatenate(lengths)
-    return Summary([distinct, numbers.astype(np.int32), lengths], order * len(numbers), int(lengths[_trains(given)].sum()))
+    return Summary(
+        [distinct, numbers.astype(np.int32), lengths], order * len(numbers), int(lengths[_trains(given)].sum())
+    )
 
 
 def _ngram_offsets(block: Block, order: int) -> list[np.ndarray]:

@@ -5,6 +5,7 @@
 
 from collections.abc import Iterator
 from importlib.resources import files
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,16 +48,16 @@ RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "proprietary", "All rights
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Rows of `license_id`, `category` and one `text` by which that licence is known."""
-    rows = [(name, category, text) for name, (category, *aliases) in LICENSES.items() for text in _wordings(name, aliases)]
+    rows = [
+        (name, category, text) for name, (category, *aliases) in LICENSES.items() for text in _wordings(name, aliases)
+    ]
     return local_frame(spark, [*rows, RIGHTS_RESERVED], "license_id string, category string, text string")
 
 
 def _wordings(license_id: str, aliases: list[str]) -> Iterator[str]:
-    titles = [
-        f"{article} {name} {ending}" for article in ARTICLES for name in (license_id, *aliases) for ending in ("", "License")
-    ]
+    titles = [" ".join(parts) for parts in product(ARTICLES, (license_id, *aliases), ("", "License"))]
     yield f"SPDX-License-Identifier: {license_id}"
-    yield from (f"{subject} {verb} {title}" for subject in SUBJECTS for verb in VERBS for title in titles)
+    yield from map(" ".join, product(SUBJECTS, VERBS, titles))
     text = files(__package__) / "license_texts" / f"{license_id}.txt"
     if text.is_file():
         body = text.read_text("utf-8")

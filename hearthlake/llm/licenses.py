@@ -40,7 +40,7 @@ SPELLINGS = {
 # At the start of a line and after any comment marks: a copyright statement, or the number of a list item.
 _COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*\d{4})"
 _UNTIL_TERMS = r"[^\n]*?(?=licen[cs]ed under|released under|all rights reserved|\n|\z)"
-_LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
+_LIST_NUMBER = r"(?!v\.)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
 _LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT}{_UNTIL_TERMS}|{_LIST_NUMBER})"
 
 
@@ -60,7 +60,11 @@ def license_digests(catalog: DataFrame) -> DataFrame:
     return (
         digests.where(F.col("digest") != _digest(F.lit("")))
         .groupBy("digest")
-        .agg(F.min("license_id").alias("license_id"), F.max("license_id").alias("other"), F.max("category").alias("category"))
+        .agg(
+            F.min("license_id").alias("license_id"),
+            F.max("license_id").alias("other"),
+            F.max("category").alias("category"),
+        )
         .where("license_id = other")
         .drop("other")
     )

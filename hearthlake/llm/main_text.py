@@ -35,14 +35,20 @@ class _Match:
     def article(self) -> Iterator[int]:
         articles = [term for term in self._known if term.tag == "article"]
         if articles:
-            return self._blocks(max(articles, key=lambda term: (self._has_headline(term), self._mean(term, term.walk()))))
+            return self._blocks(
+                max(articles, key=lambda term: (self._has_headline(term), self._mean(term, term.walk())))
+            )
         scope = next((term for term in self._known if term.tag == "main"), self._root)
         containers = [term for term in scope.walk() if term is scope or term.tag == "td" or not self._is_prose(term)]
         body = max(containers, key=self._body_score)
         # An article in sections is their parent, and one that an advert interrupts goes on in an element named alike.
-        while body is not scope and (body.tag == GROUP or self._known[body].repeated or self._parent[body].tag == GROUP):
+        while body is not scope and (
+            body.tag == GROUP or self._known[body].repeated or self._parent[body].tag == GROUP
+        ):
             body = self._parent[body]
-        parts = [term for term in self._parent[body].children if term.label == body.label] if "." in body.label else [body]
+        parts = [
+            term for term in self._parent[body].children if term.label == body.label
+        ] if "." in body.label else [body]
         headlines = [] if self._has_headline(body) else self._headlines[-1:]
         return (block for part in [*headlines, *parts] for block in self._blocks(part))
 
@@ -57,7 +63,9 @@ class _Match:
         for theirs, child in pairs:
             if child and child.furniture and not self._wraps_content(child):
                 # Of an article's own header, the headline stays.
-                titles = [part for part in child.walk() if part.tag == "h1" or child.tag == "header" and part.tag in HEADINGS]
+                titles = [
+                    part for part in child.walk() if part.tag == "h1" or child.tag == "header" and part.tag in HEADINGS
+                ]
                 child, theirs = titles[0] if titles and in_content else None, None
             if child:
                 term.children.append(child)
@@ -111,7 +119,9 @@ class _Match:
         """The characters outside links that the host's pages have in some terms, per occurrence of their container."""
         texts = [self._known[term] for term in terms if term.tag == TEXT]
         weights = [FIXED_WEIGHT if text.pages_per_value >= FIXED_PAGES else 1 for text in texts]
-        return sum((text.chars - text.link_chars) * weight for text, weight in zip(texts, weights)) / self._known[container].seen
+        return sum(
+            (text.chars - text.link_chars) * weight for text, weight in zip(texts, weights)
+        ) / self._known[container].seen
 
     @staticmethod
     def _has_headline(term: Term) -> bool:

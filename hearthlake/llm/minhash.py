@@ -22,7 +22,6 @@ from hearthlake.llm.arrays import (
     numbered,
     offsets_of,
     portions,
-    ranges,
     runs,
     sums,
 )
@@ -108,7 +107,7 @@ class MinHash:
         return tile.filter(wanted)
 
     def confirm(self, tile: pa.Table) -> pa.Table:
-        """Links between labels that span the similar pairs of a tile. Rows that are connected are not compared again."""
+        """Links between labels that span the similar pairs of a tile. Connected rows are not compared again."""
         labels, names = numbered(tile["label"].combine_chunks())
         roots, sets = labels.copy(), list(self.shingle_sets(tile["text"].combine_chunks()))
         sizes = np.array([len(shingles) for shingles in sets])

@@ -67,7 +67,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each document's set digest as its `node`, and the `tokens` of its prefix that other documents have too."""
-    blocks = Blocks.of(docs, doc_key(), lambda texts, _: Summary(minhash.sketches(texts), len(texts) * minhash.coordinates))
+    blocks = Blocks.of(
+        docs, doc_key(), lambda texts, _: Summary(minhash.sketches(texts), len(texts) * minhash.coordinates)
+    )
 
     def postings(block: Block) -> tuple[np.ndarray, None]:
         return mix(minhash.tokens(block.arrays[2]).ravel()), None
@@ -85,8 +87,14 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
             "signature": byte_strings(signatures[posts].ravel(), offsets_of(posts * signatures.shape[1])),
             "prefix": byte_strings(prefixes[shared].astype(np.uint8), offsets),
         }
-        tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), np.take_along_axis(tokens, prefixes, 1)[shared].view(np.int64))
-        added = {"n_shingles": sizes, **{name: values.cast(pa.binary()) for name, values in strings.items()}, "tokens": tokens}
+        tokens = pa.ListArray.from_arrays(
+            offsets.astype(np.int32), np.take_along_axis(tokens, prefixes, 1)[shared].view(np.int64)
+        )
+        added = {
+            "n_shingles": sizes,
+            **{name: values.cast(pa.binary()) for name, values in strings.items()},
+            "tokens": tokens,
+        }
         return pa.table({"given": block.given, "added": pa.record_batch(added).to_struct_array()})
 
     sketches = blocks.join_counts(postings, with_prefixes, blocks.schema_with(_SKETCH), _SPARE_KEY_BITS)
@@ -97,7 +105,9 @@ def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataF
     posting = sketches.where("size(tokens) > 0").dropDuplicates(["node"])
     lists = materialize(_posting_lists(posting), "posting-lists")
     listed = posting.join(lists, "node", "semi").select("doc_key", "node", "signature", "prefix")
-    nodes = materialize(docs.select(doc_key(), "text").join(listed, "doc_key").drop("doc_key").dropDuplicates(["node"]), "nodes")
+    nodes = materialize(
+        docs.select(doc_key(), "text").join(listed, "doc_key").drop("doc_key").dropDuplicates(["node"]), "nodes"
+    )
 
     roots = connected_components(_links(_overlapping_tiles(lists), nodes, minhash))
     unsettled = materialize(_unsettled_tiles(_labelled(lists.where("parts > 1"), roots)), "tiles")
@@ -114,14 +124,18 @@ def _posting_lists(nodes: DataFrame) -> DataFrame:
         F.sum("rank").alias("ranks"),
         _parts(F.sum("load")).alias("parts"),
     )
-    distinct = lists.where("nodes > 1").groupBy("nodes", "members", "parts").agg(F.min_by("token", "ranks").alias("token"))
+    distinct = lists.where("nodes > 1").groupBy("nodes", "members", "parts").agg(
+        F.min_by("token", "ranks").alias("token")
+    )
     return postings.join(distinct.select("token", "parts"), "token")
 
 
 def _overlapping_tiles(lists: DataFrame) -> DataFrame:
     """A short list is one tile. In a long one, each node goes to two tiles picked by hash."""
     picks = F.array_distinct(F.array(*[F.pmod(F.xxhash64("node", "token", F.lit(pick)), "parts") for pick in range(2)]))
-    return lists.select("token", F.explode(picks).alias("tile"), F.lit(0).alias("side"), "node", F.col("node").alias("label"), "rank")
+    return lists.select(
+        "token", F.explode(picks).alias("tile"), F.lit(0).alias("side"), "node", F.col("node").alias("label"), "rank"
+    )
 
 
 def _unsettled_tiles(lists: DataFrame) -> DataFrame:
@@ -136,16 +150,22 @@ def _unsettled_tiles(lists: DataFrame) -> DataFrame:
     met_parts = F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(F.col("inner")) - 1)
     tile = F.shiftleft(F.least(part, other), 32) + F.greatest(part, other)
     met = mixed.withColumn("part", own_part).withColumn("other", F.explode(met_parts))
-    return met.select("token", tile.alias("tile"), F.signum(part - other).cast("int").alias("side"), "node", "label", "rank")
+    return met.select(
+        "token", tile.alias("tile"), F.signum(part - other).cast("int").alias("side"), "node", "label", "rank"
+    )
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Count collisions on signatures, and fetch the texts only of the nodes that have enough."""
     signed = tiles.join(nodes.drop("text"), "node").withColumn("earlier", F.substring("prefix", 1, F.col("rank")))
     signed = signed.drop("prefix", "rank")
-    shortlist = signed.groupBy("token", "tile").applyInArrow(lambda tile: minhash.shortlist(tile), signed.schema.toNullable())
+    shortlist = signed.groupBy("token", "tile").applyInArrow(
+        lambda tile: minhash.shortlist(tile), signed.schema.toNullable()
+    )
     with_texts = shortlist.join(nodes.select("node", "text"), "node").groupBy("token", "tile")
-    return materialize(with_texts.applyInArrow(lambda tile: minhash.confirm(tile), "label binary, other binary"), "links")
+    return materialize(
+        with_texts.applyInArrow(lambda tile: minhash.confirm(tile), "label binary, other binary"), "links"
+    )
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:

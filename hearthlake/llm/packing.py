@@ -44,7 +44,9 @@ def pack(docs: DataFrame, tokenizer: str = BYTE_LEVEL_BPE, window: int = 1024, e
 
     # One number per partition reaches the driver and is broadcast, however many documents there are.
     totals = dict(sorted(stored.groupBy("part").sum("doc_tokens").collect()))
-    before = local_frame(docs.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "part int, before long")
+    before = local_frame(
+        docs.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "part int, before long"
+    )
 
     begin, sequence_begin = F.col("before") + F.col("within_part"), F.col("sequence_id") * window
     end = begin + F.col("doc_tokens")

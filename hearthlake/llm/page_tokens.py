@@ -29,7 +29,14 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 _DESCRIBING = frozenset("has with without no is tag category".split())
 
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _DEEPEST = 100
 
 _TOKEN = re.compile(
@@ -111,7 +118,7 @@ class _Reader:
         self._end_block()
         while self._open:
             root = self._close()
-        # Copies of an article share its headline and longest blocks, and count as one page however their adverts differ.
+        # Copies of an article share its headline and longest blocks, and so count as one page.
         page = zlib.crc32("\n".join([*self._headlines, *heapq.nlargest(2, self._blocks, key=len)]).encode())
         for term in root.walk():
             if term.blocks:
@@ -128,7 +135,9 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._parts and (block := " ".join("".join(self._parts).split())):
-            text = Term(TEXT, TEXT, chars=len(block), link_chars=min(self._link_chars, len(block)), blocks=[len(self._blocks)])
+            text = Term(
+                TEXT, TEXT, chars=len(block), link_chars=min(self._link_chars, len(block)), blocks=[len(self._blocks)]
+            )
             self._open[-1].children.append(text)
             self._blocks.append(block)
             if self._open[-1].tag == "h1":
@@ -138,13 +147,15 @@ class _Reader:
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's label without the numbers that differ from page to page, the words that name it, and if it is hidden."""
+    """An element's label without numbers that change by page, the words that name it, and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "role") + ("id",) * (tag not in HEADINGS)).split()
     parts = [re.findall("[a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names]
     words = frozenset(word for part in parts if part and part[0] not in _DESCRIBING for word in part)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    label = ".".join([tag, *sorted({re.sub(r"[-_]\d+|\d{3,}$", "", name)[:40] for name in names})[:4], *["hidden"] * hidden])
+    label = ".".join(
+        [tag, *sorted({re.sub(r"[-_]\d+|\d{3,}$", "", name)[:40] for name in names})[:4], *["hidden"] * hidden]
+    )
     return label, words, hidden
 
 

@@ -52,7 +52,9 @@ class PositionalIndex:
             terms = materialize(terms.coalesce(only_for.files), "terms")
             words = even_join(words, terms, ["term"]).where(F.col("wanted") | is_first)
         header = F.when(is_first, F.struct("doc_key", "n_words")).alias("header")
-        return cls(materialize(words.select("term", "doc", "position", header).sortWithinPartitions("term"), "postings"))
+        return cls(
+            materialize(words.select("term", "doc", "position", header).sortWithinPartitions("term"), "postings")
+        )
 
     def documents(self) -> DataFrame:
         return self.postings.where("header.n_words IS NOT NULL").select("doc", "header.*")
@@ -76,21 +78,27 @@ class PositionalIndex:
 
         def probes(alignments: DataFrame) -> DataFrame:
             at = F.col("shift") + F.col("word.position") + F.col("displacement")
-            return alignments.withColumn("displacement", displacement).withColumns({"position": at, "term": F.col("word.term")})
+            return alignments.withColumn("displacement", displacement).withColumns(
+                {"position": at, "term": F.col("word.term")}
+            )
 
         rarest = plans.selectExpr("plan", "rarest.term", "rarest.position AS offset", "second AS word")
-        proposed = even_join(postings, rarest, ["term"], "inner").selectExpr("doc", "plan", "position - offset AS shift", "word")
+        proposed = even_join(postings, rarest, ["term"], "inner").selectExpr(
+            "doc", "plan", "position - offset AS shift", "word"
+        )
         second_lists = even_join(postings, plans.select("second.term"), ["term"], "semi")
         promising = probes(proposed).join(second_lists, ["doc", "position", "term"], "semi")
         promising = materialize(promising.select("doc", "plan", "shift"), "alignments")
 
-        remaining = even_join(promising, plans.select("plan", "phrase", "item_id", "needed", "words"), ["plan"], "inner")
+        remaining = even_join(
+            promising, plans.select("plan", "phrase", "item_id", "needed", "words"), ["plan"], "inner"
+        )
         remaining = probes(remaining.withColumn("word", F.explode("words")).drop("words", "plan"))
         in_promising_docs = even_join(postings, promising.select("doc"), ["doc"], "semi")
         return _maximal_runs(remaining.join(in_promising_docs, ["doc", "position", "term"], "semi"))
 
     def _plans(self, phrases: Phrases, window: int) -> DataFrame:
-        """One row for the windows of a phrase that have the same `rarest` and `second` rarest word, with their `words`."""
+        """One row for all windows of a phrase with the same `rarest` and `second` rarest word, with their `words`."""
         frequencies = self.postings.groupBy("term").agg(F.count("*").alias("frequency"))
         ahead = Window.partitionBy("phrase").orderBy("position").rowsBetween(0, window - 1)
         windows = (

@@ -77,7 +77,9 @@ def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
     too_short = F.col("given.n_words") < min_words
     repetitive = 100 * F.col("given.n_repeat_words") > max_repeat_percent * F.col("given.n_words")
     lang = F.col("lang") if "lang" in measured.columns else F.lit(None)
-    rows = materialize(measured.select(F.struct("*").alias("given"), "script", lang.cast("string").alias("lang")), "measures")
+    rows = materialize(
+        measured.select(F.struct("*").alias("given"), "script", lang.cast("string").alias("lang")), "measures"
+    )
     bands = materialize(fit_bands(rows.where(~too_short & ~repetitive), min_group), "bands")
 
     of_language = bands.where("lang IS NOT NULL").select("script", "lang", F.col("bands").alias("of_language"))
@@ -89,7 +91,9 @@ def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
         edges = F.coalesce(f"of_language.{name}", f"of_script.{name}", F.lit(list(band.default)))
         failures[name] = ~F.col(f"given.{name}").between(edges[0], edges[1])
     reasons = names_where(failures)
-    verdict = F.struct((too_short | repetitive).alias("base_failed"), reasons.alias("reasons"), (reasons == "").alias("kept"))
+    verdict = F.struct(
+        (too_short | repetitive).alias("base_failed"), reasons.alias("reasons"), (reasons == "").alias("kept")
+    )
     return unnested(rows.select("given", verdict.alias("added")))
 
 
@@ -103,7 +107,9 @@ def fit_bands(rows: DataFrame, min_group: int) -> DataFrame:
         F.count("*").alias("size"), F.grouping("lang").alias("any_language"), *quartiles
     )
     fitted = groups.where((F.col("size") >= min_group) & F.expr("lang IS NOT NULL OR any_language = 1"))
-    return fitted.select("script", "lang", F.struct(*[_edges(name, band) for name, band in BANDS.items()]).alias("bands"))
+    return fitted.select(
+        "script", "lang", F.struct(*[_edges(name, band) for name, band in BANDS.items()]).alias("bands")
+    )
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
@@ -116,4 +122,6 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
 def _edges(name: str, band: Band) -> Column:
     lower, median, upper = (F.col(name)[quartile] for quartile in range(3))
     reach = FENCE * (upper - lower)
-    return F.array(F.least(lower - reach, median - band.below), F.greatest(upper + reach, median + band.above)).alias(name)
+    return F.array(
+        F.least(lower - reach, median - band.below), F.greatest(upper + reach, median + band.above)
+    ).alias(name)

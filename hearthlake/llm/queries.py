@@ -83,4 +83,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     report = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return report.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return report.select(
+        "doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated"
+    )

@@ -86,7 +86,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
         segments = windows.segments(*block.arrays)
         return _segment_rows(block, segments, counts_of(segments.key), length, partitions, hot_anchor)
 
-    segments = blocks.join_counts(lambda block: (windows.segments(*block.arrays).key, None), send, _SEGMENT_ROWS, _SPARE_KEY_BITS)
+    segments = blocks.join_counts(
+        lambda block: (windows.segments(*block.arrays).key, None), send, _SEGMENT_ROWS, _SPARE_KEY_BITS
+    )
     repeats = segments.groupBy("partition").applyInArrow(lambda rows: _find_repeats(rows, length), _REPEAT_ROWS)
     together = blocks.rows.groupBy("block").cogroup(repeats.groupBy("block"))
     cut = together.applyInArrow(
@@ -168,7 +170,9 @@ class _Windows:
         return (lowest & low_bits).view(np.int64)
 
 
-def _segment_rows(block: Block, segments: _Segments, counts: np.ndarray, length: int, partitions: int, hot: int) -> pa.Table:
+def _segment_rows(
+    block: Block, segments: _Segments, counts: np.ndarray, length: int, partitions: int, hot: int
+) -> pa.Table:
     """A block's distinct segments whose anchors occur more than once, each with the earliest document that has it."""
     data, offsets = block.arrays
     ids = pc.fill_null(block.given.field("doc_id"), _LAST_ID).to_numpy()
@@ -197,13 +201,23 @@ def _segment_rows(block: Block, segments: _Segments, counts: np.ndarray, length:
         partition, first = np.empty(len(contents), np.int64), sum(map(len, rows))
         partition[numbers] = some.key % np.uint64(partitions)
         segment = np.arange(first, first + len(contents), dtype=np.int32)
-        rows.append(pa.table({"partition": partition, "segment": segment, "content": contents.cast(pa.binary()), "doc_id": earliest}))
+        rows.append(
+            pa.table(
+                {"partition": partition, "segment": segment, "content": contents.cast(pa.binary()), "doc_id": earliest}
+            )
+        )
         sent.append(some)
         sent_as.append(first + numbers)
 
     settled, sent = _Segments.joined(settled), _Segments.joined(sent)
-    places = packed([np.diff(values, prepend=0) for values in (sent.start, np.concatenate(sent_as), settled.start)] + [settled.windows])
-    blanks = {"segment": pa.nulls(1, pa.int32()), "content": pa.nulls(1, pa.binary()), "doc_id": pa.nulls(1, pa.int64())}
+    places = packed(
+        [
+            np.diff(values, prepend=0) for values in (sent.start, np.concatenate(sent_as), settled.start)
+        ] + [settled.windows]
+    )
+    blanks = {
+        "segment": pa.nulls(1, pa.int32()), "content": pa.nulls(1, pa.binary()), "doc_id": pa.nulls(1, pa.int64())
+    }
     own_row = pa.table({"partition": [block.number % partitions], **blanks, "places": [places]})
     rows = pa.concat_tables([own_row, *rows], promote_options="default")
     return rows.add_column(1, "block", pa.repeat(block.number, len(rows)))
@@ -242,7 +256,9 @@ def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: boo
 
     removed = np.zeros(len(data), bool)
     for window in range(_MOST_WINDOWS):
-        removed[starts[masks >> window & 1 == 1] + window] = removed[settled_starts[settled_windows > window] + window] = True
+        removed[starts[masks >> window & 1 == 1] + window] = removed[
+            settled_starts[settled_windows > window] + window
+        ] = True
     covered = 1
     while step := min(covered, length - covered):
         removed[step:] |= removed[:-step].copy()

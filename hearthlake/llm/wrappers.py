@@ -89,7 +89,9 @@ def generalize(wrapper: Term, other: Term, same_page: bool = False) -> None:
         _add_text(wrapper, other, same_page)
         return
     terms = []
-    for ours, theirs in align(with_groups_of(other.children, wrapper.children), with_groups_of(wrapper.children, other.children)):
+    for ours, theirs in align(
+        with_groups_of(other.children, wrapper.children), with_groups_of(wrapper.children, other.children)
+    ):
         if ours and theirs:
             generalize(ours, theirs, same_page)
         else:
@@ -113,7 +115,8 @@ def align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term
                     matched = best[row + 1][column + 1] + 1 + _likeness(ours[row], theirs[column])
                     best[row][column] = max(best[row][column], matched)
         while i < len(ours) and j < len(theirs):
-            if ours[i].label == theirs[j].label and best[i][j] == best[i + 1][j + 1] + 1 + _likeness(ours[i], theirs[j]):
+            same_label = ours[i].label == theirs[j].label
+            if same_label and best[i][j] == best[i + 1][j + 1] + 1 + _likeness(ours[i], theirs[j]):
                 pairs.append((ours[i], theirs[j]))
             else:
                 pairs.append((ours[i], None) if best[i][j] == best[i + 1][j] else (None, theirs[j]))

@@ -30,7 +30,9 @@ def word_measures(text: str | None) -> tuple:
     triples = windows(words, 3)
     counts = Counter(triples)
     repeated = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
-    measures = sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+    measures = sum(map(len, words)), len(
+        re.findall("[#*$%&|<>]", text or "")
+    ), len(lines) - len(set(lines)), len(repeated)
     return len(words), *measures, len(words) < 50 or 100 * len(repeated) > 50 * len(words)
 
 
@@ -47,7 +49,9 @@ def repeats(rows, length: int = 50) -> list[tuple]:
             if earliest[text[at : at + length]] < rank(doc_id):
                 removed[at : at + length] = b"\1" * length
         spans = tuple(match.span() for match in re.finditer(b"\1+", removed))
-        results.append((doc_id, len(text), sum(removed), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)))
+        results.append(
+            (doc_id, len(text), sum(removed), spans, bytes(byte for byte, gone in zip(text, removed) if not gone))
+        )
     return results
 
 
@@ -80,7 +84,9 @@ def contamination(rows, items, size: int = 13) -> list[tuple]:
                 if window in owners:
                     hit.update(range(at, at + length))
                     found |= owners[window]
-        results.append((doc_id, len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)))
+        results.append(
+            (doc_id, len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words))
+        )
     return results
 
 

@@ -16,7 +16,14 @@ REPORT = ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"]
 
 def test_the_corpus_against_its_benchmark(spark, corpus_dir, table):
     expected = [
-        (doc_id, n_words, n_hit, len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), verdict)
+        (
+            doc_id,
+            n_words,
+            n_hit,
+            len(items),
+            hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(),
+            verdict,
+        )
         for doc_id, n_words, n_hit, items, verdict in brute_force.contamination(
             table("documents", "doc_id", "text"), table("benchmark", "item_id", "text")
         )
@@ -46,7 +53,9 @@ def test_odd_documents_and_items(documents, with_clashes, frame, either_size):
 
 def test_texts_of_very_few_distinct_words(documents, frame):
     chance = random.Random(3)
-    rows, items = ([(n, " ".join(chance.choices("abc", k=chance.randrange(size)))) for n in range(40)] for size in (60, 14))
+    rows, items = (
+        [(n, " ".join(chance.choices("abc", k=chance.randrange(size)))) for n in range(40)] for size in (60, 14)
+    )
     report = contamination(documents(rows), frame(items, ITEMS), window=5)
     assert bag(report.select(REPORT)) == bag(brute_force.contamination(rows, items, 5))
 
@@ -60,9 +69,17 @@ def test_one_word_in_twenty_is_contamination(documents, with_clashes, frame):
 
 
 def test_proximity_finds_inserted_and_swapped_words(documents, frame):
-    texts = ["so red fox ran far off", "red fox then ran far off", "fox red ran far off", "red fox 1 2 3 4 5 ran far off", "red fox ran"]
+    texts = [
+        "so red fox ran far off",
+        "red fox then ran far off",
+        "fox red ran far off",
+        "red fox 1 2 3 4 5 ran far off",
+        "red fox ran",
+    ]
     matches = benchmark_matches(documents(enumerate(texts)), frame([(7, "Red fox ran far off")], ITEMS), slop=1)
-    assert bag(matches.select("doc_id", "start", "end", "item_id", "distance")) == bag([(0, 1, 6, 7, 0), (1, 0, 6, 7, 1), (2, 0, 5, 7, 1)])
+    assert bag(
+        matches.select("doc_id", "start", "end", "item_id", "distance")
+    ) == bag([(0, 1, 6, 7, 0), (1, 0, 6, 7, 1), (2, 0, 5, 7, 1)])
     assert not any(node in physical_plan(matches) for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 

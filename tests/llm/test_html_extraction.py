@@ -26,8 +26,8 @@ LAYOUTS = {
         <h1>{title}</h1><div class="entry">{first}<div class="ad-slot">{advert}</div>{rest}</div></div>
         <div class="comment-list">{comments}</div><div class="sidebar"><p>{advert}</p></div></div></form>""",
     "obscure": """<div class="k1">{menu}</div><div class="k2"><p>{terms}</p></div><div class="k3"><div class="k4">
-        <h1>{title}</h1>{first}<div class="k5">Tell a friend about this story</div>{rest}<div class="k6">{menu}</div></div>
-        <div class="k7">{comments}</div></div><div class="k8">{advert}</div>""",
+        <h1>{title}</h1>{first}<div class="k5">Tell a friend about this story</div>{rest}
+        <div class="k6">{menu}</div></div><div class="k7">{comments}</div></div><div class="k8">{advert}</div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div><p>{terms}</p></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{terms}</table>""",
     "interrupted": """<div class="q1"><h1>{title}</h1></div><div class="q2">{first}</div><div class="q3">{advert}</div>
@@ -53,9 +53,12 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
         menu="<ul>" + "".join(f"<li><a href='/'>{text(1, 5)}</a>" for _ in range(chance.randint(2, 6))) + "</ul>",
         advert=text(5, 12),
         terms=prose("terms", 400),
-        comments="".join(f"<div class='r'><b>{text(1, 1)}</b><p>{text(10, 70)}</p></div>" for _ in range(chance.randrange(9))),
+        comments="".join(
+            f"<div class='r'><b>{text(1, 1)}</b><p>{text(10, 70)}</p></div>" for _ in range(chance.randrange(9))
+        ),
     )
-    return f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{page}</body></html>", "\n".join([title, first, *rest])
+    page = f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{page}</body></html>"
+    return page, "\n".join([title, first, *rest])
 
 
 def wrapper_of(pages) -> Term:
@@ -91,8 +94,15 @@ def test_only_the_wrapper_tells_unnamed_template_text_from_the_article():
     ("page", "text"),
     [
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
-        ("<P TITLE='a > b'>caf&eacute;&nbsp;&#233;&#x41;\n<B>bo</B>ld &amp;lt;<!-- <p>no --><BR>next", "café éA bold &lt;\nnext"),
-        ("<p>a<script>'</p><p>no'</script>b<style>p{}</style><button>No</button><span hidden><span>x</span>y</span>c", "abc"),
+        (
+            "<P TITLE='a > b'>caf&eacute;&nbsp;&#233;&#x41;\n<B>bo</B>ld &amp;lt;<!-- <p>no --><BR>next",
+            "café éA bold &lt;\nnext",
+        ),
+        (
+            "<p>a<script>'</p><p>no'</script>b<style>p{}</style>"
+            "<button>No</button><span hidden><span>x</span>y</span>c",
+            "abc",
+        ),
         ("<p>same<p>same</i></div><p>cut off <a href='", "same\nsame\ncut off"),
         ("<article></article><div>not the article</div>", ""),
         ("<nav>menu</nav><script>never closed <p>no", ""),
@@ -104,8 +114,10 @@ def test_markup(page, text):
     assert main_text(read_page(page), wrapper_of([page])) == text
 
 
-MARKUP = "<div> </div> <p> </p> <h1> <h2> <li> <td> <article> </article> <main> <header> <form> <br> <!-- < > x y".split()
-SOUP = st.lists(st.sampled_from([*MARKUP, "<div class=a>", "<div class=ad>", "<a href>"]), max_size=40).map("".join)
+MARKUP = "<div> </div> <p> </p> <h1> <h2> <li> <td> <article> </article> <main> <header> <form> <br> x y".split()
+SOUP = st.lists(
+    st.sampled_from([*MARKUP, "<div class=a>", "<div class=ad>", "<a href>", "<!--", "<", ">"]), max_size=40
+).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -133,7 +145,10 @@ def test_the_articles_of_the_given_pages(spark, corpus_dir, table):
         parts = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
-    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in table("pages", "page_id", "url", "html")]
+    expected = [
+        (page_id, url, article(page), len(article(page)))
+        for page_id, url, page in table("pages", "page_id", "url", "html")
+    ]
     assert bag(queries.page_texts(spark, corpus_dir)) == bag(expected)
 
 
@@ -141,7 +156,12 @@ def test_hosts_spread_over_partitions_and_odd_rows(frame, with_clashes, either_s
     rows = [(n, f"HTTP://me@{layout}.example:80/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(12)]
     rows += [(1, "https://copies.example/", *site_page("named", 1))] * 30
     long = [prose(number, 20) for number in range(8000)]
-    rows += [(None, None, "<p>no url", "no url"), (2, "::", "<p>😀", "😀"), (3, "http://bare.example", None, ""), (3, "", "", "")]
+    rows += [
+        (None, None, "<p>no url", "no url"),
+        (2, "::", "<p>😀", "😀"),
+        (3, "http://bare.example", None, ""),
+        (3, "", "", ""),
+    ]
     rows += [(4, "http://long.example", "<p>" + "<p>".join(long), "\n".join(long))]
     pages = with_clashes(frame(rows, f"{PAGES}, text string")).repartition(5)
     texts = extract_main_text(pages).select("page_id", "url", "text", "n_chars")
@@ -149,7 +169,9 @@ def test_hosts_spread_over_partitions_and_odd_rows(frame, with_clashes, either_s
 
 
 def test_stored_wrappers_serve_later_pages(frame):
-    first, later = ([(n, "http://a.example/", site_page("obscure", n)[0]) for n in numbers] for numbers in (range(9), [50]))
+    first, later = (
+        [(n, "http://a.example/", site_page("obscure", n)[0]) for n in numbers] for numbers in (range(9), [50])
+    )
     wrappers = infer_wrappers(frame(first, PAGES).repartition(3))
     assert wrappers.select("host", "n_pages").collect() == [("a.example", 9)]
     assert extract_main_text(frame(later, PAGES), wrappers).first().text == site_page("obscure", 50)[1]

@@ -18,18 +18,24 @@ def assert_scores(scored, expected):
     expected = sorted(expected, key=nulls_first)
     assert [row[:3] for row in actual] == [row[:3] for row in expected]
     assert [row.log10_score for row in actual] == pytest.approx([row[3] for row in expected])
-    assert [row.perplexity for row in actual] == pytest.approx([10 ** (-row[3] / row[1]) if row[1] else None for row in expected])
+    assert [row.perplexity for row in actual] == pytest.approx(
+        [10 ** (-row[3] / row[1]) if row[1] else None for row in expected]
+    )
 
 
 def test_a_case_worked_by_hand(documents):
     scored = score_documents(documents([(1, "a b c"), (2, "A b, d b c"), (3, "a b c b z")])).where("doc_id = 3").first()
     # The other two have eight words: a; b after a; c after a b; b by itself; and the unknown z.
     factors = [2 / 8, 2 / 2, 1 / 2, 0.4**2 * 3 / 8, 0.4**3 / 8]
-    assert (scored.n_words, scored.n_unknown, scored.log10_score) == (5, 1, pytest.approx(math.log10(math.prod(factors))))
+    assert (
+        scored.n_words, scored.n_unknown, scored.log10_score
+    ) == (5, 1, pytest.approx(math.log10(math.prod(factors))))
 
 
 def test_the_scores_of_the_corpus(spark, corpus_dir, table):
-    assert_scores(queries.backoff_scores(spark, corpus_dir), brute_force.backoff_scores(table("documents", "doc_id", "text")))
+    assert_scores(
+        queries.backoff_scores(spark, corpus_dir), brute_force.backoff_scores(table("documents", "doc_id", "text"))
+    )
 
 
 def test_odd_rows(documents, with_clashes):
@@ -39,7 +45,10 @@ def test_odd_rows(documents, with_clashes):
 @pytest.mark.parametrize("order", [1, 4])
 def test_counting_in_several_levels_on_chosen_documents(documents, tiny_blocks, order):
     chance = random.Random(order)
-    rows = [*SMALL_ODD_ROWS, *((n, " ".join(chance.choices("abcdefg", k=40)) + " " + prose(n % 30, 20)) for n in range(20, 90))]
+    rows = [
+        *SMALL_ODD_ROWS,
+        *((n, " ".join(chance.choices("abcdefg", k=40)) + " " + prose(n % 30, 20)) for n in range(20, 90)),
+    ]
     expected = brute_force.backoff_scores(rows, order, 0.5, trains=lambda doc_id: doc_id is not None and doc_id < 60)
     assert_scores(score_documents(documents(rows), order, 0.5, training=F.col("doc_id") < 60), expected)
 
@@ -52,5 +61,9 @@ def test_tables_without_words(documents):
 
 
 def test_packed_arrays_come_back_as_they_were():
-    arrays = [np.array([-1, 0, 2**40]), np.array([], np.uint64), np.zeros(9, np.int32), np.arange(200, dtype=np.uint8)[::2]]
-    assert [(array.dtype, array.tolist()) for array in unpacked(packed(arrays))] == [(array.dtype, array.tolist()) for array in arrays]
+    arrays = [
+        np.array([-1, 0, 2**40]), np.array([], np.uint64), np.zeros(9, np.int32), np.arange(200, dtype=np.uint8)[::2]
+    ]
+    assert [
+        (array.dtype, array.tolist()) for array in unpacked(packed(arrays))
+    ] == [(array.dtype, array.tolist()) for array in arrays]

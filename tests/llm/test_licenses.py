@@ -6,7 +6,9 @@ from hearthlake.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import bag
 
-TEXTS = {text.name.removesuffix(".txt"): text.read_text() for text in (files("hearthlake.llm") / "license_texts").iterdir()}
+TEXTS = {
+    text.name.removesuffix(".txt"): text.read_text() for text in (files("hearthlake.llm") / "license_texts").iterdir()
+}
 STATED = {
     "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "copyleft"),
     "All rights reserved.": ("LicenseRef-All-Rights-Reserved", "proprietary"),
@@ -33,10 +35,13 @@ def test_an_entire_licence_is_known_in_any_dress(documents):
     dresses = [
         str,
         str.upper,
-        lambda text: "Copyright (c) 2019-2024 Ann Example, Inc.\r\nAll rights reserved.\r\n\r\n" + text.replace("\n", "\r\n"),
+        lambda text: f"Copyright (c) 2019-2024 Example, Inc.\nAll rights reserved.\n\n{text}".replace("\n", "\r\n"),
         lambda text: "/*\n * © Example Org\n" + textwrap.indent(text, " * ") + " */",
-        lambda text: text.replace("icense", "icence").replace('"', "”").replace(" and ", " & ").replace("https", "http"),
-        lambda text: text.replace("\n1. ", "\n(a) ").replace("\n2. ", "\n- ").replace("copyright holder", "copyright owner"),
+        lambda text: text.replace("icense", "icence").replace('"', "”"),
+        lambda text: text.replace(" and ", " & ").replace("https", "http"),
+        lambda text: text.replace("\n1. ", "\n(a) ").replace("\n2. ", "\n- ").replace(
+            "copyright holder", "copyright owner"
+        ),
         lambda text: text.replace("COPYRIGHT HOLDER", "COPYRIGHT\nOWNER").replace(", ", ",\n"),
     ]
     found = scanned(documents, [dress(text) for text in TEXTS.values() for dress in dresses])
@@ -65,7 +70,12 @@ def test_parts_are_looked_up_but_nothing_matches_by_likeness(documents):
 
 
 def test_a_catalog_of_ones_own_may_be_too_large_to_broadcast(documents, frame, no_broadcast):
-    entries = [("House", "restricted", "For staff only."), ("A", "permissive", "Shared"), ("B", "permissive", "shared!"), ("C", None, None)]
+    entries = [
+        ("House", "restricted", "For staff only."),
+        ("A", "permissive", "Shared"),
+        ("B", "permissive", "shared!"),
+        ("C", None, None),
+    ]
     catalog = frame(entries, "license_id string, category string, text string")
     found = scanned(documents, ["FOR STAFF ONLY", "Shared", "", TEXTS["MIT"]], catalog=catalog)
     assert [row.licenses for row in found] == [["House"], [], [], []]

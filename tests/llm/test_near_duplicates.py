@@ -32,7 +32,11 @@ def test_odd_rows(documents, with_clashes):
 
 def test_pairs_on_the_threshold_are_linked_and_those_just_under_it_are_not(documents):
     # Of 50 shingles, the second text of a pair has 40 or 39.
-    rows = [(2 * pair + side, numbered_words(pair, 0, 54 - side * (10 + pair % 2))) for pair in range(200) for side in (0, 1)]
+    rows = [
+        (2 * pair + side, numbered_words(pair, 0, 54 - side * (10 + pair % 2)))
+        for pair in range(200)
+        for side in (0, 1)
+    ]
     classes = near_duplicate_classes(documents(rows))
     assert bag(classes.where("NOT kept").select("doc_id", "component_id")) == bag((n + 1, n) for n in range(0, 400, 4))
 
@@ -62,7 +66,17 @@ def test_collisions_are_as_frequent_and_as_independent_as_the_threshold_assumes(
 
 def test_exactly_one_row_of_a_class_stays(documents, with_clashes):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (6, text), (None, text), (None, other), (None, other), (1, None), (2, None)]
+    rows = [
+        (5, text),
+        (5, text),
+        (5, edited(text, 1, 1)),
+        (6, text),
+        (None, text),
+        (None, other),
+        (None, other),
+        (1, None),
+        (2, None),
+    ]
     docs = with_clashes(documents(rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id")) == bag([(5,), (None,), (1,), (2,)])

@@ -26,7 +26,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, docu
         (54, f"{prose(54, 100)} {ITEM}"),
     ]
     documents(clean + planted).write.parquet(f"{folder}/documents.parquet")
-    expected = [(doc_id, [*library(BYTE_LEVEL_BPE)(text), 0]) for doc_id, text in [*clean, (53, f"{prose(53, 100)} []")]]
+    expected = [
+        (doc_id, [*library(BYTE_LEVEL_BPE)(text), 0]) for doc_id, text in [*clean, (53, f"{prose(53, 100)} []")]
+    ]
     packed = unpacked_documents(corpus_pipeline.run(spark, folder).collect(), 1024)
     assert bag(packed) == bag((doc_id, len(ids), id_bytes(ids)) for doc_id, ids in expected)
 

@@ -52,13 +52,17 @@ def test_fertility_is_that_of_the_libraries(documents):
     for text, row in zip(texts, rows):
         pieces = library(BYTE_FALLBACK_BPE)(text)
         assert row.chars_per_token == pytest.approx(len(text) / len(library(BYTE_LEVEL_BPE)(text)))
-        assert row.byte_fallback_share == pytest.approx(sum(3 + 128 <= piece < 3 + 256 for piece in pieces) / len(pieces))
+        assert row.byte_fallback_share == pytest.approx(
+            sum(3 + 128 <= piece < 3 + 256 for piece in pieces) / len(pieces)
+        )
     assert rows[0].byte_fallback_share == 0 < rows[2].byte_fallback_share
 
 
 def test_entropy_is_the_mean_over_windows():
     chance = random.Random(1)
-    texts = [[chance.randrange(6) for _ in range(length)] for length in (2, 7, 8, 9, 16, 50)] + [[5] * 20, list(range(20))]
+    texts = [
+        [chance.randrange(6) for _ in range(length)] for length in (2, 7, 8, 9, 16, 50)
+    ] + [[5] * 20, list(range(20))]
 
     def entropy(ids):
         return -sum(count / len(ids) * math.log(count / len(ids), len(ids)) for count in Counter(ids).values())
@@ -75,12 +79,15 @@ def test_each_language_has_its_own_bands(frame):
         # Made-up random bytes, like an encoded attachment.
         return " ".join(base64.b85encode(chance.randbytes(8)).decode() for _ in range(90))
 
-    rows = [(number, "aa", prose(number, 120)) for number in range(40)] + [(number, "bb", noise()) for number in range(40, 80)]
+    rows = [
+        (number, "aa", prose(number, 120)) for number in range(40)
+    ] + [(number, "bb", noise()) for number in range(40, 80)]
     rows += [(100, "aa", noise()), (101, "aa", " | ".join(words(1, 90))), (102, "aa", " ꙮꙮ".join(words(2, 90)))]
     judged = judge(measure(frame(rows, "doc_id long, lang string, text string")))
     reasons = dict(judged.where("NOT kept").select("doc_id", "reasons").collect())
     assert reasons.keys() == {100, 101, 102}
-    assert "chars_per_token" in reasons[100] and "token_entropy" in reasons[101] and "byte_fallback_share" in reasons[102]
+    assert "chars_per_token" in reasons[100] and "token_entropy" in reasons[101]
+    assert "byte_fallback_share" in reasons[102]
 
 
 def test_dropping_goes_by_the_row_and_not_by_its_id(documents, with_clashes):

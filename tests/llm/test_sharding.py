@@ -24,7 +24,9 @@ def test_the_corpus_is_cut_into_even_shards_natively(spark, corpus_dir, table):
     placed = queries.shard_assignments(spark, corpus_dir)
     rows = placed.collect()
     texts = [(doc_id, text.encode()) for doc_id, text in table("documents", "doc_id", "text")]
-    assert bag(row[:4] + row[6:] for row in rows) == bag((n, len(text) + 8, zlib.crc32(text), "bytes", None) for n, text in texts)
+    assert bag(row[:4] + row[6:] for row in rows) == bag(
+        (n, len(text) + 8, zlib.crc32(text), "bytes", None) for n, text in texts
+    )
     sizes = shard_bytes(rows)
     assert len(sizes) == 24
     assert max(abs(size - sum(sizes) / 24) for size in sizes) <= max(row["size"] for row in rows)
@@ -45,7 +47,9 @@ def test_one_row_repeated_throughout_is_cut_to_the_target_bytes(documents):
 
 def test_a_numeric_dimension_is_split_by_value(spark):
     score = F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE id * 1.5 END")
-    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.format_string("%03d", "id").alias("text"), score.alias("score"))
+    docs = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.format_string("%03d", "id").alias("text"), score.alias("score")
+    )
     assert all(row.shard == row.doc_id // 100 for row in assign_shards(docs, 3, dimensions=["score"]).collect())
 
 

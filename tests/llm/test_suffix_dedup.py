@@ -36,7 +36,9 @@ def test_the_repeats_of_the_corpus(spark, corpus_dir, table):
 
 
 def test_odd_rows(documents, with_clashes):
-    rows = [*ODD_ROWS, (14, edited(ODD_ROWS[-1][1], 1, 500)), (15, "a" * 50), (16, "a" * 49), (0, "x" * 30), (0, "x" * 30)]
+    rows = [
+        *ODD_ROWS, (14, edited(ODD_ROWS[-1][1], 1, 500)), (15, "a" * 50), (16, "a" * 49), (0, "x" * 30), (0, "x" * 30)
+    ]
     assert bag(remove_repeats(with_clashes(documents(rows))).select(RESULT)) == bag(brute_force.repeats(rows))
 
 
@@ -53,10 +55,14 @@ def test_many_blocks_and_hot_anchors_change_nothing(documents, tiny_blocks, monk
 def test_cut_documents_stay_valid_text_with_their_columns(documents, with_clashes):
     passage = "0123456789" * 5
     # The letters on either side of the passage differ in one of their two bytes only.
-    docs = with_clashes(documents([(1, f"é{passage}é"), (2, f"kept ĩ{passage}è too"), (3, f" {passage}\n"), (4, None), (5, "")]))
+    docs = with_clashes(
+        documents([(1, f"é{passage}é"), (2, f"kept ĩ{passage}è too"), (3, f" {passage}\n"), (4, None), (5, "")])
+    )
     cut = drop_repeated_passages(docs)
     assert cut.dtypes == docs.dtypes and cut.first().kept == {"kept": 1}
-    assert bag(cut.select("doc_id", "text", "n_chars")) == bag([(1, f"é{passage}é", 52), (2, "kept  too", 9), (4, None, None), (5, "", 0)])
+    assert bag(cut.select("doc_id", "text", "n_chars")) == bag(
+        [(1, f"é{passage}é", 52), (2, "kept  too", 9), (4, None, None), (5, "", 0)]
+    )
 
 
 def test_no_documents_give_no_rows(documents):

@@ -53,7 +53,9 @@ def test_lookup_gives_the_librarys_ids(name, texts):
 
 def test_a_special_string_does_not_form_across_two_texts():
     texts = ["<|endof", "text|>", "it'", "s"]
-    assert forgetful_encoder(BYTE_LEVEL_BPE).count(pa.array(texts)).tolist() == [len(library(BYTE_LEVEL_BPE)(t)) for t in texts]
+    assert forgetful_encoder(BYTE_LEVEL_BPE).count(pa.array(texts)).tolist() == [
+        len(library(BYTE_LEVEL_BPE)(t)) for t in texts
+    ]
 
 
 def test_the_table_finds_its_keys_and_no_others():
@@ -69,14 +71,19 @@ def test_other_files_are_refused():
 
 def test_the_corpus_is_counted_as_by_the_library_without_a_shuffle(spark, corpus_dir, table):
     counted = queries.token_counts(spark, corpus_dir)
-    sizes = [(doc_id, len(text.encode()), len(library(BYTE_LEVEL_BPE)(text))) for doc_id, text in table("documents", "doc_id", "text")]
+    sizes = [
+        (doc_id, len(text.encode()), len(library(BYTE_LEVEL_BPE)(text)))
+        for doc_id, text in table("documents", "doc_id", "text")
+    ]
     assert bag(counted) == bag((*row, row[2] > 1024) for row in sizes)
     assert "Exchange" not in physical_plan(counted)
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_odd_rows_are_counted(documents, with_clashes, name):
-    counted = count_tokens(with_clashes(documents(ODD_ROWS)), name, limit=1).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+    counted = count_tokens(
+        with_clashes(documents(ODD_ROWS)), name, limit=1
+    ).select("doc_id", "n_bytes", "n_tokens", "over_limit")
     sizes = [(doc_id, len((text or "").encode()), len(library(name)(text))) for doc_id, text in ODD_ROWS]
     assert bag(counted) == bag((*row, row[2] > 1) for row in sizes)
 
