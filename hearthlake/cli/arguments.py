@@ -59,6 +59,13 @@ def build_parser() -> ArgumentParser:
     status = add(commands.status, _lakehouse)
     status.add_argument("--days", type=int, default=30, help="how far to look back from the run time")
 
+    add(commands.health, _lakehouse)
+
+    trend = add(commands.trend, _lakehouse)
+    trend.add_argument("--subject", required=True, help="what was reconciled")
+    trend.add_argument("--key", required=True, nargs="+", help="the key columns")
+    trend.add_argument("--since", required=True, type=datetime.fromisoformat, help="the run time of the earlier run")
+
     compact = add(commands.compact, _lakehouse)
     compact.add_argument("tables", nargs="+", metavar="TABLE")
 

@@ -13,19 +13,21 @@ from hearthlake.jobs.configured import run_configured
 from hearthlake.jobs.curated import curate_files
 from hearthlake.jobs.daily import run_day, run_one, run_reports
 from hearthlake.jobs.incremental import run_incremental
-from hearthlake.jobs.run_log import FAILED, Outcome, job_health, run_label
+from hearthlake.jobs.run_log import FAILED, Outcome, job_health, read_run_log, run_label
+from hearthlake.plans.job_health import health_report
 from hearthlake.queries.listing import named_queries
 from hearthlake.reconciliation.release import check_release, staged_names
-from hearthlake.reconciliation.reports import report_defects
+from hearthlake.reconciliation.reports import defect_trend, report_defects
 from hearthlake.reconciliation.rows import MATCHED
 from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
 from hearthlake.sources.control import MAX_JOBS
 from hearthlake.sources.files import read_files
 from hearthlake.sources.housing import HOUSING
 from hearthlake.sources.registry import Registry
-from hearthlake.sources.systems import Systems, load_settings
+from hearthlake.sources.systems import Systems, destinations, load_settings, read_settings
 from hearthlake.streaming.silver import stream_feed
-from hearthlake.tables import maintenance
+from hearthlake.tables import merges
+from hearthlake.tables.destinations import RoutedLakehouse
 from hearthlake.tables.lakehouse import Lakehouse
 
 
@@ -69,7 +71,7 @@ def reload(spark: SparkSession, options: Namespace) -> bool:
     """Cleanse a range of a feed's landing days again, and replace those days in Bronze."""
     lake, registry, systems = _open(spark, options)
     feed = registry.feed(options.feed)
-    landed = systems.landing.read(feed.path, LANDING_DATE, feed.schema, feed.file_format)
+    landed = systems.landing.read(feed.path, LANDING_DATE, feed.schema, feed.file_format, feed.multi_line)
     target = f"bronze.{feed.name}"
     written = reload_days(lake, target, landed, feed.keys, *options.days, run_label(options.run_time))
     print(f"{target}: {written} rows")
@@ -119,18 +121,32 @@ def release(spark: SparkSession, options: Namespace) -> bool:
 
 def status(spark: SparkSession, options: Namespace) -> bool:
     """Show from the run log how each job has been doing."""
-    health = job_health(Lakehouse(spark, options.lakehouse), options.run_time.date() - timedelta(options.days))
-    health.orderBy("job_id").show(MAX_JOBS, truncate=60)
-    return health.where(f"last_status = '{FAILED}'").isEmpty()
+    recent = job_health(Lakehouse(spark, options.lakehouse), options.run_time.date() - timedelta(options.days))
+    recent.orderBy("job_id").show(MAX_JOBS, truncate=60)
+    return recent.where(f"last_status = '{FAILED}'").isEmpty()
+
+
+def health(spark: SparkSession, options: Namespace) -> bool:
+    """Report each job's failures, durations and sudden changes in rows written, over the whole run log."""
+    health_report(read_run_log(Lakehouse(spark, options.lakehouse))).orderBy("job_id").show(MAX_JOBS, truncate=60)
+    return True
+
+
+def trend(spark: SparkSession, options: Namespace) -> bool:
+    """Count the new, fixed and persisting defects between two stored runs of `reconcile`."""
+    lake = Lakehouse(spark, options.lakehouse)
+    defects = defect_trend(lake, options.subject, options.key, run_label(options.since), run_label(options.run_time))
+    counts = dict(defects.groupBy("trend").count().collect())
+    for name in ("NEW", "FIXED", "PERSISTING"):
+        print(f"{name:20}{counts.get(name, 0)}")
+    return "NEW" not in counts
 
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
-    """Rewrite tables into few files, and list the paths that can be expired."""
+    """Rewrite tables into few files in one folder each, so that their other folders can be expired."""
     lake = Lakehouse(spark, options.lakehouse)
     for name in options.tables:
-        maintenance.compact(lake, name)
-        for path in maintenance.retired_paths(lake, name):
-            print(path)
+        print(f"{name} now uses only {merges.compact(lake, name) or 'its schema'}")
     return True
 
 
@@ -145,10 +161,10 @@ def query(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _open(spark: SparkSession, options: Namespace) -> tuple[Lakehouse, Registry, Systems]:
-    lake = Lakehouse(spark, options.lakehouse)
-    if options.settings:
-        return lake, *load_settings(lake, options.settings, os.environ)
-    return lake, HOUSING, Systems.from_extracts(spark, options.extracts)
+    if not options.settings:
+        return Lakehouse(spark, options.lakehouse), HOUSING, Systems.from_extracts(spark, options.extracts)
+    lake = RoutedLakehouse(spark, options.lakehouse, destinations(read_settings(spark, options.settings, os.environ)))
+    return lake, *load_settings(lake, options.settings, os.environ)
 
 
 def _rows(spark: SparkSession, place: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading JSON text against a declared schema, so that one bad value spoils nothing else."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StringType, StructType
 
 from hearthlake.functions.casts import CLOCK, DAY, TEXT_FORMS, parsed_sql
@@ -24,18 +26,36 @@ def object_sql(text: str, members: str) -> str:
 
 
 def records_sql(text: str, member: str, schema: StructType) -> str:
-    """The objects in an array member of a JSON object. `record_fields_sql` completes each one's typing.
+    """The objects in an array member of a JSON object. `record_fields_sql` completes each one's typing."""
+    return f"{envelope_sql(text, member, schema)}.{quoted(member)}"
+
+
+def envelope_sql(text: str, member: str, schema: StructType, others: Mapping[str, str] | None = None) -> str:
+    """Like `object_sql`, for an object with an array `member` of records and `others` of the given types.
 
-    The array is parsed in one go. If any value does not fit, Spark loses more than that value; only
-    then are the elements taken apart as text, so that just the misfit becomes null.
+    The text is parsed once. If any value does not fit, Spark loses more than that value; only then are
+    the records taken apart as text, so that just the misfit becomes null.
     """
     record = StructType()
     for field in schema:
         record.add(field.name, field.dataType if _is_native(field.dataType) else StringType())
-    name = quoted(member)
-    at_once = _from_json(text, f"{name} array<{_ddl(record)}>, _misfit string")
-    one_by_one = f"transform({_from_json(text, f'{name} array<string>')}.{name}, _item -> {value_sql('_item', record)})"
-    return _let("_whole", at_once, f"if(_whole._misfit IS NULL, _whole.{name}, {one_by_one})")
+    name, others = quoted(member), {quoted(other): kind for other, kind in (others or {}).items()}
+
+    def members(element: str) -> str:
+        return ", ".join(f"{each}: {kind}" for each, kind in {name: f"array<{element}>", **others}.items())
+
+    def result(found: str, records: str) -> str:
+        fields = "".join(f", {found}.{other} AS {other}" for other in others)
+        return f"if({found} IS NULL, NULL, struct({records} AS {name}{fields}))"
+
+    wrapped = f"""concat('{{"pair":[', {text}, ',{{"_end":true}}]}}')"""
+    at_once = _from_json(wrapped, f"pair array<struct<{members(_ddl(record))}, _end: boolean>>, _misfit string")
+    typed = result("get(_whole.pair, 0)", f"get(_whole.pair, 0).{name}")
+    one_by_one = result("_raw", f"transform(_raw.{name}, _item -> {value_sql('_item', record)})")
+    fits = "_whole._misfit IS NULL AND size(_whole.pair) = 2 AND get(_whole.pair, 1)._end"
+    return _let(
+        "_whole", at_once, f"if({fits}, {typed}, {_let('_raw', object_sql(text, members('string')), one_by_one)})"
+    )
 
 
 def record_fields_sql(record: str, schema: StructType) -> list[str]:

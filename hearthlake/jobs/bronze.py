@@ -1,6 +1,7 @@
 """Jobs that land data as it is, and that go over landed days again."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from hearthlake.functions.columns import all_present
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.runtime.sizes import clustered
-from hearthlake.runtime.tasks import retry
+from hearthlake.runtime.tasks import Retries, retry
 from hearthlake.sources.registry import WarehouseTable
 from hearthlake.sources.warehouse import Warehouse
+from hearthlake.tables.destinations import Destination
 from hearthlake.tables.lakehouse import Lakehouse
 
 LANDING_DATE = "landing_date"
@@ -25,10 +27,23 @@ def copy_to_bronze(lake: Lakehouse, warehouse: Warehouse, source: WarehouseTable
     target = f"bronze.{source.name}"
     that_day = {LANDING_DATE: [day]}
     rows = warehouse.read(source).withColumn(LANDING_DATE, F.lit(day))
-    retry(lambda: lake.append(target, rows, [LANDING_DATE], replacing=that_day))
+    retry(lambda: lake.append(target, rows, [LANDING_DATE], replacing=that_day), *lake.retries)
     return lake.table(target, that_day)
 
 
+def copy_to_date_folder(
+    warehouse: Warehouse, source: WarehouseTable, folder: Destination, day: date, retries: Retries = Retries()
+) -> int:
+    """Copy a warehouse table unchanged into `landing_date=<day>` under a plain folder that any reader can use.
+
+    The folder's save mode applies to that day alone, so with 'overwrite' a second run replaces no other.
+    """
+    if folder.table:
+        raise ValueError("date folders need a path, not a table")
+    that_day = replace(folder, path=f"{folder.path}/{LANDING_DATE}={day}")
+    return retry(lambda: that_day.write(warehouse.read(source)), *retries)
+
+
 def extracted(lake: Lakehouse, warehouse: Warehouse, source: WarehouseTable, day: date) -> DataFrame:
     """A warehouse table as a day's load saw it. A remote warehouse is not asked again: Bronze has its copy."""
     if not warehouse.is_remote:

@@ -1,56 +1,127 @@
 """Loads that exist only as rows of the control table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.jobs.run_log import Load, Outcome
+from hearthlake.jobs.run_log import Load, Outcome, retried, run_label
 from hearthlake.jobs.runs import Job, run_jobs
-from hearthlake.operators.transform import apply_rules_counting
+from hearthlake.operators.transform import accepted_rows, apply_rules_counting
+from hearthlake.quality.offenders import OFFENDERS_SCHEMA, offending_values
 from hearthlake.quality.schema import require_schema
+from hearthlake.reconciliation.reports import store_report
+from hearthlake.runtime.frames import local_frame, union_all
 from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.tasks import map_concurrently, run_concurrently
 from hearthlake.sources.control import ControlRow, control_rows
 from hearthlake.sources.pulls import ITEM_ORDER, Pulls
 from hearthlake.sources.registry import Endpoint, WarehouseTable
 from hearthlake.sources.systems import Systems
 from hearthlake.sources.warehouse import ExtractWarehouse
-from hearthlake.tables.lakehouse import Lakehouse, is_table_name
+from hearthlake.tables.lakehouse import Lakehouse
 from hearthlake.tables.merges import upsert_history
 
-LAYERS = ("bronze", "silver", "gold")
+
+@dataclass(frozen=True)
+class ConfiguredRun:
+    """What the loads of one run share: the tables, the source systems, every control row, and the run time."""
+
+    lake: Lakehouse
+    systems: Systems
+    rows: Sequence[ControlRow]
+    run_time: datetime
+
+    def with_upstream(self, job_ids: Collection[str]) -> list[ControlRow]:
+        """Some jobs, and all that they depend on."""
+        by_id = {row.job_id: row for row in self.rows}
+        if unknown := set(job_ids) - by_id.keys():
+            raise LookupError(f"the control table has no job {', '.join(sorted(unknown))}")
+        wanted, reached = set(), set(job_ids)
+        while reached:
+            wanted |= reached
+            reached = {upstream for name in reached for upstream in by_id[name].upstream if upstream in by_id} - wanted
+        return [row for row in self.rows if row.job_id in wanted]
+
+    def stored_table(self, row: ControlRow, name: str | None) -> DataFrame | None:
+        """The lakehouse table that a row means by a name, which may be an upstream job's `target_table`."""
+        name = next(
+            (other.target for other in self.rows if other.target_table == name and other.job_id in row.upstream), name
+        )
+        return self.lake.table(name) if name and self.lake.could_have(name) and self.lake.exists(name) else None
+
+    def read_source(self, row: ControlRow) -> DataFrame:
+        """A control row's source, checked against its expected schema.
+
+        A `table` that the lakehouse has is another job's target. All else comes from the system that
+        the `source_type` names.
+        """
+        if row.source_type not in _READERS:
+            raise ValueError(f"no reader for source type {row.source_type!r}")
+        expected = row.expected_schema()
+        rows = self.stored_table(row, row.setting("table")) or _READERS[row.source_type](self.systems, row)
+        if expected is not None:
+            require_schema(rows.schema, expected)
+        return rows
+
+    def load(self, row: ControlRow) -> list[Load]:
+        """Bronze takes the source as it is. The other layers take it through the row's rules, and report on it."""
+        row.require_loadable()
+        source = self.read_source(row)
+        write = partial(retried, self.lake, row.target, partial(self._write, row, source))
+        return run_concurrently(self.lake.spark, write, partial(self.report_offenders, row, source))[:1]
+
+    def report_offenders(self, row: ControlRow, source: DataFrame) -> None:
+        """Store the values that break the row's `unique` and `references` rules, under the job and the run."""
+        rules = row.rules()
+        if row.target_layer != "bronze" and (rules.unique or rules.references):
+            found = offending_values(accepted_rows(source, rules), rules, partial(self.stored_table, row))
+            found = found.select(F.lit(row.job_id).alias("job_id"), "*")
+            store_report(self.lake, _violations_table(row), found, run_label(self.run_time))
+
+    def _write(self, row: ControlRow, source: DataFrame) -> Load:
+        lake, rules, target = self.lake, row.rules(), row.target
+        if row.target_layer == "bronze":
+            written = lake.overwrite(target, source, keep_columns=True)
+            return Load(row.job_id, target, written, rows_read=written, rows_rejected=0)
+
+        rows, counts = apply_rules_counting(source, rules)
+        if rules.change_cols:
+            # Written first, so that the counts are taken in a final stage, where Spark counts exactly once.
+            states = materialize(rows, "states")
+            upsert_history(lake, target, states, rules.dedup_keys, rules.change_cols, self.run_time)
+            written = lake.row_count(target)
+        else:
+            written = lake.overwrite(target, rows, keep_columns=row.target_layer == "silver")
+        return Load(row.job_id, target, written, **counts.get)
 
 
 def run_configured(
     lake: Lakehouse, systems: Systems, control: DataFrame, run_time: datetime, job_id: str | None = None
 ) -> list[Outcome]:
     """Run every configured load in dependency order, or one load with all that it depends on."""
-    rows = control_rows(control)
-    if job_id is not None:
-        rows = _with_upstream(rows, job_id)
-    jobs = [Job(row.job_id, partial(_load, lake, systems, row, run_time), row.upstream, row.is_enabled) for row in rows]
-    return run_jobs(lake, jobs, run_time)
-
-
-def read_source(lake: Lakehouse, systems: Systems, row: ControlRow) -> DataFrame:
-    """A control row's source, checked against its expected schema.
-
-    A `table` that the lakehouse has is another job's target. All else comes from the system that
-    the `source_type` names.
-    """
-    if row.source_type not in _READERS:
-        raise ValueError(f"no reader for source type {row.source_type!r}")
-    table = row.setting("table")
-    expected = row.expected_schema()
-    if table and is_table_name(table) and lake.exists(table):
-        rows = lake.table(table)
-    else:
-        rows = _READERS[row.source_type](systems, row)
-    if expected is not None:
-        require_schema(rows.schema, expected)
-    return rows
+    run = ConfiguredRun(lake, systems, control_rows(control), run_time)
+    rows = run.rows if job_id is None else run.with_upstream([job_id])
+    return run_jobs(
+        lake, [Job(row.job_id, partial(run.load, row), row.upstream, row.is_enabled) for row in rows], run_time
+    )
+
+
+def stored_violations(lake: Lakehouse, rows: Sequence[ControlRow], run_time: datetime) -> DataFrame:
+    """The offending values that some jobs stored in one run."""
+    tables = [name for name in dict.fromkeys(map(_violations_table, rows)) if lake.exists(name)]
+    reports = map_concurrently(lake.spark, lambda name: lake.table(name, {"run_id": [run_label(run_time)]}), tables)
+    nothing = local_frame(lake.spark, [], f"job_id string, {OFFENDERS_SCHEMA}, run_id string")
+    return union_all([nothing, *reports]).drop("run_id")
+
+
+def _violations_table(row: ControlRow) -> str:
+    """Each target has its own, so that jobs in different applications never write to the same table."""
+    return f"audit.{'_'.join(row.target.split('.')[-2:])}_violations"
 
 
 def _read_landed(systems: Systems, row: ControlRow) -> DataFrame:
@@ -60,7 +131,8 @@ def _read_landed(systems: Systems, row: ControlRow) -> DataFrame:
     if source.query:
         return ExtractWarehouse(systems.landing).read(source)
     schema = None if file_format == "parquet" else _declared_schema(row).toDDL()
-    return systems.landing.read(source.table, schema=schema, file_format=file_format)
+    multi_line = row.settings().get("multi_line", True)
+    return systems.landing.read(source.table, schema=schema, file_format=file_format, multi_line=multi_line)
 
 
 def _read_warehouse(systems: Systems, row: ControlRow) -> DataFrame:
@@ -74,7 +146,7 @@ def _read_endpoint(systems: Systems, row: ControlRow) -> DataFrame:
         raise ValueError("source_config names no endpoint")
     name = settings["endpoint"]
     source = Endpoint(name, settings.get("path", f"/{name}"), row.target_table, (), schema.toDDL())
-    return Pulls(systems.api.responses([source])).items(name, schema).drop(*ITEM_ORDER)
+    return Pulls.of(systems.api, [source]).items(name).drop(*ITEM_ORDER)
 
 
 _READERS = {"adls": _read_landed, "snowflake": _read_warehouse, "api": _read_endpoint}
@@ -99,37 +171,3 @@ def _declared_schema(row: ControlRow) -> StructType:
     if schema is None:
         raise ValueError("a source without a schema of its own needs a schema_json")
     return schema
-
-
-def _load(lake: Lakehouse, systems: Systems, row: ControlRow, run_time: datetime) -> list[Load]:
-    """Bronze takes the source as it is. The other layers take it through the row's rules."""
-    if row.target_layer not in LAYERS:
-        raise ValueError(f"unknown layer {row.target_layer!r}")
-    rules, target = row.rules(), row.target_table
-    if rules.change_cols and not rules.dedup_keys:
-        raise ValueError("change_cols needs dedup_keys to say whose history is kept")
-    source = read_source(lake, systems, row)
-    if row.target_layer == "bronze":
-        written = lake.overwrite(target, source, keep_columns=True)
-        return [Load(row.job_id, target, written, rows_read=written, rows_rejected=0)]
-
-    rows, counts = apply_rules_counting(source, rules)
-    if rules.change_cols:
-        # Written first, so that the counts are taken in a final stage, where Spark counts exactly once.
-        upsert_history(lake, target, materialize(rows, "states"), rules.dedup_keys, rules.change_cols, run_time)
-        written = lake.row_count(target)
-    else:
-        written = lake.overwrite(target, rows, keep_columns=row.target_layer == "silver")
-    return [Load(row.job_id, target, written, **counts.get)]
-
-
-def _with_upstream(rows: Sequence[ControlRow], job_id: str) -> list[ControlRow]:
-    by_id = {row.job_id: row for row in rows}
-    if job_id not in by_id:
-        raise LookupError(f"the control table has no job {job_id}")
-    wanted: set[str] = set()
-    reached = {job_id}
-    while reached:
-        wanted |= reached
-        reached = {upstream for name in reached for upstream in by_id[name].upstream if upstream in by_id} - wanted
-    return [row for row in rows if row.job_id in wanted]

@@ -59,11 +59,12 @@ def run_one(lake: Lakehouse, registry: Registry, systems: Systems, run_time: dat
 
 
 def _loading_jobs(lake: Lakehouse, registry: Registry, systems: Systems, run_time: datetime) -> list[Job]:
+    gold = partial(refresh_gold, lake, run_time, registry.gold)
     return [
         Job(FILES_JOB, partial(load_feeds, lake, systems.landing, registry.feeds, run_time)),
         Job(WAREHOUSE_JOB, partial(load_warehouse_tables, lake, systems.warehouse, registry.tables, run_time)),
         Job(API_JOB, partial(load_endpoints, lake, systems.api, registry.endpoints, run_time)),
-        Job(GOLD_JOB, partial(refresh_gold, lake, run_time), upstream=(FILES_JOB, WAREHOUSE_JOB, API_JOB)),
+        Job(GOLD_JOB, gold, upstream=(FILES_JOB, WAREHOUSE_JOB, API_JOB)),
     ]
 
 

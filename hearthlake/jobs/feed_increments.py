@@ -9,19 +9,13 @@ from hearthlake.operators.transform import apply_rules
 from hearthlake.plans.silver import feed_rules
 from hearthlake.sources.registry import FileFeed
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.layouts import ByHash, ByPeriod, Layout
 from hearthlake.tables.merges import append_missing, upsert_latest
 
 
-def feed_layout(feed: FileFeed) -> Layout:
-    """How a feed's table is cut up for merging."""
-    return ByPeriod(feed.key_time, "week") if feed.key_time else ByHash(feed.keys)
-
-
 def upsert_feed_increment(lake: Lakehouse, feed: FileFeed, landed: DataFrame, number: int) -> None:
     """Merge landed rows so that the table holds what a full load would, whatever order they came in."""
     rows = cleanse(landed).where(all_present(feed.keys))
-    upsert_latest(lake, feed.target, rows, feed.keys, ["ingested_at"], layout=feed_layout(feed), increment_no=number)
+    upsert_latest(lake, feed.target, rows, feed.keys, ["ingested_at"], key_time=feed.key_time, increment_no=number)
 
 
 def insert_feed_increment(lake: Lakehouse, feed: FileFeed, landed: DataFrame, number: int) -> int:

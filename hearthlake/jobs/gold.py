@@ -1,16 +1,18 @@
 """Publishing the Gold tables from the published Silver tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.columns import wall_clock
-from hearthlake.jobs.run_log import Load
+from hearthlake.functions.columns import quoted, wall_clock
+from hearthlake.jobs.run_log import Load, retried
 from hearthlake.plans.gold import (
     DAILY_DATASETS,
+    DATASETS,
     HOUSING_SUPPORT,
     PROPERTY_360,
     Dataset,
@@ -21,36 +23,54 @@ from hearthlake.runtime.frames import union_all
 from hearthlake.runtime.scratch import cached
 from hearthlake.runtime.sizes import clustered, fits_broadcast, task_count
 from hearthlake.runtime.tasks import map_concurrently
+from hearthlake.sources.housing import HOUSING
+from hearthlake.sources.registry import GoldTable
+from hearthlake.sources.systems import gold_tables, read_settings
 from hearthlake.tables.lakehouse import Lakehouse
 
 CERTIFICATE_SNAPSHOTS = "gold.certificate_snapshots"
 
+# A small dataset gets so many files per partition, so that a region that has multiplied has several writers.
+FILES_PER_PARTITION = 3
+
 
 def publish_gold(
-    lake: Lakehouse, silver: SilverInputs, run_time: datetime, datasets: Sequence[Dataset] = DAILY_DATASETS
+    lake: Lakehouse, silver: SilverInputs, run_time: datetime, tables: Sequence[GoldTable] = HOUSING.gold
 ) -> list[Load]:
-    """Replace each dataset's table, schema and all, partitioned by region.
+    """Replace each listed table, schema and all. One that fails is tried again, and stops no other.
 
     The joined rows are the widest and most numerous of the day, so they are not shuffled again for
-    the write: with so few regions each task can write its own file for each. Only a small dataset,
-    whose files would be tiny, is first gathered by region.
+    the write: with so few partitions each task can write its own file for each. Only a small dataset,
+    whose files would be tiny, is first gathered by partition.
     """
+    if unknown := {table.name for table in tables} - DATASETS.keys():
+        raise ValueError(f"there is no Gold dataset {', '.join(sorted(unknown))}")
 
-    def publish(dataset: Dataset) -> Load:
-        rows = dataset.build(silver, run_time).withColumn("gold_refreshed_at", wall_clock(run_time))
-        if fits_broadcast(rows):
-            rows = _gathered_by_region(rows)
-        return Load(dataset.name, dataset.target, lake.overwrite(dataset.target, rows, ["region"]))
+    def publish(table: GoldTable) -> Load:
+        rows = DATASETS[table.name].build(silver, run_time).withColumn("gold_refreshed_at", wall_clock(run_time))
+        if table.partition_by and fits_broadcast(rows):
+            rows = rows.repartition(task_count(rows), *table.partition_by, F.spark_partition_id() % FILES_PER_PARTITION)
+        write = partial(lake.overwrite, table.target, rows, table.partition_by)
+        return retried(lake, table.target, lambda: Load(table.name, table.target, write()))
 
-    share_tenancies = PROPERTY_360 in datasets and HOUSING_SUPPORT in datasets
+    share_tenancies = {PROPERTY_360.name, HOUSING_SUPPORT.name} <= {table.name for table in tables}
     worth_caching = share_tenancies and not fits_broadcast(silver.latest_tenancies)
     with cached(silver.latest_tenancies) if worth_caching else nullcontext():
-        return map_concurrently(lake.spark, publish, datasets)
+        return map_concurrently(lake.spark, publish, tables)
+
 
+def refresh_gold(lake: Lakehouse, run_time: datetime, tables: Sequence[GoldTable] = HOUSING.gold) -> list[Load]:
+    """Publish Gold from the lakehouse's own Silver tables."""
+    return publish_gold(lake, SilverInputs(lake), run_time, tables)
 
-def refresh_gold(lake: Lakehouse, run_time: datetime) -> list[Load]:
-    """Publish the daily datasets from the lakehouse's own Silver tables."""
-    return publish_gold(lake, SilverInputs(lake), run_time)
+
+def refresh_gold_from_settings(
+    lake: Lakehouse, path: str, run_time: datetime, variables: Mapping[str, str] | None = None
+) -> Sequence[GoldTable]:
+    """Publish the Gold tables that a settings file lists, and no others. Returns that list."""
+    tables = gold_tables(read_settings(lake.spark, path, variables or {}))
+    refresh_gold(lake, run_time, tables)
+    return tables
 
 
 def snapshot_certificates(lake: Lakehouse, silver: SilverInputs, run_time: datetime) -> list[Load]:
@@ -72,7 +92,15 @@ def describe_gold(lake: Lakehouse, datasets: Sequence[Dataset] = DAILY_DATASETS)
     )
 
 
-def _gathered_by_region(rows: DataFrame) -> DataFrame:
-    """Ranges hold equal numbers of rows, so a region that has multiplied is still written by many tasks."""
-    tagged = rows.withColumn("_task", F.spark_partition_id())
-    return tagged.repartitionByRange(task_count(rows), "region", "_task").drop("_task")
+def describe_stored(lake: Lakehouse, table: GoldTable) -> DataFrame:
+    """One row on a published table: who reads it, and the partitioning, partitions and rows that it really has."""
+    layout = lake.version(table.target).partition_by
+    sizes = lake.table(table.target).groupBy(*map(quoted, layout)).agg(F.count("*").alias("_rows"))
+    return sizes.agg(
+        F.lit(table.name).alias("dataset"),
+        F.lit(table.target).alias("target_table"),
+        F.lit(",".join(table.consumers)).alias("consumers"),
+        F.lit(",".join(layout)).alias("partitioned_by"),
+        F.expr("count(*) AS partitions"),
+        F.expr("coalesce(sum(_rows), 0) AS row_count"),
+    )

@@ -1,10 +1,12 @@
 """Keeping the type-2 history of the properties' status, bedrooms and rent."""
 
+from dataclasses import replace
 from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hearthlake.jobs.run_log import Load
+from hearthlake.jobs.run_log import Load, retried
 from hearthlake.plans.gold import PROPERTY, SilverInputs
 from hearthlake.plans.properties import TRACKED, daily_history, newest_states
 from hearthlake.tables.lakehouse import Lakehouse
@@ -13,9 +15,10 @@ from hearthlake.tables.merges import upsert_history, write_history
 PROPERTY_HISTORY = "gold.property_history"
 
 
-def record_property_states(lake: Lakehouse, states: DataFrame, at: datetime) -> None:
+def record_property_states(lake: Lakehouse, states: DataFrame, at: datetime) -> Load:
     """Open a version for each property that is new or has changed, and close the one it replaces."""
-    upsert_history(lake, PROPERTY_HISTORY, states.select(*PROPERTY, *TRACKED), PROPERTY, TRACKED, at)
+    upsert = partial(upsert_history, lake, PROPERTY_HISTORY, states.select(*PROPERTY, *TRACKED), PROPERTY, TRACKED, at)
+    return retried(lake, PROPERTY_HISTORY, lambda: Load("property_updates", PROPERTY_HISTORY, upsert()))
 
 
 def refresh_property_history(lake: Lakehouse, run_time: datetime) -> list[Load]:
@@ -23,8 +26,8 @@ def refresh_property_history(lake: Lakehouse, run_time: datetime) -> list[Load]:
     silver = SilverInputs(lake)
     if not lake.exists(PROPERTY_HISTORY):
         record_property_states(lake, silver["property_details"], run_time)
-    record_property_states(lake, newest_states(silver["property_updates"]), run_time)
-    return [Load("property_updates", PROPERTY_HISTORY, lake.row_count(PROPERTY_HISTORY))]
+    load = record_property_states(lake, newest_states(silver["property_updates"]), run_time)
+    return [replace(load, rows_written=lake.row_count(PROPERTY_HISTORY))]
 
 
 def backfill_property_history(lake: Lakehouse, landed_updates: DataFrame, applied_at: time) -> int:

@@ -6,6 +6,7 @@ is therefore completed by the next one, from the stored state alone, with no row
 A row whose watermark column is null, or is set to a time already passed, is never picked up.
 """
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import column
-from hearthlake.jobs.configured import read_source
-from hearthlake.jobs.run_log import Load, Outcome
+from hearthlake.jobs.configured import ConfiguredRun
+from hearthlake.jobs.run_log import Load, Outcome, retried
 from hearthlake.jobs.runs import Job, run_jobs
 from hearthlake.operators.transform import apply_rules
-from hearthlake.sources.control import ControlRow, control_rows
+from hearthlake.sources.control import LAYERS, ControlRow, control_rows
 from hearthlake.sources.systems import Systems
-from hearthlake.tables.lakehouse import Lakehouse, split_name
-from hearthlake.tables.merges import copy_changes, upsert_latest
+from hearthlake.tables.lakehouse import Lakehouse
+from hearthlake.tables.merges import copy_changes, upsert_history, upsert_latest
+from hearthlake.tables.versions import WRITE
 from hearthlake.tables.watermarks import Watermark, read_watermark, save_watermark
 
 _LOAD = "_load"
@@ -36,13 +38,23 @@ class Increment:
     watermark: Watermark
 
 
-def land_increment(lake: Lakehouse, source: DataFrame, watermark_column: str, bronze: str) -> Increment:
+def land_increment(
+    lake: Lakehouse, source: DataFrame, watermark_column: str, bronze: str, job_id: str | None = None
+) -> Increment:
     """Append to Bronze the source's rows strictly above the stored watermark, with that in `loaded_after`.
 
     The filter reaches the source's scan. Each load has a numbered partition, and the number only
     moves on with the watermark, so a restart replaces what a stopped run had written.
+
+    The watermark is kept under `job_id`, by default the table's name. A table belongs to the job that
+    first loaded it, and a job that is given a new table starts from the beginning.
     """
-    stored = read_watermark(lake, bronze)
+    job_id = job_id or bronze
+    if (owner := lake.properties(bronze).get("job_id", job_id)) != job_id:
+        raise ValueError(f"{bronze} belongs to the job {owner}")
+    stored = read_watermark(lake, job_id)
+    if stored.loads and not lake.exists(bronze):
+        save_watermark(lake, job_id, watermark_column, stored := Watermark())
     marker = column(watermark_column)
     after = F.lit(stored.value).cast(source.select(marker).schema[0].dataType)
     fresh = source.where(marker.isNotNull() if stored.value is None else marker > after)
@@ -51,7 +63,7 @@ def land_increment(lake: Lakehouse, source: DataFrame, watermark_column: str, br
     rows = fresh.withColumns({"loaded_after": after, _LOAD: F.lit(stored.loads + 1)}).observe(
         reached, F.max(marker).cast("string").alias("value")
     )
-    copied = lake.append(bronze, rows, [_LOAD], replacing=this_load, skip_empty=True)
+    copied = lake.append(bronze, rows, [_LOAD], replacing=this_load, skip_empty=True, properties={"job_id": job_id})
     watermark = Watermark(reached.get["value"], stored.loads + 1) if copied else stored
     return Increment(lake.table(bronze, this_load if copied else {_LOAD: []}).drop("loaded_after"), copied, watermark)
 
@@ -67,34 +79,60 @@ def append_increment(lake: Lakehouse, source: DataFrame, watermark_column: str,
 def run_incremental(lake: Lakehouse, systems: Systems, control: DataFrame, run_time: datetime) -> list[Outcome]:
     """Bring Bronze, Silver and Gold up to date for each enabled control row with a `watermark_column`.
 
-    The three tables are named after the row's target. A load reports the rows copied as read, and
-    the size of Silver as written.
+    The three tables are named after the row's target, and rows that would share them fail. A load reports the
+    rows copied as read, and the size of Silver as written. With `change_cols`, the increment goes into the
+    history at the row's target, the same one that a full load continues. A job waits for those that it
+    depends on, and any of them without a watermark is loaded in full.
     """
-    rows = [row for row in control_rows(control) if row.is_enabled and row.setting("watermark_column")]
-    return run_jobs(lake, [Job(row.job_id, partial(_refresh, lake, systems, row)) for row in rows], run_time)
+    run = ConfiguredRun(lake, systems, control_rows(control), run_time)
+    watermarked = [row for row in run.rows if row.is_enabled and row.setting("watermark_column")]
+    incremental = {row.job_id: _in_layer(row, "bronze") for row in watermarked}
+    claims = Counter(incremental.values())
 
+    def load(row: ControlRow) -> list[Load]:
+        if row.job_id not in incremental:
+            return run.load(row)
+        if claims[incremental[row.job_id]] > 1:
+            raise ValueError(f"another job would load {incremental[row.job_id]} too")
+        row.require_loadable()
+        return [retried(lake, row.target, partial(_refresh, run, row, run.read_source(row)))]
 
-def incremental_status(lake: Lakehouse, row: ControlRow) -> tuple[str | None, int, int]:
-    """Where an incremental load stands: its watermark, and the rows in Silver and in Gold."""
-    bronze, silver, gold = layer_tables(row)
-    return read_watermark(lake, bronze).value, lake.row_count(silver), lake.row_count(gold)
+    jobs = [Job(row.job_id, partial(load, row), row.upstream, row.is_enabled) for row in run.with_upstream(incremental)]
+    return run_jobs(lake, jobs, run_time)
 
 
-def layer_tables(row: ControlRow) -> tuple[str, str, str]:
-    """The names of an incremental load's Bronze, Silver and Gold tables."""
-    _, table = split_name(row.target_table)
-    return f"bronze.{table}", f"silver.{table}", f"gold.{table}"
+def incremental_status(lake: Lakehouse, row: ControlRow) -> tuple[str | None, int, int]:
+    """Where an incremental load stands: its watermark, and the rows in its merged table and in Gold."""
+    _, merged, gold = layer_tables(row)
+    return read_watermark(lake, row.job_id).value, lake.row_count(merged), lake.row_count(gold)
 
 
-def _refresh(lake: Lakehouse, systems: Systems, row: ControlRow) -> list[Load]:
-    bronze, silver, gold = layer_tables(row)
-    watermark_column = row.setting("watermark_column")
-    increment = land_increment(lake, read_source(lake, systems, row), watermark_column, bronze)
-    _refresh_silver(lake, row, increment)
-    copy_changes(lake, silver, gold)
+def layer_tables(row: ControlRow) -> tuple[str, str, str]:
+    """Where an incremental load lands, is merged and is published. A history is merged at its target, even in Gold."""
+    bronze, silver, gold = (_in_layer(row, layer) for layer in LAYERS)
+    return bronze, gold if row.rules().change_cols and row.target == gold else silver, gold
+
+
+def _in_layer(row: ControlRow, layer: str) -> str:
+    *catalog, _, table = row.target.split(".")
+    return ".".join([*catalog, layer, table])
+
+
+def _refresh(run: ConfiguredRun, row: ControlRow, source: DataFrame) -> Load:
+    lake, rules, watermark_column = run.lake, row.rules(), row.setting("watermark_column")
+    bronze, merged, gold = layer_tables(row)
+    increment = land_increment(lake, source, watermark_column, bronze, row.job_id)
+    if not rules.change_cols:
+        _refresh_silver(lake, row, increment)
+    elif increment.row_count or not lake.exists(merged):
+        upsert_history(
+            lake, merged, apply_rules(increment.rows, rules), rules.dedup_keys, rules.change_cols, run.run_time
+        )
+    if merged != gold:
+        copy_changes(lake, merged, gold)
     if increment.row_count:
-        save_watermark(lake, bronze, watermark_column, increment.watermark)
-    return [Load(row.job_id, silver, lake.row_count(silver), rows_read=increment.row_count)]
+        save_watermark(lake, row.job_id, watermark_column, increment.watermark)
+    return Load(row.job_id, merged, lake.row_count(merged), rows_read=increment.row_count)
 
 
 def _refresh_silver(lake: Lakehouse, row: ControlRow, increment: Increment) -> None:
@@ -108,7 +146,7 @@ def _refresh_silver(lake: Lakehouse, row: ControlRow, increment: Increment) -> N
     rules_text = row.transform_rules or "{}"
     if lake.properties(silver).get("rules") != rules_text:
         layout = [] if rules.dedup_keys else [_LOAD]
-        everything = lake.table(bronze, with_hidden=bool(layout)).drop("loaded_after")
+        everything = lake.table(bronze, with_hidden=bool(layout)).drop("loaded_after", WRITE)
         lake.overwrite(silver, apply_rules(everything, rules), layout, properties={"rules": rules_text})
     elif increment.row_count:
         rows = apply_rules(increment.rows, replace(rules, dedup_keys=()))

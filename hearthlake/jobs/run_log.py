@@ -1,21 +1,30 @@
-"""What a job did, and the table that remembers it."""
+"""What a job did, and the log that remembers it.
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+The log is JSON lines in a folder per run date. Each entry is a new file, so any number of applications can
+write at once.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthlake.functions.columns import wall_clock
+from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import local_frame
+from hearthlake.runtime.tasks import describe, retry
 from hearthlake.tables.lakehouse import Lakehouse
 
-RUN_LOG = "etl.pipeline_runs"
+RUN_LOG_FOLDER = "etl/run_log"
 RUN_LOG_SCHEMA = (
-    "run_id string, run_date date, run_time timestamp_ntz, job_id string, status string,"
+    "run_id string, run_time timestamp_ntz, job_id string, status string,"
     " started_at timestamp_ntz, ended_at timestamp_ntz,"
-    " rows_read bigint, rows_rejected bigint, rows_written bigint, message string"
+    " rows_read bigint, rows_rejected bigint, rows_written bigint, message string, run_date date"
 )
 
 SUCCEEDED = "SUCCEEDED"
@@ -43,6 +52,7 @@ class Load:
     rows_read: int | None = None
     rows_rejected: int | None = None
     pulls_failed: int | None = None
+    attempts: int = 1
 
     @property
     def rows_superseded(self) -> int:
@@ -50,6 +60,29 @@ class Load:
         return self.rows_read - (self.rows_rejected or 0) - self.rows_written
 
 
+class LoadError(RuntimeError):
+    """A table could not be written, however often it was tried."""
+
+    def __init__(self, target: str, attempts: int, cause: Exception):
+        super().__init__(f"{target} was not written, with {attempts} attempts made: {describe(cause)}")
+        self.attempts = attempts
+
+
+def retried(lake: Lakehouse, target: str, load: Callable[[], Load]) -> Load:
+    """Do one table's load, as often as the lakehouse allows. It starts afresh each time, so its counts are right."""
+    attempts = 0
+
+    def attempt() -> Load:
+        nonlocal attempts
+        attempts += 1
+        return replace(load(), attempts=attempts)
+
+    try:
+        return retry(attempt, *lake.retries)
+    except Exception as error:
+        raise LoadError(target, attempts, error) from error
+
+
 @dataclass(frozen=True)
 class Outcome:
     """How one job of a run ended. `message` says why, unless it simply succeeded."""
@@ -73,26 +106,35 @@ class Outcome:
 
 def log_outcomes(lake: Lakehouse, run_id: str, run_time: datetime, outcomes: Sequence[Outcome]) -> None:
     """Append one record for each outcome."""
-    run = run_id, run_time.date(), run_time
-    records = [(*run, o.job_id, o.status, o.started_at, o.ended_at, *o.counts, o.message) for o in outcomes]
+    names = StructType.fromDDL(RUN_LOG_SCHEMA).names
+    records = [(run_id, run_time, o.job_id, o.status, o.started_at, o.ended_at, *o.counts, o.message) for o in outcomes]
     if records:
-        lake.append(RUN_LOG, local_frame(lake.spark, records, RUN_LOG_SCHEMA).coalesce(1), ["run_date"])
+        lines = "".join(json.dumps(dict(zip(names, record)), default=datetime.isoformat) + "\n" for record in records)
+        path = f"{lake.root}/{RUN_LOG_FOLDER}/run_date={run_time.date()}/{run_id}-{uuid.uuid4().hex}.json"
+        FileSystem(lake.spark, path).create_text(path, lines)
+
+
+def read_run_log(lake: Lakehouse, day: date | None = None) -> DataFrame:
+    """Every record, or those of one run date."""
+    folder = f"{lake.root}/{RUN_LOG_FOLDER}"
+    wanted = f"{folder}/run_date={day}" if day else folder
+    if not FileSystem(lake.spark, folder).exists(wanted):
+        return local_frame(lake.spark, [], RUN_LOG_SCHEMA)
+    return lake.spark.read.schema(RUN_LOG_SCHEMA).option("basePath", folder).json(wanted)
 
 
 def finished_jobs(lake: Lakehouse, run_time: datetime) -> set[str]:
     """The jobs whose latest record for a run time says that they succeeded."""
-    if not lake.exists(RUN_LOG):
-        return set()
-    records = lake.table(RUN_LOG, {"run_date": [run_time.date()]}).where(F.col("run_time") == wall_clock(run_time))
+    records = read_run_log(lake, run_time.date()).where(F.col("run_time") == wall_clock(run_time))
     latest = records.groupBy("job_id").agg(F.max_by("status", "ended_at").alias("status"))
     return {row.job_id for row in latest.where(F.col("status") == SUCCEEDED).collect()}
 
 
 def job_health(lake: Lakehouse, since: date) -> DataFrame:
     """One row per job: its runs and failures from a run date on, its longest run, and how it last ended."""
-    records = lake.table(RUN_LOG) if lake.exists(RUN_LOG) else local_frame(lake.spark, [], RUN_LOG_SCHEMA)
     return (
-        records.where(F.col("run_date") >= since)
+        read_run_log(lake)
+        .where(F.col("run_date") >= since)
         .groupBy("job_id")
         .agg(
             F.expr("count(*) AS runs"),

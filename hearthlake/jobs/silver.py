@@ -1,7 +1,7 @@
 """The three ingest jobs. Each refreshes its Silver tables side by side, keeping columns of earlier loads."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlake.jobs.bronze import LANDING_DATE, copy_to_bronze
-from hearthlake.jobs.run_log import Load
+from hearthlake.jobs.run_log import Load, retried
 from hearthlake.operators.transform import apply_rules_counting
 from hearthlake.plans import silver
-from hearthlake.runtime.tasks import map_concurrently, run_concurrently
+from hearthlake.runtime.tasks import Retries, map_concurrently, retry, run_concurrently
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.pulls import FAILED, Api, Pulls
 from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
 from hearthlake.sources.systems import Systems
 from hearthlake.sources.warehouse import Warehouse
+from hearthlake.tables.destinations import Destination
 from hearthlake.tables.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def load_feeds(lake: Lakehouse, landing: LandingZone, feeds: Sequence[FileFeed],
             log.warning("%s: rejected %d rows without %s", feed.name, rejected, " or ".join(feed.keys))
         return Load(feed.name, feed.target, written, **counts.get)
 
-    return map_concurrently(lake.spark, load, feeds)
+    return _load_each(lake, load, feeds)
 
 
 def load_warehouse_tables(
@@ -64,7 +65,7 @@ def load_warehouse_tables(
             written, read = run_concurrently(lake.spark, publish, raw.count)
         return Load(source.name, source.target, written, read)
 
-    return map_concurrently(lake.spark, load, tables)
+    return _load_each(lake, load, tables)
 
 
 def load_endpoints(lake: Lakehouse, api: Api, endpoints: Sequence[Endpoint], run_time: datetime) -> list[Load]:
@@ -75,18 +76,21 @@ def load_endpoints(lake: Lakehouse, api: Api, endpoints: Sequence[Endpoint], run
     """
     if not endpoints:
         return []
-    pulls = Pulls(api.responses(endpoints))
+    pulls = Pulls.of(api, endpoints)
 
     def load(endpoint: Endpoint) -> Load:
+        items = silver.endpoint_items(pulls, endpoint)
+        if lake.keeps_elsewhere(endpoint.target) and lake.exists(endpoint.target) and items.isEmpty():
+            return Load(endpoint.name, endpoint.target, 0, 0)
         pulled = Observation()
-        latest = silver.latest_items(silver.endpoint_items(pulls, endpoint), endpoint)
+        latest = silver.latest_items(items, endpoint)
         rows = latest.observe(pulled, F.expr("coalesce(sum(_copies), 0) AS items")).drop("_copies")
         rows = silver.stamped(rows, endpoint.source_system, run_time)
         written = lake.overwrite(endpoint.target, rows, keep_columns=True, skip_empty=True)
         return Load(endpoint.name, endpoint.target, written, pulled.get["items"])
 
     audit = partial(_audit_pulls, lake, pulls, [endpoint.name for endpoint in endpoints])
-    failures, *loads = run_concurrently(lake.spark, audit, *[partial(load, endpoint) for endpoint in endpoints])
+    failures, loads = run_concurrently(lake.spark, audit, partial(_load_each, lake, load, endpoints))
     return [replace(load, pulls_failed=failures[load.source]) for load in loads]
 
 
@@ -101,9 +105,15 @@ def load_all(lake: Lakehouse, registry: Registry, systems: Systems, run_time: da
     return [load for loads in run_concurrently(lake.spark, *actions) for load in loads]
 
 
-def load_dated_tenancies(lake: Lakehouse, bronze: DataFrame, target: str, run_time: datetime) -> int:
+def load_dated_tenancies(
+    bronze: DataFrame, target: Destination, run_time: datetime, retries: Retries = Retries()
+) -> int:
     """Turn Bronze tenancy files into one row per tenancy with real dates, partitioned by the run's day."""
-    return lake.overwrite(target, silver.dated_tenancies(bronze, run_time), ["ingested_date"])
+    return retry(lambda: target.write(silver.dated_tenancies(bronze, run_time), ["ingested_date"]), *retries)
+
+
+def _load_each(lake: Lakehouse, load: Callable[..., Load], sources: Sequence) -> list[Load]:
+    return map_concurrently(lake.spark, lambda source: retried(lake, source.target, partial(load, source)), sources)
 
 
 def _audit_pulls(lake: Lakehouse, pulls: Pulls, endpoints: Sequence[str]) -> dict[str, int]:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -36,16 +37,22 @@ class Dimension:
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Left-join the dimensions in order. A later one may join on a column taken from an earlier one."""
+    """Left-join the dimensions in order. A later one may join on a column taken from an earlier one.
+
+    Until rows have multiplied, hot keys are counted on the facts alone, so that no count repeats a join.
+    """
+    unjoined = facts
     for (cardinality, keys), alike in groupby(dimensions, lambda each: (each.cardinality, tuple(each.keys))):
         used, sides = list(facts.columns), []
         for dimension in alike:
             sides.append(_with_unused_names(dimension, used))
             used += sides[-1].columns
+        has_keys = {key.lower() for key in keys} <= {name.lower() for name in unjoined.columns}
+        counted = unjoined if has_keys else None
         if cardinality is Cardinality.MANY_TO_MANY:
-            facts = fanout_join(facts, sides, keys)
+            facts = unjoined = fanout_join(facts, sides, keys, counted=counted)
         else:
-            join = even_join if cardinality is Cardinality.ONE_TO_ONE else lookup_join
+            join = even_join if cardinality is Cardinality.ONE_TO_ONE else partial(lookup_join, counted=counted)
             for side in sides:
                 facts = join(facts, side, keys)
     return facts

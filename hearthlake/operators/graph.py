@@ -1,11 +1,41 @@
 """What depends on what, at any depth."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import fanout_join
 from hearthlake.runtime.scratch import materialize
 
+# So many levels are worked out between two writes to the shared folder.
+LEVELS_PER_STEP = 4
+
+
+def levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each `node`, the `level`: the links on the longest chain that ends in it; null behind a cycle.
+
+    `nodes` has every node of the links once. One that is `marked` marks all that follow it and have a level.
+    There is a row per node throughout, and each level passes over the links once.
+    """
+    own_rows = nodes.selectExpr("node", "-1 AS level", "marked")
+    known = nodes.selectExpr("node", "int(NULL) AS level", "marked")
+    for passes in count(LEVELS_PER_STEP, LEVELS_PER_STEP):
+        for _ in range(LEVELS_PER_STEP):
+            handed_on = links.join(known.withColumnRenamed("node", "upstream"), "upstream")
+            known = (
+                own_rows.union(handed_on.select("downstream", "level", "marked"))
+                .groupBy("node")
+                .agg(
+                    F.expr("if(count(level) = count(*), max(level) + 1, NULL) AS level"),
+                    F.expr("bool_or(marked) AS marked"),
+                )
+            )
+        reach = Observation()
+        known = materialize(known.observe(reach, F.expr("coalesce(max(level) + 1, 0) AS levels")), "levels")
+        if reach.get["levels"] < passes:
+            return known
+
 
 def chains(links: DataFrame, longest: bool = False) -> DataFrame:
     """Every (`upstream`, `downstream`) pair that a chain of links connects, with its `distance`.

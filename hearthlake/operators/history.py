@@ -39,12 +39,14 @@ def apply_batch(
     tracked: Sequence[str],
     at: datetime,
     names: HistoryColumns = HistoryColumns(),
+    changed_only: bool = False,
 ) -> DataFrame:
     """The versions that take the place of the current ones once a batch of states is applied.
 
     A key whose tracked values differ, null being a value, has its version closed and a new one
     opened. A new key only opens one. Every other key stays as it is, so a replay changes nothing.
     A change at the very moment its version began corrects that version; an earlier one is an error.
+    With `changed_only`, the keys that stay as they are give no row.
     """
     opened = open_versions(batch, at, names)
     layout = current.limit(0).unionByName(opened.limit(0), allowMissingColumns=True)
@@ -65,7 +67,7 @@ def apply_batch(
         changed & (old[names.valid_from] > moment),
         F.raise_error(f"a batch dated {at} cannot change a version that began later"),
     )
-    standing = F.when(changed | old.isNull(), new).otherwise(old)
+    standing = F.when(changed | old.isNull(), new).otherwise(None if changed_only else old)
     return (
         pairs.select(*map(quoted, keys), F.explode(F.array(closing, standing)).alias("_version"))
         .where("_version IS NOT NULL")

@@ -9,12 +9,13 @@ In every join here, null keys match nothing, and the left columns come first.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import all_present, quoted
-from hearthlake.operators.salting import find_hot_keys
+from hearthlake.operators.salting import HotKeys, find_hot_keys
 from hearthlake.runtime.scratch import materialize_if_large
 from hearthlake.runtime.sizes import fits_broadcast, task_count
 
@@ -25,49 +26,55 @@ def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may be skewed to a lookup with few rows per key.
 
     `how` is 'left', 'inner', 'semi' or 'anti'; `where` is a further condition on a matching pair.
+    Hot keys are looked for in `counted`, if there is a frame with the rows' keys that is cheaper to compute.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
     # The lookup is not counted, and so never cut: each cell of a hot key has all its lookup rows.
-    hot = find_hot_keys([rows, lookup.limit(0)], keys, task_count(rows))
+    hot = find_hot_keys([counted or rows, lookup.limit(0)], keys, task_count(rows))
     if hot is None:
         return _join(rows, lookup, keys, how, where)
     salted_lookup = hot.salted(lookup, side=1).drop(hot.PARTS)
     return _join(hot.salted(rows, side=0), salted_lookup, [*keys, *hot.cell], how, where).drop(hot.PARTS, *hot.cell)
 
 
-def fanout_join(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
+def fanout_join(
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "left",
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Join frames in any of which a key may have any number of rows. `how` is 'left' or 'inner'.
 
     A key's rows multiply across all the frames, so they are sized and salted together. Each frame is
-    shuffled once, and what one join has multiplied goes on to the next where it is.
+    shuffled once at most, and what one join has multiplied goes on to the next where it is. If all right
+    sides are broadcast, a large left side stays where it is, but for its hot keys. `counted` is as for
+    `lookup_join`.
     """
     tasks = task_count(left, *rights)
-    if all(map(fits_broadcast, rights)):
-        for right in rights:
-            left = _join(left.repartition(tasks), F.broadcast(right), keys, how)
-        return left
-
     rights = [right.where(all_present(keys)) for right in rights]
-    hot = find_hot_keys([left, *rights], keys, tasks)
-    if hot is None:
-        for right in rights:
-            left = _join(left, right, keys, how)
-        return left
 
-    # A stated number of tasks keeps Spark from merging cells that are few in bytes but heavy in work.
-    joined = hot.salted(left, side=0, in_turn=True).repartition(tasks, *map(quoted, keys), *hot.cell)
-    for side, right in enumerate(rights, start=1):
-        salted_right = hot.salted(right, side, in_turn=True).drop(hot.PARTS).withColumn("_matched", F.lit(True))
-        joined = _join(joined, salted_right, [*keys, *hot.cell], how)
-        # A key for which this side was cut has matches for sure, but some of its cells may hold none.
-        joined = joined.where(F.col("_matched") | ~hot.is_cut(side)).drop("_matched")
-    return joined.drop(hot.PARTS, *hot.cell)
+    def unsalted(rows: DataFrame) -> DataFrame:
+        return reduce(lambda joined, right: even_join(joined, right, keys, how), rights, rows)
+
+    hot = find_hot_keys([counted or left, *rights], keys, tasks)
+    if hot is None:
+        return unsalted(left)
+    if all(map(fits_broadcast, rights)) and not fits_broadcast(left):
+        spread = _salted_fanout(hot, [hot.filter(side, "semi") for side in (left, *rights)], how, tasks)
+        return unsalted(hot.filter(left, "anti")).unionByName(spread)
+    return _salted_fanout(hot, [left, *rights], how, tasks)
 
 
 def with_key_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -88,10 +95,26 @@ def set_aside(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[
     """
     if fits_broadcast(rows) or not fits_broadcast(wanted):
         return rows, rows.limit(0)
+    return key_filter(rows, wanted, keys, "semi"), key_filter(rows, wanted, keys, "anti")
+
+
+def key_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows that have ('semi') or lack ('anti') one of the wanted keys. Here null is a key value."""
     slots = {quoted(key): f"_wanted_{position}" for position, key in enumerate(keys)}
-    few = F.broadcast(wanted.selectExpr(*[f"{key} AS {slot}" for key, slot in slots.items()]).distinct())
+    listed = wanted.selectExpr(*[f"{key} AS {slot}" for key, slot in slots.items()])
     same_key = F.expr(" AND ".join(f"{key} <=> {slot}" for key, slot in slots.items()))
-    return rows.join(few, same_key, "semi"), rows.join(few, same_key, "anti")
+    return rows.join(F.broadcast(listed) if fits_broadcast(wanted) else listed.distinct(), same_key, how)
+
+
+def _salted_fanout(hot: HotKeys, sides: Sequence[DataFrame], how: str, tasks: int) -> DataFrame:
+    # A stated number of tasks keeps Spark from merging cells that are few in bytes but heavy in work.
+    joined = hot.salted(sides[0], side=0, in_turn=True).repartition(tasks, *map(quoted, hot.keys), *hot.cell)
+    for side, right in enumerate(sides[1:], start=1):
+        salted_right = hot.salted(right, side, in_turn=True).drop(hot.PARTS).withColumn("_matched", F.lit(True))
+        joined = _join(joined, salted_right, [*hot.keys, *hot.cell], how)
+        # A key for which this side was cut has matches for sure, but some of its cells may hold none.
+        joined = joined.where(F.col("_matched") | ~hot.is_cut(side)).drop("_matched")
+    return joined.drop(hot.PARTS, *hot.cell)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None = None) -> DataFrame:

@@ -38,6 +38,12 @@ class HotKeys:
         """The columns that a salted join matches on besides the keys."""
         return [f"_part_{side}" for side in self.cut_sides]
 
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows that have ('semi') or lack ('anti') a hot key, or ('left') all of them with their `PARTS`."""
+        slots = _key_slots(self.keys)
+        same_key = " AND ".join(f"{quoted(key)} <=> {slot}" for key, slot in slots.items())
+        return rows.join(F.broadcast(self.grids), F.expr(same_key), how).drop(*slots.values())
+
     def salted(self, rows: DataFrame, side: int, in_turn: bool = False) -> DataFrame:
         """One side's rows, once for each cell that they belong in, with `PARTS` and the `cell` columns.
 
@@ -45,10 +51,8 @@ class HotKeys:
         number, it is the same when a lost task is run again. Exact copies in one partition then stay
         together. With `in_turn` they are parted too, at the price of a sort within each partition.
         """
-        slots = _key_slots(self.keys)
-        same_key = " AND ".join(f"{quoted(key)} <=> {slot}" for key, slot in slots.items())
         content = F.when(self.is_cut(side), F.xxhash64(*map(quoted, comparable_columns(rows))))
-        rows = rows.join(F.broadcast(self.grids), F.expr(same_key), "left").drop(*slots.values())
+        rows = self.filter(rows, "left")
         if side in self.cut_sides:
             if in_turn:
                 rows = rows.sortWithinPartitions(content)

@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass, field, fields
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,6 +17,13 @@ from hearthlake.operators.dedup import keep_latest
 log = logging.getLogger(__name__)
 
 
+class Parent(NamedTuple):
+    """The column that another refers to."""
+
+    table: str
+    column: str
+
+
 @dataclass(frozen=True)
 class Rules:
     """A rule document. Every member is optional, and the first five apply in this order.
@@ -27,6 +34,7 @@ class Rules:
     range        {column: [low, high]}; rows beyond the inclusive bounds are rejected, null passes
     dedup_keys   [column]; one row per key stays, that with the greatest `order_by`
     unique       [column]; repeats are reported, never removed
+    references   {column: {"table": parent, "column": its key}}; orphans are reported, never removed
     change_cols  [column]; the target keeps type-2 history of these, per `dedup_keys`
     """
 
@@ -37,6 +45,7 @@ class Rules:
     dedup_keys: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    references: dict[str, Parent] = field(default_factory=dict)
     change_cols: tuple[str, ...] = ()
 
     @classmethod
@@ -55,6 +64,7 @@ class Rules:
             dedup_keys=_strings(document, "dedup_keys"),
             order_by=_strings(document, "order_by"),
             unique=_strings(document, "unique"),
+            references={name: _parent(parent) for name, parent in _mapping(document, "references").items()},
             change_cols=_strings(document, "change_cols"),
         )
 
@@ -76,9 +86,14 @@ class Rules:
         return nulls | {f"range.{name}": outside(name, low, high) for name, (low, high) in self.range.items()}
 
 
+def accepted_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The cleansed, cast rows that pass the filters and the checks, with their repeats."""
+    return cast_columns(cleanse(rows), rules.casts).where(rules.selected() & rules.valid())
+
+
 def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     """Cleanse the rows and apply the rules."""
-    kept = cast_columns(cleanse(rows), rules.casts).where(rules.selected() & rules.valid())
+    kept = accepted_rows(rows, rules)
     return keep_latest(kept, rules.dedup_keys, rules.order_by) if rules.dedup_keys else kept
 
 
@@ -125,6 +140,12 @@ def _bounds(bounds: Any) -> tuple[Any, Any]:
     return bounds[0], bounds[1]
 
 
+def _parent(parent: Any) -> Parent:
+    if not isinstance(parent, dict) or not all(isinstance(parent.get(member), str) for member in Parent._fields):
+        raise ValueError(f"a reference must name a table and a column, not {parent!r}")
+    return Parent(parent["table"], parent["column"])
+
+
 def _data_type(name: Any) -> DataType:
     try:
         return DataType.fromDDL(str(name))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.graph import chains
+from hearthlake.operators.graph import chains, levels
 from hearthlake.operators.joins import even_join, lookup_join
+from hearthlake.runtime.scratch import materialize
 
 
 def job_waves(control: DataFrame) -> DataFrame:
@@ -12,24 +13,24 @@ def job_waves(control: DataFrame) -> DataFrame:
 
     A job is in a CYCLE if it depends on itself at any depth, and BLOCKED if it depends on such a job
     or on an unknown one. A wave can start once all lower waves are done.
+
+    Cycles are searched for only among the jobs that have one both upstream and downstream.
     """
-    jobs = control.select("job_id")
     links = _links(control)
-    reach = chains(links)
-    in_cycle = reach.where("upstream = downstream").selectExpr("upstream AS job_id")
-    runnable = even_join(jobs, in_cycle, ["job_id"], "anti").selectExpr("job_id AS upstream")
-    held_back = (
-        lookup_join(reach, runnable, ["upstream"], "anti")
-        .groupBy(F.col("downstream").alias("job_id"))
-        .agg(F.expr("if(bool_or(upstream = downstream), 'CYCLE', 'BLOCKED') AS state"))
-    )
-    ready_links = lookup_join(links, held_back.selectExpr("job_id AS downstream"), ["downstream"], "anti")
-    longest = chains(ready_links, longest=True)
-    depths = longest.groupBy(F.col("downstream").alias("job_id")).agg(F.max("distance").alias("depth"))
-    return even_join(even_join(jobs, held_back, ["job_id"]), depths, ["job_id"]).selectExpr(
-        "job_id", "coalesce(state, 'READY') AS state", "if(state IS NULL, coalesce(depth, 0), NULL) AS wave"
+    named = control.selectExpr("job_id AS node", "true AS known").union(links.selectExpr("upstream", "false"))
+    placed = levels(named.groupBy("node").agg(F.expr("NOT bool_or(known) AS marked")), links)
+
+    behind = placed.where("level IS NULL")
+    backwards = _among(links, behind).selectExpr("downstream AS upstream", "upstream AS downstream")
+    between = levels(behind, materialize(backwards, "links")).where("level IS NULL")
+    in_cycle = chains(_among(links, between)).where("upstream = downstream").selectExpr(
+        "upstream AS node", "true AS in_cycle"
     )
 
+    jobs = even_join(even_join(control.selectExpr("job_id AS node"), placed, ["node"]), in_cycle, ["node"])
+    state = "CASE WHEN in_cycle THEN 'CYCLE' WHEN marked OR level IS NULL THEN 'BLOCKED' ELSE 'READY' END"
+    return jobs.selectExpr("node AS job_id", f"{state} AS state", "if(marked, NULL, level) AS wave")
+
 
 def downstream_jobs(control: DataFrame) -> DataFrame:
     """For each job, every other job that its failure would hold back, and over how few links."""
@@ -41,5 +42,11 @@ def downstream_jobs(control: DataFrame) -> DataFrame:
     )
 
 
+def _among(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("upstream", "downstream"):
+        links = even_join(links, nodes.selectExpr(f"node AS {end}"), [end], "semi")
+    return links
+
+
 def _links(control: DataFrame) -> DataFrame:
     return control.selectExpr("explode(dependencies) AS upstream", "job_id AS downstream").where("upstream IS NOT NULL")

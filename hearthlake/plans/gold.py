@@ -17,6 +17,7 @@ from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.enrich import Cardinality, Dimension, enrich
 from hearthlake.plans import Tables
 from hearthlake.plans.silver import AUDIT_COLUMNS
+from hearthlake.runtime.scratch import materialize_if_large
 
 PROPERTY = ["property_id"]
 TENANT = ["tenant_id"]
@@ -94,7 +95,7 @@ def housing_support(silver: SilverInputs, run_time: datetime) -> DataFrame:
     return enrich(
         silver["tenants_api"],
         [
-            Dimension(homes, TENANT, "tenancy_", _MULTIPLYING, prefixed=["status"]),
+            Dimension(materialize_if_large(homes, "homes"), TENANT, "tenancy_", _MULTIPLYING, prefixed=["status"]),
             Dimension(silver["document_uploads"], TENANT, "document_", _MULTIPLYING),
         ],
     ).withColumn("region", F.expr("nullif(region, '')"))
@@ -165,3 +166,4 @@ TENANCY_360 = Dataset(
 )
 
 DAILY_DATASETS = (PROPERTY_360, MAINTENANCE_OPS, COMPLIANCE_AUDIT, HOUSING_SUPPORT)
+DATASETS = {dataset.name: dataset for dataset in (*DAILY_DATASETS, TENANCY_360)}

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
 from hearthlake.functions.casts import parsed_sql
 from hearthlake.functions.columns import quoted, wall_clock
@@ -70,7 +70,7 @@ def warehouse_rows(raw: DataFrame, source: WarehouseTable, business_rules: Busin
 
 def endpoint_items(pulls: Pulls, endpoint: Endpoint) -> DataFrame:
     """Every item an endpoint delivered, typed and flattened, repeats included."""
-    items = pulls.items(endpoint.name, StructType.fromDDL(endpoint.schema))
+    items = pulls.items(endpoint.name)
     return items.select(*[quoted(name) + (".*" if name in endpoint.flatten else "") for name in items.columns])
 
 
@@ -109,7 +109,7 @@ class SilverOnDemand:
         elif isinstance(source, WarehouseTable):
             rows = warehouse_rows(self._systems.warehouse.read(source), source, ROW_RULES)
         else:
-            pulls = Pulls(self._systems.api.responses([source]))
+            pulls = Pulls.of(self._systems.api, [source])
             rows = latest_items(endpoint_items(pulls, source), source).drop("_copies")
         only_cleansed = isinstance(source, WarehouseTable) and source.name not in ROW_RULES
         if self._reread and not only_cleansed:

@@ -7,17 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hearthlake.functions.casts import parsed_sql
-from hearthlake.functions.columns import all_present, column, names_where, quoted, struct_sql
+from hearthlake.functions.columns import all_of, all_present, column, names_where, quoted
 from hearthlake.functions.text import trimmed_sql
 from hearthlake.operators.joins import lookup_join
 from hearthlake.operators.transform import Rules
 from hearthlake.quality.integrity import orphan_values
 from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.runtime.tasks import map_concurrently, run_concurrently
-from hearthlake.sources.files import LOSSLESS_OPTIONS, read_files
+from hearthlake.sources.files import LOSSLESS_OPTIONS, line_options, read_files
 from hearthlake.tables.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -64,38 +65,62 @@ def gate_on_rules(
     broken = rules.breaches()
     marked = rows
     for position, ((rule_name, name), values) in enumerate(zip(offenders, found)):
-        marked = lookup_join(marked, values.withColumn(f"_offends_{position}", F.lit(True)), [name])
+        marked = lookup_join(marked, values.withColumn(f"_offends_{position}", F.lit(True)), [name], counted=rows)
         broken[rule_name] = F.col(f"_offends_{position}")
     judged = marked.select(*map(quoted, rows.columns), names_where(broken).alias("reasons"))
+    if not all(map(fits_broadcast, found)):
+        judged = materialize(judged, "judged")
     passing = judged.where("reasons = ''").drop("reasons")
     return _publish_both(lake, target, passing, quarantine, judged.where("reasons <> ''"))
 
 
-def gate_csv(lake: Lakehouse, path: str, schema: StructType, target: str, quarantine: str) -> tuple[int, int]:
+def gate_csv(
+    lake: Lakehouse, path: str, schema: StructType, target: str, quarantine: str, multi_line: bool = True
+) -> tuple[int, int]:
     """Load CSV files with a header into typed columns, and return the sizes of table and quarantine.
 
     Fields lose their outer spaces, and an empty one is null. A record with a field that is not of its
     type, or with too few or too many fields, is quarantined with its readable fields, the `reasons`
-    and its `original_text`. Bad records never fail the job; a header that does not fit does.
+    and its `original_text` as it landed. Bad records never fail the job; a file without the header does.
+    With `multi_line` off, no value may hold a line break, and a large file is read by many tasks.
     """
-    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, "_torn")])
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_torn", "enforceSchema": "false"}
-    records = read_files(lake.spark, path, "csv", as_text, **options)
+    as_text = ", ".join(f"{quoted(name)} string" for name in (*schema.names, "_torn"))
+    options = {**LOSSLESS_OPTIONS["csv"], "columnNameOfCorruptRecord": "_torn"}
+    records = _csv_records(lake, path, multi_line).withColumn("_record", F.from_csv("original_text", as_text, options))
 
     text = {name: trimmed_sql(f"_record.{quoted(name)}") for name in schema.names}
-    typed = records.selectExpr(f"{struct_sql(schema.names)} AS _record", "_torn").selectExpr(
+    typed = records.selectExpr(
         *[f"{parsed_sql(text[field.name], field.dataType)} AS {quoted(field.name)}" for field in schema], "*"
     )
-    broken = {"fields": F.expr("_torn IS NOT NULL")}
+    broken = {"fields": F.expr("_record._torn IS NOT NULL")}
     broken |= {f"type.{name}": F.expr(f"{quoted(name)} IS NULL AND {text[name]} IS NOT NULL") for name in schema.names}
-    original = F.when(F.col("reasons") != "", F.coalesce("_torn", F.to_csv("_record", LOSSLESS_OPTIONS["csv"])))
-    judged = typed.withColumn("reasons", names_where(broken)).withColumn("original_text", original)
-    # Both tables come from one typed copy, so the text is parsed once.
-    judged = materialize(judged.drop("_record", "_torn"), "csv-records")
+    is_header = all_of(F.lower(F.expr(text[name])).eqNullSafe(name.lower()) for name in schema.names)
+    judged = typed.withColumn("reasons", names_where(broken)).select(
+        *map(quoted, schema.names),
+        "reasons",
+        F.expr("if(reasons <> '', original_text, NULL) AS original_text"),
+        is_header.alias("_is_header"),
+        "_file",
+    )
+    # Both tables come from one typed copy, so the files are read once.
+    judged = materialize(judged, "csv-records")
+    if headless := judged.groupBy("_file").agg(F.bool_or("_is_header").alias("found")).where("NOT found").first():
+        raise ValueError(f"{headless['_file']} lacks the header {','.join(schema.names)}")
+    judged = judged.where("NOT _is_header").drop("_is_header", "_file")
     loaded = judged.where("reasons = ''").drop("reasons", "original_text")
     return _publish_both(lake, target, loaded, quarantine, judged.where("reasons <> ''"))
 
 
+def _csv_records(lake: Lakehouse, path: str, multi_line: bool) -> DataFrame:
+    """Each record's text. Spark gives that only for a record that does not fit, so the schema has just one field."""
+    options = {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "whole"}
+    records = read_files(
+        lake.spark, path, "csv", "lone string, whole string", **options, **line_options("csv", multi_line)
+    )
+    original = F.coalesce("whole", F.to_csv(F.struct("lone"), LOSSLESS_OPTIONS["csv"]))
+    return records.select(F.btrim(original, F.lit("\r\n")).alias("original_text"), F.input_file_name().alias("_file"))
+
+
 def _repeated_values(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(quoted(name)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.jobs.configured import run_configured
 from hearthlake.operators.transform import Rules, apply_rules
 from hearthlake.plans.dependencies import downstream_jobs, job_waves
+from hearthlake.plans.job_health import health_report
 from hearthlake.quality.control import configured_rule_report, configured_schema_drift
 from hearthlake.queries.extracts import FEED_TABLES, RUN_TIME, WAREHOUSE_TABLES, Extracts
 from hearthlake.runtime.frames import local_frame
@@ -56,6 +57,11 @@ def failure_impact(spark: SparkSession, folder: str) -> DataFrame:
     return downstream_jobs(Extracts(spark, folder).raw(CONTROL_TABLE))
 
 
+def job_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each recurring job of a long run log: its failures, durations and sudden changes in rows written."""
+    return health_report(Extracts(spark, folder).raw("job_runs"), job="job_key")
+
+
 def _control_and_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     tables = Extracts(spark, folder).raw_tables([CONTROL_TABLE, *FEED_TABLES, *WAREHOUSE_TABLES])
     return tables.pop(CONTROL_TABLE), tables

@@ -100,3 +100,27 @@ FROM walks JOIN etl_config ON job_id = downstream
 WHERE upstream <> downstream AND upstream IN (SELECT job_id FROM etl_config)
 GROUP BY ALL
 """
+
+JOB_HEALTH = """
+WITH runs AS (
+    SELECT *, row_number() OVER (PARTITION BY job_key ORDER BY started_at NULLS FIRST, run_id) AS place,
+        if(status = 'SUCCEEDED' AND ended_at >= started_at, epoch_us(ended_at) - epoch_us(started_at), NULL) AS micros
+    FROM (SELECT DISTINCT * FROM job_runs)
+), changes AS (
+    SELECT run_id, quantile_disc(rows_written::HUGEINT, 0.5) OVER earlier AS baseline,
+        2 * rows_written::HUGEINT < baseline AS is_drop, rows_written > 2 * baseline AS is_spike
+    FROM runs WHERE status = 'SUCCEEDED' AND rows_written IS NOT NULL
+    WINDOW earlier AS (PARTITION BY job_key ORDER BY place ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = 7
+)
+SELECT job_key, count(*) AS runs,
+    count(*) FILTER (status = 'SUCCEEDED') AS successes, count(*) FILTER (status = 'FAILED') AS failures,
+    failures / nullif(failures + successes, 0) AS failure_rate, last(status ORDER BY place) AS last_status,
+    count(*) FILTER (status = 'FAILED' AND place > last_success) AS open_failures,
+    median(micros) / 1e6 AS median_seconds, max(micros) / 1e6 AS max_seconds,
+    count(*) FILTER (is_drop) AS drops, count(*) FILTER (is_spike) AS spikes,
+    arg_max(run_id, place) FILTER (is_drop OR is_spike) AS last_change_run
+FROM (SELECT *, max(if(status = 'SUCCEEDED', place, 0)) OVER (PARTITION BY job_key) AS last_success FROM runs)
+LEFT JOIN changes USING (run_id)
+GROUP BY job_key
+"""

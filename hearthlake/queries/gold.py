@@ -1,21 +1,34 @@
 """Publishing Gold: each dataset by itself, the Gold job, and the whole day."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlake.jobs.daily import run_day
-from hearthlake.jobs.gold import CERTIFICATE_SNAPSHOTS, describe_gold, publish_gold, refresh_gold, snapshot_certificates
+from hearthlake.jobs.gold import (
+    CERTIFICATE_SNAPSHOTS,
+    describe_gold,
+    describe_stored,
+    publish_gold,
+    refresh_gold,
+    refresh_gold_from_settings,
+    snapshot_certificates,
+)
 from hearthlake.jobs.runs import require_success
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.enrich import Dimension, enrich
 from hearthlake.plans import gold
 from hearthlake.queries.extracts import RUN_TIME, Extracts
-from hearthlake.runtime.frames import local_frame
+from hearthlake.runtime.frames import local_frame, union_all
 from hearthlake.runtime.scratch import scratch_space
 from hearthlake.sources.housing import HOUSING
+from hearthlake.sources.registry import GoldTable
 from hearthlake.tables.lakehouse import Lakehouse
 
+ENVIRONMENTS = {name: f"file:{Path(__file__).with_name('environments')}/{name}.json" for name in ("prod", "qa")}
+
 
 def daily_lakehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole day from an empty lakehouse: every Silver and Gold table, its job and its rows."""
@@ -32,6 +45,17 @@ def silver_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     return describe_gold(lake)
 
 
+def gold_from_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the Gold tables that two environments' settings list, and describe them as they are then stored."""
+    lake = Extracts(spark, folder).publish_silver(name for dataset in gold.DAILY_DATASETS for name in dataset.inputs)
+    listed = {name: refresh_gold_from_settings(lake, path, RUN_TIME) for name, path in ENVIRONMENTS.items()}
+    return union_all(
+        describe_stored(lake, table).select(F.lit(environment).alias("environment"), "*")
+        for environment, tables in listed.items()
+        for table in tables
+    )
+
+
 def gold_property_360(spark: SparkSession, folder: str) -> DataFrame:
     """The main columns of the published property view."""
     return _published(spark, folder, gold.PROPERTY_360).select(
@@ -101,5 +125,6 @@ def enrich_repairs(spark: SparkSession, folder: str) -> DataFrame:
 def _published(spark: SparkSession, folder: str, dataset: gold.Dataset) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     with scratch_space(spark):
-        publish_gold(lake, Extracts(spark, folder).silver(*dataset.inputs, reread=True), RUN_TIME, [dataset])
+        silver = Extracts(spark, folder).silver(*dataset.inputs, reread=True)
+        publish_gold(lake, silver, RUN_TIME, [GoldTable(dataset.name, dataset.target)])
     return lake.table(dataset.target)

@@ -72,6 +72,20 @@ _DAILY_DATASETS = {
     "housing_support": HOUSING_SUPPORT,
 }
 
+GOLD_PER_ENVIRONMENT = " UNION ALL ".join(
+    f"""
+    SELECT '{environment}' AS environment, '{name}' AS dataset, '{target}' AS target_table, '{consumers}' AS consumers,
+        '{partition}' AS partitioned_by, count(DISTINCT [{partition}]) AS partitions, count(*) AS row_count
+    FROM ({_DAILY_DATASETS[name]})"""
+    for environment, name, target, consumers, partition in [
+        ("prod", "property_360", "gold.property_360", "BI,PropertyManagement", "region"),
+        ("prod", "maintenance_ops", "gold.maintenance_ops", "MaintenanceRepairs", "region"),
+        ("prod", "compliance_audit", "gold.compliance_audit", "ComplianceAudit", "region"),
+        ("prod", "housing_support", "gold.housing_support", "HousingSupport", "region"),
+        ("qa", "maintenance_ops", "qa_gold.repairs_board", "MaintenanceRepairs", "sla_status"),
+    ]
+)
+
 GOLD_ROWS_PER_REGION = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS dataset, region, count(*) AS row_count, count(DISTINCT property_id) AS properties,

@@ -19,7 +19,7 @@ from hearthlake.tables.lakehouse import Lakehouse
 def tenant_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the tenant records that the API delivered break each null, uniqueness and range rule."""
     tenants = HOUSING.source_of("silver.tenants_api")
-    items = endpoint_items(Pulls(Extracts(spark, folder).systems.api.responses([tenants])), tenants)
+    items = endpoint_items(Pulls.of(Extracts(spark, folder).systems.api, [tenants]), tenants)
     return rule_report(items, housing.TENANT_RULES).drop("rows_checked")
 
 

@@ -12,8 +12,9 @@ from hearthlake.plans.silver import BOOKED_STATUSES
 from hearthlake.queries.extracts import RUN_ID, RUN_TIME, Extracts
 from hearthlake.reconciliation import rows, totals
 from hearthlake.reconciliation.release import check_release
-from hearthlake.reconciliation.reports import store_report
+from hearthlake.reconciliation.reports import defect_trend, report_defects, store_report
 from hearthlake.reconciliation.scripts import read_scripts, release_tables, run_scripts
+from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.sources.housing import HOUSING
 from hearthlake.tables.lakehouse import Lakehouse
 
@@ -33,6 +34,19 @@ def patient_reconciliation_strict(spark: SparkSession, folder: str) -> DataFrame
     return rows.strict_defects(rows.verdicts(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS), PATIENT)
 
 
+def release_defect_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Which patients' defects the next release of the migration fixed, kept or brought in, from the stored reports."""
+    extracts, lake = Extracts(spark, folder), Lakehouse.scratch(spark)
+    source, first = extracts.patient_dumps()
+    releases = {"first": first, "next": extracts.raw("patient_next_release")}
+
+    def report(release: str) -> None:
+        report_defects(lake, "patient", source, releases[release], PATIENT, PATIENT_DETAILS, release)
+
+    map_concurrently(spark, report, releases)
+    return defect_trend(lake, "patient", PATIENT, *releases)
+
+
 def defect_summary_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Patients per outcome. The share that MATCHED is the accuracy of the release."""
     judged = rows.verdicts(*_dumps(spark, folder), PATIENT, PATIENT_DETAILS)

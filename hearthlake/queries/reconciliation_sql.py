@@ -53,6 +53,17 @@ FROM (
 
 PATIENT_STRICT_DEFECTS = f"SELECT * FROM ({PATIENT_OUTCOMES}) WHERE defect_type <> 'MATCHED'"
 
+_NEXT_DUMPS = f"(SELECT *, 'source' AS side FROM {SOURCE} UNION ALL SELECT *, 'target' FROM patient_next_release)"
+
+DEFECT_TREND = f"""
+SELECT coalesce(e.patient_id, l.patient_id) AS patient_id,
+    e.defect_type AS earlier_defect, l.defect_type AS later_defect,
+    CASE WHEN e.defect_type IS NULL THEN 'NEW' WHEN l.defect_type IS NULL THEN 'FIXED' ELSE 'PERSISTING' END AS trend
+FROM ({PATIENT_STRICT_DEFECTS}) e
+FULL JOIN ({PATIENT_STRICT_DEFECTS.replace("patient_dumps", _NEXT_DUMPS)}) l
+    ON e.patient_id IS NOT DISTINCT FROM l.patient_id
+"""
+
 PATIENTS_PER_OUTCOME = f"""
 SELECT outcome, count(defect_type) AS patients, 100 * patients / nullif(sum(patients) OVER (), 0) AS share_pct
 FROM (

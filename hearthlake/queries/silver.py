@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.jobs.bronze import copy_to_bronze
+from hearthlake.jobs.bronze import copy_to_date_folder
 from hearthlake.jobs.silver import load_dated_tenancies, load_endpoints, load_feeds, load_warehouse_tables
+from hearthlake.plans.silver import dated_tenancies
 from hearthlake.queries.extracts import RUN_TIME, Extracts
 from hearthlake.runtime.frames import local_frame
+from hearthlake.runtime.scratch import scratch_folder
 from hearthlake.sources.housing import HOUSING
 from hearthlake.sources.pulls import Pulls
 from hearthlake.sources.registry import WarehouseTable
+from hearthlake.tables.destinations import Destination
 from hearthlake.tables.lakehouse import Lakehouse
 
 MAJOR_REPAIRS = WarehouseTable(
@@ -130,10 +133,10 @@ def api_pull_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_to_silver_tenancy(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze tenancy files as one row per tenancy with real dates, stored under the day of the run."""
-    lake = Lakehouse.scratch(spark)
+    silver = Destination(path=scratch_folder(spark, "silver-tenancy"), mode="overwrite")
     bronze = Extracts(spark, folder).systems.landing.read("tenancy_records", date_column=None)
-    load_dated_tenancies(lake, bronze, "silver.tenancy", RUN_TIME)
-    return lake.table("silver.tenancy")
+    load_dated_tenancies(bronze, silver, RUN_TIME)
+    return silver.read(spark, dated_tenancies(bronze, RUN_TIME).schema)
 
 
 def warehouse_query_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +148,11 @@ def warehouse_query_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_to_bronze_copy(spark: SparkSession, folder: str) -> DataFrame:
     """The repair history copied unchanged to Bronze, twice for one day: the rerun doubles nothing."""
-    lake = Lakehouse.scratch(spark)
+    bronze = Destination(path=scratch_folder(spark, "bronze-repairs"), mode="overwrite")
     warehouse = Extracts(spark, folder).systems.warehouse
     for _ in range(2):
-        copy_to_bronze(lake, warehouse, HOUSING.source_of("silver.repair_history"), RUN_TIME.date())
-    return lake.table("bronze.repair_history")
+        copy_to_date_folder(warehouse, HOUSING.source_of("silver.repair_history"), bronze, RUN_TIME.date())
+    return spark.read.parquet(bronze.path)
 
 
 def _published(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hearthlake.functions.columns import quoted
+from hearthlake.operators.pairing import side_by_side
 from hearthlake.reconciliation.rows import MATCHED, OUTCOMES, column_deltas, strict_defects, verdicts
 from hearthlake.runtime.scratch import materialize
 from hearthlake.tables.lakehouse import Lakehouse
@@ -40,3 +42,14 @@ def report_defects(
     store_report(lake, f"audit.{subject}_defects", strict_defects(defective, keys), run_id)
     store_report(lake, f"audit.{subject}_deltas", column_deltas(defective, keys, compared), run_id)
     return outcomes.get
+
+
+def defect_trend(lake: Lakehouse, subject: str, keys: Sequence[str], earlier: str, later: str) -> DataFrame:
+    """The keys with a defect in either of two stored runs of `report_defects`: NEW, FIXED or PERSISTING."""
+    reports = [lake.table(f"audit.{subject}_defects", {"run_id": [run_id]}) for run_id in (earlier, later)]
+    return side_by_side(*reports, keys, ["defect_type"]).selectExpr(
+        *map(quoted, keys),
+        "source.defect_type AS earlier_defect",
+        "target.defect_type AS later_defect",
+        "CASE WHEN source IS NULL THEN 'NEW' WHEN target IS NULL THEN 'FIXED' ELSE 'PERSISTING' END AS trend",
+    )

@@ -21,7 +21,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of one or more frames, matched by column name. Halving keeps long unions quick to analyse."""
     frames = list(frames)
     if not frames:
@@ -29,7 +29,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
-    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+    return union_all(frames[:middle], fill_missing).unionByName(union_all(frames[middle:], fill_missing), fill_missing)
 
 
 def lower_case_names(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -52,6 +52,13 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+class Retries(NamedTuple):
+    """How often a write is tried, and the seconds to wait after the first failure."""
+
+    attempts: int = 3
+    first_wait: float = 1.0
+
+
 def retry(action: Callable[[], Result], attempts: int = 3, first_wait: float = 1.0) -> Result:
     """Run an idempotent action up to `attempts` times, doubling the wait after each failure.
 

@@ -14,6 +14,8 @@ CONTROL_SCHEMA = (
     " schema_json string, transform_rules string, dependencies array<string>, schedule_cron string, enabled int"
 )
 
+LAYERS = ("bronze", "silver", "gold")
+
 # Control rows are written by people and each one starts Spark jobs. Far more than this is a mistake.
 MAX_JOBS = 100_000
 
@@ -23,8 +25,8 @@ class ControlRow:
     """A load as it was configured. Its JSON is parsed on use, so a broken row fails only its own job.
 
     `source_config` names a `table`, a `query` or an `endpoint`. It may add the warehouse's
-    `database`, `schema` and `split_by`, the files' `format`, an endpoint's `path`, and a
-    `watermark_column`. `schedule_cron` is for the scheduler that starts the runs.
+    `database`, `schema` and `split_by`, the files' `format` and `multi_line`, an endpoint's `path`,
+    and a `watermark_column`. `schedule_cron` is for the scheduler that starts the runs.
     """
 
     job_id: str
@@ -41,6 +43,13 @@ class ControlRow:
     def is_enabled(self) -> bool:
         return self.enabled == 1
 
+    @property
+    def target(self) -> str:
+        """Where the load is stored: always in `target_layer`. Another prefix becomes part of the table's name."""
+        *catalog, prefix, table = self.target_table.split(".") if "." in self.target_table else ("", self.target_table)
+        name = table if prefix.lower() in ("", self.target_layer.lower()) else f"{prefix}_{table}"
+        return ".".join([*catalog, self.target_layer, name]).lower()
+
     @property
     def upstream(self) -> tuple[str, ...]:
         """The ids of the jobs that this one depends on, each once."""
@@ -65,6 +74,13 @@ class ControlRow:
         """`transform_rules`, parsed. Raises ValueError if the text is unreadable."""
         return Rules.parse(self.transform_rules)
 
+    def require_loadable(self) -> None:
+        """Raise ValueError if the layer is unknown, or the rules cannot be carried out."""
+        if self.target_layer not in LAYERS:
+            raise ValueError(f"unknown layer {self.target_layer!r}")
+        if (rules := self.rules()).change_cols and not rules.dedup_keys:
+            raise ValueError("change_cols needs dedup_keys to say whose history is kept")
+
     def expected_schema(self) -> StructType | None:
         """`schema_json`, parsed, if there is one. Raises ValueError if the text is unreadable."""
         if self.schema_json is None:

@@ -54,9 +54,10 @@ def stream_files(
     schema: StructType | str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The files that arrive in a folder, oldest first. However late a file is, it is read."""
-    options = {**_reading_options(file_format), "maxFileAge": "36500d"}
+    options = {**_reading_options(file_format), "maxFileAge": "36500d", **options}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.format(file_format).options(**options).schema(schema).load(path)
@@ -100,21 +101,22 @@ class LandingZone:
         date_column: str | None = "landing_date",
         schema: str | None = None,
         file_format: str = "parquet",
+        multi_line: bool = True,
     ) -> DataFrame:
         """All of a dataset. The folder's date becomes `date_column`, unless the files hold that themselves.
 
         Without a declared schema, date folders give every column that any day has had.
         """
-        path = self._path(name)
+        path, options = self._path(name), line_options(file_format, multi_line)
         date_folders = f"{path}/{FOLDER_DATE}=*"
         if self._files.last_match(date_folders) is None:
-            return lower_case_names(read_files(self.spark, path, file_format, schema))
-        rows = read_files(self.spark, date_folders, file_format, schema, basePath=path, mergeSchema="true")
+            return lower_case_names(read_files(self.spark, path, file_format, schema, **options))
+        rows = read_files(self.spark, date_folders, file_format, schema, basePath=path, mergeSchema="true", **options)
         return _with_folder_date(lower_case_names(rows), date_column)
 
     def read_feed(self, feed: FileFeed) -> DataFrame:
         """Everything that a feed has landed."""
-        return self.read(feed.path, feed.date_column, feed.schema, feed.file_format)
+        return self.read(feed.path, feed.date_column, feed.schema, feed.file_format, feed.multi_line)
 
     def stream_feed(self, feed: FileFeed, files_per_batch: int | None = None) -> DataFrame:
         """`read_feed` as a stream of the files that land in the feed's date folders."""
@@ -122,7 +124,8 @@ class LandingZone:
             in_files = StructType.fromDDL(feed.schema)
         else:
             in_files = self.read(feed.path, date_column=None, file_format=feed.file_format).schema
-        rows = stream_files(self.spark, self._path(feed.path), _dated(in_files), feed.file_format, files_per_batch)
+        path, options = self._path(feed.path), line_options(feed.file_format, feed.multi_line)
+        rows = stream_files(self.spark, path, _dated(in_files), feed.file_format, files_per_batch, **options)
         return _with_folder_date(lower_case_names(rows), feed.date_column)
 
     def _path(self, name: str) -> str:
@@ -138,6 +141,11 @@ class LandingZone:
         return next((path for path in candidates if self._files.exists(path)), None)
 
 
+def line_options(file_format: str, multi_line: bool) -> dict[str, str]:
+    """Spark can split a CSV file among tasks only if it is told that no value holds a line break."""
+    return {"multiLine": str(multi_line).lower()} if file_format == "csv" else {}
+
+
 def _reading_options(file_format: str) -> dict[str, str]:
     return {**LOSSLESS_OPTIONS[file_format], "mode": "FAILFAST"} if file_format in LOSSLESS_OPTIONS else {}
 

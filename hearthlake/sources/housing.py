@@ -1,6 +1,11 @@
-"""The housing estate's fourteen sources."""
+"""The housing estate's fourteen sources and four daily Gold tables."""
+
+from hearthlake.sources.registry import Endpoint, FileFeed, GoldTable, Registry, WarehouseTable
+
+
+def _core_table(database: str, table: str, split_by: str) -> WarehouseTable:
+    return WarehouseTable(database, "CORE", table, f"silver.{table.lower()}", split_by=split_by)
 
-from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
 
 # The names, databases, paths and business keys are those of the source systems.
 HOUSING = Registry(
@@ -34,12 +39,12 @@ HOUSING = Registry(
         ),
     ),
     tables=(
-        WarehouseTable("PROPERTY_DB", "CORE", "PROPERTY_DETAILS", "silver.property_details"),
-        WarehouseTable("TENANCY_DB", "CORE", "TENANCY_RECORDS", "silver.tenancy_records"),
-        WarehouseTable("REPAIR_DB", "CORE", "REPAIR_HISTORY", "silver.repair_history"),
-        WarehouseTable("CONTRACTOR_DB", "CORE", "CONTRACTOR_INFO", "silver.contractor_info"),
-        WarehouseTable("COMPLIANCE_DB", "CORE", "COMPLIANCE_RECORDS", "silver.compliance_records"),
-        WarehouseTable("FINANCE_DB", "CORE", "FINANCIAL_TRANSACTIONS", "silver.financial_transactions"),
+        _core_table("PROPERTY_DB", "PROPERTY_DETAILS", split_by="PROPERTY_ID"),
+        _core_table("TENANCY_DB", "TENANCY_RECORDS", split_by="TENANCY_ID"),
+        _core_table("REPAIR_DB", "REPAIR_HISTORY", split_by="REPAIR_ID"),
+        _core_table("CONTRACTOR_DB", "CONTRACTOR_INFO", split_by="CONTRACTOR_ID"),
+        _core_table("COMPLIANCE_DB", "COMPLIANCE_RECORDS", split_by="CERTIFICATE_ID"),
+        _core_table("FINANCE_DB", "FINANCIAL_TRANSACTIONS", split_by="TRANSACTION_ID"),
     ),
     endpoints=(
         Endpoint(
@@ -74,4 +79,10 @@ HOUSING = Registry(
             schema="contractor_id bigint, status string, crews int, rating double",
         ),
     ),
+    gold=(
+        GoldTable("property_360", "gold.property_360", ("BI", "PropertyManagement")),
+        GoldTable("maintenance_ops", "gold.maintenance_ops", ("MaintenanceRepairs",)),
+        GoldTable("compliance_audit", "gold.compliance_audit", ("ComplianceAudit",)),
+        GoldTable("housing_support", "gold.housing_support", ("HousingSupport",)),
+    ),
 )

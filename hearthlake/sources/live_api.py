@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -40,6 +40,10 @@ class LiveApi:
     connections: int = 8
     table: str = "bronze.api_pages"
 
+    @property
+    def attempts(self) -> int:
+        return self.client.attempts
+
     def responses(self, endpoints: Sequence[Endpoint]) -> DataFrame:
         first_id = time.time_ns() // 1000
         listings = [(first_id + n, e.name, self.base_url.rstrip("/") + e.path) for n, e in enumerate(endpoints)]
@@ -75,22 +79,33 @@ def fetch_listings(listings: DataFrame, client: PageClient, connections: int = 8
         tasks_per_listing = max(connections // remaining.get["listings"], 1)
 
 
-def _fetch_stretch(
-    listings: DataFrame, client: PageClient, pages: range, tasks_per_listing: int, connections: int
-) -> DataFrame:
+def fetch_pages(requests: DataFrame, client_for: Callable[[dict], PageClient]) -> DataFrame:
+    """For each row, fetch the listing at its `url` from `first_page` to `last_page`, or until it `ends`.
+
+    `client_for` gets the whole row, so that listings can have their own tokens or transports.
+    """
     schema = StructType.fromDDL(f"{RESPONSE_SCHEMA}, ends boolean")
     arrow_schema = to_arrow_schema(schema)
-    share = math.ceil(len(pages) / tasks_per_listing)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         responses = (
-            dict(zip(arrow_schema.names, (start["pull_id"], start["endpoint"], *response)))
+            dict(zip(arrow_schema.names, (row["pull_id"], row["endpoint"], *response)))
             for batch in batches
-            for start in batch.to_pylist()
-            for response in client.fetch(start["url"], range(start["page"], min(start["page"] + share, pages.stop)))
+            for row in batch.to_pylist()
+            for response in client_for(row).fetch(row["url"], range(row["first_page"], row["last_page"] + 1))
         )
         for some in batched(responses, RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    starts = listings.selectExpr("*", f"explode(sequence({pages[0]}, {pages[-1]}, {share})) AS page")
-    return starts.repartition(connections).sortWithinPartitions("pull_id", "page").mapInArrow(fetch, schema)
+    return requests.mapInArrow(fetch, schema)
+
+
+def _fetch_stretch(
+    listings: DataFrame, client: PageClient, pages: range, tasks_per_listing: int, connections: int
+) -> DataFrame:
+    share = math.ceil(len(pages) / tasks_per_listing)
+    starts = listings.selectExpr("*", f"explode(sequence({pages[0]}, {pages[-1]}, {share})) AS first_page")
+    requests = starts.selectExpr("*", f"least(first_page + {share - 1}, {pages[-1]}) AS last_page")
+    return fetch_pages(
+        requests.repartition(connections).sortWithinPartitions("pull_id", "first_page"), lambda _: client
+    )

@@ -6,7 +6,7 @@ on the way has no answer, the pull has FAILED and none of its items count: half
 like deletions to whoever reads the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlake.functions.columns import sql_string
-from hearthlake.functions.json import object_sql, record_fields_sql, records_sql
+from hearthlake.functions.json import envelope_sql, object_sql, record_fields_sql
 from hearthlake.operators.joins import even_join, lookup_join
-from hearthlake.runtime.scratch import materialize, materialize_if_large
+from hearthlake.runtime.frames import union_all
+from hearthlake.runtime.scratch import materialize
 from hearthlake.sources.files import LandingZone
+from hearthlake.sources.http_pages import PageClient
 from hearthlake.sources.registry import Endpoint
 
 RESPONSE_SCHEMA = "pull_id bigint, endpoint string, page_no int, attempt int, http_status int, body string"
-MAX_ATTEMPTS = 3
 
 COMPLETE = "COMPLETE"
 FAILED = "FAILED"
@@ -32,12 +33,16 @@ ITEM_ORDER = ("_pull_id", "_page_no", "_position")
 
 # The JSON values of `next` that mean there is no further page.
 _NO_NEXT = ("null", "false", '""', "[]", "{}")
+_NEXT = {"next": "variant"}
 _PULL = ["endpoint", "pull_id"]
 
 
 class Api(Protocol):
     """A paginated service, live or recorded."""
 
+    # How often a page is asked for before its pull is given up.
+    attempts: int
+
     def responses(self, endpoints: Sequence[Endpoint]) -> DataFrame:
         """What the endpoints answered: one row of `RESPONSE_SCHEMA` per pull, page and attempt."""
 
@@ -48,22 +53,31 @@ class RecordedApi:
 
     landing: LandingZone
     dataset: str = "api_pages"
+    attempts: int = PageClient.attempts
 
     def responses(self, endpoints: Sequence[Endpoint]) -> DataFrame:
         return self.landing.read(self.dataset).where(F.col("endpoint").isin([e.name for e in endpoints]))
 
 
 class Pulls:
-    """The pulls in a frame of responses.
+    """The pulls in a frame of responses, with the items of the endpoints that have `schemas`.
 
-    The bodies are checked once, up front, into a narrow table of pages. Everything about a pull is
-    worked out from that table with aggregates, so neither bodies nor a long pull meet in one task.
+    Each body is parsed once, where it lies, into a stored table of envelopes and typed items. Everything
+    about a pull is worked out from that table's narrow columns with aggregates, so no body is shuffled,
+    and a long pull does not meet in one task.
     """
 
-    def __init__(self, responses: DataFrame):
-        self._responses = responses
-        answers = materialize_if_large(_page_answers(responses), "api-answers")
-        self._pages = materialize(_pages_reached(answers), "api-pages")
+    def __init__(
+        self, responses: DataFrame, schemas: Mapping[str, StructType] | None = None, attempts: int = PageClient.attempts
+    ):
+        self._schemas = dict(schemas or {})
+        self._parsed = materialize(_parsed(responses, self._schemas, attempts), "api-answers")
+        self._pages = materialize(_pages_reached(_page_answers(self._parsed)), "api-pages")
+
+    @classmethod
+    def of(cls, api: Api, endpoints: Sequence[Endpoint]) -> "Pulls":
+        schemas = {endpoint.name: StructType.fromDDL(endpoint.schema) for endpoint in endpoints}
+        return cls(api.responses(endpoints), schemas, api.attempts)
 
     def audit(self) -> DataFrame:
         """One row per pull: its status, the pages read, their retries, the page that failed, its items."""
@@ -75,22 +89,46 @@ class Pulls:
             F.expr("coalesce(sum(if(complete, items, 0)), 0) AS items"),
         )
 
-    def items(self, endpoint: str, schema: StructType) -> DataFrame:
+    def items(self, endpoint: str) -> DataFrame:
         """The items of an endpoint's complete pulls, repeats included, with the `ITEM_ORDER` columns."""
         of_endpoint = f"endpoint = {sql_string(endpoint)}"
         page = ["pull_id", "page_no", "attempt"]
         answers = self._pages.where(f"{of_endpoint} AND complete").selectExpr(*page)
+        items = f"posexplode(items_{list(self._schemas).index(endpoint)}) AS (_position, _item)"
         return (
-            even_join(self._responses.where(f"{of_endpoint} AND http_status = 200"), answers, page, "semi")
-            .selectExpr(
-                "pull_id AS _pull_id",
-                "page_no AS _page_no",
-                f"posexplode({records_sql('body', 'items', schema)}) AS (_position, _item)",
-            )
-            .selectExpr(*record_fields_sql("_item", schema), *ITEM_ORDER)
+            even_join(self._parsed.where(of_endpoint), answers, page, "semi")
+            .selectExpr("pull_id AS _pull_id", "page_no AS _page_no", items)
+            .selectExpr(*record_fields_sql("_item", self._schemas[endpoint]), *ITEM_ORDER)
         )
 
 
+def _parsed(responses: DataFrame, schemas: Mapping[str, StructType], attempts: int) -> DataFrame:
+    """Each response's `answer`, or null if it is none, and its records in the column `items_<n>` of its endpoint."""
+    usable = f"if(http_status = 200 AND attempt BETWEEN 1 AND {attempts}, body, NULL)"
+    is_last = f"coalesce(to_json(envelope.next) IN ({', '.join(map(sql_string, _NO_NEXT))}), true)"
+    answer = f"struct(attempt, {is_last} AS is_last, coalesce(array_size(envelope.items), 0) AS items)"
+
+    def parsed(rows: DataFrame, envelope: str, *kept: str) -> DataFrame:
+        enveloped = rows.selectExpr(*_PULL, "page_no", "attempt", f"{envelope} AS envelope")
+        return enveloped.selectExpr(
+            *_PULL, "page_no", "attempt", f"if(envelope IS NULL, NULL, {answer}) AS answer", *kept
+        )
+
+    endpoint = F.col("endpoint")
+    typed = [
+        parsed(
+            responses.where(endpoint == name),
+            envelope_sql(usable, "items", schema, _NEXT),
+            f"envelope.items AS items_{n}",
+        )
+        for n, (name, schema) in enumerate(schemas.items())
+    ]
+    others = parsed(
+        responses.where(~endpoint.isin(*schemas)), object_sql(usable, "items: array<string>, next: variant")
+    )
+    return union_all([*typed, others], fill_missing=True)
+
+
 def _pages_reached(pages: DataFrame) -> DataFrame:
     """Each pull's pages up to the one where reading ends: the first that is last or unanswered."""
     ends = (
@@ -102,19 +140,13 @@ def _pages_reached(pages: DataFrame) -> DataFrame:
     return lookup_join(pages, ends, _PULL, "inner", where=F.expr("page_no <= end_page"))
 
 
-def _page_answers(responses: DataFrame) -> DataFrame:
+def _page_answers(parsed: DataFrame) -> DataFrame:
     """One row per page, with the `attempt` that answered it, or null.
 
     Page 1 and the page after each one seen get a row too, so a gap shows as an unanswered page.
     """
-    usable = f"if(http_status = 200 AND attempt BETWEEN 1 AND {MAX_ATTEMPTS}, body, NULL)"
-    envelope = object_sql(usable, "items: array<string>, next: variant")
-    is_last = f"coalesce(to_json(envelope.next) IN ({', '.join(map(sql_string, _NO_NEXT))}), true)"
-    answer = f"struct(attempt, {is_last} AS is_last, coalesce(array_size(envelope.items), 0) AS items)"
     return (
-        responses.selectExpr(*_PULL, "page_no", "attempt", f"{envelope} AS envelope")
-        .selectExpr(*_PULL, "page_no", f"if(envelope IS NULL, NULL, {answer}) AS answer")
-        .selectExpr(*_PULL, "stack(3, page_no, answer, try_add(page_no, 1), NULL, 1, NULL) AS (page_no, answer)")
+        parsed.selectExpr(*_PULL, "stack(3, page_no, answer, try_add(page_no, 1), NULL, 1, NULL) AS (page_no, answer)")
         .where("page_no >= 1")
         .groupBy(*_PULL, "page_no")
         .agg(F.min("answer").alias("answer"))

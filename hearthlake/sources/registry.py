@@ -11,7 +11,8 @@ class FileFeed:
     `stamp` orders the versions of a key and is published as `ingested_at`. The folder's date is
     published as `date_column`, or not at all. CSV and JSON need a DDL `schema`; for Parquet it spares
     a look at every file's footer. If one of the keys is a time, naming it as `key_time` lets
-    increments be merged into just the weeks that they are about.
+    a merge skip the files about other times. A CSV file is read by one task, unless `multi_line` is
+    off to say that no value holds a line break.
     """
 
     name: str
@@ -23,6 +24,7 @@ class FileFeed:
     schema: str | None = None
     file_format: str = "parquet"
     key_time: str | None = None
+    multi_line: bool = True
 
     def __post_init__(self):
         if self.key_time is not None and self.key_time not in self.keys:
@@ -72,13 +74,24 @@ class Endpoint:
         return f"webapi:{self.name}"
 
 
+@dataclass(frozen=True)
+class GoldTable:
+    """Where the Gold dataset of a `name` is published, how it is partitioned, and which teams read it."""
+
+    name: str
+    target: str
+    consumers: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ("region",)
+
+
 @dataclass(frozen=True)
 class Registry:
-    """The sources of the three ingest jobs."""
+    """The sources of the three ingest jobs, and the Gold tables that are made of them."""
 
     feeds: tuple[FileFeed, ...] = ()
     tables: tuple[WarehouseTable, ...] = ()
     endpoints: tuple[Endpoint, ...] = ()
+    gold: tuple[GoldTable, ...] = ()
 
     def source_of(self, target: str) -> FileFeed | WarehouseTable | Endpoint:
         """The entry that loads a Silver table."""

@@ -14,8 +14,9 @@ from hearthlake.sources.housing import HOUSING
 from hearthlake.sources.http_pages import PageClient
 from hearthlake.sources.live_api import LiveApi
 from hearthlake.sources.pulls import Api, RecordedApi
-from hearthlake.sources.registry import Endpoint, FileFeed, Registry, WarehouseTable
+from hearthlake.sources.registry import Endpoint, FileFeed, GoldTable, Registry, WarehouseTable
 from hearthlake.sources.warehouse import ConnectorWarehouse, ExtractWarehouse, Warehouse
+from hearthlake.tables.destinations import Destination
 from hearthlake.tables.lakehouse import Lakehouse
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
@@ -36,15 +37,32 @@ class Systems:
         return cls(landing, ExtractWarehouse(landing), RecordedApi(landing))
 
 
+def read_settings(spark: SparkSession, path: str, variables: Mapping[str, str]) -> dict:
+    """A JSON or YAML settings file; `examples/settings.yaml` is one.
+
+    `${NAME}` in a value is taken from `variables`, which keeps secrets out of the file.
+    """
+    text = FileSystem(spark, path).read_text(path)
+    return _substituted(json.loads(text) if path.endswith(".json") else _parse_yaml(text), variables)
+
+
+def gold_tables(settings: dict) -> tuple[GoldTable, ...]:
+    """The Gold tables that settings list; without that section, the housing estate's."""
+    return _entries(GoldTable, settings.get("gold"), HOUSING.gold)
+
+
+def destinations(settings: dict) -> dict[str, Destination]:
+    """The tables that settings send to the caller's own catalog or folders."""
+    return {name: Destination(**entry) for name, entry in (settings.get("destinations") or {}).items()}
+
+
 def load_settings(lake: Lakehouse, path: str, variables: Mapping[str, str]) -> tuple[Registry, Systems]:
-    """Read a JSON or YAML settings file; `examples/settings.yaml` is one.
+    """The sources and source systems that a settings file describes.
 
-    `${NAME}` in a value is taken from `variables`, which keeps secrets out of the file. A section
-    that lists no sources has the housing estate's. Without a warehouse `connector` or an API
+    A section that lists no sources has the housing estate's. Without a warehouse `connector` or an API
     `base_url`, extracts under the files' `base` stand for that system.
     """
-    text = FileSystem(lake.spark, path).read_text(path)
-    settings = _substituted(json.loads(text) if path.endswith(".json") else _parse_yaml(text), variables)
+    settings = read_settings(lake.spark, path, variables)
     files, warehouse, api = (settings.get(section) or {} for section in ("files", "warehouse", "api"))
 
     systems = Systems.from_extracts(lake.spark, files["base"])
@@ -54,8 +72,9 @@ def load_settings(lake: Lakehouse, path: str, variables: Mapping[str, str]) -> t
         systems = replace(systems, warehouse=ConnectorWarehouse(lake.spark, *connection, connections))
     if "base_url" in api:
         connections = int(api.get("connections", LiveApi.connections))
-        systems = replace(systems, api=LiveApi(lake, api["base_url"], PageClient(api["token"]), connections))
-    return _registry(files, warehouse, api), systems
+        client = PageClient(api["token"], attempts=int(api.get("attempts", PageClient.attempts)))
+        systems = replace(systems, api=LiveApi(lake, api["base_url"], client, connections))
+    return replace(_registry(files, warehouse, api), gold=gold_tables(settings)), systems
 
 
 def _registry(files: dict, warehouse: dict, api: dict) -> Registry:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.runtime.frames import local_frame
-from hearthlake.tables.lakehouse import Lakehouse, split_name
+from hearthlake.tables.lakehouse import Lakehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
@@ -34,7 +34,7 @@ def start_batches(
     nothing = local_frame(lake.spark, [], stream.schema)
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", "/".join([lake.root, "checkpoints", *split_name(target)]))
+        .option("checkpointLocation", "/".join([lake.root, "checkpoints", *lake.place(target)]))
         .foreachBatch(lambda rows, batch_id: sink(nothing.unionByName(rows), batch_id))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.functions.columns import all_present, column
-from hearthlake.jobs.feed_increments import feed_layout
 from hearthlake.operators.cleanse import cleanse
 from hearthlake.operators.history import versions_of
 from hearthlake.plans.silver import booked_transactions
@@ -16,7 +15,6 @@ from hearthlake.runtime.sizes import fits_broadcast
 from hearthlake.sources.registry import FileFeed
 from hearthlake.streaming.batches import start_batches
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.layouts import ByHash, ByPeriod
 from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_latest
 
 log = logging.getLogger(__name__)
@@ -29,7 +27,6 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
     table's property `rows_rejected`.
     """
     keyed = all_present(feed.keys)
-    layout = feed_layout(feed)
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         notes = lake.properties(feed.target)
@@ -38,7 +35,8 @@ def stream_feed(lake: Lakehouse, arrivals: DataFrame, feed: FileFeed, every: str
         if rejected:
             log.warning("%s: rejected %d rows without %s", feed.name, rejected, " or ".join(feed.keys))
         notes = {"batch_id": batch_id, "rows_rejected": notes.get("rows_rejected", 0) + rejected}
-        upsert_latest(lake, feed.target, rows.where(keyed), feed.keys, ["ingested_at"], layout=layout, properties=notes)
+        accepted = rows.where(keyed)
+        upsert_latest(lake, feed.target, accepted, feed.keys, ["ingested_at"], key_time=feed.key_time, properties=notes)
 
     cleansed = cleanse(arrivals.withColumnRenamed(feed.stamp, "ingested_at"))
     tagged = cleansed.withColumn("source_system", F.lit(feed.source_system))
@@ -51,11 +49,11 @@ def stream_booked_transactions(
     """Append posted and settled ledger entries, each once however often it is delivered.
 
     A copy may come at any time, so `dropDuplicates` would have to keep the whole ledger as state.
-    The table is that state already: a batch is checked against the months that its entries are in.
+    The table is that state already: a batch is checked against the days that its entries span.
     """
 
     def append(rows: DataFrame, _batch_id: int) -> None:
-        append_missing(lake, target, rows.distinct(), rows.columns, ByPeriod("txn_date"))
+        append_missing(lake, target, rows.distinct(), rows.columns, key_time="txn_date")
 
     return start_batches(lake, booked_transactions(cleanse(ledger)), target, append, every=every)
 
@@ -81,7 +79,7 @@ def stream_history(
     minute = F.timestamp_diff("MINUTE", midnight, column(event_time))
 
     def rewrite(rows: DataFrame, _batch_id: int) -> None:
-        upsert_latest(lake, stored_updates, rows, update_keys, ["ingested_at"], layout=ByHash(keys))
+        upsert_latest(lake, stored_updates, rows, update_keys, ["ingested_at"])
         states = rows_of_keys(lake, stored_updates, rows, keys)
         # A bulk edit can put much of a large table into one day of one key.
         slices = [day] if fits_broadcast(states) else [day, minute]

@@ -9,7 +9,6 @@ from hearthlake.operators.joins import even_join, set_aside
 from hearthlake.operators.transform import Rules
 from hearthlake.plans.gold import PROPERTY, repair_totals
 from hearthlake.runtime.scratch import cached
-from hearthlake.runtime.sizes import task_count
 from hearthlake.streaming.batches import start_batches
 from hearthlake.tables.lakehouse import Lakehouse
 from hearthlake.tables.merges import upsert_latest
@@ -32,8 +31,8 @@ def stream_repair_totals(
     """Keep each property's lifetime repair count and last repair date, with its region in `properties`.
 
     Only the totals that a batch changed are looked up and merged. A count never falls, so the
-    greater of two is the newer. The state has a row per property, so by default the size of
-    `properties` decides into how many partitions it is cut.
+    greater of two is the newer. The state has a row per property, and is cut for good into
+    `state_partitions`, by default the session's shuffle partitions.
     """
     regions = properties.select(*PROPERTY, "region")
 
@@ -44,8 +43,7 @@ def stream_repair_totals(
             upsert_latest(lake, target, located, PROPERTY, ["repair_count_lifetime"])
 
     running_totals = repair_totals(repairs.where(all_present(PROPERTY)))
-    partitions = state_partitions or task_count(properties)
-    return start_batches(lake, running_totals, target, upsert, "update", every, partitions)
+    return start_batches(lake, running_totals, target, upsert, "update", every, state_partitions)
 
 
 def monitor_feed(

@@ -7,8 +7,7 @@ ordinary Spark write to a new folder, and a small version file then names the fo
     <root>/gold/property_360/data/_write=3f9c.../region=North/part-....parquet
     <root>/gold/property_360/versions/0000000007.json
 
-A table has one writing application at a time. Nothing is ever deleted; see
-`hearthlake.tables.maintenance`.
+A table has one writing application at a time. Nothing is ever deleted.
 """
 
 import re
@@ -25,12 +24,16 @@ from hearthlake.functions.columns import quoted
 from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import local_frame, lower_case_names
 from hearthlake.runtime.scratch import scratch_folder
+from hearthlake.runtime.tasks import Retries
 from hearthlake.tables.catalog import publish_in_catalog
 from hearthlake.tables.schemas import combined_schema, conform
-from hearthlake.tables.versions import Partitions, Version
+from hearthlake.tables.versions import WRITE, Partitions, Version
 
-_WRITE = StructField("_write", StringType())
-_TABLE_NAME = re.compile(r"(?:\w+\.)?(\w+)\.(\w+)", re.ASCII)
+_WRITE = StructField(WRITE, StringType())
+_TABLE_NAME = re.compile(r"(?:(\w+)\.)?(\w+)\.(\w+)", re.ASCII)
+
+# Spark splits a scan by bytes, and multiplied rows compress to almost nothing. This bounds a reader's share of them.
+ROWS_PER_FILE = 1_000_000
 
 
 class TableNotFoundError(LookupError):
@@ -38,13 +41,23 @@ class TableNotFoundError(LookupError):
 
 
 class Lakehouse:
-    """The tables under one root folder, named `layer.table`. A leading catalog name is ignored.
+    """The tables under one root folder, named `layer.table` or with the lakehouse's `catalog` name in front.
 
-    With `in_catalog`, every published table can also be read by name through `spark.sql`.
+    With `in_catalog`, every published table can also be read by name through `spark.sql`. The jobs try
+    each write as often as `retries` says.
     """
 
-    def __init__(self, spark: SparkSession, root: str, in_catalog: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        in_catalog: bool = True,
+        catalog: str = "lakehouse",
+        retries: Retries = Retries(),
+    ):
         self.spark = spark
+        self.catalog = catalog.lower()
+        self.retries = retries
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._in_catalog = in_catalog
@@ -58,9 +71,27 @@ class Lakehouse:
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
 
-    def version(self, name: str, number: int | None = None) -> Version | None:
-        """The table's current version, or the one with that number. None if there is none."""
-        path = self._files.last_match(self.version_file(name, number))
+    def could_have(self, name: str) -> bool:
+        """Whether a name is that of a table of this lakehouse, existing or not."""
+        match = _TABLE_NAME.fullmatch(name.lower())
+        return match is not None and match[1] in (None, self.catalog)
+
+    def place(self, name: str) -> tuple[str, str]:
+        """The layer and the table of a name. Names can come from configuration, so they are checked."""
+        match = _TABLE_NAME.fullmatch(name.lower())
+        if match is None:
+            raise ValueError(f"a table name must look like layer.table, not {name!r}")
+        if not self.could_have(name):
+            raise ValueError(f"{name} is not in this lakehouse, whose catalog is {self.catalog}")
+        return match[2], match[3]
+
+    def keeps_elsewhere(self, name: str) -> bool:
+        """Whether the table's rows are at a destination of the caller's, where a write cannot be taken back."""
+        return False
+
+    def version(self, name: str) -> Version | None:
+        """The table's current version; None if there is no such table."""
+        path = self._files.last_match(self._version_file(name, "*"))
         return None if path is None else Version.from_json(self._files.read_text(path))
 
     def properties(self, name: str) -> dict[str, Any]:
@@ -73,12 +104,13 @@ class Lakehouse:
         version = self.version(name)
         if version is None:
             raise TableNotFoundError(f"no table {name} in {self.root}")
-        shown = version.schema if with_hidden else version.visible_schema
+        stored = StructType([*version.schema, _WRITE])
+        shown = stored if with_hidden else version.visible_schema
         data = self.data_folder(name)
         folders = version.folders_of(partitions or {})
         if not folders:
             return local_frame(self.spark, [], shown)
-        reader = self.spark.read.schema(StructType([*version.schema, _WRITE])).option("basePath", data)
+        reader = self.spark.read.schema(stored).option("basePath", data)
         return reader.parquet(*[f"{data}/{folder}" for folder in folders]).selectExpr(*map(quoted, shown.names))
 
     def row_count(self, name: str) -> int:
@@ -118,6 +150,7 @@ class Lakehouse:
         partition_by: Sequence[str] = (),
         *,
         replacing: Partitions | None = None,
+        by_task: bool = False,
         skip_empty: bool = False,
         properties: Mapping[str, Any] | None = None,
     ) -> int:
@@ -125,10 +158,11 @@ class Lakehouse:
 
         The partitions named by `replacing` leave the table in the same step, whether or not there
         are new rows for them, which makes the write safe to repeat. Other files are not touched.
+        With `by_task`, what each task writes counts as a write of its own, and can be replaced alone.
         """
         rows = lower_case_names(rows)
         layout = [column.lower() for column in partition_by]
-        folders, written = self._write(name, rows, layout)
+        folders, written = self._write(name, rows, layout, by_task)
         with self._publishing:
             stored = self.version(name)
             if stored is None:
@@ -142,22 +176,35 @@ class Lakehouse:
                 self._publish(name, stored, schema, layout, folders, {**stored.properties, **(properties or {})})
         return written
 
+    def annotate(self, name: str, properties: Mapping[str, Any]) -> None:
+        """Publish notes without touching the rows."""
+        with self._publishing:
+            stored = self.version(name)
+            self._publish(
+                name, stored, stored.schema, stored.partition_by, stored.folders, stored.properties | properties
+            )
+
     def data_folder(self, name: str) -> str:
         """The folder that a version's `folders` are relative to."""
-        return "/".join([self.root, *split_name(name), "data"])
+        return "/".join([self.root, *self.place(name), "data"])
 
-    def version_file(self, name: str, number: int | None = None) -> str:
-        """The path of a version's file, or without a number the pattern that matches them all."""
-        stem = "*" if number is None else f"{number:010}"
-        return "/".join([self.root, *split_name(name), "versions", f"{stem}.json"])
+    def _version_file(self, name: str, stem: str) -> str:
+        return "/".join([self.root, *self.place(name), "versions", f"{stem}.json"])
 
-    def _write(self, name: str, rows: DataFrame, layout: list[str]) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns its partitions' folders and the number of rows."""
-        folder = f"{self.data_folder(name)}/{_WRITE.name}={uuid.uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, layout: list[str], by_task: bool = False) -> tuple[list[str], int]:
+        """Write rows to new folders. Returns their partitions' folders and the number of rows."""
+        data, write = self.data_folder(name), uuid.uuid4().hex
         counted = Observation()
-        rows.observe(counted, F.expr("count(*) AS written")).write.partitionBy(*layout).parquet(folder)
+        rows = rows.observe(counted, F.expr("count(*) AS written"))
+        if by_task:
+            writer = rows.withColumn(WRITE, F.expr(f"'{write}-' || spark_partition_id()")).write.mode("append")
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(WRITE, *layout).parquet(data)
+        else:
+            rows.write.option(
+                "maxRecordsPerFile", ROWS_PER_FILE
+            ).partitionBy(*layout).parquet(f"{data}/{WRITE}={write}")
         written = counted.get["written"]
-        paths = self._files.glob(folder + "/*=*" * len(layout)) if written else []
+        paths = self._files.glob(f"{data}/{WRITE}={write}*" + "/*=*" * len(layout)) if written else []
         return ["/".join(path.split("/")[-len(layout) - 1 :]) for path in paths], written
 
     def _publish(
@@ -171,19 +218,7 @@ class Lakehouse:
     ) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
         version = Version(stored.number + 1 if stored else 1, schema, layout, folders, dict(properties))
-        self._files.create_text(self.version_file(name, version.number), version.to_json())
-        if self._in_catalog:
-            layer, table = split_name(name)
+        self._files.create_text(self._version_file(name, f"{version.number:010}"), version.to_json())
+        if self._in_catalog and not self.keeps_elsewhere(name):
+            layer, table = self.place(name)
             publish_in_catalog(self.spark, layer, table, version, self.data_folder(name), _WRITE)
-
-
-def is_table_name(name: str) -> bool:
-    return _TABLE_NAME.fullmatch(name) is not None
-
-
-def split_name(name: str) -> tuple[str, str]:
-    """The layer and the table of a name. Names can come from configuration, so they are checked."""
-    match = _TABLE_NAME.fullmatch(name.lower())
-    if match is None:
-        raise ValueError(f"a table name must look like layer.table, not {name!r}")
-    return match[1], match[2]

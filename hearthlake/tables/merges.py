@@ -1,18 +1,24 @@
-"""Bringing a stored table up to date with an increment. Each merge is safe to repeat."""
+"""Bringing a stored table up to date with an increment. Each merge is safe to repeat.
 
-from collections.abc import Mapping, Sequence
+There is one way at every size. The key columns alone show which of the table's folders an increment
+touches, and only those that lose a row are written again. So new keys rewrite nothing, and an increment
+that changes nothing writes nothing. Each task writes a folder of its own, which keeps those small.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hearthlake.functions.columns import quoted
+from hearthlake.functions.columns import column, quoted
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.history import HistoryColumns, apply_batch, open_versions
-from hearthlake.operators.joins import lookup_join, set_aside
+from hearthlake.operators.joins import key_filter, lookup_join, set_aside
+from hearthlake.runtime.scratch import materialize, scratch_space
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.layouts import ByHash, ByPeriod, Layout, append_to_parts, rewrite_parts, rows_near
+from hearthlake.tables.versions import WRITE, Partitions, partition_values
 
 
 def upsert_latest(
@@ -22,7 +28,7 @@ def upsert_latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     *,
-    layout: Layout | None = None,
+    key_time: str | None = None,
     increment_no: int | None = None,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
@@ -30,55 +36,60 @@ def upsert_latest(
 
     An old version that arrives late does not win. With `increment_no` the table also records the
     increment that first held each key (`inserted_in`) and that of its winning row (`updated_in`).
-    The `layout` must follow from the keys; by default it is a hash of them all.
+    If one of the keys is a time, naming it as `key_time` spares reading the files about other times.
     """
     totals = {}
     if increment_no is not None:
         increment = increment.withColumns({"inserted_in": F.lit(increment_no), "updated_in": F.lit(increment_no)})
         totals = {"inserted_in": F.min("inserted_in")}
+    if not lake.exists(name):
+        lake.append(name, keep_latest(increment, keys, order_by, totals), by_task=True, properties=properties)
+        return
 
-    def merged(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return keep_latest(increment, keys, order_by, totals)
-        contested, untouched = set_aside(stored, increment, keys)
-        winners = keep_latest(contested.unionByName(increment, allowMissingColumns=True), keys, order_by, totals)
-        return untouched.unionByName(winners, allowMissingColumns=True)
-
-    rewrite_parts(lake, name, layout or ByHash(keys), increment, merged, properties)
+    touched = _writes_of(key_filter(_around(lake, name, increment, key_time), increment, keys, "semi"))
+    contested, _ = set_aside(lake.table(name, touched, with_hidden=True), increment, keys)
+    rivals = contested.unionByName(increment, allowMissingColumns=True)
+    # The folder is compared last, so that of two equal rows the stored one wins.
+    rivals = rivals.select(*[quoted(each) for each in rivals.columns if each != WRITE], WRITE)
+    winners = keep_latest(rivals, keys, order_by, {**totals, "_beaten": F.max(WRITE)}).where(F.isnull(WRITE))
+    seen = Observation()
+    winners = winners.observe(seen, F.count("*").alias("rows"), F.collect_set("_beaten").alias("beaten"))
+    with scratch_space(lake.spark):
+        winners = materialize(winners.drop(WRITE, "_beaten"), "winners")
+        if seen.get["rows"]:
+            losing = {WRITE: list(seen.get["beaten"])}
+            survivors = key_filter(lake.table(name, losing), winners, keys, "anti")
+            _rewrite(lake, name, losing, survivors, winners, properties)
+        elif properties:
+            lake.annotate(name, properties)
 
 
 def replace_keys(lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame) -> None:
     """Put `rows` in the place of all stored rows of the non-null keys in `touched`."""
+    if not lake.exists(name):
+        lake.append(name, rows, by_task=True)
+        return
     touched = touched.select(*map(quoted, keys)).distinct()
-
-    def merged(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return rows
-        return lookup_join(stored, touched, keys, "anti").unionByName(rows, allowMissingColumns=True)
-
-    rewrite_parts(lake, name, ByHash(keys), touched, merged)
+    losing = _writes_of(lookup_join(lake.table(name, with_hidden=True), touched, keys, "semi"))
+    _rewrite(lake, name, losing, lookup_join(lake.table(name, losing), touched, keys, "anti"), rows)
 
 
 def rows_of_keys(lake: Lakehouse, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose `keys`, by which the table is laid out, are in `wanted`."""
-    wanted = wanted.select(*map(quoted, keys)).distinct()
-    return lookup_join(rows_near(lake, name, wanted), wanted, keys, "semi")
+    """The stored rows whose `keys` are in `wanted`."""
+    return lookup_join(lake.table(name), wanted.select(*map(quoted, keys)).distinct(), keys, "semi")
 
 
 def append_missing(
-    lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], layout: ByPeriod | None = None
+    lake: Lakehouse, name: str, rows: DataFrame, keys: Sequence[str], key_time: str | None = None
 ) -> int:
     """Append the rows whose key the table lacks, and return how many. Stored rows never change.
 
-    The rows must hold each key once; null is a key value. With a `layout`, only the periods that
-    the rows fall in are searched.
+    The rows must hold each key once; null is a key value. `key_time` is as for `upsert_latest`.
     """
-    if lake.exists(name):
-        names = [quoted(key) for key in keys]
-        same_key = F.expr(" AND ".join(f"incoming.{name} <=> stored.{name}" for name in names))
-        stored, _ = set_aside(rows_near(lake, name, rows).select(*names), rows, keys)
-        rows = rows.alias("incoming").join(stored.alias("stored"), same_key, "anti")
-    return append_to_parts(lake, name, layout, rows)
+    if not lake.exists(name):
+        return lake.append(name, rows)
+    stored, _ = set_aside(_around(lake, name, rows, key_time), rows, keys)
+    return lake.append(name, key_filter(rows, stored, keys, "anti"), lake.version(name).partition_by, skip_empty=True)
 
 
 def upsert_history(
@@ -90,21 +101,29 @@ def upsert_history(
     at: datetime,
     order_by: Sequence[str] = (),
     names: HistoryColumns = HistoryColumns(),
-) -> None:
-    """Apply a batch of states to a stored type-2 history, creating it on the first load.
+) -> int:
+    """Apply a batch of states to a stored type-2 history, and return how many versions it opened or closed.
 
     A key that the batch holds several times counts with its greatest `order_by`. Closing and opening
     are published together, so no key is ever without a current version. Closed versions are
     appended and never read again: the cost follows the number of keys, not the length of history.
     """
     if not lake.exists(name):
-        write_history(lake, name, open_versions(keep_latest(batch, keys, order_by), at, names), names)
-        return
+        opened = open_versions(keep_latest(batch, keys, order_by), at, names)
+        return lake.append(name, opened, [names.is_current], by_task=True)
     current = {names.is_current.lower(): [True]}
     states = keep_latest(batch, keys, order_by) if order_by else batch
-    affected, untouched = set_aside(lake.table(name, current), batch, keys)
-    versions = apply_batch(affected, states, keys, tracked, at, names)
-    lake.append(name, untouched.unionByName(versions, allowMissingColumns=True), [names.is_current], replacing=current)
+    affected, _ = set_aside(lake.table(name, current), batch, keys)
+    seen = Observation()
+    changes = apply_batch(affected, states, keys, tracked, at, names, changed_only=True)
+    with scratch_space(lake.spark):
+        changes = materialize(changes.observe(seen, F.count("*").alias("rows")), "versions")
+        if seen.get["rows"]:
+            losing = current | _writes_of(
+                key_filter(lake.table(name, current, with_hidden=True), changes, keys, "semi")
+            )
+            _rewrite(lake, name, losing, key_filter(lake.table(name, losing), changes, keys, "anti"), changes)
+    return seen.get["rows"]
 
 
 def write_history(lake: Lakehouse, name: str, history: DataFrame, names: HistoryColumns = HistoryColumns()) -> int:
@@ -113,16 +132,54 @@ def write_history(lake: Lakehouse, name: str, history: DataFrame, names: History
 
 
 def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
-    """Make one table a copy of another, and return the rows copied. Unchanged partitions are not copied again."""
+    """Make one table a copy of another, and return the rows copied. Unchanged writes are not copied again."""
     version = lake.version(source)
-    copied = lake.properties(target).get("copied_version")
-    if copied == version.number:
-        return 0
-    before = lake.version(source, copied) if copied else None
-    partition_by = version.partition_by
-    note = {"copied_version": version.number}
-    if before is None or not partition_by or before.partition_by != partition_by:
-        return lake.overwrite(target, lake.table(source, with_hidden=True), partition_by, properties=note)
-    changed = version.changed_since(before)
-    rows = lake.table(source, changed, with_hidden=True)
-    return lake.append(target, rows, partition_by, replacing=changed, properties=note)
+    copied, note = set(lake.properties(target).get("copied", ())), {"copied": version.folders}
+    layout = ["_copy_of", *version.partition_by]
+
+    def rows_of(writes: Collection[str]) -> DataFrame:
+        return lake.table(source, {WRITE: writes}, with_hidden=True).withColumnRenamed(WRITE, "_copy_of")
+
+    if copied.isdisjoint(version.folders):
+        return lake.overwrite(target, rows_of(version.writes), layout, properties=note)
+    changed = {partition_values(folder)[WRITE] for folder in copied ^ set(version.folders)}
+    return lake.append(
+        target, rows_of(changed), layout, replacing={"_copy_of": changed}, properties=note
+    ) if changed else 0
+
+
+def compact(lake: Lakehouse, name: str) -> str | None:
+    """Rewrite a table into few, large files in one folder, and return that. Its other folders may then expire."""
+    version = lake.version(name)
+    rows = lake.table(name, with_hidden=True).drop(WRITE).hint("rebalance", *version.partition_by)
+    lake.overwrite(name, rows, version.partition_by, properties=version.properties)
+    return next((f"{lake.data_folder(name)}/{WRITE}={write}" for write in lake.version(name).writes), None)
+
+
+def _around(lake: Lakehouse, name: str, rows: DataFrame, time: str | None) -> DataFrame:
+    """The stored rows within the times of some rows. Parquet's statistics let the scan skip the rest."""
+    stored = lake.table(name, with_hidden=True)
+    if time is None:
+        return stored
+    day = column(time).cast("date")
+    first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day)) + 1).first()
+    first, last = (F.date_from_unix_date(F.lit(edge).cast("int")) for edge in (first, last))
+    return stored.where(column(time).isNull() | column(time).between(first, last))
+
+
+def _writes_of(stored: DataFrame) -> Partitions:
+    """The folders that stored rows are in. There are no more of them than the table's version lists."""
+    return {WRITE: [row[0] for row in stored.select(WRITE).distinct().collect()]}
+
+
+def _rewrite(
+    lake: Lakehouse,
+    name: str,
+    losing: Partitions,
+    survivors: DataFrame,
+    arriving: DataFrame,
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    rows = survivors.unionByName(arriving, allowMissingColumns=True)
+    layout, nothing_lost = lake.version(name).partition_by, not losing[WRITE]
+    lake.append(name, rows, layout, replacing=losing, by_task=True, skip_empty=nothing_lost, properties=properties)

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from hearthlake.functions.columns import column
 
 # Within each ladder a type holds every value of those before it, and Spark reads the old files as it.
-_WIDENING = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+_WIDENING = (("tinyint", "smallint", "int", "bigint"), ("tinyint", "smallint", "int", "double"), ("float", "double"))
 
 
 def combined_schema(stored: StructType, incoming: StructType) -> StructType:

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 # Partition values to pick, by column. A partition is picked if it fits every column named.
 Partitions = Mapping[str, Collection[Any]]
 
+# The partition column that names the write which a row came from.
+WRITE = "_write"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,16 +40,17 @@ class Version:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
 
     @property
-    def hidden_columns(self) -> list[str]:
-        return [name for name in self.partition_by if name.startswith("_")]
+    def writes(self) -> list[str]:
+        return sorted({partition_values(folder)[WRITE] for folder in self.folders})
 
     @property
     def visible_schema(self) -> StructType:
-        return StructType([field for field in self.schema if field.name not in self.hidden_columns])
+        hidden = [name for name in self.partition_by if name.startswith("_")]
+        return StructType([field for field in self.schema if field.name not in hidden])
 
     def folders_of(self, partitions: Partitions) -> list[str]:
         """The folders that hold the given partitions."""
-        unknown = set(partitions) - set(self.partition_by)
+        unknown = set(partitions) - {WRITE, *self.partition_by}
         if unknown:
             raise ValueError(f"the table is not partitioned by {sorted(unknown)}")
         wanted = {name: {_partition_text(value) for value in values} for name, values in partitions.items()}
@@ -56,11 +60,6 @@ class Version:
             if all(partition_values(folder)[name] in values for name, values in wanted.items())
         ]
 
-    def changed_since(self, earlier: "Version") -> Partitions:
-        """The values of the first partition column under which anything was added or taken away."""
-        name = self.partition_by[0]
-        return {name: {partition_values(folder)[name] for folder in set(self.folders) ^ set(earlier.folders)}}
-
 
 def partition_values(folder: str) -> dict[str, str | None]:
     """The values that a path such as `region=North/day=2025-07-01` spells."""

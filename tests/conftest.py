@@ -6,6 +6,7 @@ import pytest
 
 from hearthlake.runtime.frames import local_frame
 from hearthlake.runtime.session import build_session
+from hearthlake.runtime.tasks import Retries
 from hearthlake.tables.lakehouse import Lakehouse
 from tests.odd_rows import write_empty_extracts, write_odd_extracts
 from tests.support import settings
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the extracts at three sizes: sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,7 +66,7 @@ def frame(spark):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lakehouse(spark, str(tmp_path / "lake"), in_catalog=False)
+    return Lakehouse(spark, str(tmp_path / "lake"), in_catalog=False, retries=Retries(first_wait=0))
 
 
 @pytest.fixture

@@ -25,6 +25,7 @@ ALWAYS_FILLED = {
     "property_updates": "landing_date",
     "events": "event_id",
     "patient_dumps": "side",
+    "patient_next_release": None,
 }
 MASTER_TABLES = ("property_details", "contractor_info")
 
@@ -93,12 +94,13 @@ def write_odd_extracts(real: Path, folder: Path) -> Path:
         rows = list({row[filled]: row for row in rows}.values()) if table in MASTER_TABLES else rows + rows[:20]
         _write(real, folder, table, rows)
     _write(real, folder, "api_pages", odd_responses(chance))
+    _write(real, folder, "job_runs", _odd_runs(chance))
     shutil.copyfile(real / "etl_config.parquet", folder / "etl_config.parquet")
     return folder
 
 
 def write_empty_extracts(real: Path, folder: Path) -> Path:
-    for table in (*ALWAYS_FILLED, "api_pages"):
+    for table in (*ALWAYS_FILLED, "api_pages", "job_runs"):
         _write(real, folder, table, [])
     shutil.copyfile(real / "etl_config.parquet", folder / "etl_config.parquet")
     return folder
@@ -121,6 +123,17 @@ def odd_responses(chance: random.Random, pulls: int = 60) -> list[dict]:
     return responses
 
 
+def _odd_runs(chance: random.Random) -> list[dict]:
+    choices = {
+        "job_key": [1] * 20 + list(range(2, 12)),
+        "status": ["SUCCEEDED"] * 6 + ["FAILED", "FAILED", "succeeded", " FAILED", None],
+        **dict.fromkeys(["started_at", "ended_at"], [*MOMENTS, None]),
+        "rows_written": [0, 5, 10, 10, 20, 21, -3, 2**63 - 1, None],
+    }
+    runs = [{"run_id": n, **{name: chance.choice(values) for name, values in choices.items()}} for n in range(400)]
+    return runs + runs[:30]
+
+
 def _page(chance: random.Random, endpoint: str, is_last: bool) -> str:
     def some_of(members: dict) -> dict:
         return {name: chance.choice([*values, None]) for name, values in members.items() if chance.random() > 0.1}

@@ -17,7 +17,7 @@ from hearthlake.sources.live_api import LISTING_SCHEMA, LiveApi, fetch_listings
 from hearthlake.sources.pulls import RESPONSE_SCHEMA, Pulls
 from hearthlake.sources.registry import Endpoint
 from tests.odd_rows import odd_responses
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 # Made up for the tests; it opens nothing.
 TOKEN = "test-token"
@@ -70,9 +70,18 @@ def test_pulls_agree_with_reading_page_by_page(frame, either_size):
         status, retries = "FAILED" if failed_page else "COMPLETE", sum(attempt - 1 for _, attempt, _ in answers)
         audit.append((endpoint, pull_id, status, len(answers), retries, failed_page, len(items)))
         ids += [(item.get("tenant_id"), pull_id, page, n) for page, n, item in items if endpoint == "tenants"]
-    pulls = Pulls(frame([tuple(response.values()) for response in responses], RESPONSE_SCHEMA))
+    recorded = frame([tuple(response.values()) for response in responses], RESPONSE_SCHEMA)
+    pulls = Pulls(recorded, {"tenants": StructType.fromDDL("tenant_id bigint")})
     assert bag(pulls.audit()) == bag(audit)
-    assert ids and bag(pulls.items("tenants", StructType.fromDDL("tenant_id bigint"))) == bag(ids)
+    assert ids and bag(pulls.items("tenants")) == bag(ids)
+    assert "body" not in physical_plan(pulls.items("tenants")) + physical_plan(pulls.audit())
+
+
+def test_a_page_counts_on_whichever_attempt_the_client_may_make(lake):
+    answers = [(503, "")] * 3 + [(200, '{"items": [{"id": 1}]}')]
+    client = PageClient(TOKEN, attempts=5, first_wait=0, transport=lambda *_: answers.pop(0))
+    (load,) = load_endpoints(lake, LiveApi(lake, "https://api.example", client), [HOMES], RUN_TIME)
+    assert (load.rows_written, load.pulls_failed) == (1, 0)
 
 
 def test_the_client_retries_with_doubling_waits_and_then_gives_up(monkeypatch):

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from hearthlake.jobs import incremental
-from hearthlake.jobs.configured import run_configured
+from hearthlake.jobs.configured import run_configured, stored_violations
 from hearthlake.jobs.incremental import append_increment, run_incremental
 from hearthlake.queries import silver_sql
 from hearthlake.queries.control import metadata_driven_run
@@ -162,10 +162,10 @@ def test_an_incremental_run_that_stops_is_completed_by_the_next(
     with monkeypatch.context() as patch:
         patch.setattr(incremental, stopping_step, lambda *_: 1 / 0)
         assert run_incremental(lake, later, control, TUESDAY)[0].status == "FAILED"
-    assert read_watermark(lake, "bronze.homes") == Watermark("9", 1)
+    assert read_watermark(lake, "silver.homes") == Watermark("9", 1)
 
     assert [run_incremental(lake, later, control, TUESDAY)[0].loads[0].rows_read for _ in range(2)] == [3, 0]
-    assert read_watermark(lake, "bronze.homes") == Watermark("11", 2)
+    assert read_watermark(lake, "silver.homes") == Watermark("11", 2)
     assert lake.row_count("bronze.homes") == 5
     assert bag(lake.table("silver.homes")) == bag(lake.table("gold.homes")) == bag(expected)
 
@@ -181,3 +181,60 @@ def test_a_source_that_starts_empty_gets_no_watermark(lake, frame):
     assert append_increment(lake, frame([(1, "a", None)], HOMES), "edit", "bronze.homes") == 0
     assert (read_watermark(lake, "bronze.homes"), lake.row_count("bronze.homes")) == (Watermark(), 0)
     assert append_increment(lake, frame([(1, "a", -5)], HOMES), "edit", "bronze.homes") == 1
+
+
+WATERMARKED = {"table": "homes", "watermark_column": "edit"}
+
+
+@pytest.mark.parametrize("target", ["silver.homes", "gold.homes"])
+def test_full_and_incremental_runs_continue_the_same_history(lake, frame, systems_with, target):
+    control = frame([job(target, WATERMARKED, {**LATEST, "change_cols": ["status"]})], CONTROL_SCHEMA)
+    edits, wednesday = [(1, "LET", 1), (1, "VOID", 2), (1, "SOLD", 3)], datetime(2025, 7, 2, 9)
+    for seen, (run, at) in enumerate(
+        [(run_configured, MONDAY), (run_incremental, TUESDAY), (run_configured, wednesday)], 1
+    ):
+        assert run(lake, systems_with(edits[:seen]), control, at)[0].status == "SUCCEEDED"
+    assert bag(lake.table(target).select("status", "valid_from", "valid_to")) == bag(
+        [("LET", MONDAY, TUESDAY), ("VOID", TUESDAY, wednesday), ("SOLD", wednesday, None)]
+    )
+
+
+def test_an_incremental_load_waits_for_its_upstream(lake, frame, systems_with):
+    rows = [job("silver.broken", {"table": "gone"}), job("silver.behind", WATERMARKED, upstream=["silver.broken"])]
+    rows += [
+        job("silver.full", {"table": "homes"}), job("silver.after", WATERMARKED, upstream=["silver.full"], kind="adls")
+    ]
+    outcomes = run_incremental(lake, systems_with([(1, "LET", 1)]), frame(rows, CONTROL_SCHEMA), MONDAY)
+    assert [outcome.status for outcome in outcomes] == ["SUCCEEDED", "SKIPPED", "FAILED", "SUCCEEDED"]
+
+
+def test_no_two_jobs_share_a_watermark_or_a_table(lake, frame, systems_with):
+    def statuses(*targets):
+        control = frame([job(target, WATERMARKED) for target in targets], CONTROL_SCHEMA)
+        return [outcome.status for outcome in run_incremental(lake, systems_with([(1, "LET", 1)]), control, MONDAY)]
+
+    assert statuses("silver.x", "gold.x") == ["FAILED", "FAILED"]
+    assert statuses("silver.x") + statuses("gold.x") == ["SUCCEEDED", "FAILED"]
+
+
+def test_the_layer_decides_where_a_target_goes(lake, frame, systems_with):
+    def placed(name, layer, source, upstream=()):
+        return name, "adls", json.dumps({"table": source}), layer, name, None, None, list(upstream), None, 1
+
+    rows = [placed("flats", "silver", "homes"), placed("finance.flats", "gold", "flats", ["flats"])]
+    control = frame([*rows, placed("prod.silver.flats", "silver", "homes")], CONTROL_SCHEMA)
+    outcomes = run_configured(lake, systems_with([(1, "LET", 1)]), control, MONDAY)
+    assert [load.target for outcome in outcomes for load in outcome.loads] == ["gold.finance_flats", "silver.flats"]
+    assert "not in this lakehouse" in outcomes[2].message
+
+
+def test_repeats_and_orphans_are_stored_and_still_loaded(lake, frame, systems_with):
+    references = dict.fromkeys(["id", "absent"], {"table": "silver.let", "column": "id"})
+    rules = {"filters": ["edit < 9"], "unique": ["id", "status", "absent"], "references": references}
+    parent = job("silver.let", {"table": "homes"}, {"filters": ["status = 'LET'"]})
+    control = frame([parent, job("gold.all", {"table": "homes"}, rules, ["silver.let"])], CONTROL_SCHEMA)
+    homes = [(1, "LET", 1), (2, " VOID", 1), (2, "void", 2), (None, "VOID ", 1), (None, "x", 1), (3, "filtered", 9)]
+    run_configured(lake, systems_with(homes), control, MONDAY)
+    expected = [("dupes.id", "2", 2), ("dupes.id", None, 2), ("dupes.status", "VOID", 2), ("orphan.id", "2", 2)]
+    assert bag(stored_violations(lake, control_rows(control), MONDAY)) == bag(("gold.all", *row) for row in expected)
+    assert lake.row_count("gold.all") == 5

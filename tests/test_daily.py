@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 from hearthlake.jobs import daily
 from hearthlake.jobs.bronze import reload_days, store_by_day
-from hearthlake.jobs.run_log import RUN_LOG
+from hearthlake.jobs.run_log import read_run_log
 from hearthlake.jobs.silver import load_feeds
 from hearthlake.plans.gold import DAILY_DATASETS
 from hearthlake.plans.silver import AUDIT_COLUMNS
@@ -26,7 +26,7 @@ def test_a_day_that_broke_is_completed_by_running_it_again(spark, lake, odd_dir)
     systems = Systems.from_extracts(spark, str(odd_dir))
     broken = daily.run_day(lake, HOUSING, replace(systems, api=SimpleNamespace(responses=unreachable)), RUN_TIME)
     assert [outcome.status for outcome in broken] == ["SUCCEEDED", "SUCCEEDED", "FAILED", "SKIPPED"]
-    assert lake.table(RUN_LOG).where("status = 'FAILED'").first().message == "ConnectionError: the service is down"
+    assert read_run_log(lake).where("status = 'FAILED'").first().message == "ConnectionError: the service is down"
     assert not any(lake.exists(dataset.target) for dataset in DAILY_DATASETS)
 
     restarted = daily.run_day(lake, HOUSING, systems, RUN_TIME)

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hearthlake.operators.enrich import Dimension, enrich
+from hearthlake.operators import joins
+from hearthlake.operators.enrich import Cardinality, Dimension, enrich
 from hearthlake.operators.joins import even_join, fanout_join, lookup_join
 from tests.support import bag, physical_plan, settings
 
@@ -114,3 +115,22 @@ def test_enriched_columns_keep_unique_names(frame):
     wide = enrich(facts, [Dimension(homes, ["id"], "home_"), by_firm])
     assert wide.columns == [*facts.columns, "home_home_STATUS", "region", "firm", "firm_region", "firm_name"]
     assert bag(wide) == bag([(1, "open", "x", "LET", "North", 7, "East", "Ash"), (None, "shut", "y", *[None] * 5)])
+
+
+def test_no_count_of_hot_keys_repeats_a_join(spark, no_broadcast, monkeypatch):
+    counted = []
+    monkeypatch.setattr(joins, "find_hot_keys", lambda sides, *_: counted.extend(map(physical_plan, sides)))
+    facts, side = spark.range(9).selectExpr("id AS a", "id AS b"), spark.range(9)
+    kinds = [("a", Cardinality.ONE_TO_ONE), ("b", Cardinality.MANY_TO_ONE), ("a", Cardinality.MANY_TO_MANY)]
+    enrich(facts, [Dimension(side.selectExpr(f"id AS {key}", "id"), [key], "x_", kind) for key, kind in kinds])
+    assert len(counted) == 4 and not any("Join" in plan for plan in counted)
+
+
+def test_beside_small_sides_only_the_hot_rows_of_a_large_one_are_shuffled(spark):
+    left = spark.range(30_000).selectExpr("id AS key")
+    rights = [spark.range(300).selectExpr("if(id < 200, 0, id) AS key", f"id AS {name}") for name in "ab"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        joined = fanout_join(left, rights, ["key"])
+        assert joined.count() == 29_999 + 200 * 200
+        in_place = physical_plan(joined).split("LeftAnti")[0]
+    assert "Exchange hashpartitioning" not in in_place and "RoundRobin" not in physical_plan(joined)

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.runtime.tasks import map_concurrently
+from hearthlake.tables import lakehouse
 from hearthlake.tables.lakehouse import Lakehouse, TableNotFoundError
-from hearthlake.tables.maintenance import compact, retired_paths
-from hearthlake.tables.merges import copy_changes
+from hearthlake.tables.merges import compact, copy_changes
 from tests.support import bag, physical_plan
 
 HOMES = "id int, region string"
@@ -14,10 +14,6 @@ AWKWARD_REGIONS = ["Côte", "Marrow/Fenlow", "St Ivrel's", "007", "East ", "east
 AWKWARD_REGIONS += ["a}b,c*", "\tq", "50%25", "a=b\\", None]
 
 
-def retired_folders(lake, name, keep_versions):
-    return [path for path in retired_paths(lake, name, keep_versions) if not path.endswith(".json")]
-
-
 def test_a_reader_keeps_the_version_it_opened(lake, frame):
     lake.overwrite("silver.homes", frame([(1, "old")], HOMES))
     opened = lake.table("silver.homes")
@@ -33,8 +29,6 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, lake, frame):
     for write in (lake.overwrite, lake.append):
         with pytest.raises(Exception, match="lost"):
             write("silver.homes", doomed)
-    in_use = lake.table("silver.homes").inputFiles()
-    assert not any(path.split("/")[-1] in file for path in retired_paths(lake, "silver.homes") for file in in_use)
     assert lake.table("silver.homes").collect() == [(1, "old")]
 
 
@@ -123,24 +117,34 @@ def test_sql_reads_the_current_version_by_name(spark, tmp_path, frame):
 def test_a_copy_takes_only_what_changed(lake, frame):
     lake.overwrite("silver.homes", frame([(1, "North"), (2, "South"), (3, "East")], HOMES), ["region"])
     assert copy_changes(lake, "silver.homes", "gold.homes") == 3
-    lake.append("silver.homes", frame([(4, "South")], HOMES), ["region"], replacing={"region": ["East"]})
+    lake.append("silver.homes", frame([(4, "South")], HOMES), ["region"])
+    assert copy_changes(lake, "silver.homes", "gold.homes") == 1
+    lake.append("silver.homes", frame([], HOMES), ["region"], replacing={"region": ["East"]})
     assert copy_changes(lake, "silver.homes", "gold.homes") == 2
     assert copy_changes(lake, "silver.homes", "gold.homes") == 0
     assert bag(lake.table("gold.homes")) == bag(lake.table("silver.homes"))
 
 
-def test_compaction_keeps_the_rows_and_retires_the_old_folders(lake, frame):
+def test_compaction_keeps_the_rows_in_one_folder(spark, lake, frame):
     for n in range(3):
         lake.append("bronze.homes", frame([(n, "North")], HOMES), ["region"], properties={"last": n})
-    assert retired_folders(lake, "bronze.homes", keep_versions=1) == []
-    compact(lake, "bronze.homes")
-    assert bag(lake.table("bronze.homes")) == bag((n, "North") for n in range(3))
+    folder = compact(lake, "bronze.homes")
+    assert bag(lake.table("bronze.homes")) == bag(spark.read.parquet(folder)) == bag((n, "North") for n in range(3))
     assert (len(lake.table("bronze.homes").inputFiles()), lake.version("bronze.homes").properties) == (1, {"last": 2})
-    assert [len(retired_folders(lake, "bronze.homes", kept)) for kept in (1, 2)] == [3, 0]
-    assert retired_paths(lake, "bronze.homes") == [lake.version_file("bronze.homes", number) for number in (1, 2)]
 
 
-def test_a_replaced_partition_is_retired_by_itself(lake, frame):
-    lake.overwrite("bronze.homes", frame(enumerate([*AWKWARD_REGIONS, "South"]), HOMES), ["region"])
-    lake.append("bronze.homes", frame([(3, "South")], HOMES), ["region"], replacing={"region": ["South"]})
-    assert [folder.rsplit("/", 1)[1] for folder in retired_folders(lake, "bronze.homes", 1)] == ["region=South"]
+def test_a_name_in_another_catalog_is_refused(spark, tmp_path, frame):
+    lake = Lakehouse(spark, str(tmp_path), in_catalog=False, catalog="prod")
+    lake.overwrite("prod.silver.homes", frame([(1, "North")], HOMES))
+    with pytest.raises(ValueError, match="not in this lakehouse"):
+        lake.overwrite("dev.silver.homes", frame([], HOMES))
+    assert lake.row_count("silver.homes") == 1
+
+
+def test_rows_that_compress_to_nothing_are_read_back_by_many_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(lakehouse, "ROWS_PER_FILE", 1000)
+    lake.overwrite(
+        "gold.homes", spark.range(0, 32_000, numPartitions=1).selectExpr("1 AS id", "'North' AS region"), ["region"]
+    )
+    per_task = [rows for _, rows in lake.table("gold.homes").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= 32_000 / spark.sparkContext.defaultParallelism + 1000

@@ -1,23 +1,18 @@
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.joins import set_aside
-from hearthlake.tables import layouts
-from hearthlake.tables.layouts import ByHash, ByPeriod
-from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_latest
+from hearthlake.tables.merges import append_missing, replace_keys, rows_of_keys, upsert_history, upsert_latest
 from tests.support import bag, settings
 
 VERSIONS = "id int, stamp int, status string"
 
 
-@pytest.fixture
-def small_parts(monkeypatch):
-    """Lets a table of a few kilobytes count as large enough to be cut up."""
-    monkeypatch.setattr(layouts, "PART_BYTES", 200)
-    monkeypatch.setattr(layouts, "MAX_BUCKETS", 16)
+def files_of(lake, name="silver.items"):
+    return set(lake.table(name).inputFiles())
 
 
 def increments(seed):
@@ -25,25 +20,48 @@ def increments(seed):
     return [[(pick([*range(40), None]), pick([1, 2, 3, None]), pick("ab")) for _ in range(50)] for _ in range(3)]
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_increments_give_the_table_of_a_full_load(request, lake, frame, bucketed):
-    if bucketed:
-        request.getfixturevalue("small_parts")
+def test_increments_give_the_table_of_a_full_load(lake, frame, either_size):
     loads = increments(1)
     for rows in (*loads, loads[0], []):
         upsert_latest(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["stamp"])
     assert bag(lake.table("silver.items")) == bag(keep_latest(frame(sum(loads, []), VERSIONS), ["id"], ["stamp"]))
-    assert (len(lake.version("silver.items").folders) > 1) == bucketed
 
 
-def test_a_small_increment_rewrites_one_bucket(lake, frame, small_parts):
-    for rows in increments(2):
+def test_what_is_written_follows_the_increment(lake, frame, either_size):
+    def merge(*rows):
+        before = files_of(lake)
         upsert_latest(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["stamp"])
-    before = set(lake.version("silver.items").folders)
-    upsert_latest(lake, "silver.items", frame([(7, 9, "z")], "id bigint, stamp int, status string"), ["id"], ["stamp"])
-    assert len(before) > 8
-    assert len(before - set(lake.version("silver.items").folders)) == 1
-    assert lake.table("silver.items").where("id = 7").collect() == [(7, 9, "z")]
+        return before - files_of(lake), files_of(lake) - before
+
+    lake.overwrite("silver.items", frame([(n, 5, "first") for n in range(100)], VERSIONS))
+    lost, new_keys = merge((100, 5, "new"), (101, 5, "new"))
+    assert not lost
+    version = lake.version("silver.items")
+    assert merge((1, 4, "late"), (100, 5, "new")) == (set(), set()) and lake.version("silver.items") == version
+    lost, _ = merge((1, 4, "late"), (100, 6, "newer"))
+    assert lost and lost <= new_keys
+    assert bag(lake.table("silver.items").where("id > 98")) == bag(
+        [(99, 5, "first"), (100, 6, "newer"), (101, 5, "new")]
+    )
+
+
+def test_a_merged_table_takes_wider_columns_and_plain_appends(lake, frame, either_size):
+    upsert_latest(lake, "silver.items", frame([(1, 1, "a")], VERSIONS), ["id"], ["stamp"])
+    assert append_missing(lake, "silver.items", frame([(1, 9, "b"), (2, 2, "b")], VERSIONS), ["id"]) == 1
+    upsert_latest(
+        lake, "silver.items", frame([(2, 2.5, "c")], "id bigint, stamp double, status string"), ["id"], ["stamp"]
+    )
+    assert bag(lake.table("silver.items")) == bag([(1, 1.0, "a"), (2, 2.5, "c")])
+
+
+def test_a_history_is_written_only_where_it_changes(lake, frame):
+    def apply(day, *rows):
+        return upsert_history(lake, "silver.items", frame(rows, VERSIONS), ["id"], ["status"], datetime(2025, 1, day))
+
+    apply(1, (1, 1, "a"))
+    first = files_of(lake)
+    assert (apply(2), apply(2, (1, 2, "a")), lake.version("silver.items").number) == (0, 0, 1)
+    assert (apply(3, (2, 1, "a")), apply(4, (2, 1, "b"))) == (1, 2) and first < files_of(lake)
 
 
 def test_a_few_rows_are_merged_into_many_by_setting_the_rest_aside(lake, frame, small_increments):
@@ -56,17 +74,16 @@ def test_a_few_rows_are_merged_into_many_by_setting_the_rest_aside(lake, frame,
     assert bag(lake.table("silver.items")) == bag(kept + increment)
 
 
-def test_a_merge_by_period_leaves_other_periods_alone(lake, frame, small_parts):
-    schema, january, february = "day date, stamp int", date(2025, 1, 31), date(2025, 2, 1)
-    lake.overwrite("silver.days", frame([(january, 1), (february, 2), (None, 1)], schema))
-
-    def merge(rows):
-        upsert_latest(lake, "silver.days", frame(rows, schema), ["day"], ["stamp"], layout=ByPeriod("day"))
-        return set(lake.version("silver.days").folders)
+@pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
+def test_a_key_time_narrows_the_search_and_misses_nothing(lake, frame, kind):
+    def days(*rows):
+        return frame(rows, "day string, stamp int").selectExpr(f"cast(day AS {kind}) AS day", "stamp")
 
-    before, after = merge([(january, 2)]), merge([(february, 1), (None, 3)])
-    assert [folder.rsplit("=", 1)[1] for folder in before & after] == ["2025-01-01"]
-    assert bag(lake.table("silver.days")) == bag([(january, 2), (february, 2), (None, 3)])
+    january, february = "2025-01-31 23:59:59", "2025-02-01 00:00:00"
+    lake.overwrite("silver.days", days((january, 1), (february, 2), (None, 1)))
+    for rows in (days((january, 2)), days((february, 1), (None, 2)), days((None, 3))):
+        upsert_latest(lake, "silver.days", rows, ["day"], ["stamp"], key_time="day")
+    assert bag(lake.table("silver.days")) == bag(days((january, 2), (february, 2), (None, 3)))
 
 
 def test_the_table_records_which_increment_did_what(lake, frame):
@@ -76,10 +93,10 @@ def test_the_table_records_which_increment_did_what(lake, frame):
     assert bag(lake.table("silver.items")) == bag([(1, 5, "a", 1, 1), (2, 6, "b", 1, 2), (3, 1, "c", 2, 2)])
 
 
-def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, small_parts, either_size):
+def test_all_rows_of_a_key_can_be_read_and_replaced(lake, frame, either_size):
     rows = frame([(n % 10, n, "old") for n in range(40)], VERSIONS)
     for _ in range(2):
-        upsert_latest(lake, "silver.items", rows, ["id", "stamp"], [], layout=ByHash(["id"]))
+        upsert_latest(lake, "silver.items", rows, ["id", "stamp"], [])
     touched = frame([(3,), (3,), (4,)], "id int")
     assert bag(rows_of_keys(lake, "silver.items", touched, ["id"])) == bag(rows.where("id IN (3, 4)"))
     replace_keys(lake, "silver.items", frame([(3, 0, "new")], VERSIONS), ["id"], touched)
@@ -96,8 +113,8 @@ def test_only_missing_keys_are_appended(spark, lake, frame, threshold):
     assert bag(lake.table("silver.items")) == bag([*first, (2, 2, "b")])
 
 
-def test_periods_narrow_the_search_and_stay_hidden(lake, frame):
+def test_missing_keys_are_found_within_their_times(lake, frame):
     days = [(date(2025, 1, 5),), (date(2025, 2, 5),), (None,), (date(2025, 2, 6),)]
     for rows in (days[:3], days[1:]):
-        append_missing(lake, "silver.days", frame(rows, "day date"), ["day"], ByPeriod("day"))
+        append_missing(lake, "silver.days", frame(rows, "day date"), ["day"], key_time="day")
     assert bag(lake.table("silver.days")) == bag(days)

@@ -39,10 +39,10 @@ def test_reports_on_repairs_never_read_the_long_notes(spark, folder, query):
     assert "notes:string" not in plan
 
 
-def test_only_an_endpoints_good_responses_are_read(spark, folder):
+def test_only_an_endpoints_parsed_items_are_read(spark, folder):
     plan = physical_plan(dashboards.occupancy_kpi(spark, folder))
     assert "EqualTo(endpoint,occupancy)" in plan
-    assert "EqualTo(http_status,200)" in plan
+    assert "body" not in plan
 
 
 def test_a_reconciliation_is_one_shuffle_and_no_join(spark, folder):

@@ -119,6 +119,16 @@ def test_the_csv_gate_keeps_the_text_of_malformed_records(lake, tmp_path):
     )
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_record_is_quarantined_exactly_as_it_landed(lake, tmp_path, multi_line):
+    # Deliberately damaged records, made up for the test.
+    lines = ["id,note,day", '"1","","31/01/2024"', '2, "a""b" ,2024-13-01', "3", '4,"",2024-01-31']
+    (tmp_path / "notes.csv").write_text("\r\n".join(lines) + "\r\n")
+    schema = StructType.fromDDL("id int, note string, day date")
+    assert gate_csv(lake, str(tmp_path / "notes.csv"), schema, "silver.a", "quarantine.a", multi_line) == (1, 3)
+    assert bag(lake.table("quarantine.a").select("original_text")) == bag(zip(lines[1:4]))
+
+
 def test_the_csv_gate_refuses_a_header_that_does_not_fit(lake, tmp_path):
     (tmp_path / "notes.csv").write_text("day,id\n2024-01-01,1")
     with pytest.raises(Exception, match="header"):

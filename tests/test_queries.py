@@ -88,6 +88,9 @@ STATED = [
     (reconciliation.property_source_reconciliation, reconciliation_sql.FEED_AGAINST_MASTER),
     (reconciliation.ledger_control_totals, reconciliation_sql.LEDGER_CONTROL_TOTALS),
     (reconciliation.feed_key_reconciliation, reconciliation_sql.FEED_KEY_COVERAGE),
+    (reconciliation.release_defect_trend, reconciliation_sql.DEFECT_TREND),
+    (gold.gold_from_settings, gold_sql.GOLD_PER_ENVIRONMENT),
+    (control.job_health_report, control_sql.JOB_HEALTH),
 ]
 
 # No SQL can state these in full. Each has tests of its own with the module that it exercises.
@@ -108,6 +111,8 @@ JOINING = {
     gold.gold_property_360,
     gold.gold_compliance_audit,
     gold.gold_housing_support,
+    gold.gold_maintenance_ops,
+    gold.gold_tenancy_360,
     gold.enrich_repairs,
     history.scd2_point_in_time_lookup,
     quality.repair_quality_gate,

@@ -3,8 +3,11 @@ from datetime import datetime
 
 import pytest
 
-from hearthlake.jobs.run_log import RUN_LOG, Load, finished_jobs, job_health
+from hearthlake.jobs.run_log import Load, finished_jobs, job_health, read_run_log
 from hearthlake.jobs.runs import Job, require_success, run_jobs
+from hearthlake.plans.job_health import health_report
+from hearthlake.runtime.tasks import map_concurrently
+from hearthlake.tables.lakehouse import Lakehouse
 from tests.support import bag
 
 MONDAY, TUESDAY = datetime(2025, 6, 30, 9), datetime(2025, 7, 1, 9)
@@ -30,7 +33,7 @@ def test_a_failure_holds_back_only_what_depends_on_it(lake):
     ]
     outcomes = run_jobs(lake, jobs, MONDAY)
     assert [outcome.job_id for outcome in outcomes] == [job.job_id for job in jobs]
-    assert bag(lake.table(RUN_LOG).select("job_id", "status", "rows_read", "rows_written", "message")) == bag(
+    assert bag(read_run_log(lake).select("job_id", "status", "rows_read", "rows_written", "message")) == bag(
         [
             ("first", "SUCCEEDED", 5, 5, None),
             ("second", "SUCCEEDED", 5, 5, None),
@@ -73,3 +76,20 @@ def test_the_log_tells_what_is_done_and_how_jobs_fare(lake):
     assert finished_jobs(lake, MONDAY.replace(hour=10)) == set()
     health = job_health(lake, MONDAY.date()).select("job_id", "runs", "failures", "last_good_run", "last_status")
     assert bag(health) == bag([("worse", 3, 2, MONDAY, "FAILED"), ("better", 3, 1, TUESDAY, "SUCCEEDED")])
+    report = health_report(read_run_log(lake)).select("job_id", "successes", "open_failures", "drops")
+    assert bag(report) == bag([("worse", 1, 2, 0), ("better", 2, 0, 0)])
+
+
+def test_applications_that_finish_together_keep_every_record(spark, lake):
+    together = threading.Barrier(3)
+
+    def finish():
+        together.wait(60)
+        return []
+
+    def application(name):
+        for _ in range(4):
+            require_success(run_jobs(Lakehouse(spark, lake.root, in_catalog=False), [Job(name, finish)], MONDAY))
+
+    map_concurrently(spark, application, "abc")
+    assert bag(read_run_log(lake).select("job_id")) == bag(zip("abc" * 4))
