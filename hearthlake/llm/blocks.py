@@ -7,7 +7,7 @@ the bytes of the corpus, so here a row holds thousands of them as compressed arr
 import io
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -69,15 +69,18 @@ class Summary(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some documents: the struct that each was `given`, and the `arrays` of their summary."""
+    """Some documents: the struct that each was `given`, the `arrays` of their summary, and which are `marked`."""
 
     number: int
     given: pa.StructArray
     arrays: list[np.ndarray]
+    marked: np.ndarray
 
     @classmethod
     def of(cls, row: pa.Table) -> "Block":
-        return cls(row["block"][0].as_py(), row["given"][0].values, unpacked(row["arrays"][0].as_py()))
+        given, marks = row["given"][0].values, row["marks"][0].as_py() if "marks" in row.column_names else None
+        marked = np.isin(np.arange(len(given)), marks or [])
+        return cls(row["block"][0].as_py(), given, unpacked(row["arrays"][0].as_py()), marked)
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,13 @@ class Blocks:
         n_keys, weight = stored.agg(F.sum("n_keys"), F.sum("weight")).first()
         return cls(stored.select("block", "given", "arrays"), n_keys or 0, weight or 0)
 
+    def marking(self, choose: Callable[[DataFrame], DataFrame]) -> "Blocks":
+        """Mark some documents. `choose` picks them from rows with a `block`, a `position` and the given fields."""
+        documents = self.rows.select("block", F.posexplode("given").alias("position", "given"))
+        chosen = choose(documents.select("block", "position", "given.*"))
+        marks = materialize(chosen.groupBy("block").agg(F.collect_list("position").alias("marks")), "marks")
+        return replace(self, rows=self.rows.join(marks, "block", "left"))
+
     def schema_with(self, added: str) -> StructType:
         """The schema of a result with the structs `given` and `added` for each document."""
         given = self.rows.schema["given"].dataType.elementType

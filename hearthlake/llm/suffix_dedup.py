@@ -3,14 +3,15 @@
 A *window* is the first `length` bytes of a suffix. Its *anchor* is the part of it that hashes lowest, so equal
 windows have equal anchors, and neighbouring windows mostly share one. A run of such neighbours is a *segment*.
 
-1. Anchors are counted over the corpus. A window whose anchor is unique cannot repeat, which settles most text.
+1. Anchors are counted over the corpus, leaving out later copies of whole texts, which add nothing and are removed
+   whole. A window whose anchor is unique cannot repeat, which settles most text.
 2. The other segments are shuffled by anchor. A block sends each distinct segment once, and the windows of a
    very common anchor are dealt out one by one, so no passage or phrase overloads a partition.
 3. Each partition of the suffix array is sorted by the deep-shallow method. Equal windows are then neighbours,
    and all but those of the earliest document are repeats.
 4. The repeats go back to their blocks as bit masks, and are cut out there.
 
-Hashes only decide where windows meet. Whether two are equal is decided on their bytes.
+Whole texts are told apart by SHA-256. Other hashes only decide where windows meet, and then their bytes are compared.
 """
 
 from collections.abc import Callable
@@ -40,7 +41,7 @@ from hearthlake.llm.arrays import (
     sums,
 )
 from hearthlake.llm.blocks import Block, Blocks, Summary, packed, unpacked
-from hearthlake.llm.documents import doc_id, unnested
+from hearthlake.llm.documents import doc_id, per_key, unnested
 from hearthlake.llm.suffix_sort import sort_suffixes
 
 REMOVALS = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -79,16 +80,18 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
         return Summary([data, offsets], 2 * len(data) // (windows.per_anchor + 1))
 
     others = F.struct(*[column(name) for name in docs.columns if name.lower() != "text"])
-    blocks = Blocks.of(docs, F.struct(doc_id(), others.alias("others")), summarize)
+    given = F.struct(doc_id(), F.unhex(F.sha2("text", 256)).alias("digest"), others.alias("others"))
+    blocks = Blocks.of(docs, given, summarize).marking(_later_copies)
     partitions, hot_anchor = blocks.n_keys // SEGMENTS_PER_PARTITION + 1, HOT_ANCHOR
 
+    def anchors(block: Block) -> tuple[np.ndarray, None]:
+        return windows.segments(block).key, None
+
     def send(block: Block, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        segments = windows.segments(*block.arrays)
+        segments = windows.segments(block)
         return _segment_rows(block, segments, counts_of(segments.key), length, partitions, hot_anchor)
 
-    segments = blocks.join_counts(
-        lambda block: (windows.segments(*block.arrays).key, None), send, _SEGMENT_ROWS, _SPARE_KEY_BITS
-    )
+    segments = blocks.join_counts(anchors, send, _SEGMENT_ROWS, _SPARE_KEY_BITS)
     repeats = segments.groupBy("partition").applyInArrow(lambda rows: _find_repeats(rows, length), _REPEAT_ROWS)
     together = blocks.rows.groupBy("block").cogroup(repeats.groupBy("block"))
     cut = together.applyInArrow(
@@ -112,6 +115,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     return cut.where(~changed | text.rlike(r"\S")).select(doc.alias("doc")).select("doc.*")
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    rank = F.coalesce("doc_id", F.lit(_LAST_ID))
+    copied = per_key(docs, "digest", F.min(rank).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return docs.join(copied, "digest").where(rank > F.col("first"))
+
+
 class _Segments(NamedTuple):
     """Where in a block each segment starts, how many windows it has, and the hash that decides its partition."""
 
@@ -141,10 +150,11 @@ class _Windows:
     def per_anchor(self) -> int:
         return self.length - self.anchor_bytes + 1
 
-    def segments(self, data: np.ndarray, offsets: np.ndarray) -> _Segments:
-        """Segments that hold every window of every text exactly once."""
+    def segments(self, block: Block) -> _Segments:
+        """Segments that hold every window of every unmarked text exactly once."""
+        data, offsets = block.arrays
         # A window counts if it ends in the text in which it begins.
-        whole = np.ones(len(data), bool)
+        whole = np.repeat(~block.marked, np.diff(offsets))
         tails = np.minimum(np.diff(offsets), self.length - 1)
         whole[ranges(offsets[1:] - tails, tails)] = False
         parts = []
@@ -256,13 +266,13 @@ def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: boo
 
     removed = np.zeros(len(data), bool)
     for window in range(_MOST_WINDOWS):
-        removed[starts[masks >> window & 1 == 1] + window] = removed[
-            settled_starts[settled_windows > window] + window
-        ] = True
+        removed[starts[masks >> window & 1 == 1] + window] = True
+        removed[settled_starts[settled_windows > window] + window] = True
     covered = 1
     while step := min(covered, length - covered):
         removed[step:] |= removed[:-step].copy()
         covered += step
+    removed |= np.repeat(block.marked & (np.diff(offsets) >= length), np.diff(offsets))
     if whole_characters:
         continues = np.flatnonzero(data[1:] >> 6 == 0b10) + 1
         for _ in range(3):
