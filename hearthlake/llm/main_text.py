@@ -33,29 +33,34 @@ class _Match:
         self._visit(page.wrapper, wrapper)
 
     def article(self) -> Iterator[int]:
+        body = self._marked_article() or self._likeliest_body()
+        # An article that an advert interrupts goes on in an element of the same name.
+        is_named = "." in body.label and body.tag != "article"
+        parts = [term for term in self._parent[body].children if term.label == body.label] if is_named else [body]
+        headlines = [] if self._has_headline(body) else self._headlines[-1:]
+        return (block for part in [*headlines, *parts] for block in self._blocks(part))
+
+    def _marked_article(self) -> Term | None:
+        """Teasers and comments are article elements too, but they repeat, and the headline is elsewhere."""
         articles = [term for term in self._known if term.tag == "article"]
-        if articles:
-            return self._blocks(
-                max(articles, key=lambda term: (self._has_headline(term), self._mean(term, term.walk())))
-            )
+        untitled = [] if self._headlines else [term for term in articles if not self._known[term].repeated]
+        titled = list(filter(self._has_headline, articles))
+        return max(titled or untitled, key=lambda term: self._mean(term, term.walk()), default=None)
+
+    def _likeliest_body(self) -> Term:
         scope = next((term for term in self._known if term.tag == "main"), self._root)
         containers = [term for term in scope.walk() if term is scope or term.tag == "td" or not self._is_prose(term)]
         body = max(containers, key=self._body_score)
-        # An article in sections is their parent, and one that an advert interrupts goes on in an element named alike.
-        while body is not scope and (
-            body.tag == GROUP or self._known[body].repeated or self._parent[body].tag == GROUP
-        ):
+        # If that is one of several sections, the article is their parent.
+        while body is not scope and (self._known[body].repeated or GROUP in (body.tag, self._parent[body].tag)):
             body = self._parent[body]
-        parts = [
-            term for term in self._parent[body].children if term.label == body.label
-        ] if "." in body.label else [body]
-        headlines = [] if self._has_headline(body) else self._headlines[-1:]
-        return (block for part in [*headlines, *parts] for block in self._blocks(part))
+        return body
 
     def _visit(self, term: Term, known: Term | None, in_content: bool = False) -> None:
         """Match a term's children, and take out those that are furniture by their names."""
         self._known[term] = known or term
-        if term.tag == "h1":
+        # A heading that is the same all over the host is its name, and no headline.
+        if term.tag == "h1" and all(part.pages_per_value < FIXED_PAGES for part in self._known[term].walk()):
             self._headlines.append(term)
         in_content |= term.tag in ("article", "main")
         model = known.children if known else []

@@ -25,7 +25,7 @@ def supply_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{lasting_folder(spark, 'source')}/{_PACKAGE.name}-source.zip"
+        path = f"{lasting_folder(spark, _PACKAGE.name)}.zip"
         files = FileSystem(spark, path)
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))

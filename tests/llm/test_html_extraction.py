@@ -28,6 +28,9 @@ LAYOUTS = {
     "obscure": """<div class="k1">{menu}</div><div class="k2"><p>{terms}</p></div><div class="k3"><div class="k4">
         <h1>{title}</h1>{first}<div class="k5">Tell a friend about this story</div>{rest}
         <div class="k6">{menu}</div></div><div class="k7">{comments}</div></div><div class="k8">{advert}</div>""",
+    "misleading": """<div class="z1"><h1>The Site</h1></div><div class="z2"><h2>{title}</h2>{first}{rest}</div>
+        <div class="z3"><article><p>{advert}</p></article><article><p>{name}</p></article></div>""",
+    "apart": """<div class="y1"><h1>{title}</h1></div><article>{first}{rest}</article><div>{advert}</div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div><p>{terms}</p></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{terms}</table>""",
     "interrupted": """<div class="q1"><h1>{title}</h1></div><div class="q2">{first}</div><div class="q3">{advert}</div>
