@@ -41,9 +41,8 @@ def health_report(log: DataFrame, job: str = "job_id") -> DataFrame:
     )
     report = materialize_if_large(totals, "job-totals")
     failures = lookup_join(runs.where("failed"), report.select("job", "last_success"), ["job"])
-    still_open = failures.where(
-        "last_success IS NULL OR place > last_success"
-    ).groupBy("job").agg(F.expr("count(*) AS open"))
+    failures = failures.where("last_success IS NULL OR place > last_success")
+    still_open = failures.groupBy("job").agg(F.expr("count(*) AS open"))
     for part in (still_open, exact_median(runs, "job", F.col("micros"), _MICROSECONDS), _sudden_changes(runs)):
         report = report.join(part, "job", "left")
     return report.selectExpr(

@@ -28,22 +28,18 @@ def offending_values(rows: DataFrame, rules: Rules, table_named: Callable[[str],
         if has(rows, name) and has(table := table_named(parent.table), parent.column):
             keys = column(parent.column).cast("string").alias("bad_value")
             parents[name] = table.select(F.lit(f"orphan.{name}").alias("rule_name"), keys)
-    checked = {
-        f"dupes.{name}": name for name in rules.unique if has(rows, name)
-    } | {f"orphan.{name}": name for name in parents}
+    checked = {f"dupes.{name}": name for name in rules.unique if has(rows, name)}
+    checked |= {f"orphan.{name}": name for name in parents}
     if not checked:
         return local_frame(rows.sparkSession, [], OFFENDERS_SCHEMA)
 
-    values = [
-        F.struct(F.lit(rule).alias("rule_name"), column(name).cast("string").alias("bad_value"))
-        for rule, name in checked.items()
-    ]
     suspects = (
-        rows.select(F.inline(F.array(*values)))
+        rows.select([column(name).cast("string").alias(rule) for rule, name in checked.items()])
+        .unpivot([], None, "rule_name", "bad_value")
         .groupBy("rule_name", "bad_value")
         .agg(F.expr("count(*) AS row_count"))
         .where("if(startswith(rule_name, 'dupes.'), row_count > 1, bad_value IS NOT NULL)")
     )
-    return even_join(
-        suspects, union_all(parents.values()).distinct(), ["rule_name", "bad_value"], "anti"
-    ) if parents else suspects
+    if not parents:
+        return suspects
+    return even_join(suspects, union_all(parents.values()).distinct(), ["rule_name", "bad_value"], "anti")

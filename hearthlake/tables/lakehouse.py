@@ -197,12 +197,11 @@ class Lakehouse:
         counted = Observation()
         rows = rows.observe(counted, F.expr("count(*) AS written"))
         if by_task:
-            writer = rows.withColumn(WRITE, F.expr(f"'{write}-' || spark_partition_id()")).write.mode("append")
-            writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(WRITE, *layout).parquet(data)
+            rows = rows.withColumn(WRITE, F.expr(f"'{write}-' || spark_partition_id()"))
+            writer, folder = rows.write.mode("append").partitionBy(WRITE, *layout), data
         else:
-            rows.write.option(
-                "maxRecordsPerFile", ROWS_PER_FILE
-            ).partitionBy(*layout).parquet(f"{data}/{WRITE}={write}")
+            writer, folder = rows.write.partitionBy(*layout), f"{data}/{WRITE}={write}"
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
         written = counted.get["written"]
         paths = self._files.glob(f"{data}/{WRITE}={write}*" + "/*=*" * len(layout)) if written else []
         return ["/".join(path.split("/")[-len(layout) - 1 :]) for path in paths], written

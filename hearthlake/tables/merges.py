@@ -143,9 +143,9 @@ def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
     if copied.isdisjoint(version.folders):
         return lake.overwrite(target, rows_of(version.writes), layout, properties=note)
     changed = {partition_values(folder)[WRITE] for folder in copied ^ set(version.folders)}
-    return lake.append(
-        target, rows_of(changed), layout, replacing={"_copy_of": changed}, properties=note
-    ) if changed else 0
+    if not changed:
+        return 0
+    return lake.append(target, rows_of(changed), layout, replacing={"_copy_of": changed}, properties=note)
 
 
 def compact(lake: Lakehouse, name: str) -> str | None:
