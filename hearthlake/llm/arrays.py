@@ -44,6 +44,13 @@ def sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.ndarray:
     return totals
 
 
+def least_per(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The least value of each numbered group."""
+    least = np.full(n_groups, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values)
+    return least
+
+
 def first_of_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     first = np.ones(len(values), bool)

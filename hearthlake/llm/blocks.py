@@ -82,6 +82,10 @@ class Block(NamedTuple):
         marked = np.isin(np.arange(len(given)), marks or [])
         return cls(row["block"][0].as_py(), given, unpacked(row["arrays"][0].as_py()), marked)
 
+    def result(self, **added) -> pa.Table:
+        """A row for each document, in the form of `Blocks.schema_with`."""
+        return pa.table({"given": self.given, "added": pa.record_batch(added).to_struct_array()})
+
 
 @dataclass(frozen=True)
 class Blocks:

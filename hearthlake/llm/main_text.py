@@ -67,11 +67,7 @@ class _Match:
         pairs, term.children = align(model, with_groups_of(model, term.children)), []
         for theirs, child in pairs:
             if child and child.furniture and not self._wraps_content(child):
-                # Of an article's own header, the headline stays.
-                titles = [
-                    part for part in child.walk() if part.tag == "h1" or child.tag == "header" and part.tag in HEADINGS
-                ]
-                child, theirs = titles[0] if titles and in_content else None, None
+                child, theirs = self._title_in(child) if in_content else None, None
             if child:
                 term.children.append(child)
                 self._parent[child] = term
@@ -124,9 +120,14 @@ class _Match:
         """The characters outside links that the host's pages have in some terms, per occurrence of their container."""
         texts = [self._known[term] for term in terms if term.tag == TEXT]
         weights = [FIXED_WEIGHT if text.pages_per_value >= FIXED_PAGES else 1 for text in texts]
-        return sum(
-            (text.chars - text.link_chars) * weight for text, weight in zip(texts, weights)
-        ) / self._known[container].seen
+        chars = sum((text.chars - text.link_chars) * weight for text, weight in zip(texts, weights))
+        return chars / self._known[container].seen
+
+    @staticmethod
+    def _title_in(furniture: Term) -> Term | None:
+        """Of an article's own header, the headline stays."""
+        tags = HEADINGS if furniture.tag == "header" else {"h1"}
+        return next((part for part in furniture.walk() if part.tag in tags), None)
 
     @staticmethod
     def _has_headline(term: Term) -> bool:

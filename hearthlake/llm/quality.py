@@ -122,6 +122,5 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
 def _edges(name: str, band: Band) -> Column:
     lower, median, upper = (F.col(name)[quartile] for quartile in range(3))
     reach = FENCE * (upper - lower)
-    return F.array(
-        F.least(lower - reach, median - band.below), F.greatest(upper + reach, median + band.above)
-    ).alias(name)
+    low, high = F.least(lower - reach, median - band.below), F.greatest(upper + reach, median + band.above)
+    return F.array(low, high).alias(name)

@@ -1,7 +1,6 @@
 """Removing the passages that an earlier document has too, with a partitioned suffix array.
 
-A *window* is the first `length` bytes of a suffix. Its *anchor* is the part of it that hashes lowest, so equal
-windows have equal anchors, and neighbouring windows mostly share one. A run of such neighbours is a *segment*.
+Suffixes are partitioned by the anchors of their windows, and travel as segments; see `hearthlake.llm.segments`.
 
 1. Anchors are counted over the corpus, leaving out later copies of whole texts, which add nothing and are removed
    whole. A window whose anchor is unique cannot repeat, which settles most text.
@@ -15,8 +14,6 @@ Whole texts are told apart by SHA-256. Other hashes only decide where windows me
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +23,9 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import column
 from hearthlake.llm.arrays import (
-    GOLDEN,
     byte_strings,
-    eight_bytes_at,
-    first_of_run,
     flat_bytes,
-    hash_spans,
+    least_per,
     numbered,
     offsets_of,
     owners,
@@ -42,6 +36,7 @@ from hearthlake.llm.arrays import (
 )
 from hearthlake.llm.blocks import Block, Blocks, Summary, packed, unpacked
 from hearthlake.llm.documents import doc_id, per_key, unnested
+from hearthlake.llm.segments import MOST_WINDOWS, Contents, Segments, Windows
 from hearthlake.llm.suffix_sort import sort_suffixes
 
 REMOVALS = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -51,14 +46,11 @@ HOT_ANCHOR = 1 << 15
 
 # An anchor that is wrongly taken for a repeat only costs its segment's trip.
 _SPARE_KEY_BITS = 8
-_MOST_WINDOWS = 32
-_WINDOWS_PER_STEP = 1 << 15
-_SEGMENTS_PER_STEP = 1 << 18
 _LAST_ID = np.iinfo(np.int64).max
 
 # Each block also sends itself one row with `places`: where its segments occur.
-_SEGMENT_ROWS = "partition long, block long, segment int, content binary, doc_id long, places binary"
-_REPEAT_ROWS = "block long, segment int, repeats int, places binary"
+_SEGMENT_ROWS = "partition long, block long, segment long, content binary, doc_id long, places binary"
+_REPEAT_ROWS = "block long, segment long, repeats int, places binary"
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
@@ -73,7 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     """
     if length < 1:
         raise ValueError("the length must be positive")
-    windows = _Windows(length)
+    windows = Windows(length)
 
     def summarize(texts: pa.Array, _: pa.StructArray) -> Summary:
         data, offsets = flat_bytes(texts)
@@ -85,11 +77,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     partitions, hot_anchor = blocks.n_keys // SEGMENTS_PER_PARTITION + 1, HOT_ANCHOR
 
     def anchors(block: Block) -> tuple[np.ndarray, None]:
-        return windows.segments(block).key, None
+        return windows.segments(*block.arrays, block.marked).key, None
 
     def send(block: Block, counts_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        segments = windows.segments(block)
-        return _segment_rows(block, segments, counts_of(segments.key), length, partitions, hot_anchor)
+        segments = windows.segments(*block.arrays, block.marked)
+        counts = counts_of(segments.key)
+        usual, hot = segments.at((counts > 1) & (counts <= hot_anchor)), segments.at(counts > hot_anchor)
+        return _segment_rows(block.number, *_shared_contents(block, windows, usual, hot), partitions)
 
     segments = blocks.join_counts(anchors, send, _SEGMENT_ROWS, _SPARE_KEY_BITS)
     repeats = segments.groupBy("partition").applyInArrow(lambda rows: _find_repeats(rows, length), _REPEAT_ROWS)
@@ -121,116 +115,36 @@ def _later_copies(docs: DataFrame) -> DataFrame:
     return docs.join(copied, "digest").where(rank > F.col("first"))
 
 
-class _Segments(NamedTuple):
-    """Where in a block each segment starts, how many windows it has, and the hash that decides its partition."""
-
-    start: np.ndarray
-    windows: np.ndarray
-    key: np.ndarray
-
-    def at(self, which) -> "_Segments":
-        return _Segments(*(values[which] for values in self))
-
-    @classmethod
-    def joined(cls, parts: list["_Segments"]) -> "_Segments":
-        none = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
-        return cls(*map(np.concatenate, zip(none, *parts)))
-
-
-@dataclass(frozen=True)
-class _Windows:
-    length: int
-
-    @property
-    def anchor_bytes(self) -> int:
-        """Long enough to repeat seldom by chance, and short enough for many windows to share one."""
-        return max(2 * self.length // 5, self.length - _MOST_WINDOWS + 1, min(self.length, 8))
-
-    @property
-    def per_anchor(self) -> int:
-        return self.length - self.anchor_bytes + 1
-
-    def segments(self, block: Block) -> _Segments:
-        """Segments that hold every window of every unmarked text exactly once."""
-        data, offsets = block.arrays
-        # A window counts if it ends in the text in which it begins.
-        whole = np.repeat(~block.marked, np.diff(offsets))
-        tails = np.minimum(np.diff(offsets), self.length - 1)
-        whole[ranges(offsets[1:] - tails, tails)] = False
-        parts = []
-        for begin in range(0, len(data) - self.length + 1, _WINDOWS_PER_STEP):
-            step = data[begin : begin + _WINDOWS_PER_STEP + self.length - 1]
-            anchors = self._anchors(step)
-            anchors[~whole[begin : begin + len(anchors)]] = -1
-            edges = run_offsets(first_of_run(anchors))
-            counts = anchors[edges[:-1]] >= 0
-            anchors = anchors[edges[:-1][counts]]
-            keys = hash_spans(step, anchors, anchors + self.anchor_bytes)
-            parts.append(_Segments(begin + edges[:-1][counts], np.diff(edges)[counts], keys))
-        return _Segments.joined(parts)
-
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """For each window, the leftmost place whose eight bytes hash lowest: a sliding minimum, by doubling."""
-        places = len(data) - self.anchor_bytes + 1
-        low_bits = np.uint64((1 << 32) - 1)
-        lowest = (eight_bytes_at(data)[:places] * GOLDEN & ~low_bits) | np.arange(places, dtype=np.uint64)
-        covered = 1
-        while step := min(covered, self.per_anchor - covered):
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return (lowest & low_bits).view(np.int64)
-
-
-def _segment_rows(
-    block: Block, segments: _Segments, counts: np.ndarray, length: int, partitions: int, hot: int
-) -> pa.Table:
-    """A block's distinct segments whose anchors occur more than once, each with the earliest document that has it."""
+def _shared_contents(block: Block, windows: Windows, usual: Segments, hot: Segments) -> tuple[list[Contents], Segments]:
+    """What a block has to send, and the segments that are settled because an earlier document of the block has them."""
     data, offsets = block.arrays
     ids = pc.fill_null(block.given.field("doc_id"), _LAST_ID).to_numpy()
-    widest = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, length + _MOST_WINDOWS)), length + _MOST_WINDOWS)
-    settled, sent, sent_as, rows = [], [], [np.empty(0, np.int64)], []
-
-    def distinct(some: _Segments) -> tuple[_Segments, np.ndarray, pa.Array, np.ndarray]:
-        """Settle those that an earlier document of the block has. Gives the others, and numbers their contents."""
-        sizes = some.windows + length - 1
-        content = widest[some.start][np.arange(widest.shape[1]) < sizes[:, None]]
-        numbers, contents = numbered(byte_strings(content, offsets_of(sizes)))
-        doc_ids = ids[np.searchsorted(offsets, some.start, "right") - 1]
-        earliest = _least_per(numbers, doc_ids, len(contents))
-        later = doc_ids > earliest[numbers]
-        settled.append(some.at(later))
-        return some.at(~later), numbers[~later], contents, earliest
-
-    def steps(some: _Segments) -> list[_Segments]:
-        return [some.at(slice(at, at + _SEGMENTS_PER_STEP)) for at in range(0, len(some.start), _SEGMENTS_PER_STEP)]
-
-    common = _Segments.joined([distinct(some)[0] for some in steps(segments.at(counts > hot))])
-    starts = ranges(common.start, common.windows)
-    singles = _Segments(starts, np.ones_like(starts), hash_spans(data, starts, starts + length))
-    for some in steps(_Segments.joined([segments.at((counts > 1) & (counts <= hot)), singles])):
-        some, numbers, contents, earliest = distinct(some)
-        partition, first = np.empty(len(contents), np.int64), sum(map(len, rows))
-        partition[numbers] = some.key % np.uint64(partitions)
-        segment = np.arange(first, first + len(contents), dtype=np.int32)
-        rows.append(
-            pa.table(
-                {"partition": partition, "segment": segment, "content": contents.cast(pa.binary()), "doc_id": earliest}
-            )
-        )
-        sent.append(some)
-        sent_as.append(first + numbers)
-
-    settled, sent = _Segments.joined(settled), _Segments.joined(sent)
-    places = packed(
-        [
-            np.diff(values, prepend=0) for values in (sent.start, np.concatenate(sent_as), settled.start)
-        ] + [settled.windows]
-    )
-    blanks = {
-        "segment": pa.nulls(1, pa.int32()), "content": pa.nulls(1, pa.binary()), "doc_id": pa.nulls(1, pa.int64())
+    of_hot = list(windows.contents(data, offsets, ids, hot))
+    singles = windows.one_by_one(data, Segments.joined([contents.first for contents in of_hot]))
+    sent = list(windows.contents(data, offsets, ids, Segments.joined([usual, singles])))
+    return sent, Segments.joined([contents.later for contents in (*of_hot, *sent)])
+
+
+def _segment_rows(block: int, sent: list[Contents], settled: Segments, partitions: int) -> pa.Table:
+    rows, sent_as = [], [np.empty(0, np.int64)]
+    for contents, first in zip(sent, offsets_of([len(contents.texts) for contents in sent])):
+        partition = np.empty(len(contents.texts), np.int64)
+        partition[contents.numbers] = contents.first.key % np.uint64(partitions)
+        addresses = {"partition": partition, "segment": first + np.arange(len(partition))}
+        rows.append(pa.table(addresses | {"content": contents.texts.cast(pa.binary()), "doc_id": contents.earliest}))
+        sent_as.append(first + contents.numbers)
+
+    ascending = Segments.joined([contents.first for contents in sent]).start, np.concatenate(sent_as), settled.start
+    places = packed([*(np.diff(values, prepend=0) for values in ascending), settled.windows])
+    own_row = {
+        "partition": [block % partitions],
+        "segment": pa.nulls(1, pa.int64()),
+        "content": pa.nulls(1, pa.binary()),
+        "doc_id": pa.nulls(1, pa.int64()),
+        "places": [places],
     }
-    own_row = pa.table({"partition": [block.number % partitions], **blanks, "places": [places]})
-    rows = pa.concat_tables([own_row, *rows], promote_options="default")
-    return rows.add_column(1, "block", pa.repeat(block.number, len(rows)))
+    rows = pa.concat_tables([pa.table(own_row), *rows], promote_options="default")
+    return rows.add_column(1, "block", pa.repeat(block, len(rows)))
 
 
 def _find_repeats(rows: pa.Table, length: int) -> pa.Table:
@@ -239,7 +153,7 @@ def _find_repeats(rows: pa.Table, length: int) -> pa.Table:
     segments, own_rows = rows.filter(is_segment), rows.filter(pc.invert(is_segment))
     numbers, contents = numbered(segments["content"].combine_chunks())
     doc_ids = segments["doc_id"].to_numpy()
-    earliest = _least_per(numbers, doc_ids, len(contents))
+    earliest = least_per(numbers, doc_ids, len(contents))
 
     data, offsets = flat_bytes(contents)
     windows = np.diff(offsets) - length + 1
@@ -255,8 +169,8 @@ def _find_repeats(rows: pa.Table, length: int) -> pa.Table:
     return replies.select(["block", "segment", "repeats", "places"])
 
 
-def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: bool) -> pa.Table:
-    data, offsets = block.arrays
+def _repeated_bytes(size: int, replies: pa.Table, length: int) -> np.ndarray:
+    """Which of a block's bytes lie in a window that was settled in the block, or found to repeat in its partition."""
     *steps, settled_windows = unpacked(replies["places"].drop_null()[0].as_py())
     starts, sent_as, settled_starts = map(np.cumsum, steps)
     found = replies.filter(replies["segment"].is_valid())
@@ -264,15 +178,21 @@ def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: boo
     masks[found["segment"].to_numpy()] = found["repeats"].to_numpy()
     masks = masks[sent_as]
 
-    removed = np.zeros(len(data), bool)
-    for window in range(_MOST_WINDOWS):
-        removed[starts[masks >> window & 1 == 1] + window] = True
-        removed[settled_starts[settled_windows > window] + window] = True
+    repeated = np.zeros(size, bool)
+    for window in range(MOST_WINDOWS):
+        repeated[starts[masks >> window & 1 == 1] + window] = True
+        repeated[settled_starts[settled_windows > window] + window] = True
     covered = 1
     while step := min(covered, length - covered):
-        removed[step:] |= removed[:-step].copy()
+        repeated[step:] |= repeated[:-step].copy()
         covered += step
-    removed |= np.repeat(block.marked & (np.diff(offsets) >= length), np.diff(offsets))
+    return repeated
+
+
+def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: bool) -> pa.Table:
+    data, offsets = block.arrays
+    sizes = np.diff(offsets)
+    removed = _repeated_bytes(len(data), replies, length) | np.repeat(block.marked & (sizes >= length), sizes)
     if whole_characters:
         continues = np.flatnonzero(data[1:] >> 6 == 0b10) + 1
         for _ in range(3):
@@ -282,16 +202,9 @@ def _cut_out(block: Block, replies: pa.Table, length: int, whole_characters: boo
     spans = runs(removed, offsets)
     n_removed, base = sums(spans.ends - spans.starts, spans.offsets), offsets[owners(spans.offsets)]
     edges = pa.StructArray.from_arrays([spans.starts - base, spans.ends - base], ["start", "end"])
-    added = {
-        "n_bytes": np.diff(offsets),
-        "n_removed": n_removed,
-        "spans": pa.ListArray.from_arrays(spans.offsets.astype(np.int32), edges),
-        "kept": byte_strings(data[~removed], offsets - offsets_of(n_removed)).cast(pa.binary()),
-    }
-    return pa.table({"given": block.given, "added": pa.record_batch(added).to_struct_array()})
-
-
-def _least_per(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    least = np.full(n_groups, _LAST_ID)
-    np.minimum.at(least, groups, values)
-    return least
+    return block.result(
+        n_bytes=sizes,
+        n_removed=n_removed,
+        spans=pa.ListArray.from_arrays(spans.offsets.astype(np.int32), edges),
+        kept=byte_strings(data[~removed], offsets - offsets_of(n_removed)).cast(pa.binary()),
+    )
