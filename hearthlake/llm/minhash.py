@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures, and what one task does with a piece of a posting list."""
+"""Shingle sets, their MinHash signatures, and what one task does with a tile of merged posting lists."""
 
 import hashlib
 import math
@@ -21,6 +21,7 @@ from hearthlake.llm.arrays import (
     mix,
     numbered,
     offsets_of,
+    owners,
     portions,
     runs,
     sums,
@@ -123,14 +124,19 @@ class MinHash:
     def _candidates(self, tile: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each row, and the later rows with another label that collide with it often enough.
 
-        A pair is left to the first list that both are in. Counting skips a row once it cannot reach the threshold.
+        A pair is left to the first bundle that has both. Counting skips a row once it cannot reach the threshold.
         """
         signatures = flat_bytes(tile["signature"])[0].view(np.uint32).reshape(len(tile), -1)
-        sides = tile["side"].to_numpy()
-        for row, earlier in enumerate(tile["earlier"].to_pylist()[:-1]):
-            partners = np.flatnonzero((labels != labels[row]) & (sides == -sides[row]))
-            partners, earlier = partners[partners > row], np.frombuffer(earlier, np.uint8)
-            partners = partners[(signatures[partners[:, None], earlier] != signatures[row, earlier]).all(axis=1)]
+        sides, earlier = tile["side"].to_numpy(), tile["earlier"].combine_chunks()
+        bundles, distinct = numbered(earlier.flatten())
+        offsets = offsets_of(earlier.value_lengths().to_numpy())
+        met_in = np.zeros((len(distinct), len(tile)), bool)
+        met_in[bundles, owners(offsets)] = True
+        for row in range(len(tile) - 1):
+            met_before = met_in[bundles[offsets[row] : offsets[row + 1]]].any(axis=0)
+            partners = np.flatnonzero((labels != labels[row]) & (sides == -sides[row]) & ~met_before)
+            if not len(partners := partners[partners > row]):
+                continue
             misses = np.zeros(len(partners), np.int64)
             for at in range(0, self.coordinates, _COORDINATES_PER_STEP):
                 step = slice(at, at + _COORDINATES_PER_STEP)

@@ -3,9 +3,11 @@
 1. Documents are posted under each pair of coordinate and value, and the lengths of those lists are counted.
 2. A document stays only in its shortest lists, its prefix. The long ones, which common passages make, are
    skipped: a pair that reaches the match threshold meets in both prefixes. Equal sets go on as one node.
-3. Each list is merged in tiles of bounded size. A task counts collisions, and confirms the pairs above the
+3. Near copies are together in dozens of lists. Lists with the same first node are merged into one bundle, so
+   that a node is sent to a few tasks and not to dozens.
+4. A bundle is worked on in tiles of bounded size. A task counts collisions, and confirms the pairs above the
    threshold on their full sets. It emits links that span them, never the pairs.
-4. Overlapping tiles connect a long list's near copies in linear work. Whatever they leave in different
+5. Overlapping tiles connect a large bundle's near copies in linear work. Whatever they leave in different
    components is then compared in full, so no link is lost to the tiling.
 """
 
@@ -23,13 +25,13 @@ from hearthlake.llm.documents import doc_key, per_key, settled
 from hearthlake.llm.minhash import DIGEST_BYTES, MinHash
 from hearthlake.runtime.scratch import materialize
 
-# A list is cut into parts of about so many nodes, or fewer if they are long. A tile has two parts at most.
-PART_NODES = 128
+# A bundle is cut into parts of about so many nodes, or fewer if they are long. A tile has two parts at most.
+PART_NODES = 512
 PART_SHINGLES = 1 << 20
 
 # A list that is taken for longer than it is only moves back in the order, for all its documents alike.
 _SPARE_KEY_BITS = 8
-_SKETCH = "n_shingles long, node binary, signature binary, prefix binary, tokens array<long>"
+_SKETCH = "n_shingles long, node binary, signature binary, tokens array<long>"
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -85,7 +87,6 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
         strings = {
             "node": byte_strings(digests, np.arange(len(sizes) + 1) * DIGEST_BYTES),
             "signature": byte_strings(signatures[posts].ravel(), offsets_of(posts * signatures.shape[1])),
-            "prefix": byte_strings(prefixes[shared].astype(np.uint8), offsets),
         }
         tokens = pa.ListArray.from_arrays(
             offsets.astype(np.int32), np.take_along_axis(tokens, prefixes, 1)[shared].view(np.int64)
@@ -103,69 +104,57 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     posting = sketches.where("size(tokens) > 0").dropDuplicates(["node"])
-    lists = materialize(_posting_lists(posting), "posting-lists")
-    listed = posting.join(lists, "node", "semi").select("doc_key", "node", "signature", "prefix")
-    nodes = materialize(
-        docs.select(doc_key(), "text").join(listed, "doc_key").drop("doc_key").dropDuplicates(["node"]), "nodes"
-    )
-
-    roots = connected_components(_links(_overlapping_tiles(lists), nodes, minhash))
-    unsettled = materialize(_unsettled_tiles(_labelled(lists.where("parts > 1"), roots)), "tiles")
+    bundled = posting.select("doc_key", "node", "signature").join(_bundles(posting), "node")
+    with_texts = docs.select(doc_key(), "text").join(bundled, "doc_key").drop("doc_key")
+    nodes = materialize(with_texts.dropDuplicates(["node"]), "nodes")
+    members = nodes.select("node", "load", F.explode("bundles").alias("bundle"))
+    members = members.join(per_key(members, "bundle", _parts(F.sum("load")).alias("parts")), "bundle")
+
+    roots = connected_components(_links(_overlapping_tiles(members), nodes, minhash))
+    unsettled = materialize(_unsettled_tiles(_labelled(members.where("parts > 1"), roots)), "tiles")
     return roots if unsettled.isEmpty() else connected_components(roots.union(_links(unsettled, nodes, minhash)))
 
 
-def _posting_lists(nodes: DataFrame) -> DataFrame:
-    """The postings in lists of several nodes. Of lists with the same nodes, only the first in the order stays."""
+def _bundles(nodes: DataFrame) -> DataFrame:
+    """For each node that shares a list with another: its `bundles`, each named by the hash of its first node."""
     load = F.least(F.greatest(F.col("n_shingles"), F.lit(PART_SHINGLES // PART_NODES)), F.lit(PART_SHINGLES // 2))
-    postings = nodes.select("node", load.alias("load"), F.posexplode("tokens").alias("rank", "token"))
-    lists = postings.groupBy("token").agg(
-        F.count("*").alias("nodes"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-        F.sum("rank").alias("ranks"),
-        _parts(F.sum("load")).alias("parts"),
-    )
-    distinct = lists.where("nodes > 1").groupBy("nodes", "members", "parts").agg(
-        F.min_by("token", "ranks").alias("token")
-    )
-    return postings.join(distinct.select("token", "parts"), "token")
+    postings = nodes.select("node", load.alias("load"), F.explode("tokens").alias("token"))
+    lists = per_key(postings, "token", F.count("*").alias("nodes"), F.min(F.xxhash64("node")).alias("bundle"))
+    shared = postings.join(lists.where("nodes > 1"), "token")
+    return shared.groupBy("node", "load").agg(F.collect_set("bundle").alias("bundles"))
 
 
-def _overlapping_tiles(lists: DataFrame) -> DataFrame:
-    """A short list is one tile. In a long one, each node goes to two tiles picked by hash."""
-    picks = F.array_distinct(F.array(*[F.pmod(F.xxhash64("node", "token", F.lit(pick)), "parts") for pick in range(2)]))
-    return lists.select(
-        "token", F.explode(picks).alias("tile"), F.lit(0).alias("side"), "node", F.col("node").alias("label"), "rank"
-    )
+def _overlapping_tiles(members: DataFrame) -> DataFrame:
+    """A small bundle is one tile. In a large one, each node goes to two tiles picked by hash."""
+    picks = F.array(*[F.pmod(F.xxhash64("node", "bundle", F.lit(pick)), "parts") for pick in range(2)])
+    placed = members.withColumn("tile", F.explode(F.array_distinct(picks)))
+    return placed.selectExpr("bundle", "tile", "0 AS side", "node", "node AS label")
 
 
-def _unsettled_tiles(lists: DataFrame) -> DataFrame:
-    """Tiles in which every node outside a list's largest component meets every other node of the list."""
-    components = lists.groupBy("token", "label").agg(F.sum("load").alias("load"))
+def _unsettled_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every node outside a bundle's largest component meets every other node of the bundle."""
+    components = members.groupBy("bundle", "label").agg(F.sum("load").alias("load"))
     largest = F.max(F.struct("load", "label")).getField("label").alias("largest")
     sizes = _parts(F.sum("load") - F.max("load")).alias("outer"), _parts(F.max("load")).alias("inner")
-    mixed = lists.join(per_key(components, "token", largest, *sizes).where("outer > 0"), "token")
+    mixed = members.join(per_key(components, "bundle", largest, *sizes).where("outer > 0"), "bundle")
 
     inside, outer, part, other = F.col("label") == F.col("largest"), F.col("outer"), F.col("part"), F.col("other")
     own_part = F.when(inside, outer + F.pmod(F.xxhash64("node"), "inner")).otherwise(F.pmod(F.xxhash64("node"), outer))
     met_parts = F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(F.col("inner")) - 1)
     tile = F.shiftleft(F.least(part, other), 32) + F.greatest(part, other)
     met = mixed.withColumn("part", own_part).withColumn("other", F.explode(met_parts))
-    return met.select(
-        "token", tile.alias("tile"), F.signum(part - other).cast("int").alias("side"), "node", "label", "rank"
-    )
+    return met.select("bundle", tile.alias("tile"), F.signum(part - other).cast("int").alias("side"), "node", "label")
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Count collisions on signatures, and fetch the texts only of the nodes that have enough."""
-    signed = tiles.join(nodes.drop("text"), "node").withColumn("earlier", F.substring("prefix", 1, F.col("rank")))
-    signed = signed.drop("prefix", "rank")
-    shortlist = signed.groupBy("token", "tile").applyInArrow(
-        lambda tile: minhash.shortlist(tile), signed.schema.toNullable()
-    )
-    with_texts = shortlist.join(nodes.select("node", "text"), "node").groupBy("token", "tile")
-    return materialize(
-        with_texts.applyInArrow(lambda tile: minhash.confirm(tile), "label binary, other binary"), "links"
-    )
+    earlier = F.filter("bundles", lambda bundle: bundle < F.col("bundle"))
+    signed = tiles.join(nodes.drop("text", "load"), "node").withColumn("earlier", earlier).drop("bundles")
+    schema = signed.schema.toNullable()
+    shortlist = signed.groupBy("bundle", "tile").applyInArrow(lambda tile: minhash.shortlist(tile), schema)
+    with_texts = shortlist.join(nodes.select("node", "text"), "node").groupBy("bundle", "tile")
+    links = with_texts.applyInArrow(lambda tile: minhash.confirm(tile), "label binary, other binary")
+    return materialize(links, "links")
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
