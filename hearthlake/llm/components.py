@@ -17,12 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).where("high > low")
     while True:
         progress = Observation()
-        edges = materialize(_contract(edges).observe(progress, F.count_if("moved").alias("moved")), "components")
+        edges = materialize(_star_steps(edges).observe(progress, F.count_if("moved").alias("moved")), "components")
         if not progress.get.get("moved"):
             return edges.selectExpr("high AS node", "low AS root")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """Hang each node's lower neighbours on the least of them, and then move every edge's low end one step down."""
     moved = F.col("low") != F.col("least")
     small = edges.join(per_key(edges, "high", F.min("low").alias("least")), "high").select(

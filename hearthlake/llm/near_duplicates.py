@@ -69,9 +69,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each document's set digest as its `node`, and the `tokens` of its prefix that other documents have too."""
-    blocks = Blocks.of(
-        docs, doc_key(), lambda texts, _: Summary(minhash.sketches(texts), len(texts) * minhash.coordinates)
-    )
+
+    def summarize(texts: pa.Array, _: pa.StructArray) -> Summary:
+        return Summary(minhash.sketches(texts), len(texts) * minhash.coordinates)
 
     def postings(block: Block) -> tuple[np.ndarray, None]:
         return mix(minhash.tokens(block.arrays[2]).ravel()), None
@@ -82,22 +82,17 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
         lengths = counts_of(postings(block)[0]).reshape(tokens.shape)
         prefixes = minhash.prefixes(lengths)
         shared = (np.take_along_axis(lengths, prefixes, 1) > 1) & (sizes[:, None] > 0)
-        offsets, posts = offsets_of(shared.sum(axis=1)), shared.any(axis=1)
+        posted, posts = np.take_along_axis(tokens, prefixes, 1)[shared].view(np.int64), shared.any(axis=1)
         signatures = signatures.view(np.uint8).reshape(len(sizes), -1)
-        strings = {
-            "node": byte_strings(digests, np.arange(len(sizes) + 1) * DIGEST_BYTES),
-            "signature": byte_strings(signatures[posts].ravel(), offsets_of(posts * signatures.shape[1])),
-        }
-        tokens = pa.ListArray.from_arrays(
-            offsets.astype(np.int32), np.take_along_axis(tokens, prefixes, 1)[shared].view(np.int64)
+        signatures = byte_strings(signatures[posts].ravel(), offsets_of(posts * signatures.shape[1]))
+        return block.result(
+            n_shingles=sizes,
+            node=byte_strings(digests, np.arange(len(sizes) + 1) * DIGEST_BYTES).cast(pa.binary()),
+            signature=signatures.cast(pa.binary()),
+            tokens=pa.ListArray.from_arrays(offsets_of(shared.sum(axis=1)).astype(np.int32), posted),
         )
-        added = {
-            "n_shingles": sizes,
-            **{name: values.cast(pa.binary()) for name, values in strings.items()},
-            "tokens": tokens,
-        }
-        return pa.table({"given": block.given, "added": pa.record_batch(added).to_struct_array()})
 
+    blocks = Blocks.of(docs, doc_key(), summarize)
     sketches = blocks.join_counts(postings, with_prefixes, blocks.schema_with(_SKETCH), _SPARE_KEY_BITS)
     return sketches.selectExpr("given AS doc_key", "added.*")
 

@@ -42,7 +42,7 @@ def pack(docs: DataFrame, tokenizer: str = BYTE_LEVEL_BPE, window: int = 1024, e
     )
     stored = materialize(tokenized, "tokens", {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"})
 
-    # One number per partition reaches the driver and is broadcast, however many documents there are.
+    # One number per partition is collected and broadcast, however many documents there are.
     totals = dict(sorted(stored.groupBy("part").sum("doc_tokens").collect()))
     before = local_frame(
         docs.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "part int, before long"

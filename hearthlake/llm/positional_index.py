@@ -77,22 +77,17 @@ class PositionalIndex:
         displacement = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
 
         def probes(alignments: DataFrame) -> DataFrame:
-            at = F.col("shift") + F.col("word.position") + F.col("displacement")
-            return alignments.withColumn("displacement", displacement).withColumns(
-                {"position": at, "term": F.col("word.term")}
-            )
+            wanted = {"position": F.expr("shift + word.position + displacement"), "term": F.col("word.term")}
+            return alignments.withColumn("displacement", displacement).withColumns(wanted)
 
         rarest = plans.selectExpr("plan", "rarest.term", "rarest.position AS offset", "second AS word")
-        proposed = even_join(postings, rarest, ["term"], "inner").selectExpr(
-            "doc", "plan", "position - offset AS shift", "word"
-        )
+        proposed = even_join(postings, rarest, ["term"], "inner")
+        proposed = proposed.selectExpr("doc", "plan", "position - offset AS shift", "word")
         second_lists = even_join(postings, plans.select("second.term"), ["term"], "semi")
         promising = probes(proposed).join(second_lists, ["doc", "position", "term"], "semi")
         promising = materialize(promising.select("doc", "plan", "shift"), "alignments")
 
-        remaining = even_join(
-            promising, plans.select("plan", "phrase", "item_id", "needed", "words"), ["plan"], "inner"
-        )
+        remaining = even_join(promising, plans.drop("rarest", "second"), ["plan"], "inner")
         remaining = probes(remaining.withColumn("word", F.explode("words")).drop("words", "plan"))
         in_promising_docs = even_join(postings, promising.select("doc"), ["doc"], "semi")
         return _maximal_runs(remaining.join(in_promising_docs, ["doc", "position", "term"], "semi"))

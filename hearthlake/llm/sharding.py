@@ -3,7 +3,7 @@
 Each node is split along its widest dimension at the weighted median, moved so that both halves hold a
 whole number of shards, until every leaf is one shard. So shards are equal in bytes, and each holds a
 narrow range of languages, sources and lengths. All nodes of a level are split together. Medians are
-narrowed down in distributed histograms, and the driver sees one row per node and no document.
+narrowed down in distributed histograms, and only one row per node is collected.
 """
 
 import json
