@@ -92,6 +92,7 @@ class Blocks:
     """A stored table of blocks. A block is a run of whole documents, so no key can make one large."""
 
     rows: DataFrame
+    n_blocks: int
     n_keys: int
     weight: int
 
@@ -115,8 +116,8 @@ class Blocks:
         schema = StructType.fromDDL("block long, arrays binary, n_keys long, weight long")
         schema = schema.add("given", ArrayType(docs.schema["given"].dataType.toNullable()))
         stored = materialize(docs.mapInArrow(cut, schema), "blocks", _BLOCK_FILES)
-        n_keys, weight = stored.agg(F.sum("n_keys"), F.sum("weight")).first()
-        return cls(stored.select("block", "given", "arrays"), n_keys or 0, weight or 0)
+        n_blocks, n_keys, weight = stored.agg(F.count("*"), F.sum("n_keys"), F.sum("weight")).first()
+        return cls(stored.select("block", "given", "arrays"), n_blocks, n_keys or 0, weight or 0)
 
     def marking(self, choose: Callable[[DataFrame], DataFrame]) -> "Blocks":
         """Mark some documents. `choose` picks them from rows with a `block`, a `position` and the given fields."""

@@ -18,7 +18,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions.columns import column
@@ -43,6 +43,7 @@ REMOVALS = "n_bytes long, n_removed long, spans array<struct<start: long, end: l
 
 SEGMENTS_PER_PARTITION = 1 << 17
 HOT_ANCHOR = 1 << 15
+BLOCKS_PER_LANE = 1 << 14
 
 # An anchor that is wrongly taken for a repeat only costs its segment's trip.
 _SPARE_KEY_BITS = 8
@@ -86,6 +87,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
         return _segment_rows(block.number, *_shared_contents(block, windows, usual, hot), partitions)
 
     segments = blocks.join_counts(anchors, send, _SEGMENT_ROWS, _SPARE_KEY_BITS)
+    segments = _thinned(segments, -(-blocks.n_blocks // BLOCKS_PER_LANE), partitions, length)
     repeats = segments.groupBy("partition").applyInArrow(lambda rows: _find_repeats(rows, length), _REPEAT_ROWS)
     together = blocks.rows.groupBy("block").cogroup(repeats.groupBy("block"))
     cut = together.applyInArrow(
@@ -147,10 +149,27 @@ def _segment_rows(block: int, sent: list[Contents], settled: Segments, partition
     return rows.add_column(1, "block", pa.repeat(block, len(rows)))
 
 
+def _thinned(rows: DataFrame, lanes: int, partitions: int, length: int) -> DataFrame:
+    """Let each lane of blocks send a segment once, as each block does, so that no partition grows with the corpus.
+
+    The later copies know their `repeats` now, and lose their content. A single lane can leave this to the partitions.
+    """
+    if lanes <= 1:
+        return rows.withColumn("repeats", F.lit(None).cast("int"))
+    in_lane = Window.partitionBy(F.coalesce("content", "places"), F.pmod("block", F.lit(lanes)))
+    judged = rows.withColumn("later", F.col("doc_id") > F.min("doc_id").over(in_lane))
+    changes = {
+        "partition": f"if(later, pmod(block, {partitions}), partition)",
+        "content": "if(later, NULL, content)",
+        "repeats": f"if(later, shiftrightunsigned(-1, {MOST_WINDOWS + length - 1} - length(content)), NULL)",
+    }
+    return judged.withColumns({name: F.expr(value) for name, value in changes.items()}).drop("later")
+
+
 def _find_repeats(rows: pa.Table, length: int) -> pa.Table:
     """For the segments of one partition, a mask of the windows that an earlier document has."""
     is_segment = rows["content"].is_valid()
-    segments, own_rows = rows.filter(is_segment), rows.filter(pc.invert(is_segment))
+    segments, passing = rows.filter(is_segment).drop_columns("repeats"), rows.filter(pc.invert(is_segment))
     numbers, contents = numbered(segments["content"].combine_chunks())
     doc_ids = segments["doc_id"].to_numpy()
     earliest = least_per(numbers, doc_ids, len(contents))
@@ -165,7 +184,7 @@ def _find_repeats(rows: pa.Table, length: int) -> pa.Table:
 
     masks = np.where(doc_ids > earliest[numbers], (1 << windows[numbers]) - 1, masks[numbers])
     found = segments.append_column("repeats", pa.array(masks.astype(np.int32))).filter(masks != 0)
-    replies = pa.concat_tables([found, own_rows], promote_options="default")
+    replies = pa.concat_tables([found, passing], promote_options="default")
     return replies.select(["block", "segment", "repeats", "places"])
 
 

@@ -42,8 +42,9 @@ def test_odd_rows(documents, with_clashes):
     assert bag(remove_repeats(with_clashes(documents(rows))).select(RESULT)) == bag(brute_force.repeats(rows))
 
 
-@pytest.mark.parametrize(("length", "hot_anchor"), [(50, 3), (50, 10_000), (5, 20), (120, 8)])
-def test_many_blocks_and_hot_anchors_change_nothing(documents, tiny_blocks, monkeypatch, length, hot_anchor):
+@pytest.mark.parametrize(("length", "hot_anchor", "lane"), [(50, 3, 5), (50, 10_000, 99), (5, 20, 99), (120, 8, 5)])
+def test_many_blocks_and_hot_anchors_change_nothing(documents, tiny_blocks, monkeypatch, length, hot_anchor, lane):
+    monkeypatch.setattr(suffix_dedup, "BLOCKS_PER_LANE", lane)
     monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR", hot_anchor)
     monkeypatch.setattr(suffix_dedup, "SEGMENTS_PER_PARTITION", 500)
     chance = random.Random(length)
