@@ -65,13 +65,17 @@ def fanout_join(
     tasks = task_count(left, *rights)
     rights = [right.where(all_present(keys)) for right in rights]
 
-    def unsalted(rows: DataFrame) -> DataFrame:
-        return reduce(lambda joined, right: even_join(joined, right, keys, how), rights, rows)
+    def unsalted(rows: DataFrame, sides: Sequence[DataFrame] = rights) -> DataFrame:
+        return reduce(lambda joined, right: even_join(joined, right, keys, how), sides, rows)
 
+    small_rights = all(map(fits_broadcast, rights))
+    if small_rights and fits_broadcast(left):
+        # Counting so few rows costs more than dealing all of them out before they multiply for the last time.
+        return unsalted(unsalted(left, rights[:-1]).repartition(tasks), rights[-1:])
     hot = find_hot_keys([counted or left, *rights], keys, tasks)
     if hot is None:
         return unsalted(left)
-    if all(map(fits_broadcast, rights)) and not fits_broadcast(left):
+    if small_rights:
         spread = _salted_fanout(hot, [hot.filter(side, "semi") for side in (left, *rights)], how, tasks)
         return unsalted(hot.filter(left, "anti")).unionByName(spread)
     return _salted_fanout(hot, [left, *rights], how, tasks)

@@ -14,6 +14,9 @@ from hearthlake.runtime.sizes import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing looks for a _SUCCESS file in the library's own folders, and a run makes many small writes.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # The folders that were made within the current `scratch_space`, if there is one.
 _made: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
@@ -54,7 +57,7 @@ def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None
     of the rows instead of an estimate.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.options(**(options or {})).parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE, **(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,7 +18,7 @@ from hearthlake.functions.columns import sql_string
 from hearthlake.functions.json import envelope_sql, object_sql, record_fields_sql
 from hearthlake.operators.joins import even_join, lookup_join
 from hearthlake.runtime.frames import union_all
-from hearthlake.runtime.scratch import materialize
+from hearthlake.runtime.scratch import materialize, materialize_if_large
 from hearthlake.sources.files import LandingZone
 from hearthlake.sources.http_pages import PageClient
 from hearthlake.sources.registry import Endpoint
@@ -72,7 +72,8 @@ class Pulls:
     ):
         self._schemas = dict(schemas or {})
         self._parsed = materialize(_parsed(responses, self._schemas, attempts), "api-answers")
-        self._pages = materialize(_pages_reached(_page_answers(self._parsed)), "api-pages")
+        keep = materialize if len(self._schemas) > 1 else materialize_if_large
+        self._pages = keep(_pages_reached(_page_answers(self._parsed)), "api-pages")
 
     @classmethod
     def of(cls, api: Api, endpoints: Sequence[Endpoint]) -> "Pulls":

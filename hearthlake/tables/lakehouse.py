@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hearthlake.functions.columns import quoted
 from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import local_frame, lower_case_names
-from hearthlake.runtime.scratch import scratch_folder
+from hearthlake.runtime.scratch import NO_SUCCESS_FILE, scratch_folder
 from hearthlake.runtime.tasks import Retries
 from hearthlake.tables.catalog import publish_in_catalog
 from hearthlake.tables.schemas import combined_schema, conform
@@ -201,7 +201,7 @@ class Lakehouse:
             writer, folder = rows.write.mode("append").partitionBy(WRITE, *layout), data
         else:
             writer, folder = rows.write.partitionBy(*layout), f"{data}/{WRITE}={write}"
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        writer.options(**NO_SUCCESS_FILE, maxRecordsPerFile=ROWS_PER_FILE).parquet(folder)
         written = counted.get["written"]
         paths = self._files.glob(f"{data}/{WRITE}={write}*" + "/*=*" * len(layout)) if written else []
         return ["/".join(path.split("/")[-len(layout) - 1 :]) for path in paths], written
