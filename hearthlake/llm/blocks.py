@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hearthlake.llm.arrays import first_of_run, flat_bytes, offsets_of, portions, run_offsets, sums
-from hearthlake.llm.workers import supply_workers
+from hearthlake.llm.workers import keep_warm, supply_workers
 from hearthlake.runtime.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -78,6 +78,7 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, row: pa.Table) -> "Block":
+        keep_warm()
         given, marks = row["given"][0].values, row["marks"][0].as_py() if "marks" in row.column_names else None
         marked = np.isin(np.arange(len(given)), marks or [])
         return cls(row["block"][0].as_py(), given, unpacked(row["arrays"][0].as_py()), marked)

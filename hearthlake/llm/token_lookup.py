@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from hearthlake.llm.arrays import flat_bytes, hash_spans, numbered, offsets_of, portions, ranges, sums
 from hearthlake.llm.documents import whole_text
 from hearthlake.llm.vocabularies import VocabularyFile, load_vocabulary
-from hearthlake.llm.workers import supply_workers
+from hearthlake.llm.workers import keep_warm, supply_workers, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 
@@ -96,6 +96,7 @@ class TwoTierEncoder:
 
     def _look_up(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids that the table lacks, and each pre-token's start and length in the table's ids followed by those."""
+        keep_warm()
         entries = self._table.find(pre_tokens)
         missed = entries < 0
         ids, missed_lengths = _flat_ids(self._through_cache(pre_tokens.filter(missed).to_pandas().tolist()))
@@ -116,8 +117,7 @@ class TwoTierEncoder:
         return encoded
 
 
-# The encoders of this worker's latest jobs. They outlive a task, and their caches with them.
-_encoders: dict[str, TwoTierEncoder] = {}
+# A worker keeps the encoders of its latest jobs, so that their caches outlive a task.
 _ENCODERS_KEPT = 2
 
 
@@ -145,11 +145,12 @@ class SharedEncoder:
         return cls(uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast((file, table)))
 
     def local(self) -> TwoTierEncoder:
-        if self.name not in _encoders:
-            if len(_encoders) >= _ENCODERS_KEPT:
-                del _encoders[next(iter(_encoders))]
-            _encoders[self.name] = TwoTierEncoder(*self.broadcast.value)
-        return _encoders[self.name]
+        keep_warm()
+        encoder = worker_cache.get(self.name) or TwoTierEncoder(*self.broadcast.value)
+        worker_cache[self.name] = encoder
+        for name in list(worker_cache)[:-_ENCODERS_KEPT]:
+            worker_cache.pop(name, None)
+        return encoder
 
 
 def text_portions(texts: pa.Array) -> Iterator[pa.Array]:

@@ -1,6 +1,8 @@
-"""Getting this package to the Python workers."""
+"""Getting this package to the Python workers, and keeping them small between jobs."""
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from pathlib import Path
@@ -11,6 +13,13 @@ from pyspark.sql import SparkSession
 from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.scratch import lasting_folder
 
+# A worker forgets its cache after so long without a call to `keep_warm`.
+IDLE_SECONDS = 5
+
+# What tasks leave for the later tasks of their worker.
+worker_cache: dict = {}
+
+_expiry: threading.Timer | None = None
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied = WeakSet()
 _lock = threading.Lock()
@@ -30,3 +39,20 @@ def supply_workers(spark: SparkSession) -> None:
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))
         _supplied.add(spark.sparkContext)
+
+
+def keep_warm() -> None:
+    """Tasks call this as they work. Spark keeps idle workers alive, and their memory counts against the executor's."""
+    global _expiry
+    if _expiry is not None:
+        _expiry.cancel()
+    _expiry = threading.Timer(IDLE_SECONDS, _release_memory)
+    _expiry.daemon = True
+    _expiry.start()
+
+
+def _release_memory() -> None:
+    worker_cache.clear()
+    # The GNU C library holds on to freed memory until it is told otherwise.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hearthlake.llm import queries
+from hearthlake.llm import queries, workers
 from hearthlake.llm.packing import pack, sequences
 from hearthlake.llm.token_counts import count_tokens
 from hearthlake.llm.token_lookup import PreTokenTable, TwoTierEncoder
@@ -129,3 +129,11 @@ def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(documents, toke
     full, last = sequences(pieces, window=8, pad_id=300).orderBy("sequence_id").collect()
     assert (full.ids, last.ids) == (id_bytes([7] * 8), id_bytes([7] * tokens + [300] * padding))
     assert last.n_tokens == tokens and [boundary.offset for boundary in last.boundaries] == list(range(tokens))
+
+
+def test_an_idle_worker_forgets_its_cache(monkeypatch):
+    monkeypatch.setattr(workers, "IDLE_SECONDS", 0)
+    workers.worker_cache["encoder"] = object()
+    workers.keep_warm()
+    workers._expiry.join()
+    assert not workers.worker_cache
