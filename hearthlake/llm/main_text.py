@@ -103,22 +103,22 @@ class _Match:
         """Repeated elements that hold nothing but text are paragraphs, whatever their tag."""
         if term.tag in PROSE_TAGS or term.tag in (TEXT, GROUP):
             return True
-        return self._known[term].repeated and all(child.tag == TEXT for child in term.children)
+        return self._known.get(term, term).repeated and all(child.tag == TEXT for child in term.children)
 
     def _running_text(self, term: Term) -> Iterator[Term]:
         yield term
         for child in term.children:
-            if self._is_prose(child) and child.tag != "table":
+            if self._is_prose(child) and child.tag not in ("table", "h1"):
                 yield from self._running_text(child)
 
     def _body_score(self, container: Term) -> float:
         parent = self._parent.get(container)
         titled = any(self._parent[headline] in (container, parent) for headline in self._headlines)
-        return self._mean(container, self._running_text(container)) * (HEADLINE_WEIGHT if titled else 1)
+        return self._mean(container, self._running_text(self._known[container])) * (HEADLINE_WEIGHT if titled else 1)
 
     def _mean(self, container: Term, terms: Iterator[Term]) -> float:
         """The characters outside links that the host's pages have in some terms, per occurrence of their container."""
-        texts = [self._known[term] for term in terms if term.tag == TEXT]
+        texts = [self._known.get(term, term) for term in terms if term.tag == TEXT]
         weights = [FIXED_WEIGHT if text.pages_per_value >= FIXED_PAGES else 1 for text in texts]
         chars = sum((text.chars - text.link_chars) * weight for text, weight in zip(texts, weights))
         return chars / self._known[container].seen
