@@ -48,6 +48,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Python refuses to read a number of thousands of digits, and eight are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Page(NamedTuple):
     wrapper: Term
@@ -110,7 +113,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self._in_link:
                 self._link_chars += len(text.strip())
 

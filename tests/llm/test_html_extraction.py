@@ -182,3 +182,12 @@ def test_stored_wrappers_serve_later_pages(frame):
 
 def test_no_pages_give_no_texts(frame):
     assert extract_main_text(frame([], PAGES)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000, "\ufffd"), ("0" * 5000 + "233", "é")],
+    ids=["too large", "zero", "padded"],
+)
+def test_a_character_reference_may_have_any_number_of_digits(digits, character):
+    assert read_page(f"<p>a&#{digits};b</p>").blocks == [f"a{character}b"]
