@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import doc_key, whole_text
 from hearthlake.llm.license_catalog import CATEGORIES, known_licenses
-from hearthlake.operators.joins import even_join
+from hearthlake.operators.joins import lookup_join
 from hearthlake.runtime.scratch import materialize
 
 # Spellings that mean the same, and the one that stands for them. Stems cover their inflections.
@@ -76,7 +76,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     `license_id` is the licence that the entire text is, `licenses` are those of the text, its paragraphs and
     its lines, and `category` is the strictest of theirs, or 'unknown'. A catalog has the columns of
     `known_licenses`. Null and empty texts have the digest of nothing and no licence. Repeated rows and null
-    ids each get their row, other columns are ignored, and only ids and findings are shuffled.
+    ids each get their row, and other columns are ignored. Only ids and findings are shuffled, and digests too
+    if the catalog outgrows a broadcast; those of very common lines are then salted.
     """
     known = license_digests(known_licenses(docs.sparkSession) if catalog is None else catalog)
     known = materialize(known.coalesce(1), "license-digests", {"compression": "zstd"})
@@ -85,16 +86,17 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     # In an entire licence, this phrase only closes the copyright statement.
     entire = F.replace(lines, F.lit("\nallrightsreserved\n"), F.lit("\n"))
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
+    # Repeats of a row are judged together only within the partition that has them, however many there are.
     units = (
-        docs.select(doc_key(), canonical_lines(whole_text()).alias("lines"))
-        .select("doc_key", F.posexplode(F.concat(F.array(entire), paragraphs, F.split(lines, "\n"))))
-        .select("doc_key", (F.col("pos") == 0).alias("entire"), _digest(F.col("col")).alias("digest"))
+        docs.select(doc_key(), F.spark_partition_id().alias("part"), canonical_lines(whole_text()).alias("lines"))
+        .select("doc_key", "part", F.posexplode(F.concat(F.array(entire), paragraphs, F.split(lines, "\n"))))
+        .select("doc_key", "part", (F.col("pos") == 0).alias("entire"), _digest(F.col("col")).alias("digest"))
     )
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     found = (
-        even_join(units, known, ["digest"])
+        lookup_join(units, known, ["digest"])
         .where("entire OR license_id IS NOT NULL")
-        .groupBy("doc_key")
+        .groupBy("doc_key", "part")
         .agg(
             F.count_if("entire").cast("int").alias("copies"),
             F.lower(F.hex(F.max(F.when(F.col("entire"), F.col("digest"))))).alias("digest"),

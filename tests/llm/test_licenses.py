@@ -1,10 +1,12 @@
 import textwrap
 from importlib.resources import files
 
+from pyspark.sql import functions as F
+
 from hearthlake.llm import queries
 from hearthlake.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, prose
-from tests.support import bag
+from tests.support import bag, settings
 
 TEXTS = {
     text.name.removesuffix(".txt"): text.read_text() for text in (files("hearthlake.llm") / "license_texts").iterdir()
@@ -85,3 +87,12 @@ def test_odd_rows_each_get_a_row(documents, with_clashes):
     found = scan_licenses(with_clashes(documents(ODD_ROWS))).where("digest IS NOT NULL")
     assert bag(found.select("doc_id", "category")) == bag((doc_id, "unknown") for doc_id, _ in ODD_ROWS)
     assert scanned(documents, []) == []
+
+
+def test_many_repeats_of_one_row_do_not_meet_in_one_task(spark, either_size):
+    text = F.lit("Read me.\n\nReleased under the MIT License.").alias("text")
+    docs = spark.range(0, 32_000, numPartitions=32).select(F.lit(None).cast("long").alias("doc_id"), text)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = scan_licenses(docs).groupBy(F.spark_partition_id(), "licenses").count().collect()
+    assert all(row.licenses == ["MIT"] for row in per_task)
+    assert sum(row["count"] for row in per_task) == 32_000 > 2 * max(row["count"] for row in per_task)
