@@ -1,5 +1,6 @@
 """Making published tables readable by name from SQL."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -18,24 +19,50 @@ def create_external_table(
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {sql_string(location)}")
 
 
-def publish_in_catalog(
-    spark: SparkSession, database: str, view: str, version: Version, location: str, write_column: StructField
-) -> None:
-    """Point the view `database.view` at a version whose folders lie under `location`.
+class CatalogViews:
+    """A view for each table, over two external tables that take turns.
 
-    Two external tables take turns behind the view. The idle one is given the version's partitions,
-    and then the view moves over, so SQL readers never see a table that is half registered.
+    The idle one is given a version's partitions, and then the view moves over, so SQL readers never see a
+    table that is half registered. It still has those of the version before last, so only the difference is sent.
     """
-    name, behind = (f"{quoted(database)}.{quoted(table)}" for table in (view, f"{view}__{version.number % 2}"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    spark.sql(f"DROP TABLE IF EXISTS {behind}")
-    schema = StructType([*version.schema, write_column])
-    layout = [write_column.name, *version.partition_by]
-    create_external_table(spark, behind, schema, layout, location)
-    if version.folders:
-        spark.sql(f"ALTER TABLE {behind} ADD {' '.join(map(_partition_clause, version.folders))}")
-    statement = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
-    spark.sql(f"{statement} {name} AS SELECT {', '.join(map(quoted, version.visible_schema.names))} FROM {behind}")
+
+    def __init__(self, spark: SparkSession, write_column: StructField):
+        self._spark = spark
+        self._write_column = write_column
+        self._registered: dict[str, Version] = {}
+
+    def publish(self, database: str, view: str, version: Version, location: str) -> None:
+        """Point the view `database.view` at a version whose folders lie under `location`."""
+        spark = self._spark
+        name, behind = (f"{quoted(database)}.{quoted(table)}" for table in (view, f"{view}__{version.number % 2}"))
+        held = self._folders_to_build_on(behind, version, location)
+        if not held:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+            spark.sql(f"DROP TABLE IF EXISTS {behind}")
+            schema = StructType([*version.schema, self._write_column])
+            create_external_table(spark, behind, schema, [self._write_column.name, *version.partition_by], location)
+        if gone := sorted(held - set(version.folders)):
+            spark.sql(f"ALTER TABLE {behind} DROP {', '.join(map(_partition_clause, gone))}")
+        if new := sorted(set(version.folders) - held):
+            spark.sql(f"ALTER TABLE {behind} ADD {' '.join(map(_partition_clause, new))}")
+        statement = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
+        spark.sql(f"{statement} {name} AS SELECT {', '.join(map(quoted, version.visible_schema.names))} FROM {behind}")
+        self._registered[behind] = version
+
+    def _folders_to_build_on(self, table: str, version: Version, location: str) -> set[str]:
+        """What an external table holds; nothing if it is better declared anew, as after a publish that failed."""
+        last = self._registered.pop(table, None)
+        if last is None or last.number != version.number - 2 or set(last.folders).isdisjoint(version.folders):
+            return set()
+        same_shape = (last.schema, last.partition_by) == (version.schema, version.partition_by)
+        return set(last.folders) if same_shape and self._is_at(table, location) else set()
+
+    def _is_at(self, table: str, location: str) -> bool:
+        """The name may have been dropped since, or taken over by another lakehouse."""
+        if not self._spark.catalog.tableExists(table):
+            return False
+        described = self._spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()
+        return json.loads(described[0][0]).get("location", "").replace(":///", ":/", 1) == location
 
 
 def _partition_clause(folder: str) -> str:

@@ -14,6 +14,7 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.frames import local_frame, lower_case_names
 from hearthlake.runtime.scratch import NO_SUCCESS_FILE, scratch_folder
 from hearthlake.runtime.tasks import Retries
-from hearthlake.tables.catalog import publish_in_catalog
+from hearthlake.tables.catalog import CatalogViews
 from hearthlake.tables.schemas import combined_schema, conform
 from hearthlake.tables.versions import WRITE, Partitions, Version
 
@@ -60,7 +61,8 @@ class Lakehouse:
         self.retries = retries
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self._in_catalog = in_catalog
+        self._views = CatalogViews(spark, _WRITE) if in_catalog else None
+        self._last_seen: dict[tuple[str, str], int] = {}
         self._publishing = threading.Lock()
 
     @classmethod
@@ -91,8 +93,8 @@ class Lakehouse:
 
     def version(self, name: str) -> Version | None:
         """The table's current version; None if there is no such table."""
-        path = self._files.last_match(self._version_file(name, "*"))
-        return None if path is None else Version.from_json(self._files.read_text(path))
+        number = self._current_number(name)
+        return Version.from_json(self._files.read_text(self._version_file(name, number))) if number else None
 
     def properties(self, name: str) -> dict[str, Any]:
         """The notes that were published with the table's rows; none if there is no such table."""
@@ -188,8 +190,23 @@ class Lakehouse:
         """The folder that a version's `folders` are relative to."""
         return "/".join([self.root, *self.place(name), "data"])
 
-    def _version_file(self, name: str, stem: str) -> str:
-        return "/".join([self.root, *self.place(name), "versions", f"{stem}.json"])
+    def _versions_folder(self, name: str) -> str:
+        return "/".join([self.root, *self.place(name), "versions"])
+
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self._versions_folder(name)}/{number:010}.json"
+
+    def _current_number(self, name: str) -> int:
+        """Versions are numbered without gaps, so they are listed only if the one seen last is not there to go by."""
+        number = self._last_seen.get(self.place(name))
+        if number and self._files.exists(self._version_file(name, number)):
+            while self._files.exists(self._version_file(name, number + 1)):
+                number += 1
+        else:
+            path = self._files.last_match(f"{self._versions_folder(name)}/*.json")
+            number = int(PurePosixPath(path).stem) if path else 0
+        self._last_seen[self.place(name)] = number
+        return number
 
     def _write(self, name: str, rows: DataFrame, layout: list[str], by_task: bool = False) -> tuple[list[str], int]:
         """Write rows to new folders. Returns their partitions' folders and the number of rows."""
@@ -217,7 +234,6 @@ class Lakehouse:
     ) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
         version = Version(stored.number + 1 if stored else 1, schema, layout, folders, dict(properties))
-        self._files.create_text(self._version_file(name, f"{version.number:010}"), version.to_json())
-        if self._in_catalog and not self.keeps_elsewhere(name):
-            layer, table = self.place(name)
-            publish_in_catalog(self.spark, layer, table, version, self.data_folder(name), _WRITE)
+        self._files.create_text(self._version_file(name, version.number), version.to_json())
+        if self._views and not self.keeps_elsewhere(name):
+            self._views.publish(*self.place(name), version, self.data_folder(name))

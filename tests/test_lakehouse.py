@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables import lakehouse
 from hearthlake.tables.lakehouse import Lakehouse, TableNotFoundError
@@ -148,3 +149,37 @@ def test_rows_that_compress_to_nothing_are_read_back_by_many_tasks(spark, lake,
     )
     per_task = [rows for _, rows in lake.table("gold.homes").groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) <= 32_000 / spark.sparkContext.defaultParallelism + 1000
+
+
+def test_a_reader_follows_new_versions_without_listing_the_old_ones(spark, lake, frame, monkeypatch):
+    lake.overwrite("silver.homes", frame([(1, "North")], HOMES))
+    reader = Lakehouse(spark, lake.root, in_catalog=False)
+    assert reader.version("silver.homes") == lake.version("silver.homes")
+    monkeypatch.delattr(FileSystem, "last_match")
+    for batch in range(3):
+        lake.annotate("silver.homes", {"batch": batch})
+    assert (reader.version("silver.homes").number, reader.properties("silver.homes")) == (4, {"batch": 2})
+
+
+def test_the_catalog_is_told_only_of_the_partitions_that_changed(spark, tmp_path, frame, monkeypatch):
+    lake, rows = Lakehouse(spark, str(tmp_path)), list(enumerate(AWKWARD_REGIONS))
+    for batch in (rows, [(98, "North")]):
+        lake.append("grown.homes", frame(batch, HOMES), ["region"])
+    earlier, statements, run = lake.table("grown.homes"), [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    lake.append("grown.homes", frame([(99, "South")], HOMES), ["region"])
+    assert " ".join(statements).count("PARTITION (") == 2
+
+    lake.append("grown.homes", frame([], HOMES), ["region"], replacing={"region": AWKWARD_REGIONS})
+    assert bag(spark.table("grown.homes")) == bag([(98, "North"), (99, "South")])
+    assert bag(earlier) == bag([*rows, (98, "North")])
+
+
+def test_a_name_that_was_dropped_or_taken_over_is_declared_anew(spark, tmp_path, frame):
+    lake, other = (Lakehouse(spark, str(tmp_path / root)) for root in ("one", "other"))
+    for n in range(4):
+        if n == 2:
+            other.overwrite("contested.homes", frame([(9, "South")], HOMES))
+            spark.sql("DROP TABLE contested.homes__0")
+        lake.append("contested.homes", frame([(n, "North")], HOMES))
+        assert bag(spark.table("contested.homes")) == bag((each, "North") for each in range(n + 1))
