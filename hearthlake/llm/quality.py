@@ -51,7 +51,8 @@ def measure(docs: DataFrame, tokenizer: str = BYTE_LEVEL_BPE, fallback_tokenizer
 
     Words are parted by ASCII white space. `word_chars` counts their code points, `n_dup_lines` the lines
     with a word that equal an earlier line, and `n_repeat_words` the words in a window of three that occurs
-    more than once. For a null or empty text every number is 0. Columns named like a measure are replaced.
+    more than once. For a null or empty text every measure is 0. `text_hash` is added too, by which `judge`
+    knows copies once the text is dropped. Columns named like these are replaced.
     """
     main, fallback = (SharedEncoder.for_corpus(docs, file) for file in (tokenizer, fallback_tokenizer))
 
@@ -62,15 +63,15 @@ def measure(docs: DataFrame, tokenizer: str = BYTE_LEVEL_BPE, fallback_tokenizer
             parts = [word_measures(part) | fertility_measures(part, *encoders) for part in text_portions(texts)]
             yield pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
-    return with_fields(docs, measures_of(whole_text()))
+    return with_fields(docs, measures_of(whole_text())).withColumn("text_hash", F.xxhash64(whole_text()))
 
 
 def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 30) -> DataFrame:
     """Add `base_failed`, the `reasons` for which a document is rejected, and `kept` to measured documents.
 
     The base rules fail short and repetitive texts, null and empty ones among them. The bands are fitted to
-    all documents that pass those, repeated rows included: per `lang` and script, or per script alone where
-    the language is null, absent or has fewer than `min_group` documents. A value on a band's edge is accepted.
+    all distinct texts that pass those: per `lang` and script, or per script alone where the language is null,
+    absent or has fewer than `min_group` of them. Every row is judged. A value on a band's edge is accepted.
 
     The rows are stored between fitting and judging, so drop the text first unless it is wanted.
     """
@@ -100,13 +101,15 @@ def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
 def fit_bands(rows: DataFrame, min_group: int) -> DataFrame:
     """The `bands` of each script and language, and with a null language of each script as a whole.
 
-    Measures are rounded first, so that a task sends a group's histogram and not its values.
+    A text counts once in a group, or enough copies of it would be the group's quartiles. Each task drops its
+    own copies first, and measures are rounded, so that a task sends a group's histogram and not its values.
     """
-    quartiles = [F.percentile(F.round(f"given.{name}", 3), [0.25, 0.5, 0.75]).alias(name) for name in BANDS]
-    groups = rows.groupingSets([["script", "lang"], ["script"]], "script", "lang").agg(
-        F.count("*").alias("size"), F.grouping("lang").alias("any_language"), *quartiles
-    )
-    fitted = groups.where((F.col("size") >= min_group) & F.expr("lang IS NOT NULL OR any_language = 1"))
+    rounded = [F.round(f"given.{name}", 3).alias(name) for name in BANDS]
+    own_and_any = F.explode(F.array("lang", F.lit(None))).alias("lang")
+    texts = rows.select("script", own_and_any, "given.text_hash", *rounded).distinct()
+    quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in BANDS]
+    groups = texts.groupBy("script", "lang").agg(F.count("*").alias("size"), *quartiles)
+    fitted = groups.where(F.col("size") >= min_group)
     return fitted.select(
         "script", "lang", F.struct(*[_edges(name, band) for name, band in BANDS.items()]).alias("bands")
     )

@@ -90,6 +90,22 @@ def test_each_language_has_its_own_bands(frame):
     assert "byte_fallback_share" in reasons[102]
 
 
+@pytest.mark.parametrize("copied", [0, 100], ids=["clean", "junk"])
+def test_a_large_group_of_copies_changes_no_verdict(documents, copied):
+    # The last three texts are made-up menus.
+    texts = {number: prose(number, 120) for number in range(57)}
+    texts |= {number: " | ".join(words(number, 90)) for number in (100, 101, 102)}
+
+    def reasons(copies: int) -> dict:
+        rows = [*texts.items(), *((1000 + number, texts[copied]) for number in range(copies))]
+        return dict(judge(measure(documents(rows)).drop("text")).select("doc_id", "reasons").collect())
+
+    alone = reasons(0)
+    assert {doc_id for doc_id in alone if alone[doc_id]} == {100, 101, 102}
+    for copies in (30, 300):
+        assert reasons(copies) == alone | {1000 + number: alone[copied] for number in range(copies)}
+
+
 def test_dropping_goes_by_the_row_and_not_by_its_id(documents, with_clashes):
     rows = [*SMALL_ODD_ROWS, (7, "too short")]
     docs = with_clashes(documents(rows))
