@@ -2,6 +2,7 @@
 
 Every page takes part in the inference. Each task generalizes wrappers from the pages that it reads, and
 only those wrappers are shuffled, so a host with a third of the pages is no larger a group than another.
+Then all pages are matched with their wrappers, and an aggregate over hashes counts those that have each text.
 """
 
 from collections import Counter
@@ -13,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.documents import unnested, whole_text
-from hearthlake.llm.main_text import FIXED_PAGES, main_text
+from hearthlake.llm.main_text import FIXED_PAGES, FIXED_PROSE_SHARE, FIXED_SHARE, Repeats, main_text, placed_texts
 from hearthlake.llm.page_tokens import read_page
 from hearthlake.llm.workers import supply_workers
 from hearthlake.llm.wrappers import Term, generalize, prune
-from hearthlake.operators.joins import lookup_join
+from hearthlake.operators.joins import even_join, lookup_join
 from hearthlake.runtime.scratch import materialize
 from hearthlake.runtime.sizes import task_count
 
@@ -26,32 +27,28 @@ HOSTS_PER_TASK = 1000
 LANES = 16
 _MERGES_PER_PRUNING = 64
 _WRAPPERS = "host string, wrapper string"
+_TEXT_KEY = ["host", "position", "text"]
+_PLACED = "identity long, texts array<struct<position int, text long>>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each `host`: its `wrapper` as JSON, the `n_pages` that it was inferred from, and its readable `pattern`."""
-    supply_workers(pages.sparkSession)
-
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_as_rows, _merged((host, read_page(html).wrapper) for host, html in _pairs(batches)))
+    """For each `host`: its `wrapper` as JSON, the `n_pages` that it was inferred from, and its readable `pattern`.
 
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_as_rows, _merged(_partial_wrappers(batches)))
+    `shares` and `repeats` are the host's `Repeats`, and null where it has none.
+    """
+    supply_workers(pages.sparkSession)
 
-    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wrappers in _merged(_partial_wrappers(batches)):
-            (wrapper,) = wrappers.values()
-            pattern = wrapper.pattern()
-            # The wrapper is joined to every page, and a slot's values have served their purpose.
-            for term in wrapper.walk():
-                if term.pages_per_value < FIXED_PAGES:
-                    term.values = {}
-            yield _as_rows(wrappers).append_column("n_pages", [wrapper.seen]).append_column("pattern", [pattern])
+    @F.arrow_udf("string")
+    def pattern(host_wrappers: pa.Array, host_shares: pa.Array) -> pa.Array:
+        fixed = ({at for at, share in shares.as_py() or () if share > FIXED_PROSE_SHARE} for shares in host_shares)
+        rows = zip(host_wrappers, fixed)
+        return pa.array((_parsed(wrapper.as_py()).pattern(positions) for wrapper, positions in rows), pa.string())
 
-    partial = pages.select(_host(), whole_text("html")).mapInArrow(from_pages, _WRAPPERS)
-    lanes = partial.withColumn("lane", F.pmod(F.hash("wrapper"), F.lit(LANES))).groupBy("host", "lane")
-    by_host = lanes.applyInArrow(from_wrappers, _WRAPPERS).groupBy("host")
-    return by_host.applyInArrow(finished, f"{_WRAPPERS}, n_pages long, pattern string")
+    structures = _structures(pages)
+    wrappers, repeats = _counted(structures, _texts(pages, structures))
+    wrappers = even_join(wrappers, _gathered(repeats, "host"), ["host"])
+    readable = pattern("wrapper", "shares").alias("pattern")
+    return wrappers.select("host", "wrapper", "n_pages", readable, "shares", "repeats")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -65,26 +62,106 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     text look like the template's. Columns named like the results are replaced.
     """
     supply_workers(pages.sparkSession)
+    structures = _structures(pages) if wrappers is None else wrappers
+    texts = _texts(pages, structures)
     if wrappers is None:
-        wrappers = infer_wrappers(pages).select("host", "wrapper")
-        wrappers = materialize(wrappers.coalesce(task_count(pages)), "wrappers")
+        wrappers, repeats = _counted(structures, texts)
+    else:
+        repeats = wrappers.select("host", F.inline("repeats"))
+    # A host may have any number of repeated texts, so a page is given the counts of its own only.
+    of_pages = materialize(_gathered(lookup_join(texts, repeats, _TEXT_KEY, "inner"), "page_key"), "page-repeats")
 
     @F.arrow_udf("string")
-    def article(pages_html: pa.Array, host_wrappers: pa.Array) -> pa.Array:
-        rows = zip(pages_html, host_wrappers)
-        return pa.array(
-            (main_text(read_page(html.as_py()), _parsed(wrapper.as_py())) for html, wrapper in rows), pa.string()
-        )
-
-    rows = pages.select(F.struct("*").alias("given"), _host(), whole_text("html").alias("html"))
-    texts = lookup_join(
-        rows, wrappers.select("host", "wrapper"), ["host"]
-    ).select("given", article("html", "wrapper").alias("text"))
+    def article(pages_html: pa.Array, host_wrappers: pa.Array, host_shares: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(pages_html, host_wrappers, host_shares, counts)
+        return pa.array((_article(*(value.as_py() for value in row)) for row in rows), pa.string())
+
+    rows = pages.select(F.struct("*").alias("given"), _host(), _page_key(), whole_text("html").alias("html"))
+    rows = lookup_join(rows, of_pages, ["page_key"])
+    rows = lookup_join(rows, wrappers.select("host", "wrapper", "shares"), ["host"])
+    articles = rows.select("given", article("html", "wrapper", "shares", "repeats").alias("text"))
     return unnested(
-        texts.select("given", F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("added"))
+        articles.select("given", F.struct("text", F.length("text").cast("long").alias("n_chars")).alias("added"))
     )
 
 
+def _structures(pages: DataFrame) -> DataFrame:
+    """For each `host`: its `wrapper`, without the values of its texts, and its `n_pages`."""
+
+    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_rows, _merged((host, _structure(html)) for host, html in _pairs(batches)))
+
+    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_rows, _merged(_partial_wrappers(batches)))
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wrappers in _merged(_partial_wrappers(batches)):
+            (wrapper,) = wrappers.values()
+            yield _as_rows(wrappers).append_column("n_pages", [wrapper.seen])
+
+    partial = pages.select(_host(), whole_text("html")).mapInArrow(from_pages, _WRAPPERS)
+    lanes = partial.withColumn("lane", F.pmod(F.hash("wrapper"), F.lit(LANES))).groupBy("host", "lane")
+    by_host = lanes.applyInArrow(from_wrappers, _WRAPPERS).groupBy("host")
+    merged = by_host.applyInArrow(finished, f"{_WRAPPERS}, n_pages long")
+    return materialize(merged.coalesce(task_count(pages)), "structures")
+
+
+def _texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The `position` and the hash `text` of each text, with the `host`, `page_key` and `identity` of its page."""
+
+    @F.arrow_udf(_PLACED)
+    def placed(pages_html: pa.Array, host_wrappers: pa.Array) -> pa.Array:
+        text = pa.struct({"position": pa.int32(), "text": pa.int64()})
+        read = zip((read_page(html.as_py()) for html in pages_html), host_wrappers)
+        found = ((page.identity, placed_texts(page, _parsed(wrapper.as_py()))) for page, wrapper in read)
+        return pa.array(found, pa.struct({"identity": pa.int64(), "texts": pa.list_(text)}))
+
+    rows = pages.select(_host(), _page_key(), whole_text("html").alias("html"))
+    rows = lookup_join(rows, wrappers.select("host", "wrapper"), ["host"], "inner")
+    rows = materialize(rows.select("host", "page_key", placed("html", "wrapper").alias("page")), "placed-texts")
+    return rows.select("host", "page_key", "page.identity", F.inline("page.texts"))
+
+
+def _counted(structures: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wrappers with their `shares`, and the repeated texts at fixed positions with their number of `pages`."""
+    counts = texts.groupBy(_TEXT_KEY).agg(F.count_distinct("identity").alias("pages"))
+    counts = materialize(counts.where(F.col("pages") >= FIXED_PAGES), "text-counts")
+    shares = (
+        lookup_join(texts, counts, _TEXT_KEY)
+        .groupBy("host", "position", "identity")
+        .agg(F.every(F.isnotnull("pages")).cast("int").alias("repeated"))
+        .groupBy("host", "position")
+        .agg(F.avg("repeated").alias("share"))
+    )
+    shares = materialize(shares.where("share > 0"), "repeated-shares")
+    by_host = shares.groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "share"))).alias("shares")
+    )
+    repeats = lookup_join(counts, shares.where(F.col("share") > FIXED_SHARE), ["host", "position"], "semi")
+    return materialize(even_join(structures, by_host, ["host"]), "wrappers"), repeats
+
+
+def _gathered(repeats: DataFrame, key: str) -> DataFrame:
+    return repeats.groupBy(key).agg(F.collect_set(F.struct("position", "text", "pages")).alias("repeats"))
+
+
+def _structure(html: str) -> Term:
+    """A page's wrapper without its values, which would make the host's grow with every page."""
+    wrapper = read_page(html).wrapper
+    for term in wrapper.walk():
+        term.values.clear()
+    return wrapper
+
+
+def _article(html: str, wrapper: str | None, shares: list[tuple] | None, repeats: list[dict] | None) -> str:
+    pages = {(repeat["position"], repeat["text"]): repeat["pages"] for repeat in repeats or ()}
+    return main_text(read_page(html), _parsed(wrapper), Repeats(dict(shares or ()), pages))
+
+
+def _page_key() -> Column:
+    return F.xxhash64(_host(), whole_text("html")).alias("page_key")
+
+
 def _host() -> Column:
     host = F.regexp_extract(F.lower(F.trim("url")), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(host, F.lit("")).alias("host")

@@ -4,34 +4,72 @@ The wrapper knows what no single page shows: which texts are the template's own,
 links, and which element holds the long, changing text on this host, even where one article is short.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from hearthlake.llm.page_tokens import HEADINGS, PROSE_TAGS, Page
 from hearthlake.llm.wrappers import GROUP, TEXT, Term, align, with_groups_of
 
-# A text belongs to the template if each of its values is on so many pages. Plain prose needs more evidence.
+# A block belongs to the template if so many pages have its text at its position. Plain prose needs more evidence.
 FIXED_PAGES, FIXED_PROSE_PAGES = 3, 12
+# Articles share lines too, so over this share of the pages with that position must have only repeated texts there.
+FIXED_SHARE, FIXED_PROSE_SHARE = 0.5, 1 - 1 / FIXED_PROSE_PAGES
 MOST_LINK_SHARE = 0.7
 # What template text counts when the article is looked for, and what text under the headline does.
 FIXED_WEIGHT, HEADLINE_WEIGHT = 0.02, 4
 
 
-def main_text(page: Page, wrapper: Term | None) -> str:
-    """The blocks of the page's article, one to a line."""
-    return "\n".join(page.blocks[block] for block in sorted(set(_Match(page, wrapper).article())))
+class Repeats(NamedTuple):
+    """What repeats on a host, counted over all its distinct pages."""
+
+    # By position: the share of its pages on which every text there is one that `FIXED_PAGES` pages have.
+    shares: dict[int, float]
+    # By position and hash: the pages that have a text, at least for the texts that can belong to the template.
+    pages: dict[tuple[int, int], int]
+
+    @classmethod
+    def within(cls, wrapper: Term | None) -> "Repeats":
+        """The counts for a wrapper that was generalized in memory, and so has the values of all its pages."""
+        texts = {term.position: term.values.values() for term in wrapper.walk() if term.values} if wrapper else {}
+        pages = Counter((at, text) for at, runs in texts.items() for run in runs for text in set(run))
+        shares = {
+            at: sum(all(pages[at, text] >= FIXED_PAGES for text in run) for run in runs) / len(runs)
+            for at, runs in texts.items()
+            if at is not None
+        }
+        return cls(shares, pages)
+
+
+def main_text(page: Page, wrapper: Term | None, repeats: Repeats | None = None) -> str:
+    """The blocks of the page's article, one to a line. The wrapper is one from `Term.from_json`."""
+    match = _Match(page, wrapper, repeats or Repeats.within(wrapper))
+    return "\n".join(page.blocks[block] for block in sorted(set(match.article())))
+
+
+def placed_texts(page: Page, wrapper: Term) -> list[tuple[int, int]]:
+    """The position in the wrapper and the hash of each text of the page that is not in named furniture."""
+    return sorted(set(_Match(page, wrapper, Repeats({}, {})).placed_texts()))
 
 
 class _Match:
     """A page's terms, each with the wrapper's term that it matches. One that matches none speaks for itself."""
 
-    def __init__(self, page: Page, wrapper: Term | None):
+    def __init__(self, page: Page, wrapper: Term | None, repeats: Repeats):
         self._root = page.wrapper
+        self._hashes = page.hashes
+        self._repeats = repeats
         self._page_chars = sum(map(len, page.blocks))
         self._known: dict[Term, Term] = {}
         self._parent: dict[Term, Term] = {}
         self._headlines: list[Term] = []
         self._visit(page.wrapper, wrapper)
 
+    def placed_texts(self) -> Iterator[tuple[int, int]]:
+        for term, known in self._known.items():
+            if known.position is not None:
+                yield from ((known.position, self._hashes[block]) for block in term.blocks)
+
     def article(self) -> Iterator[int]:
         body = self._marked_article() or self._likeliest_body()
         # An article that an advert interrupts goes on in an element of the same name.
@@ -60,7 +98,7 @@ class _Match:
         """Match a term's children, and take out those that are furniture by their names."""
         self._known[term] = known or term
         # A heading that is the same all over the host is its name, and no headline.
-        if term.tag == "h1" and all(part.pages_per_value < FIXED_PAGES for part in self._known[term].walk()):
+        if term.tag == "h1" and not any(self._is_fixed_position(part, plain=True) for part in self._known[term].walk()):
             self._headlines.append(term)
         in_content |= term.tag in ("article", "main")
         model = known.children if known else []
@@ -82,17 +120,27 @@ class _Match:
         return "main" in tags or "h1" in tags and (mostly or "article" in tags)
 
     def _blocks(self, region: Term) -> Iterator[int]:
-        has_slots = any(term.blocks and self._known[term].pages_per_value < FIXED_PAGES for term in region.walk())
+        has_slots = any(self._own_blocks(term, plain=False) for term in region.walk())
         waiting = [(child, True) for child in region.children]
         while waiting:
             term, plain = waiting.pop()
             if term.tag == TEXT:
-                if not has_slots or self._known[term].pages_per_value < (FIXED_PROSE_PAGES if plain else FIXED_PAGES):
-                    yield from term.blocks
+                yield from self._own_blocks(term, plain) if has_slots else term.blocks
             elif not self._is_link_list(term) and (term.tag != "article" or self._has_headline(term)):
                 plain = term.tag == "h1" or plain and (term.tag == GROUP or term.label in PROSE_TAGS)
                 waiting.extend((child, plain) for child in term.children)
 
+    def _own_blocks(self, term: Term, plain: bool) -> list[int]:
+        """A term's blocks without the template's, which are those that enough pages have at a fixed position."""
+        known = self._known[term]
+        if not self._is_fixed_position(known, plain):
+            return term.blocks
+        pages, threshold = self._repeats.pages, FIXED_PROSE_PAGES if plain else FIXED_PAGES
+        return [block for block in term.blocks if pages.get((known.position, self._hashes[block]), 0) < threshold]
+
+    def _is_fixed_position(self, known: Term, plain: bool) -> bool:
+        return self._repeats.shares.get(known.position, 0) > (FIXED_PROSE_SHARE if plain else FIXED_SHARE)
+
     def _is_link_list(self, term: Term) -> bool:
         if term.label == "p" or term.tag == GROUP or term.tag in HEADINGS:
             return False
@@ -119,7 +167,7 @@ class _Match:
     def _mean(self, container: Term, terms: Iterator[Term]) -> float:
         """The characters outside links that the host's pages have in some terms, per occurrence of their container."""
         texts = [self._known.get(term, term) for term in terms if term.tag == TEXT]
-        weights = [FIXED_WEIGHT if text.pages_per_value >= FIXED_PAGES else 1 for text in texts]
+        weights = [1 - (1 - FIXED_WEIGHT) * self._repeats.shares.get(text.position, 0) for text in texts]
         chars = sum((text.chars - text.link_chars) * weight for text, weight in zip(texts, weights))
         return chars / self._known[container].seen
 

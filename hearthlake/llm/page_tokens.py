@@ -2,8 +2,8 @@
 
 import heapq
 import re
-import zlib
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -55,6 +55,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Page(NamedTuple):
     wrapper: Term
     blocks: list[str]
+    hashes: list[int]
+    identity: int
 
 
 def read_page(html: str) -> Page:
@@ -122,11 +124,12 @@ class _Reader:
         while self._open:
             root = self._close()
         # Copies of an article share its headline and longest blocks, and so count as one page.
-        page = zlib.crc32("\n".join([*self._headlines, *heapq.nlargest(2, self._blocks, key=len)]).encode())
+        identity = _hash("\n".join([*self._headlines, *heapq.nlargest(2, self._blocks, key=len)]))
+        hashes = list(map(_hash, self._blocks))
         for term in root.walk():
             if term.blocks:
-                term.values[page] = zlib.crc32("\n".join(self._blocks[block] for block in term.blocks).encode())
-        return Page(root, self._blocks)
+                term.values[identity] = [hashes[block] for block in term.blocks]
+        return Page(root, self._blocks, hashes, identity)
 
     def _close(self) -> Term:
         element = self._open.pop()
@@ -162,6 +165,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     return label, words, hidden
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
 def _is_muted(attributes: str) -> bool:
     _, words, hidden = _describe("span", attributes)
     return hidden or not words.isdisjoint(ADVERT_WORDS)

@@ -8,7 +8,7 @@ each task can infer its own and have them merged.
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -16,8 +16,6 @@ TEXT, GROUP = "#text", "#group"
 
 # The most elements that can repeat together, as a heading and its paragraphs do.
 LONGEST_GROUP = 4
-# On so many different pages a text is remembered, to tell the template's own words from a slot.
-REMEMBERED_PAGES = 24
 # A wrapper forgets its rarest optional parts beyond these sizes. A page's own structure then stands in for them.
 MOST_TERMS, MOST_CHILDREN = 2000, 96
 # Sequences with more pairs of terms than this are not aligned, but put one after the other.
@@ -36,11 +34,13 @@ class Term:
     seen: int = 1
     chars: int = 0
     link_chars: int = 0
-    # For a text: its hash by the hash of the page that had it.
-    values: dict[int, int] = field(default_factory=dict)
+    # For a text: the hashes of its blocks, by the hash of the page that had them.
+    values: dict[int, list[int]] = field(default_factory=dict)
     children: list["Term"] = field(default_factory=list)
     # For a text in a single page's wrapper: the numbers of the page's blocks that it stands for.
     blocks: list[int] = field(default_factory=list)
+    # In a wrapper that was read from JSON: the term's number, under which its texts are counted.
+    position: int | None = None
 
     def walk(self) -> Iterator["Term"]:
         waiting = [self]
@@ -48,16 +48,12 @@ class Term:
             yield (term := waiting.pop())
             waiting.extend(reversed(term.children))
 
-    @property
-    def pages_per_value(self) -> float:
-        """1 for a slot that differs from page to page, and more the more fixed a text is."""
-        return len(self.values) / len(set(self.values.values())) if self.values else 1
-
-    def pattern(self) -> str:
-        """The expression as text, such as `<ul>(<li>#SLOT</li>)+</ul>`."""
-        inner = "".join(child.pattern() for child in self.children)
+    def pattern(self, fixed: Container[int] = ()) -> str:
+        """The expression as text, such as `<ul>(<li>#SLOT</li>)+</ul>`. `fixed` are positions of template text."""
+        inner = "".join(child.pattern(fixed) for child in self.children)
         if self.tag == TEXT:
-            inner = "#FIXED" if len(self.values) > 1 and len(set(self.values.values())) == 1 else "#SLOT"
+            unchanging = len(self.values) > 1 and len(set(map(tuple, self.values.values()))) == 1
+            inner = "#FIXED" if unchanging or self.position in fixed else "#SLOT"
         elif self.tag != GROUP:
             inner = f"<{self.label}>{inner}</{self.tag}>"
         sign = ("*" if self.optional else "+") if self.repeated else "?" * self.optional
@@ -77,7 +73,10 @@ class Term:
             *plain, values, children = fields
             return cls(*plain, dict(values), list(map(term, children)))
 
-        return term(json.loads(text))
+        wrapper = term(json.loads(text))
+        for position, part in enumerate(wrapper.walk()):
+            part.position = position
+        return wrapper
 
 
 def generalize(wrapper: Term, other: Term, same_page: bool = False) -> None:
@@ -178,8 +177,6 @@ def _add_text(text: Term, other: Term, same_page: bool) -> None:
         text.blocks += other.blocks
     else:
         text.values |= other.values
-        while len(text.values) > REMEMBERED_PAGES:
-            del text.values[max(text.values)]
 
 
 def _commonest(terms: list[Term]) -> list[Term]:

@@ -171,6 +171,33 @@ def test_hosts_spread_over_partitions_and_odd_rows(frame, with_clashes, either_s
     assert bag(texts) == bag((page_id, url, text, len(text)) for page_id, url, _, text in rows)
 
 
+def test_template_text_is_counted_over_all_pages_and_dropped_by_its_own_count(frame, either_size):
+    def row(host: str, number: int, markup: str, line: str, stays: bool) -> tuple:
+        title, first, last = (prose(f"{number} {size}", size) for size in (4, 30, 40))
+        page = f"<article><h1>{title}</h1><p>{first}</p>{markup.format(line)}<p>{last}</p></article>"
+        return number, f"http://{host}.example", page, "\n".join([title, first, *[line] * stays, last])
+
+    rows, box = [], "<div class='k5'>{}</div>"
+    for n in range(200):
+        rows += [
+            row("rotating", n, box, prose(n % 20, 6), stays=False),
+            row("worded", n, "<blockquote>{}</blockquote>", prose(n % 3, 6), stays=False),
+            row("often", n, box, prose(n if n % 10 < 4 else "shared", 6), stays=n % 10 < 4),
+            row("mostly", n, box, prose(n if n % 10 < 1 else "shared", 6), stays=n % 10 < 1),
+            row("quoting", n, "<p>{}</p>", prose(n if n % 3 else "shared", 6), stays=True),
+        ]
+    texts = extract_main_text(frame(rows, f"{PAGES}, expected string").repartition(5))
+    assert texts.where("text = expected").count() == len(rows)
+
+
+def test_near_copies_keep_the_headline_and_the_paragraph_that_they_share(frame):
+    stories = ["copied" if n % 3 else n for n in range(60)]
+    articles = [(prose(story, 4), prose(f"{story} a", 30), prose(f"{n} b", 40)) for n, story in enumerate(stories)]
+    page = "<article><h1>{}</h1><p>{}</p><p>{}</p></article>"
+    rows = [(n, "http://a.example", page.format(*article)) for n, article in enumerate(articles)]
+    assert bag(extract_main_text(frame(rows, PAGES)).select("text")) == bag(("\n".join(each),) for each in articles)
+
+
 def test_stored_wrappers_serve_later_pages(frame):
     first, later = (
         [(n, "http://a.example/", site_page("obscure", n)[0]) for n in numbers] for numbers in (range(9), [50])
