@@ -42,7 +42,7 @@ FENCE = 3
 BANDS = {
     "chars_per_token": Band(below=0.6, above=1.0, default=(0.2, 10.0)),
     "byte_fallback_share": Band(below=1.0, above=0.15, default=(0.0, 1.0)),
-    "token_entropy": Band(below=0.055, above=0.13, default=(0.5, 1.0)),
+    "token_entropy": Band(below=0.05, above=0.13, default=(0.5, 1.0)),
 }
 
 

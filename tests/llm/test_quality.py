@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm import queries
 from hearthlake.llm.arrays import offsets_of
+from hearthlake.llm.documents import read_table
 from hearthlake.llm.quality import drop_low_quality, judge, measure
 from hearthlake.llm.text_measures import token_entropy
 from hearthlake.llm.vocabularies import BYTE_FALLBACK_BPE, BYTE_LEVEL_BPE
@@ -38,6 +39,16 @@ def test_the_verdicts_agree_with_labels_that_they_never_saw(verdicts, table):
     assert outcomes[0, True] <= 0.25 * outcomes[0, False]
 
 
+def test_the_verdicts_agree_with_the_labels_of_each_language(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    labels = read_table(spark, folder, "labels").join(read_table(spark, folder, "documents"), "doc_id")
+    judged = queries.quality_verdicts(spark, folder).where("NOT base_failed").join(labels, "doc_id")
+    outcomes = Counter(map(tuple, judged.select("lang", "quality", "kept").collect()))
+    for lang, most_junk_kept in {"en": 0.01, "de": 0.25, "fr": 0.45, "es": 0.65}.items():
+        assert outcomes[lang, 1, False] == 0 < outcomes[lang, 1, True]
+        assert outcomes[lang, 0, True] <= most_junk_kept * (outcomes[lang, 0, True] + outcomes[lang, 0, False])
+
+
 def test_odd_rows_are_measured_and_judged(documents, with_clashes):
     judged = judge(measure(with_clashes(documents(ODD_ROWS)).withColumn("lang", F.lit(None).cast("string"))))
     assert bag(judged.select(BASE)) == bag((doc_id, *brute_force.word_measures(text)) for doc_id, text in ODD_ROWS)
