@@ -2,6 +2,7 @@
 
 import heapq
 import re
+from collections import Counter
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -37,7 +38,9 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_DEEPEST = 100
+# Wrappers are walked recursively. So below this depth, an element that holds so many more levels dissolves into its
+# parent once it is closed. Furniture and articles may hold twice as many.
+_DEEPEST, _TALLEST = 100, 20
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -77,6 +80,9 @@ def read_page(html: str) -> Page:
 class _Reader:
     def __init__(self):
         self._open = [Term("html", "html")]
+        self._open_tags = Counter()
+        # The levels of elements within each element that lies below `_DEEPEST`.
+        self._heights: Counter[Term] = Counter()
         self._blocks: list[str] = []
         self._headlines: list[str] = []
         self._parts: list[str] = []
@@ -90,11 +96,11 @@ class _Reader:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            if len(self._open) < _DEEPEST:
-                label, words, hidden = _describe(tag, attributes)
-                element = Term(tag, label, hidden or tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS))
-                self._open[-1].children.append(element)
-                self._open.append(element)
+            label, words, hidden = _describe(tag, attributes)
+            element = Term(tag, label, hidden or tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS))
+            self._open[-1].children.append(element)
+            self._open.append(element)
+            self._open_tags[tag] += 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag in _BREAKS:
@@ -105,7 +111,7 @@ class _Reader:
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            if self._open[-1].tag == tag or any(element.tag == tag for element in self._open):
+            if self._open_tags[tag]:
                 while self._close().tag != tag:
                     pass
         elif tag == "a":
@@ -133,12 +139,29 @@ class _Reader:
 
     def _close(self) -> Term:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        if len(self._open) >= _DEEPEST and self._dissolve_if_tall(element):
+            return element
         if len(element.children) > 1:
             element.children = fold_repeats(element.children)
         elif not element.children and self._open and element.tag not in ("article", "main"):
             self._open[-1].children.pop()
         return element
 
+    def _dissolve_if_tall(self, element: Term) -> bool:
+        """Put an element's children in its place, each with its furniture mark, if it holds too many levels."""
+        parent, height = self._open[-1], self._heights.pop(element, 0)
+        is_marked = element.furniture or element.tag in ("article", "main")
+        is_tall = height >= _TALLEST * (2 if is_marked else 1)
+        if element.children:
+            self._heights[parent] = max(self._heights[parent], height if is_tall else height + 1)
+        if is_tall:
+            for child in element.children if element.furniture else ():
+                if not child.furniture:
+                    child.furniture, child.label = True, f"{child.label}.furniture"
+            parent.children[-1:] = element.children
+        return is_tall
+
     def _end_block(self) -> None:
         if self._parts and (block := " ".join("".join(self._parts).split())):
             text = Term(

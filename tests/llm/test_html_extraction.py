@@ -117,6 +117,22 @@ def test_markup(page, text):
     assert main_text(read_page(page), wrapper_of([page])) == text
 
 
+@pytest.mark.parametrize("depth", [98, 110, 150, 3000])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><article>{opened}<p>one</p>{closed}<p>two</p></article></div><p>outside</p>",
+        "<article>{opened}<p>one<nav>menu</nav><div class=ad><p>advert</div><p>two</article>",
+        "<article><p>one</p>{opened}<aside>{opened}aside{closed}more</aside>{closed}<p>two</p></article>",
+        "{opened}<div>outside</div><form><article><h1>one</h1>{opened}two</article></form><footer>imprint</footer>",
+        "<article>{opened}one{menus}{closed}two</article>",
+    ],
+)
+def test_deep_elements_keep_their_marks_and_their_end_tags(page, depth):
+    page = page.format(opened="<div>" * depth, menus="<div class=menu>menu" * depth, closed="</div>" * depth)
+    assert main_text(read_page(page), wrapper_of([page, page])) == "one\ntwo"
+
+
 MARKUP = "<div> </div> <p> </p> <h1> <h2> <li> <td> <article> </article> <main> <header> <form> <br> x y".split()
 SOUP = st.lists(
     st.sampled_from([*MARKUP, "<div class=a>", "<div class=ad>", "<a href>", "<!--", "<", ">"]), max_size=40
