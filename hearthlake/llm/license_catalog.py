@@ -1,6 +1,7 @@
 """The licences that a scan knows unless it is given others.
 
-`license_texts` has the text of the short ones, and the standard file header of the long ones.
+`license_texts` has the text of the short ones, and the standard file header of the long ones, whose whole texts
+are in `long_license_texts`. AGPL-3.0, the Unlicense and the CC-BY family are known only by a header or a notice.
 """
 
 from collections.abc import Iterator
@@ -45,6 +46,9 @@ ARTICLES = ("", "the", "a")
 
 RIGHTS_RESERVED = ("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved.")
 
+# What follows this line only says how to apply a licence, and many copies leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Rows of `license_id`, `category` and one `text` by which that licence is known."""
@@ -64,3 +68,7 @@ def _wordings(license_id: str, aliases: list[str]) -> Iterator[str]:
         yield from (f"{title}\n\n{body}" for title in ("", *titles))
         # The opening grant also marks a licence that is quoted within a longer text.
         yield body.split("\n\n")[0]
+    whole = files(__package__) / "long_license_texts" / f"{license_id}.txt"
+    if whole.is_file():
+        terms, end, appendix = whole.read_text("utf-8").partition(END_OF_TERMS)
+        yield from dict.fromkeys((terms, terms + end, terms + end + appendix))

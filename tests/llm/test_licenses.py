@@ -51,6 +51,17 @@ def test_an_entire_licence_is_known_in_any_dress(documents):
     assert len({row.digest for row in found}) == len(TEXTS)
 
 
+def test_a_long_licence_is_known_by_its_whole_text(documents):
+    categories = {"Apache-2.0": "permissive", "CC0-1.0": "public_domain"}
+    categories |= dict.fromkeys(["GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"], "copyleft")
+    texts = [(files("hearthlake.llm") / "long_license_texts" / f"{name}.txt").read_text("utf-8") for name in categories]
+    dresses = [str, lambda text: text.upper().replace("\n", "\r\n"), lambda text: text.split("END OF TERMS")[0]]
+    found = scanned(documents, [dress(text) for text in texts for dress in dresses])
+    assert [(row.license_id, row.category) for row in found] == [each for each in categories.items() for _ in dresses]
+    altered = scanned(documents, [text.replace(" any ", " no ", 1) for text in texts])
+    assert {row.license_id for row in altered} == {None}
+
+
 def test_parts_are_looked_up_but_nothing_matches_by_likeness(documents):
     found = scanned(
         documents,
