@@ -22,7 +22,7 @@ from hearthlake.operators.transform import apply_rules
 from hearthlake.sources.control import LAYERS, ControlRow, control_rows
 from hearthlake.sources.systems import Systems
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.merges import copy_changes, upsert_history, upsert_latest
+from hearthlake.tables.merges import refresh_copy, upsert_history, upsert_latest
 from hearthlake.tables.versions import WRITE
 from hearthlake.tables.watermarks import Watermark, read_watermark, save_watermark
 
@@ -129,7 +129,7 @@ def _refresh(run: ConfiguredRun, row: ControlRow, source: DataFrame) -> Load:
             lake, merged, apply_rules(increment.rows, rules), rules.dedup_keys, rules.change_cols, run.run_time
         )
     if merged != gold:
-        copy_changes(lake, merged, gold)
+        refresh_copy(lake, merged, gold)
     if increment.row_count:
         save_watermark(lake, row.job_id, watermark_column, increment.watermark)
     return Load(row.job_id, merged, lake.row_count(merged), rows_read=increment.row_count)

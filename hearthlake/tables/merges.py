@@ -5,7 +5,7 @@ touches, and only those that lose a row are written again. So new keys rewrite n
 that changes nothing writes nothing. Each task writes a folder of its own, which keeps those small.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -18,7 +18,7 @@ from hearthlake.operators.history import HistoryColumns, apply_batch, open_versi
 from hearthlake.operators.joins import key_filter, lookup_join, set_aside
 from hearthlake.runtime.scratch import materialize, scratch_space
 from hearthlake.tables.lakehouse import Lakehouse
-from hearthlake.tables.versions import WRITE, Partitions, partition_values
+from hearthlake.tables.versions import WRITE, Partitions
 
 
 def upsert_latest(
@@ -131,21 +131,14 @@ def write_history(lake: Lakehouse, name: str, history: DataFrame, names: History
     return lake.overwrite(name, history, [names.is_current])
 
 
-def copy_changes(lake: Lakehouse, source: str, target: str) -> int:
-    """Make one table a copy of another, and return the rows copied. Unchanged writes are not copied again."""
+def refresh_copy(lake: Lakehouse, source: str, target: str) -> int:
+    """Overwrite one table with another's rows, unless it was made from this very version. Returns the rows copied."""
     version = lake.version(source)
-    copied, note = set(lake.properties(target).get("copied", ())), {"copied": version.folders}
-    layout = ["_copy_of", *version.partition_by]
-
-    def rows_of(writes: Collection[str]) -> DataFrame:
-        return lake.table(source, {WRITE: writes}, with_hidden=True).withColumnRenamed(WRITE, "_copy_of")
-
-    if copied.isdisjoint(version.folders):
-        return lake.overwrite(target, rows_of(version.writes), layout, properties=note)
-    changed = {partition_values(folder)[WRITE] for folder in copied ^ set(version.folders)}
-    if not changed:
+    origin = {"source": source, "source_version": version.number}
+    if lake.properties(target) == origin:
         return 0
-    return lake.append(target, rows_of(changed), layout, replacing={"_copy_of": changed}, properties=note)
+    layout = [name for name in version.partition_by if name in version.visible_schema.names]
+    return lake.overwrite(target, lake.table(source), layout, properties=origin)
 
 
 def compact(lake: Lakehouse, name: str) -> str | None:

@@ -148,7 +148,7 @@ def test_one_job_runs_with_its_upstream_and_keeps_history(lake, frame, systems_w
 @pytest.mark.parametrize(
     ("rules", "stopping_step", "expected"),
     [
-        (LATEST, "copy_changes", [(1, "b", 10), (2, "a", 9), (3, "c", 11)]),
+        (LATEST, "refresh_copy", [(1, "b", 10), (2, "a", 9), (3, "c", 11)]),
         ({}, "save_watermark", [(1, "a", 8), (2, "a", 9), (1, "b", 10), (3, "c", 11), (3, "c", 11)]),
     ],
 )

@@ -7,7 +7,7 @@ from hearthlake.runtime.filesystem import FileSystem
 from hearthlake.runtime.tasks import map_concurrently
 from hearthlake.tables import lakehouse
 from hearthlake.tables.lakehouse import Lakehouse, TableNotFoundError
-from hearthlake.tables.merges import compact, copy_changes
+from hearthlake.tables.merges import compact, refresh_copy
 from tests.support import bag, physical_plan
 
 HOMES = "id int, region string"
@@ -115,15 +115,18 @@ def test_sql_reads_the_current_version_by_name(spark, tmp_path, frame):
     assert spark.table("shown.homes").collect() == []
 
 
-def test_a_copy_takes_only_what_changed(lake, frame):
+def test_a_copy_follows_its_source_and_knows_nothing_of_its_folders(lake, frame):
     lake.overwrite("silver.homes", frame([(1, "North"), (2, "South"), (3, "East")], HOMES), ["region"])
-    assert copy_changes(lake, "silver.homes", "gold.homes") == 3
+    assert refresh_copy(lake, "silver.homes", "gold.homes") == 3
     lake.append("silver.homes", frame([(4, "South")], HOMES), ["region"])
-    assert copy_changes(lake, "silver.homes", "gold.homes") == 1
+    assert refresh_copy(lake, "silver.homes", "gold.homes") == 4
     lake.append("silver.homes", frame([], HOMES), ["region"], replacing={"region": ["East"]})
-    assert copy_changes(lake, "silver.homes", "gold.homes") == 2
-    assert copy_changes(lake, "silver.homes", "gold.homes") == 0
+    assert refresh_copy(lake, "silver.homes", "gold.homes") == 3
+    assert refresh_copy(lake, "silver.homes", "gold.homes") == 0
     assert bag(lake.table("gold.homes")) == bag(lake.table("silver.homes"))
+    copy = lake.version("gold.homes")
+    assert copy.partition_by == ["region"]
+    assert not any(write in copy.to_json() for write in lake.version("silver.homes").writes)
 
 
 def test_compaction_keeps_the_rows_in_one_folder(spark, lake, frame):
