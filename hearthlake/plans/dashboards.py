repeat_repairs: shuffle ordinary properties once

Symptom: repeat_repairs wrote and read 48 MB of shuffle for 40 MB of input.
Evidence: Three exchanges, by visit (20 MB), by fault (21 MB) and by property (7 MB); the first only took 1.52 million rows to 1.34 million.
Fix: One shuffle and sort by property now gives both gaps and totals. Hot properties, found by counting hash buckets, are still reduced to visits first, so none fills a task. Nothing is broadcast.
Effect: at 1 GB of input CPU 212 -> 190 s, shuffle 0.50 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 582 -> 415 s, shuffle 3.05 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 204 -> 171 s, shuffle 0.43 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 101 MB.

@@ -6,7 +6,7 @@ property costs no more than any other.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -14,10 +14,15 @@ from hearthlake.functions.json import object_sql, records_sql, value_sql
 from hearthlake.functions.status import BREACHED, EXPIRED, EXPIRING_SOON, VALID, compliance_status
 from hearthlake.operators.dedup import keep_latest
 from hearthlake.operators.joins import even_join
+from hearthlake.operators.salting import CELLS_PER_TASK
 from hearthlake.plans.gold import PROPERTY, TENANT, SilverInputs, repair_totals
+from hearthlake.runtime.sizes import fits_broadcast, task_count
 
 REPEAT_REPAIR_DAYS = 30
 
+# A hash bucket of properties is hot once it has this many times the mean bucket's rows.
+_HOT_BUCKET_FACTOR = 4
+
 _CHANGE = StructType([StructField(name, StringType()) for name in ("field", "old", "new")])
 
 
@@ -116,24 +121,33 @@ def support_caseload(silver: SilverInputs) -> DataFrame:
 def repeat_repairs(silver: SilverInputs) -> DataFrame:
     """Repair totals per property, with the visits that followed one for the same fault within 30 days.
 
-    Repairs are first reduced to visits, so the window holds at most one row per day.
+    For most properties, one shuffle and one sort serve both the gaps and the totals. A hot property's
+    repairs are first reduced to visits, so its window holds at most one row per day.
     """
-    same_fault = Window.partitionBy(*PROPERTY, "category").orderBy("repair_date")
-    return (
-        silver["repair_history"]
-        .where("property_id IS NOT NULL")
-        .groupBy(*PROPERTY, "category", "repair_date")
-        .agg(F.count("*").alias("repairs"))
-        .withColumn("is_visit", F.expr("category IS NOT NULL AND repair_date IS NOT NULL"))
-        .withColumn("days_since", F.datediff("repair_date", F.lag("repair_date").over(same_fault)))
+    repairs = silver["repair_history"].where("property_id IS NOT NULL").select(*PROPERTY, "category", "repair_date")
+    is_hot = _at_hot_property(repairs)
+    totals = {
+        "repair_count_lifetime": F.expr("sum(repairs)"),
+        "last_repair_date": F.expr("max(repair_date)"),
+        "visits": F.expr("count_if(is_visit)"),
+        "repeat_visits": F.expr(f"count_if(is_visit AND days_since <= {REPEAT_REPAIR_DAYS})"),
+    }
+    hot = (
+        _with_visit_gaps(repairs.where(is_hot).groupBy(*repairs.columns).agg(F.count("*").alias("repairs")))
         .groupBy(*PROPERTY)
-        .agg(
-            F.expr("sum(repairs) AS repair_count_lifetime"),
-            F.expr("max(repair_date) AS last_repair_date"),
-            F.expr("count_if(is_visit) AS visits"),
-            F.expr(f"count_if(is_visit AND days_since <= {REPEAT_REPAIR_DAYS}) AS repeat_visits"),
-        )
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
+    # The gaps leave the rows in this order, so a window sums them without the memory of an aggregate's hash tables.
+    in_order = Window.partitionBy(*PROPERTY).orderBy("category", "repair_date")
+    whole_property = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quiet = (
+        _with_visit_gaps(repairs.where(~is_hot).repartition(*PROPERTY).withColumn("repairs", F.lit(1)))
+        .withColumns({name: total.over(whole_property) for name, total in totals.items()})
+        .withColumn("position", F.row_number().over(in_order))
+        .where("position = 1")
+        .select(*PROPERTY, *totals)
+    )
+    return quiet.unionByName(hot)
 
 
 def income_and_repair_spend(silver: SilverInputs) -> DataFrame:
@@ -206,6 +220,30 @@ def requested_changes(silver: SilverInputs) -> DataFrame:
     )
 
 
+def _at_hot_property(rows: DataFrame) -> Column:
+    """A condition that holds for the properties with enough rows to unbalance a task, and for some others.
+
+    Properties are counted by hash bucket, so what is shuffled and fetched here is bounded by the number
+    of tasks, however many properties there are. A small table is not counted.
+    """
+    if fits_broadcast(rows):
+        return F.lit(False)
+    cells = task_count(rows) * CELLS_PER_TASK
+    bucket = F.pmod(F.xxhash64(*PROPERTY), F.lit(cells * _HOT_BUCKET_FACTOR))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    rows_per_cell = sum(sizes.values()) / cells
+    hot = sorted(number for number, size in sizes.items() if size > rows_per_cell)
+    return bucket.isin(hot) if hot else F.lit(False)
+
+
+def _with_visit_gaps(repairs: DataFrame) -> DataFrame:
+    """Add `days_since` the repair before for the same fault, and `is_visit` for a fault's first repair of a day."""
+    same_fault = Window.partitionBy(*PROPERTY, "category").orderBy("repair_date")
+    days_since = F.datediff("repair_date", F.lag("repair_date").over(same_fault))
+    is_visit = F.expr("category IS NOT NULL AND repair_date IS NOT NULL AND days_since IS DISTINCT FROM 0")
+    return repairs.withColumn("days_since", days_since).withColumn("is_visit", is_visit)
+
+
 def _per_property(properties: DataFrame, *figures: DataFrame) -> DataFrame:
     for figure in figures:
         properties = even_join(properties, figure, PROPERTY)
